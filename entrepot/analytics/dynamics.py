@@ -82,3 +82,33 @@ def export_price_index(flows: DataFrame) -> DataFrame:
             (F.sum(v) / F.sum(old_v) / fisher).alias("volume_index"),
         )
     )
+
+
+def export_growth_sources(flows: DataFrame) -> DataFrame:
+    """Constant-market-share analysis: why each exporter's value changed from the year before.
+
+    ``world_effect`` is the change had it grown like world trade, and ``mix_effect`` what it gained
+    on top by selling products that grew faster than that. ``share_effect`` is the rest: market
+    share won or lost within products. The three add up to the whole change.
+    """
+    product = Window.partitionBy("t", "k")
+    value, previous = F.col("value"), F.col("previous_value")
+    product_growth = F.try_divide(F.sum(value).over(product), F.sum(previous).over(product))
+    year = Window.partitionBy("t")
+    world_growth = F.try_divide(F.sum(value).over(year), F.sum(previous).over(year))
+    like_world = previous * F.col("world_growth")
+    return (
+        with_year_before(traded_products(flows), "i", "k")
+        .fillna(0)
+        .withColumn("like_products", previous * product_growth)
+        .groupBy("t", "i")
+        .agg(*(total(name).alias(name) for name in ("previous_value", "value", "like_products")))
+        .withColumn("world_growth", world_growth)
+        .where(F.col("world_growth") > 0)
+        .select(
+            *("t", "i", previous, value.alias("total_value")),
+            (like_world - previous).alias("world_effect"),
+            (F.col("like_products") - like_world).alias("mix_effect"),
+            (value - F.col("like_products")).alias("share_effect"),
+        )
+    )

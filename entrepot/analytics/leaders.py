@@ -37,14 +37,14 @@ def exporter_league_table(enriched: DataFrame) -> DataFrame:
 
 def top_partners(flows: DataFrame, count: int = 5) -> DataFrame:
     """Each country's largest partners per year by exports plus imports."""
-    two_way = F.col("two_way")
+    all_partners = F.sum("two_way").over(Window.partitionBy("t", "country"))
     partners = (
         both_sides(value_by(cross_border(traded(flows)), "t", "i", "j"))
         .repartition("t", "country")
         .groupBy("t", "country", "partner")
         .agg(F.sum("exports").alias("exports"), F.sum("imports").alias("imports"))
         .withColumn("two_way", F.col("exports") + F.col("imports"))
-        .withColumn("trade_share", two_way / F.sum(two_way).over(Window.partitionBy("t", "country")))
+        .withColumn("trade_share", F.col("two_way") / all_partners)
     )
     best = top_within(partners, count, "two_way", ties=["partner"], within=["t", "country"])
     return best.select("t", "country", "pos", "partner", "exports", "imports", "trade_share")

@@ -98,9 +98,10 @@ def _nearest_headings(tile: Tile, count: int) -> pd.DataFrame:
     if tile.diagonal:
         np.fill_diagonal(shared, 0)
     proximity = shared / np.maximum.outer(tile.left.sum(axis=1), tile.right.sum(axis=1))
-    found = [_best_per_row(shared, proximity, tile.left_labels, tile.right_labels, count)]
+    left, right = tile.left_labels, tile.right_labels
+    found = [_best_per_row(shared, proximity, left, right, count)]
     if not tile.diagonal:
-        found.append(_best_per_row(shared.T, proximity.T, tile.right_labels, tile.left_labels, count))
+        found.append(_best_per_row(shared.T, proximity.T, right, left, count))
     return pd.concat(found, ignore_index=True)
 
 

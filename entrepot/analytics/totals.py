@@ -29,7 +29,9 @@ def product_hierarchy_totals(flows: DataFrame) -> DataFrame:
         products.select("*", F.stack(F.lit(len(codes)), *cells).alias("level", "code"))
         .groupBy("t", "level", "code", is_export, "word")
         .agg(
-            F.bit_or("bits").alias("bits"), F.sum("value").alias("value"), F.sum("rows").alias("rows")
+            F.bit_or("bits").alias("bits"),
+            F.sum("value").alias("value"),
+            F.sum("rows").alias("rows"),
         )
         .groupBy("t", "level", "code")
         .agg(

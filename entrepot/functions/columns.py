@@ -21,6 +21,12 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def decoded_path(encoded: Column) -> Column:
+    """A path from a scan's ``_metadata``, which is percent-encoded except for plus signs."""
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+
+
 def storable_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
     """Header names made fit for a table: none empty, none repeated in any case, none ``taken``."""
     used = {name.lower() for name in taken}

@@ -40,7 +40,8 @@ def matches(text: Column, pattern: str) -> Column:
 def split_records(text: Column) -> Column:
     """The records of a CSV text. A line break inside a quoted field does not end its record."""
     field = rf"(?:{QUOTED_PATTERN}(?![^,\r\n])|[^,\r\n]*+)"
-    return F.regexp_extract_all(text, F.lit(rf"({field}(?:,{field})*+)(?:\r\n|\n|\r|\z)"), 1)
+    records = F.regexp_extract_all(text, F.lit(rf"({field}(?:,{field})*+)(?:\r\n|\n|\r|\z)"), 1)
+    return F.when(text.contains('"') | text.contains("\r"), records).otherwise(F.split(text, "\n"))
 
 
 def split_fields(record: Column) -> Column:

@@ -45,6 +45,7 @@ def _forecast_steps(flows: DataFrame, test_year: int) -> DataFrame:
     lag, level = F.col("year") - F.col("t"), F.col("level")
     is_past, age = lag > 0, F.max(lag)
     decayed = total(level * F.pow(F.lit(DECAY), lag - 1), where=is_past)
+    all_weights = (1 - F.pow(F.lit(DECAY), age)) / (1 - DECAY)
     return (
         value_by(traded_products(flows), "i", chapter(), "t")
         .repartition("i", "chapter")
@@ -56,7 +57,7 @@ def _forecast_steps(flows: DataFrame, test_year: int) -> DataFrame:
             age.alias("age"),
             total("value", where=lag == 1).alias("previous_value"),
             total("value", where=lag == 0).alias("actual_value"),
-            F.try_divide(decayed * (1 - DECAY), 1 - F.pow(F.lit(DECAY), age)).alias("smoothed_level"),
+            F.try_divide(decayed, all_weights).alias("smoothed_level"),
             F.try_divide(total(level, where=is_past), age).alias("mean_level"),
             F.try_divide(F.count_if(is_past), age).alias("share_active"),
         )

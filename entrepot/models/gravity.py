@@ -32,7 +32,8 @@ def gravity_regression(flows: DataFrame) -> DataFrame:
     )
     xx, mm, yy, xm, xy, my = map(F.col, pairs)
     determinant = xx * mm - xm * xm
-    solvable = (F.least(xx, mm, yy) > MIN_VARIANCE) & (determinant > MIN_INDEPENDENT_SHARE * xx * mm)
+    varies = F.least(xx, mm, yy) > MIN_VARIANCE
+    solvable = varies & (determinant > MIN_INDEPENDENT_SHARE * xx * mm)
     slopes = {
         "exporter_elasticity": F.when(solvable, (xy * mm - my * xm) / determinant),
         "importer_elasticity": F.when(solvable, (my * xx - xy * xm) / determinant),

@@ -1,7 +1,5 @@
 """What a ton usually costs, and the missing quantities that follow from it."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +7,10 @@ from entrepot.functions.codes import chapter
 from entrepot.functions.measures import is_positive, or_null, or_zero
 from entrepot.models.fitting import MAX_LOG, latest_year
 from entrepot.operators.selections import traded
-from entrepot.scaling.joins import broadcast_if_few
+from entrepot.scaling.keyed import KeyedTable
 from entrepot.scaling.medians import binned_medians
 from entrepot.schemas import FLOW_COLUMNS
+from entrepot.storage.workspace import checkpointed
 
 # Medians of log prices are found to within 1%.
 BIN_WIDTH = 0.02
@@ -34,23 +33,39 @@ class PriceModel:
             .where(is_positive("q") & (F.col("t") <= last_year))
             .withColumn("observed", F.log("v") - F.log("q"))
         )
-        # "overall" has one member. A literal for it would turn its hash join into a nested loop.
-        levels = {"product": F.col("k"), "chapter": chapter(), "overall": F.col("t") * 0}
-        self._levels = _Medians(examples, levels, F.col("observed"))
-        effects = {"exporter": F.col("i"), "year": F.least("t", F.lit(last_year))}
-        residual = F.col("observed") - F.col("log_price")
-        self._effects = _Medians(self._with_level(examples), effects, residual)
+        self._last_year = last_year
+        self._products = KeyedTable(binned_medians(examples, ["k"], "observed", BIN_WIDTH))
+        products = self._products.rows
+        (overall,) = products.agg(F.percentile("median", 0.5, F.col("group_rows"))).first()
+        self._overall = F.lit(overall).cast("double")
+        offset = _trusted(F.avg("median") - self._overall, F.sum("group_rows"))
+        self._chapters = KeyedTable(products.groupBy(chapter()).agg(offset.alias("offset")))
+
+        residuals = self._with_level(examples).selectExpr(
+            "observed - level AS residual", "stack(2, i, NULL, NULL, t) AS (i, year)"
+        )
+        effects = checkpointed(binned_medians(residuals, ["i", "year"], "residual", BIN_WIDTH))
+        effect = _trusted(F.col("median"), F.col("group_rows"))
+        self._effects = {
+            key: KeyedTable(effects.dropna(subset=key).select(key, effect.alias(f"{key}_effect")))
+            for key in ("i", "year")
+        }
 
     def with_log_price(self, flows: DataFrame) -> DataFrame:
         """Add the expected ``log_price``. It is null only if there was nothing to learn from."""
-        effects = _trusted("exporter", F.col("exporter")) + _trusted("year", F.col("year"))
-        priced = self._effects.attach(self._with_level(flows))
-        return priced.select(*flows.columns, (F.col("log_price") + effects).alias("log_price"))
+        priced = self._with_level(flows).withColumn("year", F.least("t", F.lit(self._last_year)))
+        for key, effects in self._effects.items():
+            priced = effects.join_to(priced, [key], "left")
+        log_price = F.col("level") + or_zero("i_effect") + or_zero("year_effect")
+        return priced.select(*flows.columns, log_price.alias("log_price"))
 
     def _with_level(self, flows: DataFrame) -> DataFrame:
-        overall = F.col("overall")
-        level = F.coalesce("product", overall + _trusted("chapter", F.col("chapter") - overall))
-        return self._levels.attach(flows).select(*flows.columns, level.alias("log_price"))
+        known = self._products.join_to(flows.select("*", chapter()), ["k"], "left")
+        known = self._chapters.join_to(known, ["chapter"], "left")
+        # Flows without a code are no one product, so their own median says little.
+        usual = F.coalesce("median", self._overall + or_zero("offset"))
+        level = F.when(F.col("k").isNotNull(), usual).otherwise(self._overall)
+        return known.select(*flows.columns, level.alias("level"))
 
 
 def impute_quantities(flows: DataFrame) -> DataFrame:
@@ -67,27 +82,5 @@ def impute_quantities(flows: DataFrame) -> DataFrame:
     return priced.select(*FLOW_COLUMNS, F.exp(finite).alias("estimated_q"))
 
 
-class _Medians:
-    """The medians of one value under several groupings, learned in the same pass."""
-
-    def __init__(self, examples: DataFrame, groupings: Mapping[str, Column], value: Column):
-        self._members = {name: member.cast("string") for name, member in groupings.items()}
-        cells = [cell for name, member in self._members.items() for cell in (F.lit(name), member)]
-        group = F.stack(F.lit(len(groupings)), *cells).alias("grouping", "member")
-        stacked = examples.withColumn("x", value).select("x", group)
-        medians = binned_medians(stacked, ["grouping", "member"], "x", BIN_WIDTH)
-        self._table = broadcast_if_few(medians)
-
-    def attach(self, flows: DataFrame) -> DataFrame:
-        """Add each grouping's median under its name, and its support as ``<name>_rows``."""
-        for name, member in self._members.items():
-            medians = self._table.where(F.col("grouping") == name).selectExpr(
-                "member", f"median AS {name}", f"group_rows AS {name}_rows"
-            )
-            flows = flows.withColumn("member", member).join(medians, "member", "left")
-        return flows.drop("member")
-
-
-def _trusted(grouping: str, effect: Column) -> Column:
-    rows = F.col(f"{grouping}_rows")
-    return or_zero(effect * rows / (rows + HALF_TRUST_ROWS))
+def _trusted(effect: Column, rows: Column) -> Column:
+    return effect * rows / (rows + HALF_TRUST_ROWS)

@@ -29,7 +29,10 @@ def recommend_new_exports(flows: DataFrame, count: int = 10) -> DataFrame:
     record = checkpointed(
         traded_products(flows)
         .groupBy("i", heading())
-        .agg(F.bool_or(~is_test_year).alias("established"), F.bool_or(is_test_year).alias("exported"))
+        .agg(
+            F.bool_or(~is_test_year).alias("established"),
+            F.bool_or(is_test_year).alias("exported"),
+        )
     )
     scope = F.explode(F.array(chapter("heading"), F.lit(WORLD))).alias("scope")
     established = record.where("established").select("i", "heading", scope)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from entrepot.functions.measures import is_positive, or_zero
 from entrepot.operators.ranking import top_within
-from entrepot.scaling.joins import broadcast_if_few, join_null_safe
+from entrepot.scaling.keyed import KeyedTable
 from entrepot.scaling.medians import binned_medians
 from entrepot.schemas import FLOW_COLUMNS, FLOW_KEY, LINK
+from entrepot.storage.workspace import checkpointed
 
 # What is compared with the link's other flows, each on a log scale.
 SIGNALS = ("value", "quantity", "price")
@@ -35,22 +36,22 @@ def score_flows(flows: DataFrame) -> DataFrame:
         }
     ).withColumn("price", F.col("value") - F.col("quantity"))
     levels = binned_medians(logs.where(F.col("price").isNotNull()), ["k"], "price", PRICE_BIN_WIDTH)
-    signals = logs.join(broadcast_if_few(levels.select("k", "median")), "k", "left")
+    signals = KeyedTable(levels.select("k", "median")).join_to(logs, ["k"], "left")
     signals = signals.withColumn("price", F.col("price") - F.col("median"))
 
-    links = broadcast_if_few(
+    links = KeyedTable(
         signals.where(F.col("k").isNotNull()).groupBy(*LINK).agg(*map(_moments, SIGNALS))
     )
-    pooled = links.agg(*map(_pooled_variance, SIGNALS)).first()
-    surprises = {f"{name}_z": or_zero(_surprise(name, pooled[name])) for name in SIGNALS}
+    pooled = links.rows.agg(*map(_pooled_variance, SIGNALS)).first()
+    surprises = [or_zero(_surprise(name, pooled[name])).alias(f"{name}_z") for name in SIGNALS]
     worst = F.greatest(
         *(F.struct(F.abs(f"{name}_z").alias("size"), F.lit(name).alias("name")) for name in SIGNALS)
     )
     return (
-        signals.join(links, list(LINK), "left")
-        .withColumns(surprises)
+        links.join_to(signals, LINK, "left")
+        .select(*flows.columns, F.inline(F.array(F.struct(surprises))))
         .select(
-            *(*flows.columns, *surprises),
+            "*",
             worst["size"].alias("score"),
             F.when(worst["size"] > 0, worst["name"]).alias("reason"),
         )
@@ -61,8 +62,9 @@ def suspect_flows(
     flows: DataFrame, revisions: DataFrame, per_year: int = 200, min_score: float = 2.0
 ) -> DataFrame:
     """A worklist of each year's most surprising flows, leaving out those corrected already."""
-    suspects = score_flows(flows).where(F.col("score") >= min_score)
-    open_cases = join_null_safe(suspects, revisions.select(*FLOW_KEY).distinct(), FLOW_KEY, "anti")
+    suspects = checkpointed(score_flows(flows).where(F.col("score") >= min_score))
+    corrected = KeyedTable(revisions.select(*FLOW_KEY).distinct())
+    open_cases = corrected.join_to(suspects, FLOW_KEY, "left_anti")
     worklist = top_within(open_cases, per_year, "score", ties=FLOW_COLUMNS, within=["t"])
     return worklist.select("pos", *suspects.columns)
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entrepot.scaling.joins import broadcast_if_few
+from entrepot.scaling.keyed import KeyedTable
 from entrepot.session import shuffle_partitions
 from entrepot.storage.workspace import checkpointed
 
@@ -86,9 +86,9 @@ class NetworkAlgorithm:
         oversized = edges.groupBy(keys).count().where(F.col("count") > max_edges).select(keys)
         if oversized.isEmpty():
             return self._in_tasks(edges)
-        oversized = broadcast_if_few(oversized)
-        large = self.by_joins(checkpointed(edges.join(oversized, keys, "left_semi")))
-        return self._in_tasks(edges.join(oversized, keys, "left_anti")).unionByName(large)
+        oversized = KeyedTable(oversized)
+        large = self.by_joins(checkpointed(oversized.join_to(edges, keys, "left_semi")))
+        return self._in_tasks(oversized.join_to(edges, keys, "left_anti")).unionByName(large)
 
     def _in_tasks(self, edges: DataFrame) -> DataFrame:
         types = dict(edges.dtypes)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from entrepot.networks.batches import MAX_EDGES_PER_TASK, Batch, NetworkAlgorithm
 from entrepot.operators.selections import cross_border, traded, value_by
-from entrepot.storage.workspace import checkpointed
+from entrepot.storage.workspace import scratch_table
 
 # When merging in parallel, a host takes guests that bring this share of its best possible gain.
 ADMISSION_SHARE = 0.5
@@ -65,7 +65,8 @@ def _merge_greedily(
         for neighbour, weight in ties.pop(absorbed).items():
             del ties[neighbour][absorbed]
             if neighbour != kept:
-                ties[kept][neighbour] = ties[neighbour][kept] = ties[kept].get(neighbour, 0) + weight
+                joint = ties[kept].get(neighbour, 0) + weight
+                ties[kept][neighbour] = ties[neighbour][kept] = joint
         for neighbour in ties[kept]:
             heapq.heappush(heap, entry(kept, neighbour))
     for node, parent in enumerate(bloc):
@@ -80,19 +81,18 @@ def _by_joins(edges: DataFrame) -> DataFrame:
     admits the guests that are about as good for it as its own best partner.
     """
     ties = edges.selectExpr("t", "stack(2, a, b, b, a) AS (a, b)", "value")
-    members = checkpointed(
-        ties.groupBy("t", "a").agg(F.sum("value").alias("two_way_value"), F.min("a").alias("country"))
-    )
+    strengths = ties.groupBy("t", "a").agg(F.sum("value").alias("two_way_value"))
+    members = scratch_table(strengths.withColumn("country", F.col("a")))
     world = members.groupBy("t").agg(F.sum("two_way_value").alias("world"))
-    ties = checkpointed(ties.join(world, "t").selectExpr("t", "a", "b", "value / world AS value"))
+    ties = scratch_table(ties.join(world, "t").selectExpr("t", "a", "b", "value / world AS value"))
     for iteration in count():
-        choices = checkpointed(_best_partners(ties))
+        choices = scratch_table(_best_partners(ties))
         if choices.isEmpty():
             break
-        moves = checkpointed(_admitted(choices, iteration))
-        members = checkpointed(_moved(members, moves, "a"))
+        moves = scratch_table(_admitted(choices, iteration))
+        members = scratch_table(_moved(members, moves, "a"))
         merged = _moved(_moved(ties, moves, "a"), moves, "b")
-        ties = checkpointed(merged.groupBy("t", "a", "b").agg(F.sum("value").alias("value")))
+        ties = scratch_table(merged.groupBy("t", "a", "b").agg(F.sum("value").alias("value")))
     names = members.groupBy("t", "a").agg(F.min("country").alias("bloc_id"))
     return members.join(names, ["t", "a"]).drop("a")
 

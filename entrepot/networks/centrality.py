@@ -9,7 +9,7 @@ from entrepot.functions.codes import chapter
 from entrepot.functions.measures import or_zero, total
 from entrepot.networks.batches import MAX_EDGES_PER_TASK, Batch, NetworkAlgorithm
 from entrepot.operators.selections import cross_border, traded_products, value_by
-from entrepot.storage.workspace import checkpointed
+from entrepot.storage.workspace import scratch_table
 
 NETWORK = ["t", "chapter"]
 DAMPING = 0.85
@@ -42,13 +42,13 @@ def _on_arrays(batch: Batch) -> pa.Table:
 
 def _by_joins(edges: DataFrame) -> DataFrame:
     node = [*NETWORK, "j"]
-    countries = checkpointed(
+    countries = scratch_table(
         edges.selectExpr(*NETWORK, "stack(2, i, 0D, j, value) AS (j, imports)")
         .groupBy(node)
         .agg(F.sum("imports").alias("imports"))
     )
-    size = F.col("count")
-    scores = countries.join(countries.groupBy(NETWORK).count(), NETWORK).withColumn("score", 1 / size)
+    sizes, size = countries.groupBy(NETWORK).count(), F.col("count")
+    scores = countries.join(sizes, NETWORK).withColumn("score", 1 / size)
     for _ in range(ITERATIONS):
         received = (
             edges.join(scores, node)
@@ -57,7 +57,7 @@ def _by_joins(edges: DataFrame) -> DataFrame:
         )
         idle = scores.groupBy(NETWORK).agg(total("score", F.col("imports") == 0).alias("idle"))
         score = (1 - DAMPING) / size + DAMPING * (or_zero("received") + F.col("idle") / size)
-        scores = checkpointed(
+        scores = scratch_table(
             scores.join(received, node, "left")
             .join(idle, NETWORK)
             .select(*node, "imports", size, score.alias("score"))

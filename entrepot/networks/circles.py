@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from entrepot.networks.batches import MAX_EDGES_PER_TASK, Batch, NetworkAlgorithm
 from entrepot.operators.selections import cross_border, traded_products, value_by
-from entrepot.storage.workspace import checkpointed
+from entrepot.storage.workspace import scratch_table
 
 NETWORK = ["t", "k"]
 
@@ -41,7 +41,7 @@ def _by_joins(edges: DataFrame) -> DataFrame:
     """Spread the smallest code along the ties. Only countries whose label fell pass it on."""
     node = [*NETWORK, "country"]
     ties = edges.selectExpr(*NETWORK, "stack(2, i, j, value, j, i, 0D) AS (country, other, value)")
-    labels = checkpointed(
+    labels = scratch_table(
         ties.groupBy(node)
         .agg(F.sum("value").alias("exports"))
         .withColumns({"circle_id": F.col("country"), "fell": F.lit(True)})
@@ -56,7 +56,7 @@ def _by_joins(edges: DataFrame) -> DataFrame:
             "fell": F.col("offer") < F.col("circle_id"),
             "circle_id": F.least("offer", "circle_id"),
         }
-        labels = checkpointed(labels.join(offers, node, "left").withColumns(update).drop("offer"))
+        labels = scratch_table(labels.join(offers, node, "left").withColumns(update).drop("offer"))
     return labels.groupBy(*NETWORK, "circle_id").agg(
         F.count("*").alias("countries"), F.sum("exports").alias("total_value")
     )

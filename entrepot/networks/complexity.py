@@ -9,7 +9,7 @@ from entrepot.analytics.specialisation import with_advantage
 from entrepot.functions.codes import heading
 from entrepot.networks.batches import MAX_EDGES_PER_TASK, Batch, NetworkAlgorithm
 from entrepot.operators.selections import traded_products, value_by
-from entrepot.storage.workspace import checkpointed
+from entrepot.storage.workspace import scratch_table
 
 ITERATIONS = 10
 SCORE_DECIMALS = 8
@@ -51,7 +51,7 @@ def _by_joins(edges: DataFrame) -> DataFrame:
     scores = edges.groupBy(exporter).agg(diversity).withColumn("complexity", F.col("diversity"))
     for _ in range(ITERATIONS):
         goods = edges.join(scores, exporter).groupBy(good).agg(mean_score)
-        raw = checkpointed(edges.join(goods, good).groupBy(exporter).agg(diversity, mean_score))
+        raw = scratch_table(edges.join(goods, good).groupBy(exporter).agg(diversity, mean_score))
         spread = raw.groupBy("t").agg(F.avg(score).alias("mean"), F.stddev_pop(score).alias("sd"))
         standardised = F.when(F.col("sd") >= MIN_DEVIATION, (score - F.col("mean")) / F.col("sd"))
         scores = raw.join(spread, "t").select(

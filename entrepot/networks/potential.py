@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from entrepot.networks.batches import MAX_EDGES_PER_TASK, Batch, NetworkAlgorithm
 from entrepot.operators.selections import cross_border, traded, value_by
-from entrepot.storage.workspace import checkpointed
+from entrepot.storage.workspace import scratch_table
 
 # The fit is done when no country's routes are off by more than this on average, in log terms.
 TOLERANCE = 1e-11
@@ -69,7 +69,7 @@ def _by_joins(routes: DataFrame) -> DataFrame:
     residual, direction = F.col("residual"), F.col("direction")
     mean_residual = residual / F.col("routes")
     progress = [F.sum(residual * mean_residual), F.max(F.abs(mean_residual))]
-    effects = checkpointed(
+    effects = scratch_table(
         per_effect(routes.withColumn("amount", F.log("value")))
         .agg(F.count("*").alias("routes"), F.sum("amount").alias("residual"))
         .withColumns({"effect": F.lit(0.0), "direction": mean_residual})
@@ -77,7 +77,7 @@ def _by_joins(routes: DataFrame) -> DataFrame:
     energy, worst = effects.agg(*progress).first()
     while worst > TOLERANCE:
         pulls = per_effect(on_routes(effects, "direction")).agg(F.sum("amount").alias("pull"))
-        effects = checkpointed(effects.join(pulls, effect_key))
+        effects = scratch_table(effects.join(pulls, effect_key))
         step = energy / effects.agg(F.sum(direction * F.col("pull"))).first()[0]
         effects = effects.withColumns(
             {

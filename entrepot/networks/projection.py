@@ -1,6 +1,5 @@
 """Projecting bilateral flows from country totals by iterative proportional fitting."""
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 from entrepot.functions.codes import chapter
 from entrepot.networks.batches import MAX_EDGES_PER_TASK, Batch, NetworkAlgorithm
 from entrepot.operators.selections import traded_products, with_year_before
-from entrepot.storage.workspace import checkpointed
+from entrepot.storage.workspace import scratch_table
 
 NETWORK = ["t", "chapter"]
 ITERATIONS = 10
@@ -21,7 +20,7 @@ def project_trade_matrix(flows: DataFrame, max_edges: int = MAX_EDGES_PER_TASK)
     so their totals are always met.
     """
     in_chapters = traded_products(flows).withColumn("chapter", chapter())
-    edges = with_year_before(in_chapters, "chapter", "i", "j").fillna(0, ["value", "previous_value"])
+    edges = with_year_before(in_chapters, "chapter", "i", "j").fillna(0)
     ddl = "i long, j long, previous_value double, projected_value double"
     return NetworkAlgorithm(NETWORK, ddl, _on_arrays, _by_joins).run(edges, max_edges)
 
@@ -54,13 +53,13 @@ def _by_joins(edges: DataFrame) -> DataFrame:
     cells = edges.where(F.col("previous_value") > 0).drop("value")
     for side, key in node.items():
         cells = cells.join(current.groupBy(key).agg(F.sum("value").alias(f"{side}_target")), key)
-    cells = checkpointed(cells)
+    cells = scratch_table(cells)
 
     factors = {"j": cells.select(node["j"]).distinct().withColumn("j_factor", F.lit(1.0))}
     for _ in range(ITERATIONS):
         for side, other in (("i", "j"), ("j", "i")):
             reached = F.sum(F.col("previous_value") * F.col(f"{other}_factor"))
-            factors[side] = checkpointed(
+            factors[side] = scratch_table(
                 cells.join(factors[other], node[other])
                 .groupBy(node[side])
                 .agg((F.max(f"{side}_target") / reached).alias(f"{side}_factor"))

@@ -11,7 +11,7 @@ from entrepot.functions.measures import FIGURE_DECIMALS
 from entrepot.networks.batches import MAX_EDGES_PER_TASK, Batch, NetworkAlgorithm
 from entrepot.operators.ranking import top_within
 from entrepot.operators.selections import cross_border, traded_products, value_by
-from entrepot.storage.workspace import checkpointed
+from entrepot.storage.workspace import scratch_table
 
 NETWORK = ["t", "k"]
 
@@ -56,9 +56,9 @@ def _by_joins(edges: DataFrame) -> DataFrame:
     node = [*NETWORK, "i"]
     exports = edges.groupBy(node).agg(F.sum("value").alias("value"))
     sources = top_within(exports, 1, "value", ties=["i"], within=NETWORK)
-    seen = frontier = checkpointed(sources.selectExpr(*node, "i AS source_country", "0 AS hops"))
+    seen = frontier = scratch_table(sources.selectExpr(*node, "i AS source_country", "0 AS hops"))
     while not frontier.isEmpty():
-        frontier = checkpointed(
+        frontier = scratch_table(
             edges.join(frontier, node)
             .selectExpr(*NETWORK, "j AS i", "source_country", "hops + 1 AS hops")
             .distinct()

@@ -1,25 +1,31 @@
 """Attaching exporter, importer and product attributes to flows.
 
 All joins are left joins, so no flow is lost, and a lookup key that occurs twice doubles the flows
-that match it. Lookups of a checked size are broadcast, so flows are not shuffled.
+that match it. A small lookup is broadcast, so flows are not shuffled; a large one is joined by a
+shuffle in which hot keys are salted.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entrepot.functions.columns import named, storable_names
 from entrepot.operators.sampling import StratifiedSampler
-from entrepot.scaling.joins import broadcast_if_small
+from entrepot.scaling.joins import MAX_BROADCAST_BYTES, estimated_bytes
+from entrepot.scaling.keyed import salted
 from entrepot.schemas import FLOW_COLUMNS
 
-ENRICHED_COLUMNS = (
-    *FLOW_COLUMNS,
-    *("country_code", "exporter_name", "exporter_iso2", "exporter_iso3"),
-    *("country_code_importer", "importer_name", "importer_iso2", "importer_iso3"),
-    *("code", "description"),
-)
+# The standard columns that each of a flow's codes brings with it.
+LOOKUP_COLUMNS = {
+    "i": ("country_code", "exporter_name", "exporter_iso2", "exporter_iso3"),
+    "j": ("country_code_importer", "importer_name", "importer_iso2", "importer_iso3"),
+    "k": ("code", "description"),
+}
+
+ENRICHED_COLUMNS = tuple(chain(FLOW_COLUMNS, *LOOKUP_COLUMNS.values()))
 
 COUNTRY_ATTRIBUTES = ("name", "iso2", "iso3")
 
@@ -31,12 +37,20 @@ class Lookup:
     table: DataFrame
     key: str
     flow_key: str
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 
     def attach(self, flows: DataFrame, *further_conditions: Column) -> DataFrame:
         """Left-join the table to ``flows``. Its key stays, and is null where nothing matched."""
-        flows, table = _without_name_clashes(flows, self.table)
+        own = LOOKUP_COLUMNS[self.flow_key]
+        table = _avoiding(self.table, {*flows.columns, *ENRICHED_COLUMNS}, keep=own)
+        flows = _avoiding(flows, table.columns)
         conditions = [F.col(self.flow_key) == F.col(self.key), *further_conditions]
-        return flows.join(broadcast_if_small(table), conditions, "left")
+        if estimated_bytes(table) <= self.max_broadcast_bytes:
+            return flows.join(F.broadcast(table), conditions, "left")
+        if not flows.isStreaming:
+            flows, table = salted(flows, [self.flow_key], table, [self.key])
+            conditions.append(F.col("_salt") == F.col("_table_salt"))
+        return flows.join(table, conditions, "left").drop("_salt", "_table_salt")
 
 
 def exporters(countries: DataFrame) -> Lookup:
@@ -97,14 +111,9 @@ def _numbered(lookup: Lookup) -> Lookup:
     return replace(lookup, table=lookup.table.withColumn("_match", F.row_number().over(same_key)))
 
 
-def _without_name_clashes(flows: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Number extra columns whose name the other side has too. Standard columns keep theirs."""
-
-    def rename_extras(frame: DataFrame, taken: list[str]) -> DataFrame:
-        names = frame.columns
-        extras = [name for name in names if name not in ENRICHED_COLUMNS]
-        free = dict(zip(extras, storable_names(extras, taken), strict=True))
-        return frame.toDF(*(free.get(name, name) for name in names)) if extras else frame
-
-    table = rename_extras(table, flows.columns)
-    return rename_extras(flows, table.columns), table
+def _avoiding(frame: DataFrame, taken: Collection[str], keep: Collection[str] = ()) -> DataFrame:
+    """Number the columns whose name is ``taken``, other than those to ``keep``."""
+    names = [name for name in frame.columns if name not in keep]
+    free = zip(names, storable_names(names, taken), strict=True)
+    changes = {name: new_name for name, new_name in free if name != new_name}
+    return frame.withColumnsRenamed(changes) if changes else frame

@@ -5,9 +5,9 @@ has too. Dense ranges of integers contain one another by chance, so a high score
 for a person, not proof of a key.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
-from itertools import count
+from itertools import chain, count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,7 +18,8 @@ from entrepot.functions.fields import is_missing
 from entrepot.functions.measures import or_null
 from entrepot.operators.profiling import field_rows, fitting_types, narrowest_type
 from entrepot.operators.sketches import SKETCH_PRECISION
-from entrepot.scaling.joins import broadcast_if_few, broadcast_if_small
+from entrepot.scaling.joins import broadcast_if_small
+from entrepot.scaling.keyed import KeyedTable
 from entrepot.sources.folder import CsvFile
 from entrepot.sources.metadata import metadata_table
 from entrepot.sources.records import read_records
@@ -63,15 +64,15 @@ class Comparison:
         ddl = "main_id int, aux_id int, main_column string, aux_table string, aux_column string"
         return metadata_table(self.spark, rows, ddl)
 
-    def values(self, columns: Sequence[StoredColumn], encode, ddl: str) -> DataFrame:
+    def values(
+        self, columns: Sequence[StoredColumn], encode: Callable[[StoredColumn], Column], ddl: str
+    ) -> DataFrame:
         """One row per value of the columns, as ``column_id`` and what ``encode`` makes of it."""
         parts = [metadata_table(self.spark, [], f"column_id int, value {ddl}")]
         for table, frame in self.tables.items():
-            cells = [
-                cell for c in columns if c.table == table for cell in (F.lit(c.column_id), encode(c))
-            ]
+            cells = [(F.lit(c.column_id), encode(c)) for c in columns if c.table == table]
             if cells:
-                parts.append(frame.select(F.stack(F.lit(len(cells) // 2), *cells)))
+                parts.append(frame.select(F.stack(F.lit(len(cells)), *chain(*cells))))
         return reduce(DataFrame.union, parts).where(F.col("value").isNotNull())
 
 
@@ -107,22 +108,22 @@ def estimate_key_overlap(main: DataFrame, auxiliaries: Mapping[str, DataFrame])
     main_values = comparison.values(comparison.main_columns, _hashed, "long")
     aux_values = comparison.values(comparison.aux_columns, _hashed, "long")
     sketch = F.hll_sketch_agg("value", SKETCH_PRECISION)
-    sizes = broadcast_if_few(
+    sizes = checkpointed(
         main_values.union(aux_values)
         .groupBy("column_id")
         .agg(F.hll_sketch_estimate(sketch).alias("distinct"))
     )
     is_probed = F.col("value") / 2.0**64 + 0.5 <= PROBED_VALUES / F.col("distinct")
-    probes = broadcast_if_few(
-        main_values.join(sizes, "column_id")
+    # There is one size per column, which bounds that broadcast.
+    probes = KeyedTable(
+        main_values.join(F.broadcast(sizes), "column_id")
         .where(is_probed)
         .select(F.col("column_id").alias("main_id"), "value")
         .distinct()
         .withColumn("probed", F.count("*").over(Window.partitionBy("main_id")))
     )
     scores = (
-        aux_values.withColumnRenamed("column_id", "aux_id")
-        .join(probes, "value")
+        probes.join_to(aux_values.withColumnRenamed("column_id", "aux_id"), ["value"])
         .groupBy("main_id", "aux_id")
         .agg((F.count_distinct("value") / F.max("probed")).alias("score"))
     )

@@ -24,7 +24,7 @@ def fitting_types(text: Column) -> Column:
     return (
         F.when(fields.is_missing(text), None)
         .when(text.startswith("0") & fields.matches(text, "0[0-9]++"), 0)
-        .when(fields.to_integer(text).isNotNull(), FITS_BIGINT | FITS_DOUBLE)
+        .when(~text.contains(".") & fields.to_integer(text).isNotNull(), FITS_BIGINT | FITS_DOUBLE)
         .when(fields.is_number(text), FITS_DOUBLE)
         .when(fields.matches(text, "(?i:true|false)"), FITS_BOOLEAN)
         .otherwise(0)
@@ -49,14 +49,20 @@ def field_rows(records: DataFrame, *carried: str) -> DataFrame:
     return exploded.select("file_path", *carried, ordinal.alias("ordinal"), text.alias("text"))
 
 
-def column_types(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+def column_types(
+    spark: SparkSession, files: Sequence[CsvFile], max_records: int | None = None
+) -> DataFrame:
     """Per file and header field: the narrowest ``data_type`` and the ``record_count`` behind it.
 
     Records with more or fewer fields than the header are skipped. Without records a column is
-    a string.
+    a string. For a quick look, ``max_records`` judges each file by its first records only.
     """
+    if max_records is None:
+        records = read_records(spark, files).where("complete")
+    else:
+        records = first_records(spark, files, max_records, only_complete=True)
     observed = (
-        field_rows(read_records(spark, files).where("complete"))
+        field_rows(records)
         .groupBy("file_path", "ordinal")
         .agg(
             narrowest_type(fitting_types(F.col("text"))).alias("data_type"),
@@ -68,10 +74,10 @@ def column_types(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
 
 
 def profile(
-    spark: SparkSession, files: Sequence[CsvFile], sample_length: int = PREVIEW_LENGTH
+    spark: SparkSession, files: Sequence[CsvFile], max_records: int | None = None
 ) -> DataFrame:
-    """Each column's name, type and ``samples``: its first values, null where missing."""
-    first = first_records(spark, files, sample_length, only_complete=True)
+    """:func:`column_types` with ``samples``: each column's first values, null where missing."""
+    first = first_records(spark, files, PREVIEW_LENGTH, only_complete=True)
     entry = F.struct("row_no", fields.normalize_nulls(F.col("text")).alias("value"))
     samples = (
         field_rows(first, "row_no")
@@ -79,7 +85,7 @@ def profile(
         .agg(F.sort_array(F.collect_list(entry))["value"].alias("samples"))
     )
     return (
-        column_types(spark, files)
+        column_types(spark, files, max_records)
         .join(samples, ["file_path", "ordinal"], "left")
         .withColumn("samples", F.coalesce("samples", F.array()))
     )
@@ -98,18 +104,21 @@ def preview(
     )
 
 
-def describe_columns(table: DataFrame) -> DataFrame:
-    """One row per column of a typed table: its type, rows, nulls and range of numbers."""
+def column_ranges(table: DataFrame, group: Column) -> DataFrame:
+    """Per ``group`` and column of a typed table: its rows, nulls and range of numbers."""
 
     def figures(ordinal: int, data_type: DataType) -> str:
-        column = f"c{ordinal}"
-        number = f"double({column if isinstance(data_type, NumericType) else 'NULL'})"
+        number = f"double({f'c{ordinal}' if isinstance(data_type, NumericType) else 'NULL'})"
         return f"""struct(
-            {ordinal} AS ordinal, typeof(first({column})) AS data_type,
-            count(*) AS row_count, count(*) - count({column}) AS null_count,
+            {ordinal} AS ordinal, count(*) AS row_count, count(*) - count(c{ordinal}) AS null_count,
             min({number}) AS min_number, max({number}) AS max_number)"""
 
     types = dict(enumerate((column.dataType for column in table.schema), 1))
     entries = ", ".join(figures(*column) for column in types.items())
-    by_place = table.toDF(*(f"c{ordinal}" for ordinal in types))
-    return by_place.selectExpr(f"array({entries}) AS entries").select(F.inline("entries"))
+    return (
+        table.select(group, "*")
+        .toDF("group", *(f"c{ordinal}" for ordinal in types))
+        .groupBy("group")
+        .agg(F.expr(f"array({entries})").alias("entries"))
+        .select("group", F.inline("entries"))
+    )

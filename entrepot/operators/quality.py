@@ -1,11 +1,12 @@
 """Checks that show what joining, filling and summing would otherwise hide."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entrepot.functions.measures import as_ratio, is_positive, or_null, or_zero, total
 from entrepot.operators.selections import with_unit_values
-from entrepot.scaling.joins import broadcast_if_few, broadcast_if_small
+from entrepot.scaling.joins import broadcast_if_small
+from entrepot.scaling.keyed import KeyedTable
 from entrepot.scaling.medians import exact_medians
 from entrepot.schemas import FLOW_COLUMNS, FLOW_KEY
 
@@ -34,6 +35,27 @@ def unmatched_codes(flows: DataFrame, countries: DataFrame, products: DataFrame)
     return used.drop("i", "j", "k").join(broadcast_if_small(known), ["role", "code"], "left_anti")
 
 
+def product_code_repairs(flows: DataFrame, products: DataFrame) -> DataFrame:
+    """For each unknown product code, the known one that it is a damaged spelling of.
+
+    Spreadsheets drop leading zeros and fixed-width exports add spaces. ``suggested_code`` is the
+    only known code that is equal apart from those and from case, or null if there is not one.
+    """
+
+    def bare(code: str) -> Column:
+        return F.ltrim(F.upper(F.trim(code)), F.lit("0")).alias("bare")
+
+    used = flows.groupBy("k").agg(F.count("*").alias("flow_rows"), total("v").alias("total_value"))
+    only_code = F.when(F.min("code") == F.max("code"), F.min("code")).alias("suggested_code")
+    return (
+        used.where(F.col("k").isNotNull())
+        .join(broadcast_if_small(products), F.col("k") == F.col("code"), "left_anti")
+        .select("*", bare("k"))
+        .join(broadcast_if_small(products.groupBy(bare("code")).agg(only_code)), "bare", "left")
+        .select("k", "suggested_code", "flow_rows", "total_value")
+    )
+
+
 def lookup_fanout(flows: DataFrame, countries: DataFrame, products: DataFrame) -> DataFrame:
     """Per year, how far repeated lookup keys inflate the rows and value of enriched flows."""
     weight = F.lit(1)
@@ -103,7 +125,8 @@ def unit_value_outliers(flows: DataFrame, factor: float = 100, min_rows: int = 1
     # Rounding is slow, so it is only applied to the few rows that the plain ratio flags.
     is_outlier = ~ratio.between(1 / factor, factor) & ~as_ratio(ratio).between(1 / factor, factor)
     return (
-        priced.join(broadcast_if_few(medians), "k")
+        KeyedTable(medians)
+        .join_to(priced, ["k"])
         .where(is_outlier)
         .select(*FLOW_COLUMNS, "unit_value", "median_unit_value")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from entrepot.functions.measures import or_null
 from entrepot.operators.cleaning import fill_measures
-from entrepot.scaling.joins import join_null_safe
+from entrepot.scaling.keyed import KeyedTable
 from entrepot.scaling.skew import MIN_SLICE_ROWS, find_hot_groups, with_places
 from entrepot.schemas import FLOW_COLUMNS, FLOW_KEY, MEASURES
 
@@ -29,13 +29,13 @@ def standing_figures() -> list[Column]:
     return [F.when(~F.col("withdrawn"), or_null(name)).alias(name) for name in MEASURES]
 
 
-def apply_winners(flows: DataFrame, winners: DataFrame) -> DataFrame:
+def apply_winners(flows: DataFrame, winners: KeyedTable) -> DataFrame:
     """Replace all rows of each revised key by its winner, or by nothing if that withdraws it.
 
     Rows that came from a revision carry its ``revision_id``. Missing figures become 0.
     """
-    untouched = join_null_safe(flows, winners.select(*FLOW_KEY), FLOW_KEY, "left_anti")
-    revised = winners.where(~F.col("withdrawn")).select(*FLOW_COLUMNS, "revision_id")
+    untouched = winners.join_to(flows, FLOW_KEY, "left_anti")
+    revised = winners.rows.where(~F.col("withdrawn")).select(*FLOW_COLUMNS, "revision_id")
     return fill_measures(untouched.unionByName(revised, allowMissingColumns=True))
 
 

@@ -65,17 +65,22 @@ class StratifiedSampler:
     def _draw_ordinary(self, rows: DataFrame) -> DataFrame:
         """One shuffle brings each stratum together; all further steps stay in its task."""
         columns = [named(name) for name in rows.columns]
-        stratum = Window.partitionBy(*self.strata)
+        # Spark sorts fastest on the first key, so a hash that tells strata apart goes in front.
+        stratum = Window.partitionBy("_hash", *self.strata).orderBy(_by_ticket(rows.columns))
+        whole = stratum.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return (
             rows.repartition(*self.strata)
             .groupBy(columns)
             .agg(F.count("*").alias("_copies"))
             .select(*columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy"))
-            .select(*columns, self._ticket(rows.columns))
-            .withColumn("_rank", F.row_number().over(stratum.orderBy(_by_ticket(rows.columns))))
-            .withColumn("stratum_rows", F.count("*").over(stratum))
+            .select(*columns, self._ticket(rows.columns), F.xxhash64(*self.strata).alias("_hash"))
+            .select(
+                *columns,
+                F.row_number().over(stratum).alias("_rank"),
+                F.count("*").over(whole).alias("stratum_rows"),
+            )
             .where(F.col("_rank") <= self.quota(F.col("stratum_rows")))
-            .drop("_ticket", "_rank")
+            .drop("_rank")
         )
 
     def _draw_hot(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -27,7 +27,7 @@ def yearly_sketches(flows: DataFrame) -> DataFrame:
         "routes": F.xxhash64("i", "j"),
         "links": F.when(has_product, F.xxhash64("i", "j", "k")),
     }
-    sketches = [F.hll_sketch_agg(identities[name], SKETCH_PRECISION).alias(name) for name in COUNTED]
+    sketches = [F.hll_sketch_agg(identities[n], SKETCH_PRECISION).alias(n) for n in COUNTED]
     return flows.groupBy("t").agg(F.count("*").alias("flow_rows"), *sketches)
 
 

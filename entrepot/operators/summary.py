@@ -111,7 +111,9 @@ class Summary:
         ]
         sections = [
             top_exporters(totals).toDF("pos", "country", "country_value"),
-            top_products(totals).toDF("pos", "product_code", "product_description", "product_value"),
+            top_products(totals).toDF(
+                "pos", "product_code", "product_description", "product_value"
+            ),
             numbered(years.toDF("year", "year_value"), "year"),
             metrics.select(F.inline(F.array(labelled))).toDF("pos", "metric", "value"),
         ]

@@ -1,45 +1,101 @@
-"""Converting the CSV files of a folder to typed Parquet tables."""
+"""Converting the CSV files of a folder to typed Parquet tables.
 
-from collections.abc import Mapping
+Files with the same columns and types are handled together, so the number of Spark jobs depends on
+the kinds of files rather than on their number.
+"""
+
+from collections import defaultdict
+from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entrepot.operators.profiling import describe_columns
+from entrepot.functions.columns import decoded_path
+from entrepot.operators.profiling import column_ranges
 from entrepot.session import concurrently
-from entrepot.sinks.formats import write_table
+from entrepot.sinks.formats import write_parquet
 from entrepot.sources.folder import CsvFile, ReleaseFolder
 from entrepot.sources.metadata import metadata_table
-from entrepot.sources.tables import infer_layouts, read_table, read_with_layout
-
-DESCRIPTION_DDL = (
-    "file_path string, ordinal int, data_type string, row_count long, null_count long, "
-    "min_number double, max_number double"
+from entrepot.sources.tables import (
+    SOURCE_COLUMN,
+    Layout,
+    infer_layouts,
+    read_table,
+    read_with_layout,
 )
+from entrepot.storage.files import SharedPath
+
 
+class ConvertedTable(NamedTuple):
+    file_name: str
+    path: str
+    layout: Layout
 
-def convert_folder(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, str]:
-    """Write each CSV file that has a header to ``<output_dir>/<name>.parquet``.
 
-    One pass infers the types of all files. Returns the table's path for each file name.
+def convert_folder(spark: SparkSession, input_dir: str, output_dir: str) -> list[ConvertedTable]:
+    """Write each CSV file that has a header as a Parquet table of its own.
+
+    A table lies at ``<output_dir>/layout-<n>/source_file=<name>.parquet``, so the tables of one
+    layout can also be read as one.
     """
     files = [file for file in ReleaseFolder(spark, input_dir).csv_files() if file.columns]
-    layouts = infer_layouts(spark, files)
+    groups = list(infer_layouts(spark, files).items())
+
+    def convert(number: int) -> list[ConvertedTable]:
+        return _convert_alike(spark, *groups[number], f"{output_dir}/layout-{number + 1}")
+
+    return [table for group in concurrently(spark, convert, range(len(groups))) for table in group]
 
-    def convert(file: CsvFile) -> str:
-        rows = read_with_layout(spark, [file], layouts[file.name])
-        return write_table(rows, f"{output_dir}/{file.name}", "parquet")
 
-    return dict(zip((file.name for file in files), concurrently(spark, convert, files), strict=True))
+def describe_tables(spark: SparkSession, tables: Sequence[ConvertedTable]) -> DataFrame:
+    """Read the tables back: each column's stored type, rows, nulls and range of numbers."""
+    alike = defaultdict(list)
+    for table in tables:
+        alike[table.layout].append(table)
 
+    def read(group: Sequence[ConvertedTable]) -> DataFrame:
+        return read_table(spark, *(table.path for table in group))
 
-def describe_tables(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """Per table and column: its type, rows, nulls and, for numbers, the range of values."""
+    stored = concurrently(spark, read, alike.values())
+    columns = metadata_table(
+        spark,
+        [
+            (table.path.rpartition("/")[2], table.file_name, ordinal, data_type)
+            for group, rows in zip(alike.values(), stored, strict=True)
+            for table in group
+            for ordinal, (_, data_type) in enumerate(rows.dtypes, 1)
+        ],
+        "folder string, file_path string, ordinal int, data_type string",
+    )
+    per_part = (column_ranges(rows, F.col("_metadata.file_path")) for rows in stored)
+    ranges = reduce(DataFrame.unionByName, per_part, column_ranges(spark.range(0), F.lit("")))
+    folder = decoded_path(F.split_part("group", F.lit("/"), F.lit(-2)))
+    return (
+        columns.join(ranges.withColumn("folder", folder), ["folder", "ordinal"], "left")
+        .groupBy("file_path", "ordinal", "data_type")
+        .agg(
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in ("row_count", "null_count")),
+            F.min("min_number").alias("min_number"),
+            F.max("max_number").alias("max_number"),
+        )
+    )
 
-    def describe(name: str) -> DataFrame:
-        table = read_table(spark, paths[name])
-        return describe_columns(table).select(F.lit(name), "*")
 
-    no_tables = metadata_table(spark, [], DESCRIPTION_DDL)
-    return reduce(DataFrame.union, concurrently(spark, describe, paths), no_tables)
+def _convert_alike(
+    spark: SparkSession, layout: Layout, files: Sequence[CsvFile], folder: str
+) -> list[ConvertedTable]:
+    rows = read_with_layout(spark, files, layout)
+    named = rows.withColumn(SOURCE_COLUMN, F.concat(SOURCE_COLUMN, F.lit(".parquet")))
+    named.write.mode("overwrite").partitionBy(SOURCE_COLUMN).parquet(folder)
+    written = {unquote(name): name for name in SharedPath(spark, folder).subfolders()}
+    tables = []
+    for file in files:
+        name = f"{SOURCE_COLUMN}={file.name}.parquet"
+        path = f"{folder}/{written.get(name) or quote(name, safe='= ')}"
+        if name not in written:
+            write_parquet(rows.drop(SOURCE_COLUMN).limit(0), path)
+        tables.append(ConvertedTable(file.name, path, layout))
+    return tables

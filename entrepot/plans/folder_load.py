@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from entrepot.operators.cleaning import fill_measures
 from entrepot.operators.enrichment import enrich
-from entrepot.sources.flow_files import check_files, keep_sound, read_sound_files
+from entrepot.sources.flow_files import FileCheck, check_files, keep_sound, read_sound_files
 from entrepot.sources.folder import FLOW_MARKER, CsvFile, ReleaseFolder, Role, with_headers
 from entrepot.sources.lookup_files import read_countries, read_products
 from entrepot.sources.metadata import metadata_table
@@ -82,10 +82,7 @@ class FolderLoad:
         checks = check_files(self.spark, with_headers(self.spark, files))
         rows = self._enriched(keep_sound(checks))
         rows.write.mode("overwrite").parquet(self._batch_path(batch_no))
-        entries = [
-            LedgerEntry(c.file.name, self._run_no, batch_no, LOADED if c.sound else FAILED, c.status)
-            for c in checks
-        ]
+        entries = [self._entry(check, batch_no) for check in checks]
         lines = "".join(f"{json.dumps(asdict(entry))}\n" for entry in entries)
         record = SharedPath(self.spark, f"{self.output_dir}/ledger/{batch_no:010}.json")
         record.publish(lines.encode())
@@ -115,6 +112,10 @@ class FolderLoad:
         flows = fill_measures(read_sound_files(self.spark, sound_files))
         return enrich(flows, self._countries, self._products)
 
+    def _entry(self, check: FileCheck, batch_no: int) -> LedgerEntry:
+        status = LOADED if check.sound else FAILED
+        return LedgerEntry(check.file.name, self._run_no, batch_no, status, check.status.value)
+
     def _batch_path(self, batch_no: int) -> str:
         return f"{self.output_dir}/flows/batch_no={batch_no}"
 

@@ -92,6 +92,12 @@ def process_folder(
     sampler = StratifiedSampler(sample_fraction, seed)
 
     folder = ReleaseFolder(spark, input_dir, flow_marker)
+    base = output_base(output_path)
+    summary_path, record_path = f"{base}_summary.csv", f"{base}_metadata.json"
+    for path in (f"{base}.{file_format}", summary_path):
+        if SharedPath(spark, path).holds_any(folder.files):
+            raise ValueError(f"Writing {path} would replace the input")
+
     products, countries = read_products(folder), read_countries(folder)
     on_progress(10, "Read the lookups")
 
@@ -117,12 +123,10 @@ def process_folder(
         data = read_parquet(spark, data_path, data.schema)
     on_progress(80, f"Wrote the data to {data_path}")
 
-    base = output_base(output_path)
-    summary, summary_path = Summary(data), f"{base}_summary.csv"
+    summary = Summary(data)
     write_report(summary.report(), summary_path)
     on_progress(95, f"Wrote the summary to {summary_path}")
 
-    record_path = f"{base}_metadata.json"
     record = RunRecord(
         input_directory=input_dir,
         output_file=data_path,

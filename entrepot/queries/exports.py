@@ -62,7 +62,9 @@ def enrich_flows(spark: SparkSession, data_dir: str, output: str | None = None)
     return stored(_enriched(Dataset(spark, data_dir)), output, "enriched")
 
 
-def export_flows_feather(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_flows_feather(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the enriched flows as Feather and return them as read back."""
     rows = _enriched(Dataset(spark, data_dir))
     path = write_table(rows, output or scratch_path(spark, "enriched"), "feather")

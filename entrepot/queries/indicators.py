@@ -258,6 +258,33 @@ def export_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return dynamics.export_price_index(Dataset(spark, data_dir).flows)
 
 
+EXPORT_GROWTH_SOURCES_SQL = f"""
+WITH {TRADED_FLOWS_SQL},
+world AS (SELECT t, sum(v) AS v FROM traded GROUP BY t),
+markets AS (SELECT t, k, sum(v) AS v FROM traded GROUP BY t, k),
+earlier AS (
+    SELECT f.t + 1 AS t, i, sum(f.v) AS v, sum(f.v / o.v * coalesce(n.v, 0)) AS same_shares
+    FROM traded f JOIN markets o USING (t, k)
+    LEFT JOIN markets n ON n.t = f.t + 1 AND n.k = f.k GROUP BY ALL
+),
+exporters AS (
+    SELECT t, i, coalesce(earlier.v, 0) AS previous_value, coalesce(later.v, 0) AS total_value,
+           coalesce(same_shares, 0) AS same_shares
+    FROM earlier FULL JOIN (SELECT t, i, sum(v) AS v FROM traded GROUP BY ALL) later USING (t, i)
+)
+SELECT e.t, i, previous_value, total_value,
+       previous_value * (n.v / o.v - 1) AS world_effect,
+       same_shares - previous_value * n.v / o.v AS mix_effect,
+       total_value - same_shares AS share_effect
+FROM exporters e JOIN world n ON n.t = e.t JOIN world o ON o.t = e.t - 1
+"""
+
+
+def export_growth_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each exporter's yearly change, split into world growth, product mix and market share."""
+    return dynamics.export_growth_sources(Dataset(spark, data_dir).flows)
+
+
 EXPORT_SIMILARITY_SQL = f"""
 WITH {TRADED_FLOWS_SQL},
 shares AS (

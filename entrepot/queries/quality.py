@@ -28,6 +28,23 @@ def unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unmatched_codes(data.flows, data.countries, data.products)
 
 
+PRODUCT_CODE_REPAIRS_SQL = f"""
+WITH {FILLED_FLOWS_SQL}
+SELECT k,
+       (SELECT CASE WHEN count(DISTINCT code) = 1 THEN min(code) END FROM product_codes
+        WHERE ltrim(upper(trim(code, ' ')), '0') = ltrim(upper(trim(k, ' ')), '0'))
+           AS suggested_code,
+       count(*) AS flow_rows, sum(v) AS total_value
+FROM filled ANTI JOIN product_codes ON k = code WHERE k IS NOT NULL GROUP BY k
+"""
+
+
+def product_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known product code behind each damaged one, with the trade that a repair would name."""
+    data = Dataset(spark, data_dir)
+    return quality.product_code_repairs(data.flows, data.products)
+
+
 LOOKUP_FANOUT_SQL = f"""
 WITH {FILLED_FLOWS_SQL},
 weighted AS (

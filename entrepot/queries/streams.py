@@ -89,7 +89,8 @@ def stream_yearly_metrics(
 YEARLY_TOP_PRODUCTS_SQL = f"""
 WITH {FILLED_FLOWS_SQL}
 SELECT t,
-       row_number() OVER (PARTITION BY t ORDER BY round(sum(v), 3) DESC, k, description)::INT AS pos,
+       row_number() OVER (PARTITION BY t ORDER BY round(sum(v), 3) DESC, k, description)::INT
+           AS pos,
        k, description, sum(v) AS total_value
 FROM filled JOIN product_codes ON k = code
 WHERE description IS NOT NULL GROUP BY t, k, description QUALIFY pos <= 10

@@ -23,7 +23,9 @@ SELECT t, i, j, k, coalesce(v, 0), coalesce(q, 0), revision_id FROM winners WHER
 """
 
 
-def merge_flow_revisions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_flow_revisions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Copy the flows to an updatable table, apply all corrections to it, and return it."""
     data = Dataset(spark, data_dir)
     table = store_flows(data.flows, output or scratch_path(spark, "flows"))
@@ -77,8 +79,9 @@ FROM (
 def refresh_exporter_totals(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = date(2024, 7, 1)
 ) -> DataFrame:
-    """Yearly exporter totals as built, after the corrections published before ``cutoff``, and
-    after the rest.
+    """Build yearly exporter totals and update them from the feed in two batches.
+
+    Returns them as built, after the corrections published before ``cutoff``, and after the rest.
     """
     data = Dataset(spark, data_dir)
     totals = ExporterTotals(data.flows, output or scratch_path(spark, "totals"))

@@ -5,10 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entrepot.storage.workspace import checkpointed
-
 MAX_BROADCAST_BYTES = 32 << 20
-MAX_BROADCAST_ROWS = 1_000_000
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -17,23 +14,10 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def broadcast_if_small(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark a scanned table for broadcast if it is small.
-
-    A larger one is joined by shuffle, where adaptive execution splits the partitions of hot keys.
-    """
+    """Mark a scanned table for broadcast if it is small, and else leave it to a shuffle join."""
     return F.broadcast(frame) if estimated_bytes(frame) <= max_bytes else frame
 
 
-def broadcast_if_few(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow derived table once, and mark it for broadcast if it has few rows.
-
-    The optimizer takes an aggregate to be about as large as its input, and would shuffle the
-    other side of the join before finding out otherwise. Counting first avoids that shuffle.
-    """
-    stored = checkpointed(frame)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
-
-
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from entrepot.scaling.joins import broadcast_if_few
+from entrepot.scaling.keyed import KeyedTable
 from entrepot.scaling.skew import MIN_SLICE_ROWS, find_hot_groups, with_places
 from entrepot.storage.workspace import checkpointed
 
@@ -19,16 +19,15 @@ BINS_PER_LOG_UNIT = 16
 def exact_medians(
     rows: DataFrame, keys: Sequence[str], value: str, min_slice_rows: int = MIN_SLICE_ROWS
 ) -> DataFrame:
-    """``group_rows`` and the exact ``median`` of a positive column, per group of non-null keys.
+    """``group_rows`` and the exact ``median`` of a positive column, per group.
 
     Only the distinct values in the bins around the middle are sorted.
     """
     bin_of_row = F.floor(F.log(value) * BINS_PER_LOG_UNIT)
-    bins = broadcast_if_few(_middle_bins(rows, keys, value, bin_of_row).drop("centre"))
+    bins = KeyedTable(_middle_bins(rows, keys, value, bin_of_row).drop("centre"))
     group = [*keys, "bin"]
     candidates = checkpointed(
-        rows.withColumn("bin", bin_of_row)
-        .join(bins, group)
+        bins.join_to(rows.withColumn("bin", bin_of_row), group)
         .groupBy(*group, "low", "high", "group_rows", value)
         .count()
     )

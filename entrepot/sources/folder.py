@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,7 +35,7 @@ class CsvFile(FileInfo):
 
     header: str | None
 
-    @property
+    @cached_property
     def columns(self) -> tuple[str, ...]:
         """The unquoted names in the header."""
         if self.header is None:

@@ -14,8 +14,9 @@ from entrepot import schemas
 from entrepot.functions.columns import storable_names
 from entrepot.functions.fields import to_integer, unquote
 from entrepot.sources.folder import ReleaseFolder, Role, with_headers
-from entrepot.sources.records import read_records
+from entrepot.sources.records import WHOLE_FILE_BYTES, read_records
 from entrepot.storage.files import FileInfo
+from entrepot.storage.workspace import scratch_table
 
 
 def read_countries(folder: ReleaseFolder) -> DataFrame:
@@ -64,4 +65,6 @@ def _read_lookup(spark: SparkSession, listed: FileInfo, declared: Sequence[str])
         return F.nullif(unquote(F.get("fields", place)), F.lit(""))
 
     columns = [value(place).alias(name) for name, place in places.items()]
-    return read_records(spark, [file]).select("file_path", *columns)
+    rows = read_records(spark, [file]).select("file_path", *columns)
+    # The plan that reads a large file hides its size, which decides whether it is broadcast.
+    return scratch_table(rows) if file.size_bytes > WHOLE_FILE_BYTES else rows

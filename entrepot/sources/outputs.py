@@ -33,14 +33,15 @@ def read_report(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return read_csv(spark, path, schema).coalesce(1).select(pos.alias("pos"), "*")
 
 
-def read_feather(spark: SparkSession, path: str) -> DataFrame:
-    """A Feather file, or a folder of them with one schema. Tasks decode one file at a time."""
+def read_feather(spark: SparkSession, path: str, *more_paths: str) -> DataFrame:
+    """Feather files, or folders of them, with one schema. Tasks decode one file at a time."""
     files = [file for file in SharedPath(spark, path).files() if file.name.endswith(".feather")]
     if not files:
         raise FileNotFoundError(f"No Feather file at {path}")
     start = SharedPath(spark, files[0].path).read_bytes(MAX_FEATHER_SCHEMA_BYTES)
     schema = pa.ipc.open_stream(start[FEATHER_SIGNATURE_BYTES:]).schema
-    contents = spark.read.format("binaryFile").load(literal_path(path)).select("content")
+    paths = [literal_path(each) for each in (path, *more_paths)]
+    contents = spark.read.load(paths, "binaryFile", pathGlobFilter="*.feather").select("content")
     return contents.mapInArrow(_decode_files, from_arrow_schema(schema, prefer_timestamp_ntz=True))
 
 

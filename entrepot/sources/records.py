@@ -10,7 +10,7 @@ split by expressions. All readers here return these columns:
 ``complete``   whether there are as many fields as the header has
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from urllib.parse import quote
 
@@ -19,9 +19,10 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from entrepot.functions.columns import evaluated_once
+from entrepot.functions.columns import decoded_path, evaluated_once
 from entrepot.functions.fields import is_blank, split_fields, split_records
-from entrepot.scaling.joins import broadcast_if_few, broadcast_if_small
+from entrepot.scaling.joins import broadcast_if_small
+from entrepot.scaling.keyed import KeyedTable
 from entrepot.sources.folder import CsvFile
 from entrepot.sources.metadata import metadata_table
 from entrepot.storage.files import FileInfo, literal_path
@@ -30,12 +31,16 @@ from entrepot.storage.workspace import checkpointed
 # A file up to this size is read in one piece. Larger ones are split over tasks.
 WHOLE_FILE_BYTES = 4 << 20
 
-# How much of a large file is searched for its first records before the rest is scanned.
-OPENING_BYTES = 256 << 10
+# A file's first records are looked for in its opening, unless the file is not much longer anyway.
+OPENING_BYTES = 16 << 10
+SHORT_FILE_BYTES = 512 << 10
 
 # A quote that stays open for more lines than this is taken for a stray one.
 MAX_RECORD_LINES = 10_000
 
+# Facts about files are broadcast up to this size, which is enough for millions of files.
+MAX_FILE_FACTS_BYTES = 256 << 20
+
 
 def read_lines(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
     """Every line of the files, header and blank lines included.
@@ -50,6 +55,12 @@ def read_lines(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
     )
 
 
+def with_file_facts(rows: DataFrame, facts: Iterable[tuple], ddl: str) -> DataFrame:
+    """Add the columns in ``ddl`` to each row, from the tuple that starts with its file's name."""
+    table = metadata_table(rows.sparkSession, facts, f"file_path string, {ddl}")
+    return rows.join(broadcast_if_small(table, MAX_FILE_FACTS_BYTES), "file_path")
+
+
 def header_columns(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
     """One row per file and header field, with ``ordinal`` counting from 1."""
     rows = [(f.name, place, name) for f in files for place, name in enumerate(f.columns, 1)]
@@ -72,7 +83,7 @@ def first_records(
     files: Sequence[CsvFile],
     count: int,
     only_complete: bool = False,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    whole_file_bytes: int = SHORT_FILE_BYTES,
 ) -> DataFrame:
     """The first ``count`` records of each file, numbered from 1 in ``row_no``.
 
@@ -99,31 +110,25 @@ def _split_by_size(files: Sequence[CsvFile], limit: int) -> tuple[list[CsvFile],
 
 
 def _file_name() -> Column:
-    """The scanned file's name. Spark percent-encodes it but leaves plus signs as they are."""
-    name = F.col("_metadata.file_name")
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.when(name.contains("%"), decoded).otherwise(name).alias("file_path")
+    return decoded_path(F.col("_metadata.file_name")).alias("file_path")
 
 
 def _position(block: Column, line_no: Column) -> Column:
     return F.struct(block.cast("long").alias("block"), line_no.cast("long").alias("line_no"))
 
 
-def _headers(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    rows = [(file.name, file.header, len(file.columns)) for file in files]
-    ddl = "file_path string, header string, width int"
-    return broadcast_if_small(metadata_table(spark, rows, ddl))
+def _with_headers(lines: DataFrame, files: Sequence[CsvFile]) -> DataFrame:
+    return with_file_facts(lines, [(file.name, file.header) for file in files], "header string")
 
 
 def _with_fields(lines: DataFrame, files: Sequence[CsvFile]) -> DataFrame:
     line = F.col("line")
-    return (
-        lines.where(~is_blank(line))
-        .select("file_path", "position", evaluated_once(split_fields(line)).alias("fields"))
-        .join(_headers(lines.sparkSession, files), "file_path")
-        .withColumn("complete", F.size("fields") == F.col("width"))
-        .drop("header", "width")
-    )
+    fields = evaluated_once(split_fields(line)).alias("fields")
+    records = lines.where(~is_blank(line)).select("file_path", "position", fields)
+    if len(files) == 1:
+        return records.withColumn("complete", F.size("fields") == len(files[0].columns))
+    records = with_file_facts(records, [(f.name, len(f.columns)) for f in files], "width int")
+    return records.withColumn("complete", F.size("fields") == F.col("width")).drop("width")
 
 
 def _read_whole(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
@@ -176,16 +181,13 @@ def _records_of_large_files(spark: SparkSession, files: Sequence[CsvFile]) -> It
     end. In all others each line that differs from the header is a record.
     """
     line = F.col("line")
-    suspicious = (
-        read_lines(spark, files)
-        .join(_headers(spark, files), "file_path")
-        .where((line == F.col("header")) | (_open_quotes(line) == 1))
-    )
+    lines = _with_headers(read_lines(spark, files), files)
+    suspicious = lines.where((line == F.col("header")) | (_open_quotes(line) == 1))
     counts = dict(suspicious.groupBy("file_path").count().collect())
     plain = [file for file in files if counts.get(file.name) == 1]
     irregular = [file for file in files if counts.get(file.name) != 1]
     if plain:
-        lines = _positioned_lines(spark, plain).join(_headers(spark, plain), "file_path")
+        lines = _with_headers(_positioned_lines(spark, plain), plain)
         yield lines.where(line != F.col("header")).select("file_path", "position", "line")
     if irregular:
         yield _join_continued_lines(_positioned_lines(spark, irregular))
@@ -224,17 +226,17 @@ def _join_continued_lines(lines: DataFrame) -> DataFrame:
     )
     before = F.col("odd_in_file") + F.col("odd_in_block")
     span = F.when((odd == 1) | (before % 2 == 1), F.floor(before / 2))
-    lines = lines.join(broadcast_if_few(blocks), ["file_path", "block"]).withColumn("span", span)
+    lines = KeyedTable(blocks).join_to(lines, ["file_path", "block"]).withColumn("span", span)
 
     key = ["file_path", "span"]
     pieces = lines.where(F.col("span").isNotNull())
     closed = (F.sum(odd) == 2) & (F.count("*") <= MAX_RECORD_LINES)
     spans = pieces.groupBy(key).agg(closed.alias("closed")).where("closed")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]
     joined = (
         pieces.join(spans, key, "left_semi")
         .groupBy(key)
-        .agg(F.min("position").alias("position"), F.array_join(in_order["line"], "\n").alias("line"))
+        .agg(F.min("position").alias("position"), F.array_join(in_order, "\n").alias("line"))
     )
     single = lines.where(F.col("span").isNull()).unionByName(pieces.join(spans, key, "left_anti"))
     return single.select("file_path", "position", "line").unionByName(joined.drop("span"))

@@ -1,5 +1,6 @@
 """Reading a table whose schema is not known beforehand, by the suffix of its path."""
 
+import posixpath
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
@@ -17,52 +18,61 @@ from entrepot.storage.files import SharedPath, literal_path
 # The name and type of each column of a CSV file, in the order of its header.
 Layout = tuple[tuple[str, str], ...]
 
+SOURCE_COLUMN = "source_file"
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
+
+def read_table(spark: SparkSession, path: str, *more_paths: str) -> DataFrame:
     """Read a ``.csv`` path with inferred types, or ``.parquet`` or ``.feather`` with stored ones.
 
-    The path is one file or a folder of part files. Any other suffix raises ValueError.
+    A path is one file or a folder of part files. Further paths must have the same suffix and
+    columns. Any other suffix raises ValueError.
     """
-    name = path.rstrip("/")
-    if name.endswith(".csv"):
-        return _read_csv(spark, path)
-    if name.endswith(".parquet"):
-        return spark.read.parquet(literal_path(path))
-    if name.endswith(".feather"):
-        return read_feather(spark, path)
-    raise ValueError(f"Cannot read {path}: its suffix must be .csv, .parquet or .feather")
-
-
-def infer_layouts(spark: SparkSession, files: Sequence[CsvFile]) -> dict[str, Layout]:
-    """Each file's layout by its name, inferred from all records in one pass over the files."""
-    types = defaultdict(dict)
+    paths = [path, *more_paths]
+    suffixes = {posixpath.splitext(each.rstrip("/"))[1] for each in paths}
+    if suffixes == {".csv"}:
+        return _read_csv(spark, paths)
+    if suffixes == {".parquet"}:
+        return spark.read.parquet(*map(literal_path, paths))
+    if suffixes == {".feather"}:
+        return read_feather(spark, *paths)
+    raise ValueError(f"Cannot read {path}: the suffix must be .csv, .parquet or .feather")
+
+
+def infer_layouts(spark: SparkSession, files: Sequence[CsvFile]) -> dict[Layout, list[CsvFile]]:
+    """Infer each file's types from all its records, and group the files that come out alike."""
+    types, groups = defaultdict(dict), defaultdict(list)
     for column in column_types(spark, files).collect():
         types[column.file_path][column.ordinal] = column.data_type
-    return {file.name: _layout(file, types[file.name]) for file in files}
+    for file in files:
+        groups[_layout(file, types[file.name])].append(file)
+    return groups
 
 
 def read_with_layout(spark: SparkSession, files: Sequence[CsvFile], layout: Layout) -> DataFrame:
-    """The records that have as many fields as the header: trimmed, typed, null where missing."""
+    """The records that have as many fields as the header: trimmed, typed, null where missing.
+
+    ``SOURCE_COLUMN`` names each record's file.
+    """
     return _typed(read_records(spark, files).where("complete"), layout)
 
 
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    listed = SharedPath(spark, path).files()
+def _read_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    listed = [file for path in paths for file in SharedPath(spark, path).files()]
     parts = with_headers(spark, [f for f in listed if f.name.endswith(".csv") and f.size_bytes])
-    if len({part.columns for part in parts}) != 1:
-        raise ValueError(f"{path} must have a header, and the same one in all its parts")
+    if len({part.columns for part in parts}) != 1 or len({p.name for p in parts}) < len(parts):
+        raise ValueError(f"The files of {paths[0]} must have one header and different names")
     records = read_records(spark, parts).where("complete")
     types = field_rows(records).groupBy("ordinal").agg(narrowest_type(fitting_types(F.col("text"))))
-    return _typed(records, _layout(parts[0], dict(types.collect())))
+    return _typed(records, _layout(parts[0], dict(types.collect()))).drop(SOURCE_COLUMN)
 
 
 def _layout(file: CsvFile, types: Mapping[int, str]) -> Layout:
-    names = enumerate(storable_names(file.columns), 1)
+    names = enumerate(storable_names(file.columns, taken=[SOURCE_COLUMN]), 1)
     return tuple((name, types.get(ordinal, "string")) for ordinal, name in names)
 
 
 def _typed(records: DataFrame, layout: Layout) -> DataFrame:
     texts = F.transform("fields", lambda field: normalize_nulls(field_text(field)))
     casts = [f"CAST(texts[{place}] AS {data_type})" for place, (_, data_type) in enumerate(layout)]
-    typed = records.select(evaluated_once(texts).alias("texts")).selectExpr(casts)
-    return typed.toDF(*(name for name, _ in layout))
+    typed = records.withColumn("texts", evaluated_once(texts)).selectExpr("file_path", *casts)
+    return typed.toDF(SOURCE_COLUMN, *(name for name, _ in layout))

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -42,6 +43,11 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def holds_any(self, files: Iterable[FileInfo]) -> bool:
+        """Whether one of the files is this path, or lies under it."""
+        prefix = f"{self._fs.makeQualified(self._path).toString()}/"
+        return any(f"{file.path}/".startswith(prefix) for file in files)
+
     def files(self) -> list[FileInfo]:
         """The files directly in this folder, by name. A path to a file lists that file."""
         found = []

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from entrepot.storage.files import literal_path
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach.
@@ -29,3 +31,15 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Write ``frame`` to the shared folder as Parquet and read it from there.
+
+    Loops need this rather than :func:`checkpointed`. A checkpoint inherits its plan's size
+    estimate, which every join multiplies, until merely computing with that number stalls planning.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark, "table")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(literal_path(path))
