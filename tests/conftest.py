@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 
 from entrepot.session import build_session
+from entrepot.sources.folder import ReleaseFolder
 from tests.datasets import write_awkward_dataset, write_empty_dataset
+from tests.folders import write_files
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +18,8 @@ def spark(tmp_path_factory):
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[*]", settings)
+    # Tasks get a second attempt, so that tests can make the first one fail.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -39,3 +42,23 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_empty_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def release_folder(spark, tmp_path):
+    """Writes files into the test's input folder and lists it."""
+    return lambda files: ReleaseFolder(spark, write_files(tmp_path / "in", files))
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes session settings until the end of the test."""
+    before = {}
+
+    def change(key: str, value: str) -> None:
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)

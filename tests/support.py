@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from entrepot.sources.metadata import metadata_table
@@ -16,6 +17,12 @@ def flows_of(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return metadata_table(spark, rows, "t long, i long, j long, k string, v double, q double")
 
 
+def traded_frame(data_dir: str) -> pd.DataFrame:
+    """A data set's flows with a positive value, with their chapter and heading."""
+    flows = pd.read_parquet(f"{data_dir}/trade_flows.parquet").query("v > 0")
+    return flows.assign(chapter=flows.k.str[:2], heading=flows.k.str[:4])
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's type names, and the rows that DuckDB finds."""
     with duckdb.connect() as connection:
