@@ -70,9 +70,9 @@ def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
         return profiles.join(own, "shares")
     vectors = profiles.withColumn("features", array_to_vector(F.col("shares")))
     k_means = KMeans(k=clusters, maxIter=MAX_ITERATIONS, predictionCol="cluster_id")
-    # An unlucky start can leave a cluster empty.
+    # An unlucky start can leave a cluster empty. Each further one searches longer for centres.
     for start in range(MAX_STARTS):
-        model = k_means.setSeed(seed + start).fit(vectors)
+        model = k_means.setSeed(seed + start).setInitSteps(2 + start).fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model.transform(vectors).drop("features")
     raise RuntimeError(f"K-means found no {clusters} non-empty clusters in {MAX_STARTS} starts")

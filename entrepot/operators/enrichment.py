@@ -16,6 +16,7 @@ from entrepot.functions.columns import named, storable_names
 from entrepot.operators.sampling import StratifiedSampler
 from entrepot.scaling.joins import MAX_BROADCAST_BYTES, estimated_bytes
 from entrepot.scaling.keyed import salted
+from entrepot.scaling.skew import Probe
 from entrepot.schemas import FLOW_COLUMNS
 
 # The standard columns that each of a flow's codes brings with it.
@@ -83,19 +84,25 @@ def sample_enriched(
     countries: DataFrame,
     products: DataFrame,
     sampler: StratifiedSampler,
-    row_count: int | None = None,
+    probe: Probe | None = None,
 ) -> DataFrame:
     """A sample of what :func:`enrich` gives, without shuffling names and descriptions.
 
     Repeated lookup keys enlarge strata, so the sample cannot be drawn before joining. Instead each
     match is carried through the draw as a small number, and only drawn rows get the attributes.
+    ``probe`` describes ``flows``.
     """
     lookups = _star(countries, products)
     numbered = {f"_match_{lookup.flow_key}": _numbered(lookup) for lookup in lookups}
-    for match, lookup in numbered.items():
-        numbers = lookup.table.select(F.col(lookup.key).alias("_key"), F.col("_match").alias(match))
-        flows = Lookup(numbers, "_key", lookup.flow_key).attach(flows).drop("_key")
-    drawn = sampler.draw(flows, row_count).drop("stratum_rows")
+
+    def with_matches(rows: DataFrame) -> DataFrame:
+        for match, lookup in numbered.items():
+            numbers = lookup.table.select(lookup.key, "_match").toDF("_key", match)
+            rows = Lookup(numbers, "_key", lookup.flow_key).attach(rows).drop("_key")
+        return rows
+
+    matched_probe = probe and replace(probe, sample=lambda share: with_matches(probe.sample(share)))
+    drawn = sampler.draw(with_matches(flows), matched_probe).drop("stratum_rows")
     for match, lookup in numbered.items():
         drawn = lookup.attach(drawn, F.col(match) == F.col("_match")).drop(match, "_match")
     return drawn

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from entrepot.functions.columns import named
 from entrepot.functions.measures import or_zero, sample_quota, total
 from entrepot.scaling.joins import join_null_safe
-from entrepot.scaling.skew import MIN_SLICE_ROWS, find_hot_groups
+from entrepot.scaling.skew import MIN_SLICE_ROWS, Probe, find_hot_groups
 from entrepot.schemas import STRATUM
 
 DEFAULT_SEED = 42
@@ -23,11 +23,6 @@ DEFAULT_SEED = 42
 COPIES_PER_RUN = 1 << 16
 
 
-def check_fraction(fraction: float) -> None:
-    if not 0 <= fraction <= 1:
-        raise ValueError(f"The sample fraction must lie between 0 and 1, not {fraction}")
-
-
 @dataclass(frozen=True)
 class StratifiedSampler:
     """Draws ``fraction`` of the rows of every stratum, rounded half to even.
@@ -42,20 +37,16 @@ class StratifiedSampler:
     min_slice_rows: int = MIN_SLICE_ROWS
 
     def __post_init__(self):
-        check_fraction(self.fraction)
+        if not 0 <= self.fraction <= 1:
+            raise ValueError(f"The sample fraction must lie between 0 and 1, not {self.fraction}")
 
     def quota(self, stratum_rows: Column) -> Column:
         minimum = F.least(stratum_rows, F.lit(self.at_least))
         return F.greatest(sample_quota(stratum_rows, float(self.fraction)), minimum)
 
-    def draw(self, rows: DataFrame, row_count: int | None = None) -> DataFrame:
-        """The drawn rows, with the size of their stratum in ``stratum_rows``.
-
-        ``row_count`` is a rough size of the input, for callers that know one already.
-        """
-        hot = find_hot_groups(
-            rows, self.strata, row_count=row_count, min_slice_rows=self.min_slice_rows
-        )
+    def draw(self, rows: DataFrame, probe: Probe | None = None) -> DataFrame:
+        """The drawn rows, with the size of their stratum in ``stratum_rows``."""
+        hot = find_hot_groups(rows, self.strata, probe=probe, min_slice_rows=self.min_slice_rows)
         if hot is None:
             return self._draw_ordinary(rows)
         ordinary = join_null_safe(rows, hot.table, self.strata, "left_anti")

@@ -4,6 +4,7 @@ import json
 import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from entrepot.operators.cleaning import fill_measures
 from entrepot.operators.enrichment import enrich, sample_enriched
 from entrepot.operators.sampling import DEFAULT_SEED, StratifiedSampler
 from entrepot.operators.summary import Summary
+from entrepot.scaling.skew import Probe
 from entrepot.sinks.formats import check_format, output_base, write_report, write_table
 from entrepot.sources.flow_files import FileCheck, check_files, keep_sound, read_sound_files
 from entrepot.sources.folder import FLOW_MARKER, ReleaseFolder, Role
@@ -110,7 +112,8 @@ def process_folder(
     flows = fill_measures(read_sound_files(spark, sound).drop("file_path"))
     if use_sample:
         record_count = sum(check.record_count for check in checks if check.sound)
-        data = sample_enriched(flows, countries, products, sampler, record_count)
+        probe = Probe(record_count, partial(read_sound_files, spark, sound))
+        data = sample_enriched(flows, countries, products, sampler, probe)
     else:
         data = enrich(flows, countries, products)
 

@@ -5,7 +5,7 @@ for that. Those are cut into slices that are sorted separately, and the slices'
 each begins in its group. The probe only decides how work is divided, never what the result is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow.compute as pc
@@ -35,23 +35,27 @@ class HotGroups:
     most_slices: int
 
 
+@dataclass(frozen=True)
+class Probe:
+    """A table's rough size and a way to sample a fraction of it, where a caller has cheap ones."""
+
+    row_count: int
+    sample: Callable[[float], DataFrame]
+
+
 def find_hot_groups(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str] = (),
-    row_count: int | None = None,
+    probe: Probe | None = None,
     min_slice_rows: int = MIN_SLICE_ROWS,
 ) -> HotGroups | None:
-    """Probe ``rows`` for hot groups; None if there are none.
-
-    Cuts are found only if ``order`` is given. Pass ``row_count``, even a rough one, to save the
-    pass that counts.
-    """
+    """Probe ``rows`` for hot groups; None if there are none. Cuts need an ``order``."""
     spark = rows.sparkSession
-    row_count = rows.count() if row_count is None else row_count
+    probe = probe or Probe(rows.count(), lambda fraction: rows.sample(fraction, seed=0))
     most_slices = SLICES_PER_PARTITION * shuffle_partitions(spark)
-    slice_rows = max(min_slice_rows, row_count // most_slices)
-    if row_count < 2 * slice_rows:
+    slice_rows = max(min_slice_rows, probe.row_count // most_slices)
+    if probe.row_count < 2 * slice_rows:
         return None
 
     stride = min(PROBED_ROWS_PER_SLICE, slice_rows)
@@ -59,8 +63,8 @@ def find_hot_groups(
     if order:
         probed = F.sort_array(F.collect_list(F.struct(*order)))
         summary.append(F.filter(probed, lambda _, n: (n > 0) & (n % stride == 0)).alias("_cuts"))
-    probe = rows.select(*keys, *order).sample(stride / slice_rows, seed=0)
-    groups = probe.groupBy(*keys).agg(*summary).where(F.col("_slices") >= 2)
+    sample = probe.sample(stride / slice_rows)
+    groups = sample.groupBy(*keys).agg(*summary).where(F.col("_slices") >= 2)
     found = groups.toArrow()
     if found.num_rows == 0:
         return None

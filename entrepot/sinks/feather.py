@@ -37,7 +37,8 @@ def write_feather(rows: DataFrame, path: str, target_file_bytes: int = TARGET_FI
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         .text(path, compression="none", lineSep=LAST_BYTE)
     )
-    for file in SharedPath(spark, path).files():
+    written = [file for file in SharedPath(spark, path).files() if file.name.endswith(".txt")]
+    for file in written:
         part = SharedPath(spark, file.path)
         if file.size_bytes == 0:
             # Spark's first task writes a file even without rows. It gets to carry the schema.

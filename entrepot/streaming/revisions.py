@@ -1,7 +1,7 @@
 """Tables kept current from the feed of corrections.
 
 A revision or a copy of it may arrive arbitrarily late, so no watermark drops anything. The ids
-seen are kept as state; on a long feed, configure Spark's RocksDB state store to hold them on disk.
+seen are kept as state; the RocksDB state store of the recommended settings holds them on disk.
 """
 
 from pyspark.sql import DataFrame
