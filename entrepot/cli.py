@@ -29,7 +29,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("entrepot").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(args.master)
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        spark = build_session(args.master)
+        spark.sparkContext.setLogLevel("WARN")
     try:
         args.run(ReleaseFolder(spark, args.input_dir, args.flow_marker), args)
     except (FileNotFoundError, ValueError) as error:

@@ -16,6 +16,7 @@ from entrepot.functions.measures import or_zero, sample_quota, total
 from entrepot.scaling.joins import join_null_safe
 from entrepot.scaling.skew import MIN_SLICE_ROWS, Probe, find_hot_groups
 from entrepot.schemas import STRATUM
+from entrepot.session import shuffle_partitions
 
 DEFAULT_SEED = 42
 
@@ -83,7 +84,8 @@ class StratifiedSampler:
             rows.groupBy(*columns, "_slices")
             .agg(F.count("*").alias("_copies"))
             .withColumn("_run", F.explode(run_starts))
-            .repartition(*columns, "_run")
+            # Runs are tiny until exploded, so adaptive execution must not merge their partitions.
+            .repartition(shuffle_partitions(rows.sparkSession), *columns, "_run")
             .withColumn("_copy", F.explode(F.sequence("_run", run_end)))
             .select(*columns, "_slices", self._ticket(names))
             .withColumn("_slice", F.floor(F.col("_ticket") / 2.0**64 * F.col("_slices")))

@@ -141,7 +141,8 @@ def process_folder(
         total_files_processed=len(checks),
         files_failed=len(checks) - len(sound),
     )
-    SharedPath(spark, record_path).write_bytes(json.dumps(asdict(record), indent=2).encode())
+    text = json.dumps(asdict(record), indent=2)
+    SharedPath(spark, record_path).write_bytes(f"{text}\n".encode())
     on_progress(100, f"Wrote the run record to {record_path}")
     return RunResult(data_path, summary_path, record_path, record, checks)
 

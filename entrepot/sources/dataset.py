@@ -17,6 +17,9 @@ TABLE_SCHEMAS = {
 # Bounds the work that a stream repeats after a failure while it catches up with a backlog.
 MAX_BYTES_PER_BATCH = 256 << 30
 
+# A copied file keeps its old time stamp, and a stream must not pass it over for its age.
+MAX_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -39,7 +42,8 @@ class Dataset:
         # A file stream refuses the plain path of a single file but accepts a pattern matching it.
         pattern = f"{literal_path(self.folder)}/{{{name}.parquet}}"
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
-        return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(pattern)
+        reader = reader.options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge=MAX_FILE_AGE)
+        return reader.parquet(pattern)
 
     @property
     def flows(self) -> DataFrame:

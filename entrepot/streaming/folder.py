@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from entrepot.plans.folder_load import MAX_BATCH_BYTES, FolderLoad
+from entrepot.sources.dataset import MAX_FILE_AGE
 from entrepot.storage.files import literal_path
 from entrepot.streaming.runner import StreamTarget
 
 FILE_SOURCE_DDL = "path string, modificationTime timestamp, length long, content binary"
 
-# A copied file keeps its old time stamp, and must not be passed over for its age.
-MAX_FILE_AGE = "36500d"
-
 
 def ingest_folder(
     load: FolderLoad, interval: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES

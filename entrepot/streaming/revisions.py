@@ -4,6 +4,10 @@ A revision or a copy of it may arrive arbitrarily late, so no watermark drops an
 seen are kept as state; the RocksDB state store of the recommended settings holds them on disk.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,8 +28,8 @@ def enriched_revisions(
 ) -> StreamingQuery:
     """Append each revision once, with names, to a plain Parquet table at ``target.table_path``."""
     columns = ("revision_id", *FLOW_COLUMNS, "withdrawn")
-    first_deliveries = revisions.select(*columns).dropDuplicates(["revision_id"])
-    named = enrich(fill_measures(first_deliveries), countries, products)
+    once = _first_deliveries(revisions.select(*columns))
+    named = enrich(fill_measures(once), countries, products)
     rows = named.select(*columns, "exporter_name", "importer_name", "description")
     return target.start(rows.writeStream.format("parquet").option("path", target.table_path))
 
@@ -52,7 +56,7 @@ def daily_revisions(revisions: DataFrame, target: StreamTarget) -> StreamingQuer
     """Publish, per exporter and day of change, its revisions, withdrawals and late arrivals."""
     is_late = F.col("published_at") > F.col("revised_at") + F.expr(LATE_AFTER)
     days = (
-        revisions.dropDuplicates(["revision_id"])
+        _first_deliveries(revisions.drop("t", "j", "k", "q"))
         .groupBy(F.col("revised_at").cast("date").alias("revised_day"), "i")
         .agg(
             F.count("*").alias("revisions"),
@@ -62,3 +66,18 @@ def daily_revisions(revisions: DataFrame, target: StreamTarget) -> StreamingQuer
         )
     )
     return target.publish(days)
+
+
+def _first_deliveries(revisions: DataFrame) -> DataFrame:
+    """Each revision once.
+
+    A stream shuffles every copy to the task that holds its id, with no combining step. Thinning
+    them beforehand keeps a revision that is resent endlessly from swamping that task.
+    """
+    return revisions.mapInArrow(_thin_copies, revisions.schema).dropDuplicates(["revision_id"])
+
+
+def _thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, first_copies = np.unique(batch["revision_id"].to_numpy(), return_index=True)
+        yield batch.take(first_copies)
