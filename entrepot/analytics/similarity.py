@@ -3,7 +3,8 @@
 from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,7 +74,7 @@ def product_proximity(
     )
 
 
-def _basket_overlaps(tile: Tile) -> pd.DataFrame:
+def _basket_overlaps(tile: Tile) -> pa.Table:
     shared = np.sign(tile.left) @ np.sign(tile.right).T
     overlap = np.zeros_like(shared)
     by_product = np.ascontiguousarray(tile.right.T)
@@ -81,18 +82,18 @@ def _basket_overlaps(tile: Tile) -> pd.DataFrame:
         sold = np.flatnonzero(basket)
         overlap[row] = np.minimum(by_product[sold], basket[sold, None]).sum(axis=0)
     left, right = np.nonzero(np.triu(shared, 1) if tile.diagonal else shared)
-    one, other = tile.left_labels[left], tile.right_labels[right]
-    return pd.DataFrame(
+    one, other = tile.left_labels.take(left), tile.right_labels.take(right)
+    return pa.table(
         {
-            "exporter_a": np.minimum(one, other),
-            "exporter_b": np.maximum(one, other),
+            "exporter_a": pc.min_element_wise(one, other),
+            "exporter_b": pc.max_element_wise(one, other),
             "shared_products": shared[left, right].astype(np.int64),
             "similarity": overlap[left, right],
         }
     )
 
 
-def _nearest_headings(tile: Tile, count: int) -> pd.DataFrame:
+def _nearest_headings(tile: Tile, count: int) -> pa.Table:
     """The best neighbours within a tile. The best overall are among those of some tile."""
     shared = tile.left @ tile.right.T
     if tile.diagonal:
@@ -102,24 +103,24 @@ def _nearest_headings(tile: Tile, count: int) -> pd.DataFrame:
     found = [_best_per_row(shared, proximity, left, right, count)]
     if not tile.diagonal:
         found.append(_best_per_row(shared.T, proximity.T, right, left, count))
-    return pd.concat(found, ignore_index=True)
+    return pa.concat_tables(found)
 
 
 def _best_per_row(
     shared: np.ndarray,
     proximity: np.ndarray,
-    headings: np.ndarray,
-    neighbours: np.ndarray,
+    headings: pa.Array,
+    neighbours: pa.Array,
     count: int,
-) -> pd.DataFrame:
+) -> pa.Table:
     # Labels are sorted, so a stable sort gives ties to the smaller neighbour.
     best = np.argsort(-proximity, axis=1, kind="stable")[:, :count]
     rows, places = np.nonzero(np.take_along_axis(proximity, best, axis=1))
     columns = best[rows, places]
-    return pd.DataFrame(
+    return pa.table(
         {
-            "heading": headings[rows],
-            "neighbour": neighbours[columns],
+            "heading": headings.take(rows),
+            "neighbour": neighbours.take(columns),
             "shared_exporters": shared[rows, columns].astype(np.int64),
             "proximity": proximity[rows, columns],
         }

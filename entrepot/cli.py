@@ -2,8 +2,9 @@
 
 import argparse
 import logging
+import pkgutil
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,12 +17,13 @@ from entrepot.plans.folder_load import FolderLoad
 from entrepot.plans.folder_run import DEFAULT_FRACTION, process_folder
 from entrepot.plans.quarantine import quarantine_folder
 from entrepot.session import build_session
-from entrepot.sinks.formats import WRITERS
+from entrepot.sinks.formats import WRITERS, write_table
 from entrepot.sources.flow_files import check_files, check_report
 from entrepot.sources.folder import FLOW_MARKER, ReleaseFolder, Role
 from entrepot.streaming.folder import ingest_folder
 
 MAX_SHOWN_ROWS = 1000
+MAX_SHOWN_CHARACTERS = 80
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -34,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         spark = build_session(args.master)
         spark.sparkContext.setLogLevel("WARN")
     try:
-        args.run(ReleaseFolder(spark, args.input_dir, args.flow_marker), args)
+        args.run(spark, args)
     except (FileNotFoundError, ValueError) as error:
         print(f"entrepot: {error}", file=sys.stderr)
         return 1
@@ -104,35 +106,64 @@ def _convert(folder: ReleaseFolder, args: argparse.Namespace) -> None:
         print(f"{table.file_name} -> {table.path}")
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query on a stored data set, and show or write its result."""
+    module, _, name = args.name.partition(".")
+    try:
+        query = pkgutil.resolve_name(f"entrepot.queries.{module}:{name}")
+    except (ImportError, AttributeError, ValueError):
+        query = None
+    if not callable(query):
+        raise ValueError(f"There is no query {args.name!r}")
+    result = query(spark, args.data_dir)
+    if args.output:
+        print(write_table(result, args.output, args.format))
+    else:
+        result.show(MAX_SHOWN_ROWS, truncate=MAX_SHOWN_CHARACTERS)
+
+
 def _show(rows: DataFrame, *order: str) -> None:
-    rows.orderBy(*order).show(MAX_SHOWN_ROWS, truncate=80)
+    rows.orderBy(*order).show(MAX_SHOWN_ROWS, truncate=MAX_SHOWN_CHARACTERS)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("entrepot", description="Work on a folder of trade files.")
+    parser = argparse.ArgumentParser("entrepot", description="Process and query trade data.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run, output: str | None = None) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable, purpose: str) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=purpose, description=purpose)
+        options.add_argument("--master", help="Spark master; leave it out under spark-submit")
+        options.set_defaults(run=run)
+        return options
+
+    def on_folder(name: str, job: Callable, output: str | None = None) -> argparse.ArgumentParser:
+        def run(spark: SparkSession, args: argparse.Namespace) -> None:
+            job(ReleaseFolder(spark, args.input_dir, args.flow_marker), args)
+
+        options = command(name, run, job.__doc__)
         options.add_argument("input_dir", help="folder with the CSV files")
         if output:
             options.add_argument("output", help=output)
         options.add_argument("--flow-marker", default=FLOW_MARKER, help="text in flow files' names")
-        options.add_argument("--master", help="Spark master; leave it out under spark-submit")
-        options.set_defaults(run=run)
         return options
 
-    process = command("process", _process, "path that the three outputs are named after")
+    process = on_folder("process", _process, "path that the three outputs are named after")
     process.add_argument("--format", choices=list(WRITERS), default="parquet")
     process.add_argument("--no-sample", action="store_true", help="keep all flows")
     process.add_argument("--fraction", type=float, default=DEFAULT_FRACTION)
     process.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    load = command("load", _load, "folder for the table and its ledger")
+    load = on_folder("load", _load, "folder for the table and its ledger")
     load.add_argument("--watch", metavar="INTERVAL", help="keep looking for files, e.g. '1 minute'")
-    command("check", _check)
-    command("quarantine", _quarantine, "folder for the two tables")
-    command("preview", _preview)
-    command("profile", _profile).add_argument("--catalog", help="folder that keeps the profiles")
-    command("keys", _keys)
-    command("convert", _convert, "folder for the tables")
+    on_folder("check", _check)
+    on_folder("quarantine", _quarantine, "folder for the two tables")
+    on_folder("preview", _preview)
+    on_folder("profile", _profile).add_argument("--catalog", help="folder that keeps the profiles")
+    on_folder("keys", _keys)
+    on_folder("convert", _convert, "folder for the tables")
+
+    query = command("query", _query, _query.__doc__)
+    query.add_argument("name", help="module and function, e.g. summaries.top_exporters")
+    query.add_argument("data_dir", help="folder with the stored tables")
+    query.add_argument("--output", help="path to write the result to")
+    query.add_argument("--format", choices=list(WRITERS), default="parquet")
     return parser

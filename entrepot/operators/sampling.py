@@ -28,7 +28,7 @@ COPIES_PER_RUN = 1 << 16
 class StratifiedSampler:
     """Draws ``fraction`` of the rows of every stratum, rounded half to even.
 
-    A stratum whose quota rounds to 0 vanishes, unless ``at_least`` keeps some of its rows.
+    A stratum whose quota is 0 vanishes, unless ``at_least`` keeps some of its rows.
     """
 
     fraction: float
@@ -42,6 +42,7 @@ class StratifiedSampler:
             raise ValueError(f"The sample fraction must lie between 0 and 1, not {self.fraction}")
 
     def quota(self, stratum_rows: Column) -> Column:
+        """The number of rows drawn from a stratum of the given size."""
         minimum = F.least(stratum_rows, F.lit(self.at_least))
         return F.greatest(sample_quota(stratum_rows, float(self.fraction)), minimum)
 

@@ -44,10 +44,12 @@ def value_by_product(enriched: DataFrame) -> DataFrame:
 
 
 def top_exporters(enriched: DataFrame, count: int = RANKING_LENGTH) -> DataFrame:
+    """The largest named exporters by value. Ties go to the smaller name."""
     return top(value_by_exporter(enriched), count, "total_value", ties=["exporter_name"])
 
 
 def top_products(enriched: DataFrame, count: int = RANKING_LENGTH) -> DataFrame:
+    """The largest described products by value. Ties go to the smaller code."""
     return top(value_by_product(enriched), count, "total_value", ties=["k", "description"])
 
 
@@ -95,6 +97,7 @@ class Summary:
         )
 
     def row_count(self) -> int:
+        """The number of rows summarised."""
         return self._totals.where("by_year").agg(F.sum("rows")).first()[0] or 0
 
     def report(self) -> DataFrame:

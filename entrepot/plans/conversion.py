@@ -4,11 +4,11 @@ Files with the same columns and types are handled together, so the number of Spa
 the kinds of files rather than on their number.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from entrepot.functions.columns import decoded_path
 from entrepot.operators.profiling import column_ranges
 from entrepot.session import concurrently
 from entrepot.sinks.formats import write_parquet
-from entrepot.sources.folder import CsvFile, ReleaseFolder
+from entrepot.sources.folder import ReleaseFolder
 from entrepot.sources.metadata import metadata_table
 from entrepot.sources.tables import (
     SOURCE_COLUMN,
@@ -26,7 +26,9 @@ from entrepot.sources.tables import (
     read_table,
     read_with_layout,
 )
-from entrepot.storage.files import SharedPath
+
+# The characters that Spark percent-encodes in the name of a partition's folder.
+ESCAPED_IN_PARTITIONS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 
 class ConvertedTable(NamedTuple):
@@ -38,16 +40,26 @@ class ConvertedTable(NamedTuple):
 def convert_folder(spark: SparkSession, input_dir: str, output_dir: str) -> list[ConvertedTable]:
     """Write each CSV file that has a header as a Parquet table of its own.
 
-    A table lies at ``<output_dir>/layout-<n>/source_file=<name>.parquet``, so the tables of one
-    layout can also be read as one.
+    A table lies at ``<output_dir>/source_file=<name>.parquet`` and replaces an earlier one there.
     """
     files = [file for file in ReleaseFolder(spark, input_dir).csv_files() if file.columns]
-    groups = list(infer_layouts(spark, files).items())
-
-    def convert(number: int) -> list[ConvertedTable]:
-        return _convert_alike(spark, *groups[number], f"{output_dir}/layout-{number + 1}")
-
-    return [table for group in concurrently(spark, convert, range(len(groups))) for table in group]
+    tables, alike = [], defaultdict(list)
+    for file, layout, record_count in infer_layouts(spark, files):
+        table = ConvertedTable(file.name, _table_path(output_dir, file.name), layout)
+        tables.append(table)
+        if record_count:
+            alike[layout].append(file)
+        else:
+            write_parquet(read_with_layout(spark, [], layout).drop(SOURCE_COLUMN), table.path)
+
+    def convert(layout: Layout) -> None:
+        rows = read_with_layout(spark, alike[layout], layout)
+        writer = rows.withColumn(SOURCE_COLUMN, F.concat(SOURCE_COLUMN, F.lit(".parquet"))).write
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(SOURCE_COLUMN).parquet(output_dir)
+
+    concurrently(spark, convert, alike)
+    return tables
 
 
 def describe_tables(spark: SparkSession, tables: Sequence[ConvertedTable]) -> DataFrame:
@@ -84,18 +96,6 @@ def describe_tables(spark: SparkSession, tables: Sequence[ConvertedTable]) -> Da
     )
 
 
-def _convert_alike(
-    spark: SparkSession, layout: Layout, files: Sequence[CsvFile], folder: str
-) -> list[ConvertedTable]:
-    rows = read_with_layout(spark, files, layout)
-    named = rows.withColumn(SOURCE_COLUMN, F.concat(SOURCE_COLUMN, F.lit(".parquet")))
-    named.write.mode("overwrite").partitionBy(SOURCE_COLUMN).parquet(folder)
-    written = {unquote(name): name for name in SharedPath(spark, folder).subfolders()}
-    tables = []
-    for file in files:
-        name = f"{SOURCE_COLUMN}={file.name}.parquet"
-        path = f"{folder}/{written.get(name) or quote(name, safe='= ')}"
-        if name not in written:
-            write_parquet(rows.drop(SOURCE_COLUMN).limit(0), path)
-        tables.append(ConvertedTable(file.name, path, layout))
-    return tables
+def _table_path(output_dir: str, file_name: str) -> str:
+    escaped = ESCAPED_IN_PARTITIONS.sub(lambda found: f"%{ord(found[0]):02X}", file_name)
+    return f"{output_dir}/{SOURCE_COLUMN}={escaped}.parquet"

@@ -63,6 +63,7 @@ class RunResult:
 
 
 def log_progress(percent: int, message: str) -> None:
+    """The default way to report a run's progress."""
     logger.info("%3d%% %s", percent, message)
 
 

@@ -17,10 +17,13 @@ from entrepot.session import shuffle_partitions
 
 # A slice has this many rows at least. With more data slices grow, so that their number stays
 # within SLICES_PER_PARTITION times the number of shuffle partitions.
-MIN_SLICE_ROWS = 100_000
+MIN_SLICE_ROWS = 50_000
 SLICES_PER_PARTITION = 4
 PROBED_ROWS_PER_SLICE = 32
 
+# A table of fewer slices is sorted faster than it is probed, even by a single task.
+MIN_SLICES_TO_PROBE = 4
+
 
 @dataclass(frozen=True)
 class HotGroups:
@@ -55,7 +58,7 @@ def find_hot_groups(
     probe = probe or Probe(rows.count(), lambda fraction: rows.sample(fraction, seed=0))
     most_slices = SLICES_PER_PARTITION * shuffle_partitions(spark)
     slice_rows = max(min_slice_rows, probe.row_count // most_slices)
-    if probe.row_count < 2 * slice_rows:
+    if probe.row_count < MIN_SLICES_TO_PROBE * slice_rows:
         return None
 
     stride = min(PROBED_ROWS_PER_SLICE, slice_rows)

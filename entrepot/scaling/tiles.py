@@ -10,7 +10,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +27,8 @@ class Tile:
 
     left: np.ndarray
     right: np.ndarray
-    left_labels: np.ndarray
-    right_labels: np.ndarray
+    left_labels: pa.Array
+    right_labels: pa.Array
     diagonal: bool
 
 
@@ -35,7 +36,7 @@ def map_tiles(
     entries: DataFrame,
     within: Sequence[str],
     blocks: int,
-    compare: Callable[[Tile], pd.DataFrame],
+    compare: Callable[[Tile], pa.Table],
     ddl: str,
 ) -> DataFrame:
     """Run ``compare`` on every unordered pair of blocks, separately per group of ``within``.
@@ -44,14 +45,15 @@ def map_tiles(
     ``compare`` returns; the ``within`` columns are added to it.
     """
 
-    def run(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
+    def run(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         *group, low, high = key
-        places, columns = pd.factorize(tile["column"])
-        tile = tile.assign(column=places)
-        left, left_labels = _dense(tile[tile["block"] == low], len(columns))
-        right, right_labels = _dense(tile[tile["block"] == high], len(columns))
+        columns = tile["column"].unique()
+        left, left_labels = _dense(tile.filter(pc.field("block") == low), columns)
+        right, right_labels = _dense(tile.filter(pc.field("block") == high), columns)
         result = compare(Tile(left, right, left_labels, right_labels, diagonal=low == high))
-        return result.assign(**dict(zip(within, group, strict=True)))
+        for name, value in zip(within, group, strict=True):
+            result = result.append_column(name, pa.repeat(value, len(result)))
+        return result
 
     group_types = [f"{name} {kind}" for name, kind in entries.dtypes if name in within]
     tile_keys = [*within, "low", "high"]
@@ -62,16 +64,18 @@ def map_tiles(
         .select(*tile_keys, "block", "row", "column", "weight")
         .repartition(shuffle_partitions(entries.sparkSession), *tile_keys)
         .groupBy(tile_keys)
-        .applyInPandas(run, ", ".join([*group_types, ddl]))
+        .applyInArrow(run, ", ".join([ddl, *group_types]))
     )
 
 
 def block_count(labels: int, labels_per_block: int) -> int:
+    """The number of blocks needed to keep each near ``labels_per_block``."""
     return max(1, math.ceil(labels / labels_per_block))
 
 
-def _dense(entries: pd.DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    places, labels = pd.factorize(entries["row"], sort=True)
-    matrix = np.zeros((len(labels), width))
-    matrix[places, entries["column"].to_numpy()] = entries["weight"].to_numpy()
-    return matrix, labels.to_numpy()
+def _dense(entries: pa.Table, columns: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    labels = entries["row"].unique().sort()
+    places = pc.index_in(entries["row"], labels), pc.index_in(entries["column"], columns)
+    matrix = np.zeros((len(labels), len(columns)))
+    matrix[tuple(place.to_numpy() for place in places)] = entries["weight"].to_numpy()
+    return matrix, labels

@@ -21,6 +21,7 @@ MAX_CSV_RECORDS_PER_FILE = 2_000_000
 
 
 def write_parquet(rows: DataFrame, path: str) -> None:
+    """Write Parquet files, which keep every type."""
     rows.write.mode("overwrite").parquet(path)
 
 
@@ -34,6 +35,7 @@ WRITERS = {"parquet": write_parquet, "csv": write_csv, "feather": write_feather}
 
 
 def check_format(file_format: str) -> None:
+    """Raise ValueError unless there is a writer for the format."""
     if file_format not in WRITERS:
         raise ValueError(f"Unknown format {file_format!r}; choose one of {', '.join(WRITERS)}")
 

@@ -16,7 +16,7 @@ from entrepot.functions.fields import to_integer, unquote
 from entrepot.sources.folder import ReleaseFolder, Role, with_headers
 from entrepot.sources.records import WHOLE_FILE_BYTES, read_records
 from entrepot.storage.files import FileInfo
-from entrepot.storage.workspace import scratch_table
+from entrepot.storage.workspace import checkpointed, scratch_table
 
 
 def read_countries(folder: ReleaseFolder) -> DataFrame:
@@ -51,7 +51,10 @@ def _read_country_file(spark: SparkSession, file: FileInfo) -> DataFrame:
 
 
 def _read_lookup(spark: SparkSession, listed: FileInfo, declared: Sequence[str]) -> DataFrame:
-    """The declared columns by header name, null if absent, and then the file's further ones."""
+    """The declared columns by header name, null if absent, and then the file's further ones.
+
+    The file is parsed once and kept, so all joins of a run see the edition that was checked.
+    """
     (file,) = with_headers(spark, [listed])
     header = file.columns
     places = {name: header.index(name) if name in header else None for name in declared}
@@ -67,4 +70,4 @@ def _read_lookup(spark: SparkSession, listed: FileInfo, declared: Sequence[str])
     columns = [value(place).alias(name) for name, place in places.items()]
     rows = read_records(spark, [file]).select("file_path", *columns)
     # The plan that reads a large file hides its size, which decides whether it is broadcast.
-    return scratch_table(rows) if file.size_bytes > WHOLE_FILE_BYTES else rows
+    return scratch_table(rows) if file.size_bytes > WHOLE_FILE_BYTES else checkpointed(rows)

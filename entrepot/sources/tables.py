@@ -38,14 +38,15 @@ def read_table(spark: SparkSession, path: str, *more_paths: str) -> DataFrame:
     raise ValueError(f"Cannot read {path}: the suffix must be .csv, .parquet or .feather")
 
 
-def infer_layouts(spark: SparkSession, files: Sequence[CsvFile]) -> dict[Layout, list[CsvFile]]:
-    """Infer each file's types from all its records, and group the files that come out alike."""
-    types, groups = defaultdict(dict), defaultdict(list)
+def infer_layouts(
+    spark: SparkSession, files: Sequence[CsvFile]
+) -> list[tuple[CsvFile, Layout, int]]:
+    """Each file with its layout and its number of records, from one pass over all of them."""
+    types, record_counts = defaultdict(dict), defaultdict(int)
     for column in column_types(spark, files).collect():
         types[column.file_path][column.ordinal] = column.data_type
-    for file in files:
-        groups[_layout(file, types[file.name])].append(file)
-    return groups
+        record_counts[column.file_path] = column.record_count
+    return [(file, _layout(file, types[file.name]), record_counts[file.name]) for file in files]
 
 
 def read_with_layout(spark: SparkSession, files: Sequence[CsvFile], layout: Layout) -> DataFrame:

@@ -26,9 +26,11 @@ class StreamTarget:
         return f"{self.folder}/table"
 
     def table(self, spark: SparkSession) -> VersionedTable:
+        """The published table of a stream that writes versions."""
         return VersionedTable(spark, self.table_path)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a stream with this target's checkpoint and trigger."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.trigger(**trigger).start()

@@ -167,3 +167,11 @@ def test_the_process_command_passes_its_options_on(spark, release, tmp_path, cap
     assert list(record.values())[2:] == ["csv", True, 0.5, 7, 1, 1, 0]
     assert main(["process", str(tmp_path / "absent"), str(tmp_path / "out")]) == 1
     assert "No such file or folder" in capsys.readouterr().err
+
+
+def test_the_query_command_shows_or_writes_a_result(spark, awkward_dir, tmp_path, capsys):
+    assert main(["query", "summaries.top_exporters", awkward_dir]) == 0
+    assert "Naland" in capsys.readouterr().out
+    assert main(["query", "summaries.summary_metrics", awkward_dir, f"--output={tmp_path}/m"]) == 0
+    assert read_table(spark, f"{tmp_path}/m.parquet").count() == 1
+    assert [main(["query", name, awkward_dir]) for name in ("summaries", "no.such", "")] == [1] * 3

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from entrepot.operators.enrichment import enrich
+from entrepot.operators.enrichment import enrich, product_descriptions
 from entrepot.queries import indicators, models, samples, summaries
 from entrepot.sources.dataset import Dataset
 from entrepot.sources.flow_files import read_sound_files
+from entrepot.sources.lookup_files import read_products
+from entrepot.sources.records import WHOLE_FILE_BYTES
 
 
 @pytest.fixture
@@ -64,3 +66,12 @@ def test_flow_files_share_one_scan_that_splits_each_line_once(spark, release_fol
 )
 def test_pairings_need_no_cross_join(spark, small_dir, plan, query):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan(query(spark, small_dir)))
+
+
+def test_a_lookup_too_large_to_read_in_one_piece_is_still_broadcast(spark, release_folder, plan):
+    text = "two\nlines".ljust(1000)
+    records = "".join(f'{code},"{text}"\n' for code in range(WHOLE_FILE_BYTES // 1000))
+    products = read_products(release_folder({"product_codes.csv": f"code,description\n{records}"}))
+    assert products.count() == WHOLE_FILE_BYTES // 1000
+    flows = spark.range(10**12).selectExpr("string(id) AS k")
+    assert shuffles(plan(product_descriptions(products).attach(flows))) == 0

@@ -81,7 +81,10 @@ def test_catalog_profiles_only_new_and_changed_files(spark, tmp_path):
 
 
 def test_converted_tables_equal_the_inferred_csv(spark, tmp_path):
-    files = {"a.b.csv": MIXED, "c.csv": "x,X,\n", "d.csv": "", "e=[5%] +.csv": "x,X,\na,b,c\n"}
+    odd_name = "e=[5%]{#'^} +.csv"
+    files = {"a.b.csv": MIXED, "c.csv": "x,X,\n", "d.csv": "", odd_name: "x,X,\na,b,c\n"}
+    earlier_edition = write_files(tmp_path / "in", dict.fromkeys(files, "other\n1\n"))
+    convert_folder(spark, earlier_edition, str(tmp_path / "out"))
     folder = write_files(tmp_path / "in", files)
     tables = convert_folder(spark, folder, str(tmp_path / "out"))
     inferred, stored = read_table(spark, f"{folder}/a.b.csv"), read_table(spark, tables[0].path)
@@ -98,7 +101,7 @@ def test_converted_tables_equal_the_inferred_csv(spark, tmp_path):
             ("a.b.csv", 6, "string", 3, 0, None, None),
             ("a.b.csv", 7, "double", 3, 3, None, None),
             *(("c.csv", ordinal, "string", 0, 0, None, None) for ordinal in (1, 2, 3)),
-            *(("e=[5%] +.csv", ordinal, "string", 1, 0, None, None) for ordinal in (1, 2, 3)),
+            *((odd_name, ordinal, "string", 1, 0, None, None) for ordinal in (1, 2, 3)),
         ],
     )
 

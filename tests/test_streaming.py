@@ -110,3 +110,17 @@ def test_arriving_files_are_each_settled_once(spark, tmp_path):
             ("TRADE_HS_2021.csv", 2021, 4, 1, 1.0, 1),
         ],
     )
+
+
+def test_a_running_stream_picks_up_a_file_that_is_moved_in(spark, tmp_path):
+    load = FolderLoad(spark, write_files(tmp_path / "in", LOOKUPS), str(tmp_path / "out"))
+    write_files(tmp_path / "upload", RELEASE)
+    stream = ingest_folder(load, interval="200 milliseconds")
+    try:
+        (tmp_path / "upload" / "TRADE_HS_2020.csv").rename(tmp_path / "in" / "TRADE_HS_2020.csv")
+        # The first call may end with a trigger that listed the folder just before the move.
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert load.rows().count() == 4
