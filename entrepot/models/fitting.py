@@ -30,7 +30,12 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], outcome: str, wei
     """The predicted chance of a boolean ``outcome``, both values of which must occur."""
     data = examples.select(_vector(features), F.col(outcome).cast("double").alias("label"), weight)
     model = LogisticRegression(weightCol=weight, regParam=PENALTY).fit(data)
-    return 1 / (1 + F.exp(-_linear_form(model, features)))
+    return logistic(_linear_form(model, features))
+
+
+def logistic(log_odds: Column) -> Column:
+    """The chance that has these log-odds."""
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _vector(features: Sequence[str]) -> Column:

@@ -1,5 +1,7 @@
 """Forecasting each exporter's trade per chapter one year ahead."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,10 @@ TRAINING_YEARS = 10
 # In the smoothed level a year weighs this much of the year after it.
 DECAY = 0.6
 
-# With fewer examples than this the smoothed level is a safer forecast than a fitted model.
+# With fewer examples than this no model is fitted. The smoothed level is then damped instead,
+# since some of the series that were seen will stop.
 MIN_EXAMPLES = 50
+PRIOR_DAMPING = 0.85
 
 
 def forecast_chapter_exports(flows: DataFrame) -> DataFrame:
@@ -67,7 +71,9 @@ def _forecast_steps(flows: DataFrame, test_year: int) -> DataFrame:
 
 
 def _fit(examples: DataFrame) -> Column:
-    size, spread = examples.agg(F.count("*"), F.stddev_pop("level")).first()
-    if size < MIN_EXAMPLES or spread < 1e-6:
-        return F.col("smoothed_level")
+    size, lowest, highest = examples.agg(F.count("*"), F.min("level"), F.max("level")).first()
+    if size < MIN_EXAMPLES:
+        return PRIOR_DAMPING * F.col("smoothed_level")
+    if math.isclose(lowest, highest):
+        return F.lit(lowest)
     return fit_linear(examples, FEATURES, "level")

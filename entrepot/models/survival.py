@@ -1,15 +1,20 @@
 """Which exporter-importer-product links will still be active next year."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from entrepot.models.fitting import fit_logistic
+from entrepot.models.fitting import fit_logistic, logistic
 from entrepot.operators.selections import traded_products, value_by
 from entrepot.schemas import LINK
 from entrepot.storage.workspace import checkpointed
 
 FEATURES = ("size", "log_years_active", "share_active", "continued", "history_unknown")
 
+# Larger links last longer. This is the slope in log-odds assumed when it cannot be learned.
+PRIOR_SIZE_SLOPE = 0.5
+
 
 def predict_link_survival(flows: DataFrame) -> DataFrame:
     """For each link active in the last year but one: its ``survival_chance`` and the outcome.
@@ -18,7 +23,7 @@ def predict_link_survival(flows: DataFrame) -> DataFrame:
     """
     first_year, test_year = flows.agg(F.min("t"), F.max("t")).fillna(0).first()
     link_years = checkpointed(_link_years(flows, first_year).where(F.col("t") < test_year))
-    chance = _fit(link_years.where(F.col("t") < test_year - 1))
+    chance = _fit(link_years, last_known=test_year - 2)
     return link_years.where(F.col("t") == test_year - 1).select(
         *LINK, F.col("value").alias("previous_value"), "survived", chance.alias("survival_chance")
     )
@@ -46,10 +51,13 @@ def _on_grid(feature: Column, steps_per_unit: int) -> Column:
     return F.rint(feature * steps_per_unit) / steps_per_unit
 
 
-def _fit(link_years: DataFrame) -> Column:
-    examples = checkpointed(link_years.groupBy(*FEATURES, "survived").count())
+def _fit(link_years: DataFrame, last_known: int) -> Column:
+    """The chance of survival, learned from the outcomes of years up to ``last_known``."""
+    known = link_years.where(F.col("t") <= last_known)
+    examples = checkpointed(known.groupBy(*FEATURES, "survived").count())
     outcomes = dict(examples.groupBy("survived").agg(F.sum("count")).collect())
-    if len(outcomes) < 2:
-        # There is nothing to tell apart, which leaves Laplace's rule of succession.
-        return F.lit((outcomes.get(True, 0) + 1) / (sum(outcomes.values()) + 2))
-    return fit_logistic(examples, FEATURES, "survived", weight="count")
+    if len(outcomes) == 2:
+        return fit_logistic(examples, FEATURES, "survived", weight="count")
+    log_odds = math.log((outcomes.get(True, 0) + 1) / (outcomes.get(False, 0) + 1))
+    (usual_size,) = link_years.agg(F.avg("size")).first()
+    return logistic(log_odds + PRIOR_SIZE_SLOPE * (F.col("size") - usual_size))

@@ -17,5 +17,6 @@ def spread(scan: DataFrame) -> DataFrame:
     A larger scan is left alone, so this never shuffles more than a few megabytes per core.
     """
     cores, size = scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan)
-    tasks = min(cores, size // MIN_BYTES_PER_TASK)
-    return scan.repartition(tasks) if 2 * (size // SMALLEST_SPLIT_BYTES + 1) <= tasks else scan
+    scan_tasks = size // SMALLEST_SPLIT_BYTES + 1
+    useful_tasks = min(cores, size // MIN_BYTES_PER_TASK)
+    return scan.repartition(useful_tasks) if useful_tasks >= 2 * scan_tasks else scan

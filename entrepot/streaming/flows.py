@@ -17,6 +17,7 @@ from entrepot.operators.ranking import top_within
 from entrepot.operators.sampling import DEFAULT_SEED
 from entrepot.operators.summary import RANKING_LENGTH
 from entrepot.schemas import STRATUM
+from entrepot.storage.workspace import checkpointed
 from entrepot.streaming.runner import StreamTarget
 
 
@@ -77,9 +78,10 @@ def _count_codes(state: DataFrame) -> DataFrame:
 
 
 def _rank_products(state: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    # State is saved only as it is read, and a join with an empty lookup may skip reading it.
     totals = (
         product_descriptions(products)
-        .attach(state)
+        .attach(checkpointed(state))
         .where(F.col("description").isNotNull())
         .groupBy("t", "k", "description")
         .agg(F.sum("v").alias("total_value"))

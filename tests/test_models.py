@@ -107,6 +107,17 @@ def test_forecasts_beat_last_years_value(spark, request, data):
     assert errors.forecast_value < 0.95 * errors.previous_value
 
 
+def test_with_one_year_of_history_the_priors_hold_up(spark, medium_dir):
+    second_year = int(traded_frame(medium_dir).t.min()) + 1
+    flows = Dataset(spark, medium_dir).flows.where(F.col("t") <= second_year)
+    links = frame(survival.predict_link_survival(flows))
+    by_size = area_under_curve(links.previous_value, links.survived)
+    assert area_under_curve(links.survival_chance, links.survived) > by_size - 0.01
+    logs = np.log1p(frame(forecast.forecast_chapter_exports(flows)).filter(like="_value"))
+    errors = (logs.sub(logs.actual_value, axis=0) ** 2).mean() ** 0.5
+    assert errors.forecast_value < 0.98 * errors.previous_value
+
+
 @ALL_DATA
 def test_recommendations_are_new_headings(spark, request, data):
     data_dir = request.getfixturevalue(data)

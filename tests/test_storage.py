@@ -46,6 +46,14 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
     assert record.read_bytes() == b"first"
 
 
+def test_the_latest_version_is_always_found(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    assert table.latest() is None
+    for number in range(1, 10):
+        table.replace(spark.range(number, numPartitions=1))
+        assert table.latest().number == table.read().count() == number
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_path(spark, "anything")
 

@@ -63,6 +63,14 @@ def test_batches_and_stops_change_no_result(spark, tmp_path, query, statement):
     assert_matches_sql(result, statement, data_dir)
 
 
+def test_products_are_counted_even_while_their_lookup_is_empty(spark, tmp_path):
+    for part, products in enumerate(([], datasets.PRODUCTS)):
+        datasets.write_table(tmp_path, "product_codes", products)
+        datasets.write_table(tmp_path, "trade_flows", datasets.awkward_flows(), f"part-{part}")
+        result = streams.stream_top_products(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_matches_sql(result, streams.YEARLY_TOP_PRODUCTS_SQL, str(tmp_path))
+
+
 def test_the_stream_sample_holds_five_real_rows_per_stratum(spark, tmp_path):
     tables = {"trade_flows": shuffled(datasets.awkward_flows())}
     sample, data_dir = run_with_stops(spark, streams.stream_stratum_sample, tmp_path, tables)
