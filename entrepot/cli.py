@@ -13,6 +13,7 @@ from entrepot.operators.profiling import preview, profile
 from entrepot.operators.sampling import DEFAULT_SEED
 from entrepot.plans.catalog import refresh_catalog
 from entrepot.plans.conversion import convert_folder
+from entrepot.plans.dataset_build import build_dataset
 from entrepot.plans.folder_load import FolderLoad
 from entrepot.plans.folder_run import DEFAULT_FRACTION, process_folder
 from entrepot.plans.quarantine import quarantine_folder
@@ -67,6 +68,11 @@ def _load(folder: ReleaseFolder, args: argparse.Namespace) -> None:
     _show(load.ledger(), "file_path")
 
 
+def _store(folder: ReleaseFolder, args: argparse.Namespace) -> None:
+    """Build the stored data set that queries read, from the newest issue of each year."""
+    build_dataset(folder, args.output)
+
+
 def _check(folder: ReleaseFolder, _args: argparse.Namespace) -> None:
     """List the folder's files and say which flow files a run would drop."""
     _show(folder.manifest(), "file_path")
@@ -154,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     process.add_argument("--seed", type=int, default=DEFAULT_SEED)
     load = on_folder("load", _load, "folder for the table and its ledger")
     load.add_argument("--watch", metavar="INTERVAL", help="keep looking for files, e.g. '1 minute'")
+    on_folder("store", _store, "folder for the data set's tables")
     on_folder("check", _check)
     on_folder("quarantine", _quarantine, "folder for the two tables")
     on_folder("preview", _preview)

@@ -51,14 +51,20 @@ def _merge_greedily(
     for a, b, weight in zip(one.tolist(), other.tolist(), edge_share.tolist(), strict=True):
         ties[a][b] = ties[b][a] = weight
 
-    def entry(a: int, b: int) -> tuple[float, int, int]:
-        return share[a] * share[b] - ties[a][b], min(a, b), max(a, b)
-
-    heap = sorted(entry(a, b) for a in ties for b in ties[a] if a < b)
-    bloc = list(range(len(share)))
-    while heap and heap[0][0] < 0:
-        _, kept, absorbed = best = heapq.heappop(heap)
-        if absorbed not in ties[kept] or best != entry(kept, absorbed):
+    def loss(a: int, b: int) -> float:
+        return share[a] * share[b] - ties[a][b]
+
+    def offer_merges(a: int) -> None:
+        for b in ties[a]:
+            if (change := loss(a, b)) < 0:
+                heapq.heappush(heap, (change, min(a, b), max(a, b)))
+
+    heap, bloc = [], list(range(len(share)))
+    for node in bloc:
+        offer_merges(node)
+    while heap:
+        change, kept, absorbed = heapq.heappop(heap)
+        if absorbed not in ties[kept] or change != loss(kept, absorbed):
             continue
         bloc[absorbed] = kept
         share[kept] += share[absorbed]
@@ -67,8 +73,7 @@ def _merge_greedily(
             if neighbour != kept:
                 joint = ties[kept].get(neighbour, 0) + weight
                 ties[kept][neighbour] = ties[neighbour][kept] = joint
-        for neighbour in ties[kept]:
-            heapq.heappush(heap, entry(kept, neighbour))
+        offer_merges(kept)
     for node, parent in enumerate(bloc):
         bloc[node] = bloc[parent]
     return bloc

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from entrepot.functions.columns import evaluated_once
 from entrepot.scaling.joins import join_null_safe
 from entrepot.session import shuffle_partitions
 
@@ -96,7 +97,7 @@ def with_places(
     slice_keys = [*keys, "_slice"]
     starts = _places(keys, ["_slice"], F.col("_weight"), F.col("_first"))
     slices = (
-        sliced.where(F.col("_slice").isNotNull())
+        sliced.where(F.col("_slices").isNotNull())
         .groupBy(slice_keys)
         .agg(F.sum(weight).alias("_weight"), F.min(place).alias("_first"))
         .select(
@@ -131,5 +132,7 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], place: Column, hot: HotGr
     for power in reversed(range(hot.most_slices.bit_length())):
         further = F.col("_slice") + 2**power
         passed = F.get("_cuts", further - 1) <= place
-        sliced = sliced.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-    return sliced.drop("_cuts", "_slices")
+        # Each step names the last one three times, so inlining them would grow exponentially.
+        step = evaluated_once(F.when(passed, further).otherwise(F.col("_slice")))
+        sliced = sliced.withColumn("_slice", step)
+    return sliced.drop("_cuts")

@@ -11,6 +11,7 @@ from entrepot.operators.enrichment import ENRICHED_COLUMNS
 from entrepot.operators.summary import REPORT_SCHEMA
 from entrepot.plans.folder_load import FolderLoad
 from entrepot.plans.folder_run import process_folder, read_run_records
+from entrepot.queries.summaries import top_exporters
 from entrepot.sinks.formats import WRITERS
 from entrepot.sources.outputs import read_report
 from entrepot.sources.tables import read_table
@@ -175,3 +176,12 @@ def test_the_query_command_shows_or_writes_a_result(spark, awkward_dir, tmp_path
     assert main(["query", "summaries.summary_metrics", awkward_dir, f"--output={tmp_path}/m"]) == 0
     assert read_table(spark, f"{tmp_path}/m.parquet").count() == 1
     assert [main(["query", name, awkward_dir]) for name in ("summaries", "no.such", "")] == [1] * 3
+
+
+def test_a_stored_release_counts_a_reissued_year_once(spark, release, tmp_path):
+    write_files(Path(release), {"TRADE_HS_2021b.csv": "t,i,j,k,v,q\n2021,4,1,100199,30,NA\n"})
+    assert main(["store", release, str(tmp_path / "data")]) == 0
+    assert_same_rows(
+        top_exporters(spark, str(tmp_path / "data")),
+        [(1, "Delta, Rep.", 30.0), (2, "Alpha", 20.0), (3, "Naland", 20.0)],
+    )

@@ -1,11 +1,13 @@
 """Properties of the physical plans that matter at scale and that no result would reveal."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from entrepot.operators.enrichment import enrich, product_descriptions
 from entrepot.queries import indicators, models, samples, summaries
+from entrepot.scaling.skew import find_hot_groups, with_places
 from entrepot.sources.dataset import Dataset
 from entrepot.sources.flow_files import read_sound_files
 from entrepot.sources.lookup_files import read_products
@@ -47,6 +49,17 @@ def test_a_sample_without_hot_strata_takes_one_shuffle(spark, small_dir, plan):
     assert shuffles(plan(samples.stratified_sample(spark, small_dir))) == 1
 
 
+def test_the_search_for_a_slice_stays_small_on_a_large_cluster(spark, plan):
+    rows = spark.range(1000).selectExpr("0 * id AS key", "id AS place")
+    hot = find_hot_groups(rows, ["key"], ["place"], min_slice_rows=1)
+
+    def placed(search_steps: int):
+        return with_places(rows, ["key"], ["place"], replace(hot, most_slices=2**search_steps - 1))
+
+    assert len(plan(placed(7))) < 1.5 * len(plan(placed(6)))
+    assert placed(17).where("rows_before = place").count() == 1000
+
+
 def test_flow_files_share_one_scan_that_splits_each_line_once(spark, release_folder, plan):
     headers = {"TRADE_HS_a.csv": "t,i,j,k,v,q\n", "TRADE_HS_b.csv": "q,v,k,j,i,t,note\n"}
     flows = read_sound_files(spark, release_folder(headers).csv_files())
