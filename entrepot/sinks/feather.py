@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from entrepot.storage.files import SharedPath
+from entrepot.session import concurrently
+from entrepot.storage.files import FileInfo, SharedPath
 
 # A task holds one encoded file in memory, and starts the next one past this size.
 TARGET_FILE_BYTES = 64 << 20
@@ -23,6 +24,9 @@ TARGET_FILE_BYTES = 64 << 20
 # are handed to it without their last byte and that byte serves as the separator.
 LAST_BYTE = "1"
 
+# The text writer's own suffix, which files keep until all of them are written.
+UNFINISHED_SUFFIX = ".txt"
+
 
 def write_feather(rows: DataFrame, path: str, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Write ``rows`` as ``part-*.feather`` files under ``path``, replacing earlier output."""
@@ -37,13 +41,16 @@ def write_feather(rows: DataFrame, path: str, target_file_bytes: int = TARGET_FI
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         .text(path, compression="none", lineSep=LAST_BYTE)
     )
-    written = [file for file in SharedPath(spark, path).files() if file.name.endswith(".txt")]
-    for file in written:
+
+    def finish(file: FileInfo) -> None:
         part = SharedPath(spark, file.path)
         if file.size_bytes == 0:
             # Spark's first task writes a file even without rows. It gets to carry the schema.
             part.write_bytes(_encode([], schema, target_file_bytes))
-        part.rename(f"{file.path.removesuffix('.txt')}.feather")
+        part.rename(f"{file.path.removesuffix(UNFINISHED_SUFFIX)}.feather")
+
+    written = SharedPath(spark, path).files()
+    concurrently(spark, finish, [f for f in written if f.name.endswith(UNFINISHED_SUFFIX)])
     SharedPath(spark, f"{path}/_SUCCESS").write_bytes(b"")
 
 

@@ -1,6 +1,7 @@
 """Reading back what the sinks wrote."""
 
 from collections.abc import Iterator
+from fnmatch import fnmatch
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from entrepot.sinks.feather import UNFINISHED_SUFFIX
 from entrepot.sinks.formats import CSV_DIALECT
 from entrepot.storage.files import SharedPath, literal_path
 
@@ -35,7 +37,10 @@ def read_report(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 
 def read_feather(spark: SparkSession, path: str, *more_paths: str) -> DataFrame:
     """Feather files, or folders of them, with one schema. Tasks decode one file at a time."""
-    files = [file for file in SharedPath(spark, path).files() if file.name.endswith(".feather")]
+    listed = [file for each in (path, *more_paths) for file in SharedPath(spark, each).files()]
+    if any(fnmatch(file.name, f"part-*{UNFINISHED_SUFFIX}") for file in listed):
+        raise OSError(f"The job that wrote {path} did not finish")
+    files = [file for file in listed if file.name.endswith(".feather")]
     if not files:
         raise FileNotFoundError(f"No Feather file at {path}")
     start = SharedPath(spark, files[0].path).read_bytes(MAX_FEATHER_SCHEMA_BYTES)

@@ -15,9 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from entrepot.functions.measures import total
 from entrepot.operators.cleaning import fill_measures
 from entrepot.operators.enrichment import enrich
-from entrepot.operators.revisions import PRECEDENCE, standing_figures, winning_revisions
-from entrepot.schemas import FLOW_COLUMNS, FLOW_KEY
-from entrepot.storage.versions import years_of
+from entrepot.plans.updates import record_winners
+from entrepot.schemas import FLOW_COLUMNS
 from entrepot.streaming.runner import StreamTarget
 
 LATE_AFTER = "INTERVAL 24 HOURS"
@@ -35,19 +34,10 @@ def enriched_revisions(
 
 
 def current_figures(revisions: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Keep the winning revision of every revised key, withdrawn ones included.
-
-    Each batch competes with the stored winners of the years that it touches. Replaying a batch
-    therefore changes nothing, and a late older revision loses.
-    """
+    """Keep the winning revision of every revised key. A replayed batch changes nothing."""
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        table = target.table(batch.sparkSession)
-        years = years_of(batch)
-        candidates = batch.select(*FLOW_KEY, *PRECEDENCE, "withdrawn", *standing_figures())
-        if table.latest():
-            candidates = candidates.unionByName(table.read(years))
-        table.replace_years(winning_revisions(candidates), years)
+        record_winners(target.table(batch.sparkSession), batch)
 
     return target.start(revisions.writeStream.foreachBatch(upsert))
 

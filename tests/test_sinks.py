@@ -82,3 +82,11 @@ def test_a_retried_task_doubles_no_feather_file(spark, tmp_path):
     write_feather(rows, str(tmp_path / "out.feather"), target_file_bytes=1)
     written = read_table(spark, str(tmp_path / "out.feather"))
     assert written.count() == written.distinct().count() == 200_000
+
+
+def test_feather_output_that_was_not_finished_is_not_read(spark, tmp_path):
+    path = Path(write_table(spark.range(10, numPartitions=2), str(tmp_path / "out"), "feather"))
+    part = next(path.glob("*.feather"))
+    part.rename(part.with_suffix(".txt"))
+    with pytest.raises(OSError, match="did not finish"):
+        read_table(spark, str(path))
