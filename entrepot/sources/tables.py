@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entrepot.functions.columns import evaluated_once, storable_names
-from entrepot.functions.fields import field_text, normalize_nulls
+from entrepot.functions.columns import storable_names
+from entrepot.functions.fields import MISSING_TOKENS, field_text
 from entrepot.operators.profiling import column_types, field_rows, fitting_types, narrowest_type
 from entrepot.sources.folder import CsvFile, with_headers
 from entrepot.sources.outputs import read_feather
@@ -73,7 +73,8 @@ def _layout(file: CsvFile, types: Mapping[int, str]) -> Layout:
 
 
 def _typed(records: DataFrame, layout: Layout) -> DataFrame:
-    texts = F.transform("fields", lambda field: normalize_nulls(field_text(field)))
-    casts = [f"CAST(texts[{place}] AS {data_type})" for place, (_, data_type) in enumerate(layout)]
-    typed = records.withColumn("texts", evaluated_once(texts)).selectExpr("file_path", *casts)
+    texts = {f"c{place}": field_text(F.get("fields", place)) for place in range(len(layout))}
+    present = records.withColumns(texts).replace(list(MISSING_TOKENS), None, list(texts))
+    casts = [f"CAST(c{place} AS {data_type})" for place, (_, data_type) in enumerate(layout)]
+    typed = present.selectExpr("file_path", *casts)
     return typed.toDF(SOURCE_COLUMN, *(name for name, _ in layout))

@@ -1,10 +1,15 @@
 """Listing, checking and reading the files of a release. The damaged lines are made up."""
 
+import csv
+import random
+
 import pytest
 
+from entrepot.functions.fields import MISSING_TOKENS
 from entrepot.operators.cleaning import missing_token_counts
 from entrepot.plans.quarantine import quarantine_folder
 from entrepot.sources import flow_files, lookup_files
+from entrepot.sources.flow_lines import MAX_RECORD_PATTERNS
 from entrepot.sources.folder import ReleaseFolder, Role
 from tests.folders import LOOKUPS, RELEASE, write_files
 from tests.support import assert_same_rows
@@ -118,6 +123,38 @@ def test_every_record_is_accepted_or_quarantined(release_folder, tmp_path):
     assert_same_rows(rescue.accepted, [good] * 2 * len(BAD_RECORDS))
 
 
+def parse_plainly(header: str, line: str) -> tuple | None:
+    """A line as a typed flow by Python's own CSV reader, or None if it is a bad record."""
+    names, values = header.split(","), [value.strip(" ") for value in next(csv.reader([line]))]
+    if len(names) != len(values):
+        return None
+    text = {n: None if v in MISSING_TOKENS else v for n, v in zip(names, values, strict=True)}
+    try:
+        figures = [None if text[name] is None else float(text[name]) for name in "vq"]
+        return *(int(text[name]) for name in "tij"), text["k"], *figures
+    except (TypeError, ValueError):
+        return None
+
+
+def test_random_lines_under_many_headers_are_read_as_python_reads_them(release_folder, tmp_path):
+    rng = random.Random(6)
+    odd = ["", " ", "NA", " #N/A N/A", '"nan"', "1.", ".", "1e", "2E-1", '"1,2"', "x", '"a""b"']
+    texts = ["1", "007", " 12", "3 ", "-4", '"5"'] * 8 + odd
+    files, good, bad = {}, [], []
+    for number in range(2 * MAX_RECORD_PATTERNS):
+        name, header = f"TRADE_HS_{number}.csv", ",".join(rng.sample("tijkvq", 6))
+        lines = [",".join(rng.choices(texts, k=rng.choice([5, 6, 6, 6, 6, 7]))) for _ in range(200)]
+        files[name] = "\n".join([header, *lines])
+        for line in lines:
+            if flow := parse_plainly(header, line):
+                good.append((name, *flow))
+            else:
+                bad.append((name, line))
+    rescue = quarantine_folder(release_folder(files), str(tmp_path / "out"))
+    assert_same_rows(rescue.accepted, good)
+    assert_same_rows(rescue.quarantined.drop("reason"), bad)
+
+
 def test_missing_tokens_are_counted_by_spelling(spark, release_folder):
     body = '2020,NA,2,,   NA,"NA"\n2020,1,2,na,NA,null\nNA,NA\n'
     files = release_folder({"TRADE_HS.csv": HEADER + body}).csv_files()

@@ -2,7 +2,16 @@
 
 import pytest
 
-from entrepot.queries import exports, indicators, quality, samples, streams, summaries, updates
+from entrepot.queries import (
+    exports,
+    indicators,
+    networks,
+    quality,
+    samples,
+    streams,
+    summaries,
+    updates,
+)
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
@@ -54,6 +63,11 @@ STATEMENTS = {
     streams.stream_daily_revisions: streams.DAILY_REVISIONS_SQL,
     streams.stream_yearly_metrics: streams.YEARLY_METRICS_SQL,
     streams.stream_top_products: streams.YEARLY_TOP_PRODUCTS_SQL,
+    networks.trade_network_rank: networks.SUPPLIER_RANK_SQL,
+    networks.export_complexity: networks.EXPORT_COMPLEXITY_SQL,
+    networks.product_trade_components: networks.TRADING_CIRCLES_SQL,
+    networks.supply_hops: networks.SUPPLY_HOPS_SQL,
+    networks.project_trade_matrix: networks.PROJECTED_ROUTES_SQL,
 }
 
 
