@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, astuple, dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,7 +57,7 @@ class FolderLoad:
         folder = ReleaseFolder(spark, input_dir, flow_marker)
         self._products, self._countries = read_products(folder), read_countries(folder)
         self._entries = self._read_ledger()
-        self._run_no = max((entry.run_no for entry in self._entries), default=0) + 1
+        self._run_no = None
 
     def pending(self) -> list[FileInfo]:
         """The flow files now in the folder that no run has settled, by name."""
@@ -70,6 +71,8 @@ class FolderLoad:
         Raises ValueError if all files are settled and none was sound.
         """
         pending = self.pending()
+        if pending:
+            self._take_run_number()
         chosen = pending[:max_files]
         for batch in _batches(chosen, max_batch_bytes):
             self.settle(batch)
@@ -78,6 +81,7 @@ class FolderLoad:
 
     def settle(self, files: Sequence[FileInfo]) -> None:
         """Load the sound ones among pending ``files`` and record all of them, as one batch."""
+        self._take_run_number()
         batch_no = max((entry.batch_no for entry in self._entries), default=0) + 1
         checks = check_files(self.spark, with_headers(self.spark, files))
         rows = self._enriched(keep_sound(checks))
@@ -108,6 +112,16 @@ class FolderLoad:
         files = self.ledger().select("file_path", "run_no", "status")
         return files.join(totals, "file_path", "left").fillna(0, ["rows_written", "total_value"])
 
+    def _take_run_number(self) -> None:
+        """Every run that finds work gets the next number, even if it stops before doing any."""
+        numbers = count(1)
+        while self._run_no is None:
+            run_no = next(numbers)
+            record = SharedPath(self.spark, f"{self.output_dir}/runs/{run_no}")
+            if not record.exists():
+                record.write_bytes(b"")
+                self._run_no = run_no
+
     def _enriched(self, sound_files: Sequence[CsvFile]) -> DataFrame:
         flows = fill_measures(read_sound_files(self.spark, sound_files))
         return enrich(flows, self._countries, self._products)

@@ -127,14 +127,16 @@ def test_a_load_that_dies_before_recording_a_batch_doubles_nothing(
         FolderLoad(spark, release, output).run()
 
     resumed = FolderLoad(spark, release, output)
+    assert spark.read.parquet(f"{output}/flows/batch_no=2").count() == 2
     assert resumed.rows().count() == 4
     resumed.run(max_batch_bytes=1)
+    # Run 2 is the one that died.
     assert_same_rows(
         resumed.report(),
         [
             ("TRADE_HS_2020.csv", 1, "loaded", 4, 37.5),
-            ("TRADE_HS_2021.csv", 2, "loaded", 2, 10.5),
-            ("TRADE_HS_2022.csv", 2, "failed", 0, 0.0),
+            ("TRADE_HS_2021.csv", 3, "loaded", 2, 10.5),
+            ("TRADE_HS_2022.csv", 3, "failed", 0, 0.0),
         ],
     )
     assert spark.read.parquet(f"{output}/flows").count() == 6
