@@ -1,65 +1,24 @@
-"""Feather output: a folder of Arrow IPC files that share one schema.
+"""Feather output: a folder of Arrow IPC files that share one schema."""
 
-Tasks encode their rows into whole files, and Spark's file writer stores those bytes. Replacing
-earlier output, discarding failed task attempts and reaching the storage therefore work exactly as
-they do for Parquet and CSV.
-"""
-
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import partial
-from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from entrepot.session import concurrently
-from entrepot.storage.files import FileInfo, SharedPath
+from entrepot.sinks.parts import PartFormat, write_parts
+
+SUFFIX = ".feather"
 
 # A task holds one encoded file in memory, and starts the next one past this size.
 TARGET_FILE_BYTES = 64 << 20
 
-# Every Feather file ends in "ARROW1". The text writer ends every row with a separator, so files
-# are handed to it without their last byte and that byte serves as the separator.
-LAST_BYTE = "1"
-
-# The text writer's own suffix, which files keep until all of them are written.
-UNFINISHED_SUFFIX = ".txt"
-
 
 def write_feather(rows: DataFrame, path: str, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Write ``rows`` as ``part-*.feather`` files under ``path``, replacing earlier output."""
-    spark = rows.sparkSession
-    schema = to_arrow_schema(rows.schema)
-    encode = partial(_encode_files, schema=schema, target_bytes=target_file_bytes)
-    (
-        rows.mapInArrow(encode, "content binary")
-        .select(F.col("content").cast("string"))
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", 1)
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        .text(path, compression="none", lineSep=LAST_BYTE)
-    )
-
-    def finish(file: FileInfo) -> None:
-        part = SharedPath(spark, file.path)
-        if file.size_bytes == 0:
-            # Spark's first task writes a file even without rows. It gets to carry the schema.
-            part.write_bytes(_encode([], schema, target_file_bytes))
-        part.rename(f"{file.path.removesuffix(UNFINISHED_SUFFIX)}.feather")
-
-    written = SharedPath(spark, path).files()
-    concurrently(spark, finish, [f for f in written if f.name.endswith(UNFINISHED_SUFFIX)])
-    SharedPath(spark, f"{path}/_SUCCESS").write_bytes(b"")
-
-
-def _encode_files(
-    batches: Iterator[pa.RecordBatch], schema: pa.Schema, target_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    for first in batches:
-        content = _encode(chain([first], batches), schema, target_bytes)
-        yield pa.record_batch({"content": [content.removesuffix(LAST_BYTE.encode())]})
+    encode = partial(_encode, schema=to_arrow_schema(rows.schema), target_bytes=target_file_bytes)
+    write_parts(rows, path, PartFormat(SUFFIX, encode))
 
 
 def _encode(batches: Iterable[pa.RecordBatch], schema: pa.Schema, target_bytes: int) -> bytes:

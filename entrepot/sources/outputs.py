@@ -1,7 +1,6 @@
 """Reading back what the sinks wrote."""
 
 from collections.abc import Iterator
-from fnmatch import fnmatch
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from entrepot.sinks.feather import UNFINISHED_SUFFIX
+from entrepot.sinks.feather import SUFFIX
 from entrepot.sinks.formats import CSV_DIALECT
+from entrepot.sinks.parts import finished_parts
 from entrepot.storage.files import SharedPath, literal_path
 
-# A Feather file starts with a padded signature, and then its schema.
+# A Feather file starts with a padded signature. A marker and a length then announce its schema.
 FEATHER_SIGNATURE_BYTES = 8
-MAX_FEATHER_SCHEMA_BYTES = 256 << 10
+FEATHER_SCHEMA_LENGTH = slice(12, 16)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -37,16 +37,15 @@ def read_report(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 
 def read_feather(spark: SparkSession, path: str, *more_paths: str) -> DataFrame:
     """Feather files, or folders of them, with one schema. Tasks decode one file at a time."""
-    listed = [file for each in (path, *more_paths) for file in SharedPath(spark, each).files()]
-    if any(fnmatch(file.name, f"part-*{UNFINISHED_SUFFIX}") for file in listed):
-        raise OSError(f"The job that wrote {path} did not finish")
-    files = [file for file in listed if file.name.endswith(".feather")]
+    files = [file for each in (path, *more_paths) for file in finished_parts(spark, each, SUFFIX)]
     if not files:
         raise FileNotFoundError(f"No Feather file at {path}")
-    start = SharedPath(spark, files[0].path).read_bytes(MAX_FEATHER_SCHEMA_BYTES)
+    first = SharedPath(spark, files[0].path)
+    length = first.read_bytes(FEATHER_SCHEMA_LENGTH.stop)[FEATHER_SCHEMA_LENGTH]
+    start = first.read_bytes(FEATHER_SCHEMA_LENGTH.stop + int.from_bytes(length, "little"))
     schema = pa.ipc.open_stream(start[FEATHER_SIGNATURE_BYTES:]).schema
     paths = [literal_path(each) for each in (path, *more_paths)]
-    contents = spark.read.load(paths, "binaryFile", pathGlobFilter="*.feather").select("content")
+    contents = spark.read.load(paths, "binaryFile", pathGlobFilter=f"*{SUFFIX}").select("content")
     return contents.mapInArrow(_decode_files, from_arrow_schema(schema, prefer_timestamp_ntz=True))
 
 

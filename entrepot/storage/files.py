@@ -43,9 +43,18 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def uri(self) -> str:
+        """The full path, with its scheme."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def mounted_path(self) -> str | None:
+        """The path for the operating system's own calls; None if it lies in other storage."""
+        scheme, _, path = self.uri().partition(":")
+        return path if scheme == "file" else None
+
     def holds_any(self, files: Iterable[FileInfo]) -> bool:
         """Whether one of the files is this path, or lies under it."""
-        prefix = f"{self._fs.makeQualified(self._path).toString()}/"
+        prefix = f"{self.uri()}/"
         return any(f"{file.path}/".startswith(prefix) for file in files)
 
     def files(self) -> list[FileInfo]:
