@@ -2,26 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from entrepot.scaling.joins import join_null_safe
+from entrepot.scaling.joins import MAX_BROADCAST_BYTES, join_null_safe
 from entrepot.scaling.skew import MIN_SLICE_ROWS, find_hot_groups
 from entrepot.storage.workspace import checkpointed
 
-MAX_BROADCAST_ROWS = 1_000_000
+# What Spark's row format spends on every value, besides the content of a text or a collection.
+SLOT_BYTES = 8
 
 
 class KeyedTable:
-    """A narrow derived table, computed once and counted so that joins can be planned on its size.
+    """A derived table, computed once and measured so that joins can be planned on its size.
 
     The optimizer takes an aggregate to be about as large as its input, and would shuffle the other
     side of a join before finding out otherwise.
     """
 
-    def __init__(self, frame: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS):
+    def __init__(self, frame: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         self.rows = checkpointed(frame)
-        self._is_small = self.rows.count() <= max_broadcast_rows
+        (size,) = self.rows.agg(F.sum(_bytes_of(F.struct("*"), frame.schema))).first()
+        self.is_empty = size is None
+        self._is_small = self.is_empty or size <= max_broadcast_bytes
 
     def join_to(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``facts`` on the left, null matching null, by broadcast or by salted shuffle."""
@@ -55,3 +59,20 @@ def salted(
     facts = facts.withColumn("_salt", F.spark_partition_id() % slices)
     table = table.withColumn("_table_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return facts.drop("_slices"), table.drop("_slices")
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+        case ArrayType():
+            sizes = F.transform(value, lambda element: _bytes_of(element, kind.elementType))
+            content = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+        case MapType():
+            keys = _bytes_of(F.map_keys(value), ArrayType(kind.keyType))
+            content = keys + _bytes_of(F.map_values(value), ArrayType(kind.valueType))
+        case _:
+            content = F.lit(0)
+    return F.coalesce(content, F.lit(0)).cast("long") + SLOT_BYTES

@@ -93,7 +93,7 @@ def with_places(
     if hot is None:
         return rows.withColumns(_places(keys, order, weight, place))
 
-    sliced = _with_slices(rows, keys, place, hot)
+    sliced = with_slices(rows, keys, place, hot)
     slice_keys = [*keys, "_slice"]
     starts = _places(keys, ["_slice"], F.col("_weight"), F.col("_first"))
     slices = (
@@ -125,7 +125,7 @@ def _places(
     }
 
 
-def _with_slices(rows: DataFrame, keys: Sequence[str], place: Column, hot: HotGroups) -> DataFrame:
+def with_slices(rows: DataFrame, keys: Sequence[str], place: Column, hot: HotGroups) -> DataFrame:
     """Add ``_slice``, by binary search in the group's cuts. It is null in ordinary groups."""
     sliced = join_null_safe(rows, hot.table, keys, "left")
     sliced = sliced.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))

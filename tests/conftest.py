@@ -29,14 +29,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def stored_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return stored_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return stored_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +61,15 @@ def release_folder(spark, tmp_path):
     return lambda files: ReleaseFolder(spark, write_files(tmp_path / "in", files))
 
 
+@pytest.fixture
+def mounted(spark, tmp_path) -> str:
+    """The test's folder under a URI that only Hadoop can resolve, as on a cluster."""
+    name = tmp_path.name.replace("_", "")
+    link = f"fs.viewfs.mounttable.{name}.link./data"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    return f"viewfs://{name}/data"
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings until the end of the test."""

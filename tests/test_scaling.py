@@ -45,7 +45,7 @@ def test_slicing_changes_no_place(skewed):
 def test_a_table_too_large_to_broadcast_joins_alike(spark, skewed, how):
     table = spark.range(250).selectExpr("nullif(id, 7) AS key", "-id AS fact")
     assert_same_rows(
-        KeyedTable(table, max_broadcast_rows=0).join_to(skewed, ["key"], how),
+        KeyedTable(table, max_broadcast_bytes=0).join_to(skewed, ["key"], how),
         KeyedTable(table).join_to(skewed, ["key"], how),
     )
 

@@ -15,15 +15,6 @@ from entrepot.storage.workspace import scratch_path, shared_folder
 from tests.folders import RELEASE, write_files
 
 
-@pytest.fixture
-def mounted(spark, tmp_path) -> str:
-    """The test's folder under a URI that only Hadoop can resolve, as on a cluster."""
-    name = tmp_path.name.replace("_", "")
-    link = f"fs.viewfs.mounttable.{name}.link./data"
-    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
-    return f"viewfs://{name}/data"
-
-
 def test_a_run_needs_no_local_path(spark, tmp_path, mounted):
     write_files(tmp_path / "in", RELEASE)
     settings = {"use_sample": False, "file_format": "feather"}
