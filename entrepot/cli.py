@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from entrepot.operators.join_keys import suggest_file_keys
-from entrepot.operators.profiling import preview, profile
+from entrepot.operators.profiling import preview, profile, skipped_records
 from entrepot.operators.sampling import DEFAULT_SEED
 from entrepot.plans.catalog import refresh_catalog
 from entrepot.plans.conversion import convert_folder
@@ -38,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         spark.sparkContext.setLogLevel("WARN")
     try:
         args.run(spark, args)
-    except (FileNotFoundError, ValueError) as error:
+    except (OSError, ValueError) as error:
         print(f"entrepot: {error}", file=sys.stderr)
         return 1
     return 0
@@ -73,11 +73,11 @@ def _store(folder: ReleaseFolder, args: argparse.Namespace) -> None:
     build_dataset(folder, args.output)
 
 
-def _check(folder: ReleaseFolder, _args: argparse.Namespace) -> None:
+def _check(folder: ReleaseFolder, args: argparse.Namespace) -> None:
     """List the folder's files and say which flow files a run would drop."""
-    _show(folder.manifest(), "file_path")
-    checks = check_files(folder.spark, folder.csv_files(Role.FLOWS))
-    _show(check_report(folder.spark, checks), "file_path")
+    files = folder.manifest()
+    checks = check_report(folder.spark, check_files(folder.spark, folder.csv_files(Role.FLOWS)))
+    _report(files.join(checks, "file_path", "left"), args, "file_path")
 
 
 def _quarantine(folder: ReleaseFolder, args: argparse.Namespace) -> None:
@@ -86,9 +86,9 @@ def _quarantine(folder: ReleaseFolder, args: argparse.Namespace) -> None:
     _show(quarantined.groupBy("file_path", "reason").count(), "file_path", "reason")
 
 
-def _preview(folder: ReleaseFolder, _args: argparse.Namespace) -> None:
+def _preview(folder: ReleaseFolder, args: argparse.Namespace) -> None:
     """Show the first records of every CSV file."""
-    _show(preview(folder.spark, folder.csv_files()), "file_path", "row_no", "ordinal")
+    _report(preview(folder.spark, folder.csv_files()), args, "file_path", "row_no", "ordinal")
 
 
 def _profile(folder: ReleaseFolder, args: argparse.Namespace) -> None:
@@ -97,13 +97,18 @@ def _profile(folder: ReleaseFolder, args: argparse.Namespace) -> None:
         profiles = refresh_catalog(folder.spark, folder.path, args.catalog)
     else:
         profiles = profile(folder.spark, folder.csv_files())
-    _show(profiles, "file_path", "ordinal")
+    _report(profiles, args, "file_path", "ordinal")
 
 
-def _keys(folder: ReleaseFolder, _args: argparse.Namespace) -> None:
+def _skipped(folder: ReleaseFolder, args: argparse.Namespace) -> None:
+    """Count the records of every CSV file that have more or fewer fields than its header."""
+    _report(skipped_records(folder.spark, folder.csv_files()), args, "file_path")
+
+
+def _keys(folder: ReleaseFolder, args: argparse.Namespace) -> None:
     """Suggest columns on which the flow files join to the other files."""
     suggestions = suggest_file_keys(folder.spark, *folder.flow_and_side_files())
-    _show(suggestions, "main_file", "aux_file", "main_column")
+    _report(suggestions, args, "main_file", "aux_file", "main_column")
 
 
 def _convert(folder: ReleaseFolder, args: argparse.Namespace) -> None:
@@ -121,15 +126,18 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         query = None
     if not callable(query):
         raise ValueError(f"There is no query {args.name!r}")
-    result = query(spark, args.data_dir)
+    _report(query(spark, args.data_dir), args)
+
+
+def _report(rows: DataFrame, args: argparse.Namespace, *order: str) -> None:
     if args.output:
-        print(write_table(result, args.output, args.format))
+        print(write_table(rows, args.output, args.format))
     else:
-        result.show(MAX_SHOWN_ROWS, truncate=MAX_SHOWN_CHARACTERS)
+        _show(rows, *order)
 
 
 def _show(rows: DataFrame, *order: str) -> None:
-    rows.orderBy(*order).show(MAX_SHOWN_ROWS, truncate=MAX_SHOWN_CHARACTERS)
+    (rows.orderBy(*order) if order else rows).show(MAX_SHOWN_ROWS, truncate=MAX_SHOWN_CHARACTERS)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -153,6 +161,11 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--flow-marker", default=FLOW_MARKER, help="text in flow files' names")
         return options
 
+    def reporting(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        options.add_argument("--output", help="write the whole result here instead of showing some")
+        options.add_argument("--format", choices=list(WRITERS), default="parquet")
+        return options
+
     process = on_folder("process", _process, "path that the three outputs are named after")
     process.add_argument("--format", choices=list(WRITERS), default="parquet")
     process.add_argument("--no-sample", action="store_true", help="keep all flows")
@@ -161,16 +174,16 @@ def _parser() -> argparse.ArgumentParser:
     load = on_folder("load", _load, "folder for the table and its ledger")
     load.add_argument("--watch", metavar="INTERVAL", help="keep looking for files, e.g. '1 minute'")
     on_folder("store", _store, "folder for the data set's tables")
-    on_folder("check", _check)
+    reporting(on_folder("check", _check))
     on_folder("quarantine", _quarantine, "folder for the two tables")
-    on_folder("preview", _preview)
-    on_folder("profile", _profile).add_argument("--catalog", help="folder that keeps the profiles")
-    on_folder("keys", _keys)
+    reporting(on_folder("preview", _preview))
+    profiles = reporting(on_folder("profile", _profile))
+    profiles.add_argument("--catalog", help="folder that keeps the profiles")
+    reporting(on_folder("skipped", _skipped))
+    reporting(on_folder("keys", _keys))
     on_folder("convert", _convert, "folder for the tables")
 
-    query = command("query", _query, _query.__doc__)
+    query = reporting(command("query", _query, _query.__doc__))
     query.add_argument("name", help="module and function, e.g. summaries.top_exporters")
     query.add_argument("data_dir", help="folder with the stored tables")
-    query.add_argument("--output", help="path to write the result to")
-    query.add_argument("--format", choices=list(WRITERS), default="parquet")
     return parser

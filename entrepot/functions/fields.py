@@ -29,7 +29,13 @@ MISSING_TOKENS = (
 # Possessive quantifiers keep matching linear in time and flat in stack depth on long fields.
 INTEGER_PATTERN = r"[+-]?[0-9]++"
 NUMBER_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-QUOTED_PATTERN = r'"[^"]*+(?:""[^"]*+)*+"'
+IN_QUOTES_PATTERN = r'[^"]*+(?:""[^"]*+)*+'
+QUOTED_PATTERN = f'"{IN_QUOTES_PATTERN}"'
+
+# Quotes count only if they enclose a whole field. Any other quote is plain text, so a stray one
+# cannot swallow the records after it.
+FIELD_PATTERN = rf"(?>{QUOTED_PATTERN}(?![^,\r\n])|[^,\r\n]*+)"
+RECORD_PATTERN = f"{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -39,11 +45,16 @@ def matches(text: Column, pattern: str) -> Column:
 
 def split_records(text: Column) -> Column:
     """The records of a CSV text. A line break inside a quoted field does not end its record."""
-    field = rf"(?:{QUOTED_PATTERN}(?![^,\r\n])|[^,\r\n]*+)"
-    records = F.regexp_extract_all(text, F.lit(rf"({field}(?:,{field})*+)(?:\r\n|\n|\r|\z)"), 1)
+    records = F.regexp_extract_all(text, F.lit(rf"({RECORD_PATTERN})(?:\r\n|\n|\r|\z)"), 1)
     return F.when(text.contains('"') | text.contains("\r"), records).otherwise(F.split(text, "\n"))
 
 
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a line ends within a quoted field, which a later line might close."""
+    unclosed = rf'"{IN_QUOTES_PATTERN}\z'
+    return line.contains('"') & line.rlike(rf"\A(?:(?!{unclosed}){FIELD_PATTERN},)*+{unclosed}")
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a record, still quoted. Records without quotes skip the regex."""
     quoted = F.regexp_extract_all(

@@ -203,21 +203,28 @@ def _file_columns(
     return metadata_table(spark, rows, ddl)
 
 
-def _sides(rows: DataFrame, key: str) -> DataFrame:
-    """``main_id`` and ``aux_id`` for each main and auxiliary row that agree in ``key``."""
-    main = rows.where("is_main").select(key, F.col("column_id").alias("main_id"))
-    aux = rows.where(~F.col("is_main")).select(key, F.col("column_id").alias("aux_id"))
-    return main.join(aux, key).drop(key)
-
-
 def _same_name_pairs(columns: DataFrame) -> DataFrame:
-    return _sides(columns, "column")
+    main = columns.where("is_main").select("column", F.col("column_id").alias("main_id"))
+    aux = columns.where("NOT is_main").select("column", F.col("column_id").alias("aux_id"))
+    return main.join(aux, "column").drop("column")
 
 
 def _shared_values(distinct_values: DataFrame) -> DataFrame:
-    """Count the values that two columns share. A value occurs once per column, so none is hot."""
-    matches = _sides(distinct_values, "value")
-    return matches.groupBy("main_id", "aux_id").agg(F.count("*").alias("shared_values"))
+    """Count the values that two columns share.
+
+    Values are first counted per set of auxiliary columns that hold them, so a pair of columns
+    appears once per such set rather than once per value.
+    """
+    main, aux = distinct_values.where("is_main"), distinct_values.where("NOT is_main")
+    holders = aux.groupBy("value").agg(F.sort_array(F.collect_list("column_id")).alias("aux_ids"))
+    return (
+        main.join(holders, "value")
+        .groupBy(F.col("column_id").alias("main_id"), "aux_ids")
+        .count()
+        .withColumn("aux_id", F.explode("aux_ids"))
+        .groupBy("main_id", "aux_id")
+        .agg(F.sum("count").alias("shared_values"))
+    )
 
 
 def _describe_pairs(pairs: DataFrame, per_column: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
 from entrepot.functions import fields
 from entrepot.sources.folder import CsvFile
-from entrepot.sources.records import first_records, header_columns, read_records
+from entrepot.sources.metadata import metadata_table
+from entrepot.sources.records import first_records, header_columns, read_records, with_file_facts
 
 PREVIEW_LENGTH = 5
 
@@ -104,6 +105,33 @@ def preview(
     )
 
 
+def skipped_records(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    """Per file, the records with as many fields as its header, with fewer and with more.
+
+    ``first_skipped`` is the place from 1, among the file's records, of the first that does not fit.
+    """
+    widths = [(file.name, len(file.columns)) for file in files]
+    surplus, number = F.size("fields") - F.col("width"), F.col("position.number")
+    counts = {
+        "record_count": F.count("*"),
+        "kept_records": F.count_if(surplus == 0),
+        "short_records": F.count_if(surplus < 0),
+        "long_records": F.count_if(surplus > 0),
+    }
+    in_block = F.min(F.when(surplus != 0, number)) - F.min(number) + 1
+    so_far = F.sum("record_count").over(Window.partitionBy("file_path").orderBy("block"))
+    per_file = (
+        with_file_facts(read_records(spark, files), widths, "width int")
+        .groupBy("file_path", "position.block")
+        .agg(in_block.alias("in_block"), *(count.alias(name) for name, count in counts.items()))
+        .withColumn("place", so_far - F.col("record_count") + F.col("in_block"))
+        .groupBy("file_path")
+        .agg(*(F.sum(name).alias(name) for name in counts), F.min("place").alias("first_skipped"))
+    )
+    names = metadata_table(spark, [(file.name,) for file in files], "file_path string")
+    return names.join(per_file, "file_path", "left").fillna(0, list(counts))
+
+
 def column_ranges(table: DataFrame, group: Column) -> DataFrame:
     """Per ``group`` and column of a typed table: its rows, nulls and range of numbers."""
 

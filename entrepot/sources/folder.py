@@ -1,6 +1,6 @@
 """What a release folder holds: its CSV files, their headers and the role of each."""
 
-import csv
+import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -9,7 +9,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from entrepot.functions.fields import FIELD_PATTERN, QUOTED_PATTERN, RECORD_PATTERN
 from entrepot.sources.metadata import metadata_table
+from entrepot.sources.pieces import BYTE_ORDER_MARK, whole_records
 from entrepot.storage.files import FileInfo, SharedPath
 
 # The text in a file's name that gives it its role.
@@ -31,30 +33,48 @@ class Role(StrEnum):
 
 @dataclass(frozen=True)
 class CsvFile(FileInfo):
-    """A listed file with its first line, which is None if the file is empty."""
+    """A listed file with its header, which is None if the file is empty.
+
+    ``multiline`` is set once it is known that a quoted field may span several of its lines.
+    """
 
     header: str | None
+    multiline: bool = False
 
     @cached_property
     def columns(self) -> tuple[str, ...]:
         """The unquoted names in the header."""
         if self.header is None:
             return ()
-        return tuple(next(csv.reader([self.header]))) or ("",)
+        return tuple(
+            name[1:-1].replace('""', '"') if re.fullmatch(QUOTED_PATTERN, name) else name
+            for name in re.findall(f"({FIELD_PATTERN}),", f"{self.header},")
+        )
 
 
 def with_headers(spark: SparkSession, files: Sequence[FileInfo]) -> list[CsvFile]:
-    """Read the first line of each file, and nothing more."""
+    """Read the header of each file, and nothing more."""
 
     def open_file(file: FileInfo) -> CsvFile:
-        header = SharedPath(spark, file.path).first_line() if file.size_bytes else None
-        return CsvFile(file.name, file.path, file.size_bytes, file.modified_ms, header)
+        header = _header(SharedPath(spark, file.path)) if file.size_bytes else None
+        multiline = bool(header and re.search(r"[\r\n]", header))
+        return CsvFile(file.name, file.path, file.size_bytes, file.modified_ms, header, multiline)
 
     threads = min(MAX_HEADER_THREADS, len(files) // FILES_PER_HEADER_THREAD + 1)
     with ThreadPoolExecutor(threads) as pool:
         return list(pool.map(open_file, files))
 
 
+def _header(file: SharedPath) -> str:
+    """The first line or, if a quoted name goes on beyond that, the first record."""
+    line = file.first_line()
+    start, size = f"{line}\n".encode(), len(line)
+    while not whole_records(start) and len(start) > size:
+        size *= 16
+        start = file.read_bytes(size + 4).removeprefix(BYTE_ORDER_MARK)
+    return re.match(RECORD_PATTERN, start.decode(errors="replace"))[0]
+
+
 class ReleaseFolder:
     """The ``*.csv`` files directly in a folder, as listed when the object is made."""
 
@@ -85,17 +105,27 @@ class ReleaseFolder:
         others = [file for file in self.files if self.role(file) is not Role.FLOWS]
         return self.csv_files(Role.FLOWS), with_headers(self.spark, others)
 
+    def lookup_candidates(self, role: Role) -> list[FileInfo]:
+        """The files with a lookup's marker that are no flow files. A name may have both markers."""
+        marker = self._markers[role]
+        return [f for f in self.files if marker in f.name and self.role(f) is not Role.FLOWS]
+
     def lookup_file(self, role: Role) -> FileInfo:
-        """The lookup that a run uses: the first of its role by name."""
-        candidates = self.listed(role)
+        """The lookup that a run uses: the first candidate by name."""
+        candidates = self.lookup_candidates(role)
         if not candidates:
             raise FileNotFoundError(f"{self.path} has no *{self._markers[role]}*.csv file")
         return candidates[0]
 
     def manifest(self) -> DataFrame:
-        """Each file's role and size, and whether a run would use it. No file is opened."""
-        lookups = [self.lookup_file(Role.COUNTRIES), self.lookup_file(Role.PRODUCTS)]
-        chosen = {*self.listed(Role.FLOWS), *lookups}
+        """Each file's role and size. Flow files and the first of each lookup role are ``chosen``.
+
+        No file is opened. Raises FileNotFoundError if a lookup is absent.
+        """
+        chosen = set(self.listed(Role.FLOWS))
+        for role in (Role.COUNTRIES, Role.PRODUCTS):
+            self.lookup_file(role)
+            chosen.update(self.listed(role)[:1])
         return metadata_table(
             self.spark,
             [(f.name, self.role(f).value, f in chosen, f.size_bytes) for f in self.files],

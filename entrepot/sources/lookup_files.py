@@ -14,7 +14,8 @@ from entrepot import schemas
 from entrepot.functions.columns import storable_names
 from entrepot.functions.fields import to_integer, unquote
 from entrepot.sources.folder import ReleaseFolder, Role, with_headers
-from entrepot.sources.records import WHOLE_FILE_BYTES, read_records
+from entrepot.sources.pieces import PIECE_BYTES, is_scannable
+from entrepot.sources.records import read_records
 from entrepot.storage.files import FileInfo
 from entrepot.storage.workspace import checkpointed, scratch_table
 
@@ -40,7 +41,8 @@ def country_candidates(folder: ReleaseFolder) -> DataFrame:
         F.lit("").alias("file_path"),
         *(F.lit(None).cast(field.dataType).alias(field.name) for field in schemas.COUNTRIES),
     )
-    editions = (_read_country_file(folder.spark, file) for file in folder.listed(Role.COUNTRIES))
+    files = folder.lookup_candidates(Role.COUNTRIES)
+    editions = (_read_country_file(folder.spark, file) for file in files)
     records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), editions, no_rows)
     return records.withColumn("key_ok", F.col("country_code").isNotNull())
 
@@ -69,5 +71,6 @@ def _read_lookup(spark: SparkSession, listed: FileInfo, declared: Sequence[str])
 
     columns = [value(place).alias(name) for name, place in places.items()]
     rows = read_records(spark, [file]).select("file_path", *columns)
-    # The plan that reads a large file hides its size, which decides whether it is broadcast.
-    return scratch_table(rows) if file.size_bytes > WHOLE_FILE_BYTES else checkpointed(rows)
+    # Any other plan than one scan hides the file's size, which decides whether it is broadcast.
+    is_one_scan = is_scannable(file) and file.size_bytes <= PIECE_BYTES
+    return checkpointed(rows) if is_one_scan else scratch_table(rows)

@@ -2,57 +2,61 @@
 
 Spark's CSV reader pads short records, cuts long ones and binds one schema to all files by
 position. Checking and profiling need to see each record as it is, so files are read as text and
-split by expressions. All readers here return these columns:
+split by expressions. Spark's line scan serves where each line is known to be a record, and
+:mod:`entrepot.sources.pieces` elsewhere; the records are the same either way. They have:
 
 ``file_path``  the file's name in its folder
-``position``   orders the records of a file
+``position``   orders the records of a file; its ``number`` has no gaps within a ``block``
 ``fields``     the record's fields, still quoted
 ``complete``   whether there are as many fields as the header has
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import reduce
-from urllib.parse import quote
 
-import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from entrepot.functions.columns import decoded_path, evaluated_once
-from entrepot.functions.fields import is_blank, split_fields, split_records
+from entrepot.functions.columns import evaluated_once
+from entrepot.functions.fields import is_blank, leaves_quote_open, split_fields, split_records
 from entrepot.scaling.joins import broadcast_if_small
-from entrepot.scaling.keyed import KeyedTable
+from entrepot.sources import pieces
 from entrepot.sources.folder import CsvFile
 from entrepot.sources.metadata import metadata_table
-from entrepot.storage.files import FileInfo, literal_path
+from entrepot.storage.files import literal_path
 from entrepot.storage.workspace import checkpointed
 
-# A file up to this size is read in one piece. Larger ones are split over tasks.
-WHOLE_FILE_BYTES = 4 << 20
-
-# A file's first records are looked for in its opening, unless the file is not much longer anyway.
-OPENING_BYTES = 16 << 10
+# A file's first records are looked for in ever longer openings, unless it is short anyway.
+OPENING_BYTES = (16 << 10, 4 << 20)
 SHORT_FILE_BYTES = 512 << 10
 
-# A quote that stays open for more lines than this is taken for a stray one.
-MAX_RECORD_LINES = 10_000
-
 # Facts about files are broadcast up to this size, which is enough for millions of files.
 MAX_FILE_FACTS_BYTES = 256 << 20
 
 
-def read_lines(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
-    """Every line of the files, header and blank lines included.
+def read_lines(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    """Every ``line`` of the files, header and blank lines included.
 
-    ``block`` is the byte offset of the split that a line was read from.
+    In a file marked ``multiline``, the lines of a record come as one. ``block`` is the byte offset
+    of the split that a line was read from.
     """
-    scan = spark.read.text([literal_path(file.path) for file in files])
-    return scan.select(
-        _file_name(),
+    scanned = [file for file in files if _suits_line_scan(file)]
+    lines = spark.read.text([literal_path(file.path) for file in scanned]).select(
+        pieces.scanned_file_name(),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )
+    if others := [file for file in files if not _suits_line_scan(file)]:
+        lines = lines.union(_split(pieces.read_pieces(spark, others)).drop("place"))
+    return lines
+
+
+def mark_multiline(spark: SparkSession, files: Sequence[CsvFile]) -> list[CsvFile]:
+    """The files, with those marked in which some line leaves a quoted field open."""
+    unclosed = read_lines(spark, files).where(leaves_quote_open(F.col("line")))
+    names = {name for (name,) in unclosed.select("file_path").distinct().collect()}
+    return [replace(file, multiline=True) if file.name in names else file for file in files]
 
 
 def with_file_facts(rows: DataFrame, facts: Iterable[tuple], ddl: str) -> DataFrame:
@@ -68,14 +72,23 @@ def header_columns(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
 
 
 def read_records(
-    spark: SparkSession, files: Sequence[CsvFile], whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, files: Sequence[CsvFile], piece_bytes: int = pieces.PIECE_BYTES
 ) -> DataFrame:
-    """All records of the files. A quoted field may hold line breaks."""
-    small, large = _split_by_size(files, whole_file_bytes)
-    parts = [_records_of_texts(_read_whole(spark, small))]
+    """All records of the files. A quoted field may hold line breaks, which stay as they are."""
+    large = [file for file in files if file.size_bytes > piece_bytes and _suits_line_scan(file)]
+    is_header = F.col("line").isin(list({file.header for file in large}))
+    plain = set()
     if large:
-        parts.extend(_records_of_large_files(spark, large))
-    return _with_fields(reduce(DataFrame.unionByName, parts), files)
+        # A line scan cannot tell which line is the first, so the header must not come again.
+        doubtful = read_lines(spark, large).where(is_header | leaves_quote_open(F.col("line")))
+        counts = doubtful.groupBy("file_path").agg(F.count("*") == 1, F.bool_and(is_header))
+        plain = {name for name, *findings in counts.collect() if all(findings)}
+    others = [file for file in files if file.name not in plain]
+    lines = _without_header(pieces.read_pieces(spark, others, piece_bytes))
+    if plain:
+        scanned = read_lines(spark, [file for file in files if file.name in plain])
+        lines = lines.union(scanned.where(~is_header))
+    return _with_fields(lines, files)
 
 
 def first_records(
@@ -83,160 +96,50 @@ def first_records(
     files: Sequence[CsvFile],
     count: int,
     only_complete: bool = False,
-    whole_file_bytes: int = SHORT_FILE_BYTES,
+    short_file_bytes: int = SHORT_FILE_BYTES,
 ) -> DataFrame:
     """The first ``count`` records of each file, numbered from 1 in ``row_no``.
 
     Of a large file only the opening is read, unless that turns out to hold too few.
     """
     wanted = F.col("complete") if only_complete else F.lit(True)
-    to_scan, large = _split_by_size(files, whole_file_bytes)
     parts = []
-    if large:
-        openings = _with_fields(_records_of_texts(_read_openings(spark, large)), large)
-        openings = checkpointed(openings.where(wanted))
-        found = dict(openings.groupBy("file_path").count().collect())
-        short = [file for file in large if found.get(file.name, 0) < count]
-        parts.append(openings.where(~F.col("file_path").isin([file.name for file in short])))
-        to_scan += short
-    parts.append(read_records(spark, to_scan, whole_file_bytes).where(wanted))
+    for size in OPENING_BYTES:
+        if large := [file for file in files if file.size_bytes > max(size, short_file_bytes)]:
+            openings = _without_header(pieces.read_openings(spark, large, size))
+            openings = checkpointed(_with_fields(openings, large).where(wanted))
+            counts = openings.groupBy("file_path").count().collect()
+            settled = {name for name, found in counts if found >= count}
+            parts.append(openings.where(F.col("file_path").isin(list(settled))))
+            files = [file for file in files if file.name not in settled]
+    parts.append(read_records(spark, files).where(wanted))
     row_no = F.row_number().over(Window.partitionBy("file_path").orderBy("position"))
     numbered = reduce(DataFrame.unionByName, parts).withColumn("row_no", row_no)
     return numbered.where(F.col("row_no") <= count)
 
 
-def _split_by_size(files: Sequence[CsvFile], limit: int) -> tuple[list[CsvFile], list[CsvFile]]:
-    return [f for f in files if f.size_bytes <= limit], [f for f in files if f.size_bytes > limit]
-
-
-def _file_name() -> Column:
-    return decoded_path(F.col("_metadata.file_name")).alias("file_path")
+def _suits_line_scan(file: CsvFile) -> bool:
+    return pieces.is_scannable(file) and not file.multiline
 
 
-def _position(block: Column, line_no: Column) -> Column:
-    return F.struct(block.cast("long").alias("block"), line_no.cast("long").alias("line_no"))
+def _split(texts: DataFrame) -> DataFrame:
+    numbered = F.posexplode(split_records(F.col("text"))).alias("place", "line")
+    return texts.select("file_path", F.col("block").cast("long"), numbered)
 
 
-def _with_headers(lines: DataFrame, files: Sequence[CsvFile]) -> DataFrame:
-    return with_file_facts(lines, [(file.name, file.header) for file in files], "header string")
+def _without_header(texts: DataFrame) -> DataFrame:
+    return _split(texts).where("block > 0 OR place > 0").drop("place")
 
 
 def _with_fields(lines: DataFrame, files: Sequence[CsvFile]) -> DataFrame:
     line = F.col("line")
-    fields = evaluated_once(split_fields(line)).alias("fields")
-    records = lines.where(~is_blank(line)).select("file_path", "position", fields)
+    position = F.struct("block", F.monotonically_increasing_id().alias("number"))
+    records = (
+        lines.where(~is_blank(line))
+        .withColumn("position", position)
+        .select("file_path", "position", evaluated_once(split_fields(line)).alias("fields"))
+    )
     if len(files) == 1:
         return records.withColumn("complete", F.size("fields") == len(files[0].columns))
     records = with_file_facts(records, [(f.name, len(f.columns)) for f in files], "width int")
     return records.withColumn("complete", F.size("fields") == F.col("width")).drop("width")
-
-
-def _read_whole(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    scan = spark.read.text([literal_path(file.path) for file in files], wholetext=True)
-    return scan.select(_file_name(), F.col("value").alias("text"))
-
-
-def _read_openings(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    """The start of each file, fetched by tasks. Spark's own scans cannot stop inside a file."""
-    rows = [(file.name, file.path) for file in files]
-    tasks = min(len(files), spark.sparkContext.defaultParallelism)
-    listing = metadata_table(spark, rows, "file_path string, path string").repartition(tasks)
-    return listing.mapInArrow(_fetch_openings, "file_path string, text string")
-
-
-def _fetch_openings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file in batch.to_pylist():
-            opening = {"file_path": file["file_path"], "text": _opening(file["path"])}
-            yield pa.RecordBatch.from_pylist([opening])
-
-
-def _opening(path: str) -> str:
-    """The whole records among a file's first bytes; none if Arrow cannot reach its storage."""
-    try:
-        storage, location = pyarrow.fs.FileSystem.from_uri(quote(path, safe=":/@"))
-        with storage.open_input_stream(location, compression=None) as stream:
-            lines = stream.read(OPENING_BYTES).splitlines(keepends=True)[:-1]
-    except (OSError, pa.ArrowException):
-        return ""
-    quotes = sum(line.count(b'"') for line in lines)
-    while quotes % 2:
-        quotes -= lines.pop().count(b'"')
-    return b"".join(lines).decode(errors="replace")
-
-
-def _records_of_texts(texts: DataFrame) -> DataFrame:
-    numbered = F.posexplode(split_records(F.col("text"))).alias("line_no", "line")
-    return (
-        texts.select("file_path", numbered)
-        .where(F.col("line_no") > 0)
-        .select("file_path", _position(F.lit(0), F.col("line_no")).alias("position"), "line")
-    )
-
-
-def _records_of_large_files(spark: SparkSession, files: Sequence[CsvFile]) -> Iterator[DataFrame]:
-    """Read splittable files, without a shuffle wherever that is possible.
-
-    A light first pass finds the files that repeat their header or leave a quote open at a line's
-    end. In all others each line that differs from the header is a record.
-    """
-    line = F.col("line")
-    lines = _with_headers(read_lines(spark, files), files)
-    suspicious = lines.where((line == F.col("header")) | (_open_quotes(line) == 1))
-    counts = dict(suspicious.groupBy("file_path").count().collect())
-    plain = [file for file in files if counts.get(file.name) == 1]
-    irregular = [file for file in files if counts.get(file.name) != 1]
-    if plain:
-        lines = _with_headers(_positioned_lines(spark, plain), plain)
-        yield lines.where(line != F.col("header")).select("file_path", "position", "line")
-    if irregular:
-        yield _join_continued_lines(_positioned_lines(spark, irregular))
-
-
-def _positioned_lines(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    position = _position(F.col("block"), F.monotonically_increasing_id())
-    return read_lines(spark, files).withColumn("position", position)
-
-
-def _open_quotes(line: Column) -> Column:
-    """1 if the line has an odd number of quotes, else 0."""
-    return F.when(line.contains('"'), F.regexp_count(line, F.lit('"')) % 2).otherwise(0)
-
-
-def _join_continued_lines(lines: DataFrame) -> DataFrame:
-    """Drop each file's first line and join the lines of records that span several.
-
-    Lines with an odd number of quotes open and close such records in turn, so counting them up
-    to a line tells which record it belongs to. They are counted within each split and then across
-    splits, so no task sees more than one split of a file.
-    """
-    in_block = Window.partitionBy("file_path", "block").orderBy("position")
-    odd = F.col("odd")
-    lines = checkpointed(
-        lines.withColumn("line_no", F.row_number().over(in_block))
-        .where((F.col("block") > 0) | (F.col("line_no") > 1))
-        .withColumn("odd", _open_quotes(F.col("line")))
-        .withColumn("odd_in_block", F.sum(odd).over(in_block) - odd)
-    )
-    in_file = Window.partitionBy("file_path").orderBy("block")
-    blocks = (
-        lines.groupBy("file_path", "block")
-        .agg(F.sum(odd).alias("odd"))
-        .select("file_path", "block", (F.sum(odd).over(in_file) - odd).alias("odd_in_file"))
-    )
-    before = F.col("odd_in_file") + F.col("odd_in_block")
-    span = F.when((odd == 1) | (before % 2 == 1), F.floor(before / 2))
-    lines = KeyedTable(blocks).join_to(lines, ["file_path", "block"]).withColumn("span", span)
-
-    key = ["file_path", "span"]
-    pieces = lines.where(F.col("span").isNotNull())
-    closed = (F.sum(odd) == 2) & (F.count("*") <= MAX_RECORD_LINES)
-    spans = pieces.groupBy(key).agg(closed.alias("closed")).where("closed")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]
-    joined = (
-        pieces.join(spans, key, "left_semi")
-        .groupBy(key)
-        .agg(F.min("position").alias("position"), F.array_join(in_order, "\n").alias("line"))
-    )
-    single = lines.where(F.col("span").isNull()).unionByName(pieces.join(spans, key, "left_anti"))
-    return single.select("file_path", "position", "line").unionByName(joined.drop("span"))

@@ -1,20 +1,23 @@
 """Reading a table whose schema is not known beforehand, by the suffix of its path."""
 
+import logging
 import posixpath
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from entrepot.functions.columns import storable_names
 from entrepot.functions.fields import MISSING_TOKENS, field_text
-from entrepot.operators.profiling import column_types, field_rows, fitting_types, narrowest_type
+from entrepot.operators.profiling import field_rows, fitting_types, narrowest_type
 from entrepot.sources.folder import CsvFile, with_headers
 from entrepot.sources.outputs import read_feather
 from entrepot.sources.records import read_records
 from entrepot.storage.files import SharedPath, literal_path
 
+logger = logging.getLogger(__name__)
+
 # The name and type of each column of a CSV file, in the order of its header.
 Layout = tuple[tuple[str, str], ...]
 
@@ -25,7 +28,8 @@ def read_table(spark: SparkSession, path: str, *more_paths: str) -> DataFrame:
     """Read a ``.csv`` path with inferred types, or ``.parquet`` or ``.feather`` with stored ones.
 
     A path is one file or a folder of part files. Further paths must have the same suffix and
-    columns. Any other suffix raises ValueError.
+    columns. Any other suffix raises ValueError. CSV records with more or fewer fields than their
+    header are skipped, and their number per file is logged.
     """
     paths = [path, *more_paths]
     suffixes = {posixpath.splitext(each.rstrip("/"))[1] for each in paths}
@@ -43,9 +47,9 @@ def infer_layouts(
 ) -> list[tuple[CsvFile, Layout, int]]:
     """Each file with its layout and its number of records, from one pass over all of them."""
     types, record_counts = defaultdict(dict), defaultdict(int)
-    for column in column_types(spark, files).collect():
-        types[column.file_path][column.ordinal] = column.data_type
-        record_counts[column.file_path] = column.record_count
+    for column in _observed_columns(read_records(spark, files), table=F.col("file_path")):
+        types[column.table][column.ordinal] = column.data_type
+        record_counts[column.table] = column.records
     return [(file, _layout(file, types[file.name]), record_counts[file.name]) for file in files]
 
 
@@ -62,9 +66,25 @@ def _read_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     parts = with_headers(spark, [f for f in listed if f.name.endswith(".csv") and f.size_bytes])
     if len({part.columns for part in parts}) != 1 or len({p.name for p in parts}) < len(parts):
         raise ValueError(f"The files of {paths[0]} must have one header and different names")
-    records = read_records(spark, parts).where("complete")
-    types = field_rows(records).groupBy("ordinal").agg(narrowest_type(fitting_types(F.col("text"))))
-    return _typed(records, _layout(parts[0], dict(types.collect()))).drop(SOURCE_COLUMN)
+    records = read_records(spark, parts)
+    types = {c.ordinal: c.data_type for c in _observed_columns(records, table=F.lit(paths[0]))}
+    return _typed(records.where("complete"), _layout(parts[0], types)).drop(SOURCE_COLUMN)
+
+
+def _observed_columns(records: DataFrame, table: Column) -> list[Row]:
+    """Each table's columns with their type and records. Skipped records are counted and logged."""
+    fields = F.when(F.col("complete"), F.col("fields")).otherwise(F.array(F.lit("")))
+    skipped_in = F.when(~F.col("complete"), F.col("file_path")).alias("skipped_in")
+    data_type = narrowest_type(fitting_types(F.col("text"))).alias("data_type")
+    found = (
+        field_rows(records.withColumn("fields", fields), "complete")
+        .groupBy(table.alias("table"), "ordinal", skipped_in)
+        .agg(data_type, F.count("*").alias("records"))
+        .collect()
+    )
+    for name, count in sorted((row.skipped_in, row.records) for row in found if row.skipped_in):
+        logger.warning("Skipped %d records of %s that do not fit its header", count, name)
+    return [row for row in found if not row.skipped_in]
 
 
 def _layout(file: CsvFile, types: Mapping[int, str]) -> Layout:

@@ -7,8 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-MAX_FIRST_LINE_BYTES = 1 << 20
-
 
 @dataclass(frozen=True)
 class FileInfo:
@@ -76,19 +74,24 @@ class SharedPath:
             raise FileNotFoundError(f"No such file or folder: {self._text}")
         return self._fs.listStatus(self._path)
 
+    def _open(self):
+        # The local file system fails on the name of the checksum file if it has a colon.
+        unchecked = ":" in self._text.rpartition("/")[2] and self.mounted_path()
+        return (self._fs.getRawFileSystem() if unchecked else self._fs).open(self._path)
+
     def first_line(self) -> str:
         """The first line of this file, without its line end or a byte order mark."""
-        reader = self._java("org.apache.hadoop.util.LineReader")(self._fs.open(self._path))
+        reader = self._java("org.apache.hadoop.util.LineReader")(self._open())
         line = self._java("org.apache.hadoop.io.Text")()
         try:
-            reader.readLine(line, MAX_FIRST_LINE_BYTES, MAX_FIRST_LINE_BYTES)
+            reader.readLine(line)
         finally:
             reader.close()
         return line.toString().removeprefix("\N{BYTE ORDER MARK}")
 
     def read_bytes(self, limit: int | None = None) -> bytes:
         """The content of this file, or only its first ``limit`` bytes."""
-        stream = self._fs.open(self._path)
+        stream = self._open()
         try:
             return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
         finally:

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from entrepot.plans.folder_load import MAX_BATCH_BYTES, FolderLoad
 from entrepot.sources.dataset import MAX_FILE_AGE
+from entrepot.sources.pieces import is_scannable
 from entrepot.storage.files import literal_path
 from entrepot.streaming.runner import StreamTarget
 
@@ -19,22 +20,29 @@ def ingest_folder(
     Files must appear whole, for example by being renamed into the folder. The stream carries only
     their names, because a file has to be judged as a whole before any of its rows is written.
     ``load`` reads them in parallel, records rejected ones in its ledger, and makes a replayed
-    batch harmless. ``interval`` is as for :class:`StreamTarget`.
+    batch harmless. ``interval`` is as for :class:`StreamTarget`. A file whose name hides it from
+    Spark is loaded when the stream starts, or else with the next file that arrives.
     """
 
     def settle(batch: DataFrame, _batch_id: int) -> None:
         arrived = {row.path for row in batch.collect()}
+        pending = load.pending()
         # Spark starts a batch for an empty file, but yields no row for it.
-        files = [file for file in load.pending() if file.path in arrived or not file.size_bytes]
+        files = [f for f in pending if f.path in arrived or not (f.size_bytes and is_scannable(f))]
         if files:
             load.settle(files)
 
+    if unseen := [file for file in load.pending() if not is_scannable(file)]:
+        load.settle(unseen)
     arrivals = (
         load.spark.readStream.format("binaryFile")
         .schema(FILE_SOURCE_DDL)
         .option("maxBytesPerTrigger", max_batch_bytes)
         .option("maxFileAge", MAX_FILE_AGE)
-        .load(f"{literal_path(load.input_dir)}/*{literal_path(load.flow_marker)}*.csv")
+        # Otherwise a subfolder such as "year=2020" would be taken for a partition.
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", f"*{literal_path(load.flow_marker)}*.csv")
+        .load(literal_path(load.input_dir))
         .select("path")
     )
     return StreamTarget(load.output_dir, interval).start(arrivals.writeStream.foreachBatch(settle))

@@ -163,6 +163,15 @@ def test_commands_report_their_findings(spark, release, tmp_path, capsys, comman
     assert shown in capsys.readouterr().out
 
 
+def test_a_report_is_written_whole(spark, tmp_path):
+    columns = range(300)
+    text = ",".join(f"c{n}" for n in columns) + ("\n" + ",".join("x" * 99 for _ in columns)) * 5
+    folder = write_files(tmp_path / "in", {"wide.csv": text})
+    assert main(["preview", folder, f"--output={tmp_path}/preview"]) == 0
+    written = read_table(spark, f"{tmp_path}/preview.parquet")
+    assert written.where("length(field_text) = 99").count() == 1500
+
+
 def test_the_process_command_passes_its_options_on(spark, release, tmp_path, capsys):
     options = "--format csv --fraction 0.5 --seed 7 --flow-marker 2020".split()
     assert main(["process", release, str(tmp_path / "out"), *options]) == 0

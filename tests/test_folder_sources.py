@@ -7,6 +7,7 @@ import pytest
 
 from entrepot.functions.fields import MISSING_TOKENS
 from entrepot.operators.cleaning import missing_token_counts
+from entrepot.plans.folder_run import process_folder
 from entrepot.plans.quarantine import quarantine_folder
 from entrepot.sources import flow_files, lookup_files
 from entrepot.sources.flow_lines import MAX_RECORD_PATTERNS
@@ -79,7 +80,11 @@ def test_headers_and_blank_lines(release_folder):
         "TRADE_HS blanks.csv": (f"{HEADER}\n{GOOD}   \n{GOOD.strip()}", ("ok", 2, 0)),
         "TRADE_HS windows.csv": (f"\ufeff{HEADER}{GOOD}".replace("\n", "\r\n"), ("ok", 1, 0)),
         "TRADE_HS [50%]+{é}*.csv": (HEADER + GOOD, ("ok", 1, 0)),
-        "_TRADE_HS.csv": (HEADER + GOOD, ("hidden", None, None)),
+        "_TRADE_HS.csv": (HEADER + GOOD, ("ok", 1, 0)),
+        ".TRADE_HS.csv": (f"\ufeff{HEADER}{GOOD}oops\n", ("bad_records", 2, 1)),
+        "_TRADE_HS empty.csv": ("", ("bad_header", 0, None)),
+        "TRADE_HS 10:30.csv": (HEADER + GOOD, ("ok", 1, 0)),
+        "TRADE_HS two lines.csv": ('a,b\n1,"x\ny"\n', ("bad_header", 1, None)),
     }
     checks = checks_of(release_folder({name: text for name, (text, _) in cases.items()}))
     assert checks == {name: check for name, (_, check) in cases.items()}
@@ -181,3 +186,39 @@ def test_a_country_code_that_is_no_integer_is_flagged_and_fails_a_run(release_fo
     )
     with pytest.raises(ValueError, match="no integer"):
         lookup_files.read_countries(folder)
+
+
+def test_a_run_reads_files_whose_names_spark_passes_over(spark, tmp_path):
+    files = {f"_{name}": text for name, text in LOOKUPS.items()}
+    files |= dict.fromkeys(["_TRADE_HS.csv", "TRADE_HS_10:30.csv", "TRADE_HS.csv"], HEADER + GOOD)
+    folder = write_files(tmp_path / "in", files)
+    result = process_folder(spark, folder, str(tmp_path / "out"), use_sample=False)
+    names = spark.read.parquet(result.data_path).select("exporter_name", "description")
+    assert_same_rows(names, [("Alpha", 'Horses, "live"')] * 3)
+
+
+def test_a_name_with_both_markers_can_be_the_product_file(release_folder):
+    folder = release_folder({"product_codes_with_country_codes.csv": "code,description\n01,A\n"})
+    assert_same_rows(lookup_files.read_products(folder), [("01", "A")])
+    assert folder.manifest().first().role == "countries"
+
+
+def test_extra_columns_are_bound_by_their_exact_name(spark, release_folder):
+    files = {
+        "TRADE_HS_a.csv": "t,i,j,k,v,q,Unit,unit\n2020,1,2,01,1,1,title,lower\n",
+        "TRADE_HS_b.csv": "t,i,j,k,v,q,UNIT\n2021,1,2,01,1,1,upper\n",
+    }
+    flows = flow_files.read_flows(spark, release_folder(files).csv_files())
+    assert flows.columns[7:] == ["Unit_2", "unit", "UNIT_3"]
+    expected = [("title", "lower", None), (None, None, "upper")]
+    assert_same_rows(flows.select(flows.columns[7:]), expected)
+
+
+def test_quoted_line_breaks_stay_in_a_flow_files_fields(spark, release_folder, tmp_path):
+    note = f"one\r\n{GOOD}\rend"
+    body = f't,i,j,k,v,q,note\n2020,1,2,01,1,1,"{note}"\n'
+    folder = release_folder({"TRADE_HS_a.csv": body, "TRADE_HS_b.csv": body + '"cut\noff"\n'})
+    assert_same_rows(flow_files.read_flows(spark, folder.csv_files()).select("note"), [(note,)])
+    rescue = quarantine_folder(folder, str(tmp_path / "out"))
+    assert_same_rows(rescue.accepted.select("note"), [(note,)] * 2)
+    assert_same_rows(rescue.quarantined, [("TRADE_HS_b.csv", '"cut\noff"', "field_count")])

@@ -8,9 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from entrepot.functions.fields import unquote
-from entrepot.sources.records import OPENING_BYTES, WHOLE_FILE_BYTES, first_records, read_records
+from entrepot.operators.profiling import skipped_records
+from entrepot.sources.pieces import PIECE_BYTES, read_pieces
+from entrepot.sources.records import OPENING_BYTES, first_records, read_records
+from entrepot.sources.tables import read_table
+from tests.support import assert_same_rows
 
-BOTH_WAYS = pytest.mark.parametrize("limit", [WHOLE_FILE_BYTES, 0], ids=["whole", "split"])
+BOTH_WAYS = pytest.mark.parametrize("limit", [PIECE_BYTES, 20], ids=["whole", "split"])
 
 
 def as_csv(records) -> str:
@@ -39,7 +43,7 @@ def test_all_records_come_back_in_order(spark, release_folder, settings, limit):
     texts = {name: as_csv([["id", "note"], *body]) for name, body in bodies.items()}
     files = release_folder({**texts, "empty.csv": "", "header.csv": "id\n"}).csv_files()
     assert by_file(read_records(spark, files, limit)) == bodies
-    first = first_records(spark, files, 3, whole_file_bytes=limit)
+    first = first_records(spark, files, 3, short_file_bytes=limit)
     assert by_file(first) == {name: body[:3] for name, body in bodies.items()}
 
 
@@ -51,14 +55,74 @@ def test_a_stray_quote_does_not_swallow_the_rest_of_a_file(spark, release_folder
 
 
 def test_first_records_are_found_beyond_the_opening(spark, release_folder):
-    short_records = f"{'x' * 99}\n" * (OPENING_BYTES // 50)
+    short_records = f"{'x' * 99}\n" * (OPENING_BYTES[0] // 50)
     files = release_folder({"a.csv": f"id,note\n1,a\n{short_records}2,b\n3,c\n"}).csv_files()
-    first = first_records(spark, files, 2, only_complete=True, whole_file_bytes=0)
+    first = first_records(spark, files, 2, only_complete=True, short_file_bytes=0)
     assert by_file(first) == {"a.csv": [["1", "a"], ["2", "b"]]}
 
 
 def test_first_records_of_a_large_file_need_no_scan(spark, release_folder):
-    files = release_folder({"a b%.csv": "id\n" + "1\n" * OPENING_BYTES}).csv_files()
-    first = first_records(spark, files, 5, whole_file_bytes=0)
+    files = release_folder({"a b%.csv": "id\n" + "1\n" * OPENING_BYTES[0]}).csv_files()
+    first = first_records(spark, files, 5, short_file_bytes=0)
     assert first.count() == 5
     assert first.inputFiles() == []
+
+
+@pytest.mark.parametrize("limit", [PIECE_BYTES, 1000], ids=["whole", "split"])
+def test_stray_quotes_returns_and_very_many_lines(spark, release_folder, limit):
+    plain = [[str(n), "plain"] for n in range(1000)]
+    bodies = {
+        "returns.csv": [["1", "one\r\ntwo\rthree"], *plain],
+        "lines.csv": [["1", "line\n" * 10_001], *plain],
+    }
+    texts = {name: as_csv([["id", "note"], *body]) for name, body in bodies.items()}
+    bodies["inches.csv"] = [["A", 'pipe 2" wide'], *plain, ["C", 'pipe 3" wide']]
+    texts["inches.csv"] = "\n".join(map(",".join, [["id", "note"], *bodies["inches.csv"]]))
+    assert by_file(read_records(spark, release_folder(texts).csv_files(), limit)) == bodies
+
+
+def test_random_quoting_reads_alike_at_every_size(spark, release_folder):
+    rng, parts = random.Random(1), [*'""",,,\n\n\raé', "\r\n", '""', ',"', '",', '"\n', "plain\n"]
+    texts = {f"{n}.csv": "".join(rng.choices(parts, k=rng.randrange(60))) for n in range(30)}
+    texts["long.csv"] = "".join(rng.choices(parts, k=OPENING_BYTES[0]))
+    files = release_folder(texts).csv_files()
+    whole = by_file(read_records(spark, files))
+    for piece_bytes in (5, 31):
+        assert by_file(read_records(spark, files, piece_bytes)) == whole
+    first = by_file(first_records(spark, files, 900, short_file_bytes=0))
+    assert first == {name: records[:900] for name, records in whole.items()}
+
+
+def test_a_file_with_line_breaks_in_every_record_is_cut_into_small_pieces(spark, release_folder):
+    text = as_csv([["id", "note"], *([str(n), "a\nb\nc"] for n in range(500))]) + '1,"stray\n2,b\n'
+    pieces = read_pieces(spark, release_folder({"a.csv": text}).files, 200).sort("block").collect()
+    assert "".join(piece.text for piece in pieces) == text
+    assert max(len(piece.text) for piece in pieces) < 230
+
+
+def test_a_header_is_read_whole(release_folder):
+    long_name = "x" * (2 << 20)
+    texts = {"a.csv": f"{long_name},b\n1,2\n", "b.csv": '"two\r\nlines",b\n1,2\n'}
+    columns = [file.columns for file in release_folder(texts).csv_files()]
+    assert columns == [(long_name, "b"), ("two\r\nlines", "b")]
+
+
+def test_skipped_records_are_counted_and_reported(spark, release_folder, settings, caplog):
+    settings("spark.sql.files.maxPartitionBytes", str(PIECE_BYTES // 4))
+    sound = PIECE_BYTES // 1000
+    texts = {
+        "large.csv": "a,b\n" + f"{'x' * 1000},\n\n" * sound + "short\n1,2\n",
+        "small.csv": 'a,b\n"1,\n",2\n  \n1,2,3\n1\n1,2,\n',
+        "empty.csv": "",
+    }
+    folder = release_folder(texts)
+    assert_same_rows(
+        skipped_records(spark, folder.csv_files()),
+        [
+            ("large.csv", sound + 2, sound + 1, 1, 0, sound + 1),
+            ("small.csv", 4, 1, 1, 2, 2),
+            ("empty.csv", 0, 0, 0, 0, None),
+        ],
+    )
+    assert read_table(spark, f"{folder.path}/small.csv").count() == 1
+    assert "Skipped 3 records of small.csv" in caplog.text
