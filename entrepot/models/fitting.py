@@ -1,10 +1,10 @@
-"""Regressions fitted by MLlib and returned as column expressions, so scoring stays in codegen."""
+"""Regressions fitted on Spark and returned as column expressions, so scoring stays in codegen."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +20,20 @@ def latest_year(flows: DataFrame) -> int:
     return flows.agg(F.max("t")).first()[0] or 0
 
 
-def fit_linear(examples: DataFrame, features: Sequence[str], target: str) -> Column:
-    """The least-squares prediction of ``target``, from one pass over non-empty ``examples``."""
-    data = examples.select(_vector(features), F.col(target).alias("label"))
-    return _linear_form(LinearRegression(solver="normal", regParam=PENALTY).fit(data), features)
+def fit_towards(
+    examples: DataFrame, prior: Mapping[str, float], strength: float, target: str
+) -> Column:
+    """The least-squares prediction of ``target`` from the features in ``prior``, in one pass.
+
+    A ridge penalty of this ``strength`` draws the weights towards their prior values and the
+    intercept towards 0, so the fit is defined for any number of examples.
+    """
+    terms, expected = [F.lit(1.0), *map(F.col, prior)], np.array([0.0, *prior.values()])
+    products = [F.zeroifnull(F.sum(a * b)) for a in terms for b in (*terms, F.col(target))]
+    moments = np.reshape(examples.agg(*products).first(), (len(terms), -1))
+    penalised = moments[:, :-1] + strength * np.eye(len(terms))
+    weights = np.linalg.solve(penalised, moments[:, -1] + strength * expected)
+    return sum(weight * term for weight, term in zip(weights.tolist(), terms, strict=True))
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], outcome: str, weight: str) -> Column:

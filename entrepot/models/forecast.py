@@ -1,51 +1,45 @@
 """Forecasting each exporter's trade per chapter one year ahead."""
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entrepot.functions.codes import chapter
 from entrepot.functions.measures import total
-from entrepot.models.fitting import MAX_LOG, fit_linear, latest_year
+from entrepot.models.fitting import MAX_LOG, fit_towards
 from entrepot.operators.selections import traded_products, value_by
+from entrepot.storage.versions import years_of
 from entrepot.storage.workspace import checkpointed
 
-FEATURES = ("last_level", "smoothed_level", "mean_level", "share_active")
-
-# The model is fitted to predict this many years before the test year, each from its whole past.
-TRAINING_YEARS = 10
-
 # In the smoothed level a year weighs this much of the year after it.
 DECAY = 0.6
 
-# With fewer examples than this no model is fitted. The smoothed level is then damped instead,
-# since some of the series that were seen will stop.
-MIN_EXAMPLES = 50
-PRIOR_DAMPING = 0.85
+# The weights that are expected before any example is seen: a damped smoothed level, since some
+# series will stop. Every example moves the fit away from them.
+PRIOR_WEIGHTS = {"last_level": 0.0, "smoothed_level": 0.85, "mean_level": 0.0, "share_active": 0.0}
+PRIOR_STRENGTH = 10.0
 
 
 def forecast_chapter_exports(flows: DataFrame) -> DataFrame:
     """Forecast the latest year from the years before, next to what actually happened.
 
     Single series are short and full of zeros, so one regression on ``ln(1 + value)`` is shared by
-    all of them.
+    all of them. It learns to predict every earlier year from that year's whole past.
     """
-    test_year = latest_year(flows)
-    steps = checkpointed(_forecast_steps(flows, test_year))
-    level = _fit(steps.where(F.col("year") < test_year))
+    years = years_of(flows) or [0]
+    steps, test_year = checkpointed(_forecast_steps(flows, years)), years[-1]
+    examples = steps.where(F.col("year") < test_year)
+    level = fit_towards(examples, PRIOR_WEIGHTS, PRIOR_STRENGTH, "level")
     forecast = F.expm1(F.least(F.greatest(level, F.lit(0.0)), F.lit(MAX_LOG)))
     return steps.where(F.col("year") == test_year).select(
         "i", "chapter", "previous_value", "actual_value", forecast.alias("forecast_value")
     )
 
 
-def _forecast_steps(flows: DataFrame, test_year: int) -> DataFrame:
+def _forecast_steps(flows: DataFrame, years: list[int]) -> DataFrame:
     """One row per series and ``year`` to predict, with features of the years before it.
 
     Years without trade add nothing to the sums but count in the series' age.
     """
-    years = F.sequence(F.lit(test_year - TRAINING_YEARS), F.lit(test_year))
     lag, level = F.col("year") - F.col("t"), F.col("level")
     is_past, age = lag > 0, F.max(lag)
     decayed = total(level * F.pow(F.lit(DECAY), lag - 1), where=is_past)
@@ -54,7 +48,7 @@ def _forecast_steps(flows: DataFrame, test_year: int) -> DataFrame:
         value_by(traded_products(flows), "i", chapter(), "t")
         .repartition("i", "chapter")
         .withColumn("level", F.log1p("value"))
-        .withColumn("year", F.explode(years))
+        .withColumn("year", F.explode(F.lit(years)))
         .where(lag >= 0)
         .groupBy("i", "chapter", "year")
         .agg(
@@ -68,12 +62,3 @@ def _forecast_steps(flows: DataFrame, test_year: int) -> DataFrame:
         .where(F.col("age") > 0)
         .withColumns({"last_level": F.log1p("previous_value"), "level": F.log1p("actual_value")})
     )
-
-
-def _fit(examples: DataFrame) -> Column:
-    size, lowest, highest = examples.agg(F.count("*"), F.min("level"), F.max("level")).first()
-    if size < MIN_EXAMPLES:
-        return PRIOR_DAMPING * F.col("smoothed_level")
-    if math.isclose(lowest, highest):
-        return F.lit(lowest)
-    return fit_linear(examples, FEATURES, "level")

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entrepot.functions.measures import is_positive, or_zero
-from entrepot.operators.ranking import top_within
+from entrepot.functions.measures import as_figure, is_positive, or_zero
 from entrepot.scaling.keyed import KeyedTable
 from entrepot.scaling.medians import binned_medians
+from entrepot.scaling.skew import MIN_SLICE_ROWS, find_hot_groups, with_places
 from entrepot.schemas import FLOW_COLUMNS, FLOW_KEY, LINK
 from entrepot.storage.workspace import checkpointed
 
@@ -59,14 +59,20 @@ def score_flows(flows: DataFrame) -> DataFrame:
 
 
 def suspect_flows(
-    flows: DataFrame, revisions: DataFrame, per_year: int = 200, min_score: float = 2.0
+    flows: DataFrame, revisions: DataFrame, min_slice_rows: int = MIN_SLICE_ROWS
 ) -> DataFrame:
-    """A worklist of each year's most surprising flows, leaving out those corrected already."""
-    suspects = checkpointed(score_flows(flows).where(F.col("score") >= min_score))
-    corrected = KeyedTable(revisions.select(*FLOW_KEY).distinct())
-    open_cases = corrected.join_to(suspects, FLOW_KEY, "left_anti")
-    worklist = top_within(open_cases, per_year, "score", ties=FLOW_COLUMNS, within=["t"])
-    return worklist.select("pos", *suspects.columns)
+    """All flows with their ``pos`` in their year's worklist, the most surprising first.
+
+    Flows that have been ``revised`` already come after all others.
+    """
+    corrected = revisions.select(*FLOW_KEY).distinct().withColumn("revised", F.lit(True))
+    scored = KeyedTable(corrected).join_to(score_flows(flows), FLOW_KEY, "left")
+    ranking = {"_urgency": -as_figure("score"), "_copy": F.monotonically_increasing_id()}
+    cases = checkpointed(scored.fillna(False, "revised").withColumns(ranking))
+    order = ["revised", "_urgency", *FLOW_COLUMNS[1:], "_copy"]
+    hot = find_hot_groups(cases, ["t"], order, min_slice_rows=min_slice_rows)
+    pos = (F.col("rows_before") + 1).alias("pos")
+    return with_places(cases, ["t"], order, hot).select(pos, *scored.columns)
 
 
 def _moments(signal: str) -> Column:

@@ -107,6 +107,18 @@ def test_forecasts_beat_last_years_value(spark, request, data):
     assert errors.forecast_value < 0.95 * errors.previous_value
 
 
+def test_forecasts_learn_from_the_earliest_years_too(spark):
+    def forecast_after(early_values):
+        early = [(1950 + n, 2, 9, "02", value, 1.0) for n, value in enumerate(early_values)]
+        steady = [(year, 1, 9, "01", 100.0, 1.0) for year in range(1990, 2024)]
+        result = forecast.forecast_chapter_exports(flows_of(spark, early + steady))
+        return result.where("i = 1").first().forecast_value
+
+    # From 2013 on, no feature can tell the two orders of the early values apart.
+    flat, alternating = forecast_after([1.0] * 4 + [1e6] * 4), forecast_after([1.0, 1e6] * 4)
+    assert abs(flat / alternating - 1) > 0.01
+
+
 def test_with_one_year_of_history_the_priors_hold_up(spark, medium_dir):
     second_year = int(traded_frame(medium_dir).t.min()) + 1
     flows = Dataset(spark, medium_dir).flows.where(F.col("t") <= second_year)
@@ -206,11 +218,19 @@ def test_planted_unit_errors_stand_out(spark, small_dir):
     assert area_under_curve(scored.score, scored.planted) > 0.9
 
 
-def test_the_worklist_skips_flows_that_were_corrected(spark):
+def test_the_worklist_puts_corrected_flows_last(spark):
     steady = [(year, 1, j, "k", 10.0 + year % 3, 5.0) for year in range(2010, 2020) for j in (2, 3)]
     flows = flows_of(spark, [*steady, (2020, 1, 2, "k", 9e3, 4e3), (2020, 1, 3, "k", 9e3, 4e3)])
     worklist = suspects.suspect_flows(flows, revisions=flows.where("t = 2020 AND j = 3"))
-    assert_same_rows(worklist.select("pos", "t", "j"), [(1, 2020, 2)])
+    surprising = worklist.where("score >= 2").select("pos", "t", "j", "revised")
+    assert_same_rows(surprising, [(1, 2020, 2, False), (2, 2020, 3, True)])
+
+
+def test_the_worklist_holds_every_flow_however_its_years_are_sliced(spark, small_dir):
+    data = Dataset(spark, small_dir)
+    sliced = suspects.suspect_flows(data.flows, data.revisions, min_slice_rows=1)
+    assert_same_rows(sliced.select(data.flows.columns), data.flows)
+    assert_same_rows(sliced, queries.score_suspect_flows(spark, small_dir))
 
 
 @ALL_DATA
@@ -219,4 +239,5 @@ def test_the_worklist_is_ranked_by_score(spark, request, data):
     assert np.isfinite(worklist.score).all()
     for _, year in worklist.sort_values("pos").groupby("t"):
         assert year.pos.tolist() == list(range(1, len(year) + 1))
-        assert year.score.round(3).is_monotonic_decreasing
+        assert year.revised.is_monotonic_increasing
+        assert year.score.round(3).groupby(year.revised).is_monotonic_decreasing.all()
