@@ -1,23 +1,24 @@
 """Trade blocs: groups of countries that trade more among themselves than their size explains.
 
 Blocs are grown by merging for the largest gain in modularity (Clauset, Newman and Moore, 2004).
+The same merges are made in a task and by joins. Gains are compared in single precision, so that the
+order of floating-point addition does not choose between equal ones; ties go to the smaller codes.
 """
 
 import heapq
 from collections import defaultdict
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entrepot.networks.batches import MAX_EDGES_PER_TASK, Batch, NetworkAlgorithm
 from entrepot.operators.selections import cross_border, traded, value_by
 from entrepot.storage.workspace import scratch_table
 
-# When merging in parallel, a host takes guests that bring this share of its best possible gain.
-ADMISSION_SHARE = 0.5
+# Two blocs merge only if their trade exceeds what their sizes explain by more than rounding could.
+MIN_EXCESS = 1 + 1e-9
 
 
 def trade_blocs(flows: DataFrame, max_edges: int = MAX_EDGES_PER_TASK) -> DataFrame:
@@ -52,7 +53,7 @@ def _merge_greedily(
         ties[a][b] = ties[b][a] = weight
 
     def loss(a: int, b: int) -> float:
-        return share[a] * share[b] - ties[a][b]
+        return float(np.float32(share[a] * share[b] * MIN_EXCESS - ties[a][b]))
 
     def offer_merges(a: int) -> None:
         for b in ties[a]:
@@ -80,55 +81,32 @@ def _merge_greedily(
 
 
 def _by_joins(edges: DataFrame) -> DataFrame:
-    """Make many merges per iteration, since a join for each single one would never finish.
-
-    Every bloc applies to join its best partner. A coin makes half of the blocs hosts, and a host
-    admits the guests that are about as good for it as its own best partner.
-    """
+    """Each iteration makes every year's best merge."""
     ties = edges.selectExpr("t", "stack(2, a, b, b, a) AS (a, b)", "value")
     strengths = ties.groupBy("t", "a").agg(F.sum("value").alias("two_way_value"))
     members = scratch_table(strengths.withColumn("country", F.col("a")))
     world = members.groupBy("t").agg(F.sum("two_way_value").alias("world"))
     ties = scratch_table(ties.join(world, "t").selectExpr("t", "a", "b", "value / world AS value"))
-    for iteration in count():
-        choices = scratch_table(_best_partners(ties))
-        if choices.isEmpty():
-            break
-        moves = scratch_table(_admitted(choices, iteration))
-        members = scratch_table(_moved(members, moves, "a"))
-        merged = _moved(_moved(ties, moves, "a"), moves, "b")
+    while not (merges := scratch_table(_best_merges(ties))).isEmpty():
+        members = scratch_table(_merged(members, merges, "a"))
+        merged = _merged(_merged(ties, merges, "a"), merges, "b")
         ties = scratch_table(merged.groupBy("t", "a", "b").agg(F.sum("value").alias("value")))
-    names = members.groupBy("t", "a").agg(F.min("country").alias("bloc_id"))
-    return members.join(names, ["t", "a"]).drop("a")
+    return members.withColumnRenamed("a", "bloc_id")
 
 
-def _best_partners(ties: DataFrame) -> DataFrame:
-    """Per bloc ``a`` that can gain from a merge, its best partner ``b`` and that ``gain``."""
+def _best_merges(ties: DataFrame) -> DataFrame:
     shares = ties.groupBy("t", "a").agg(F.sum("value"))
-    gain = F.col("value") - F.col("a_share") * F.col("b_share")
+    loss = (F.col("a_share") * F.col("b_share") * MIN_EXCESS - F.col("value")).cast("float")
     return (
         ties.join(shares.toDF("t", "a", "a_share"), ["t", "a"])
         .join(shares.toDF("t", "b", "b_share"), ["t", "b"])
-        .where((F.col("a") != F.col("b")) & (gain > 0))
-        .groupBy("t", "a")
-        .agg(F.max(F.struct(gain.alias("gain"), "b")).alias("best"))
-        .select("t", "a", "best.b", "best.gain")
-    )
-
-
-def _admitted(choices: DataFrame, iteration: int) -> DataFrame:
-    def is_host(bloc: str) -> Column:
-        return F.xxhash64(F.lit(iteration), bloc) < 0
-
-    standards = choices.selectExpr("t", "a AS b", "gain AS host_gain")
-    return (
-        choices.where(~is_host("a") & is_host("b"))
-        .join(standards, ["t", "b"])
-        .where(F.col("gain") >= ADMISSION_SHARE * F.col("host_gain"))
-        .select("t", "a", "b")
+        .where((F.col("a") < F.col("b")) & (loss < 0))
+        .groupBy("t")
+        .agg(F.min(F.struct(loss, "a", "b")).alias("best"))
+        .select("t", "best.a", "best.b")
     )
 
 
-def _moved(rows: DataFrame, moves: DataFrame, bloc: str) -> DataFrame:
-    joined = rows.join(moves.toDF("t", bloc, "host"), ["t", bloc], "left")
-    return joined.withColumn(bloc, F.coalesce("host", bloc)).drop("host")
+def _merged(rows: DataFrame, merges: DataFrame, bloc: str) -> DataFrame:
+    joined = rows.join(merges.toDF("t", "kept", bloc), ["t", bloc], "left")
+    return joined.withColumn(bloc, F.coalesce("kept", bloc)).drop("kept")

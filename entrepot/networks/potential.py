@@ -4,6 +4,8 @@ The least-squares effects are found by conjugate gradients, preconditioned by ea
 of routes. That needs only sums over routes, and copes with effects that are not unique.
 """
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
@@ -16,6 +18,9 @@ from entrepot.storage.workspace import scratch_table
 # The fit is done when no country's routes are off by more than this on average, in log terms.
 TOLERANCE = 1e-11
 
+# Exact arithmetic would need one step per effect at most. A fit that takes this many has stalled.
+STEPS_PER_EFFECT = 20
+
 
 def route_trade_potential(flows: DataFrame, max_edges: int = MAX_EDGES_PER_TASK) -> DataFrame:
     """Each route's yearly value, the value that the model expects, and their ratio."""
@@ -30,6 +35,14 @@ def route_trade_potential(flows: DataFrame, max_edges: int = MAX_EDGES_PER_TASK)
     )
 
 
+def _has_converged(worst_residual: float, steps: int, effects: int) -> bool:
+    if worst_residual <= TOLERANCE:
+        return True
+    if not np.isfinite(worst_residual) or steps >= STEPS_PER_EFFECT * effects:
+        raise ArithmeticError(f"The fit did not converge: {worst_residual} off after {steps} steps")
+    return False
+
+
 def _on_arrays(batch: Batch) -> pa.Table:
     countries, seller, buyer = batch.nodes("i", "j")
 
@@ -40,7 +53,8 @@ def _on_arrays(batch: Batch) -> pa.Table:
     fitted = np.zeros(len(seller))
     residual = per_effect(np.log(batch["value"]))
     direction = residual / routes
-    while np.abs(residual / routes).max() > TOLERANCE:
+    steps = count()
+    while not _has_converged(np.abs(residual / routes).max(), next(steps), routes.size):
         energy = (residual**2 / routes).sum()
         change = direction[0, seller] + direction[1, buyer]
         step = energy / (change @ change)
@@ -75,7 +89,8 @@ def _by_joins(routes: DataFrame) -> DataFrame:
         .withColumns({"effect": F.lit(0.0), "direction": mean_residual})
     )
     energy, worst = effects.agg(*progress).first()
-    while worst > TOLERANCE:
+    steps, effect_count = count(), effects.count()
+    while not _has_converged(worst, next(steps), effect_count):
         pulls = per_effect(on_routes(effects, "direction")).agg(F.sum("amount").alias("pull"))
         effects = scratch_table(effects.join(pulls, effect_key))
         step = energy / effects.agg(F.sum(direction * F.col("pull"))).first()[0]

@@ -12,7 +12,7 @@ from entrepot.networks import blocs, centrality, circles, complexity, potential,
 from entrepot.networks.batches import whole_networks
 from entrepot.queries import networks as queries
 from entrepot.sources.dataset import Dataset
-from tests.support import assert_same_rows, traded_frame
+from tests.support import assert_same_rows, flows_of, traded_frame
 
 
 def product_flows(flows: pd.DataFrame) -> pd.DataFrame:
@@ -174,3 +174,20 @@ def test_blocs_are_as_good_as_greedy_merging(spark, request, data):
 def test_blocs_of_networks_too_large_for_a_task(spark, awkward_dir):
     result = blocs.trade_blocs(Dataset(spark, awkward_dir).flows, max_edges=5)
     assert_good_blocs(result, awkward_dir)
+    assert_same_rows(result, queries.trade_blocs(spark, awkward_dir))
+
+
+def test_equal_gains_are_decided_alike_in_a_task_and_by_joins(spark):
+    ring = flows_of(spark, [(2020, n, (n + 1) % 7, "k", 0.1, 1.0) for n in range(7)])
+    assert_same_rows(blocs.trade_blocs(ring, max_edges=1), blocs.trade_blocs(ring))
+
+
+@pytest.mark.parametrize("max_edges", [1, 100])
+@pytest.mark.parametrize("value, tolerance", [(float("inf"), 1e-11), (7.0, -1.0)])
+def test_a_fit_that_cannot_converge_is_an_error(spark, monkeypatch, max_edges, value, tolerance):
+    monkeypatch.setattr(potential, "TOLERANCE", tolerance)
+    monkeypatch.setattr(potential, "STEPS_PER_EFFECT", 0.5)
+    routes = [(1, 2, value), (1, 3, 2.0), (2, 3, 5.0), (2, 1, 3.0), (3, 2, 11.0), (3, 1, 1.5)]
+    flows = flows_of(spark, [(2020, i, j, "k", v, 1.0) for i, j, v in routes])
+    with pytest.raises(Exception, match="did not converge"):
+        potential.route_trade_potential(flows, max_edges).collect()
