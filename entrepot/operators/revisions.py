@@ -29,6 +29,11 @@ def standing_figures() -> list[Column]:
     return [F.when(~F.col("withdrawn"), or_null(name)).alias(name) for name in MEASURES]
 
 
+def standing_revisions(revisions: DataFrame) -> DataFrame:
+    """What decides and describes a winner: key, precedence, withdrawal and standing figures."""
+    return revisions.select(*FLOW_KEY, *PRECEDENCE, "withdrawn", *standing_figures())
+
+
 def apply_winners(flows: DataFrame, winners: KeyedTable) -> DataFrame:
     """Replace all rows of each revised key by its winner, or by nothing if that withdraws it.
 
@@ -42,7 +47,7 @@ def apply_winners(flows: DataFrame, winners: KeyedTable) -> DataFrame:
 def revision_history(revisions: DataFrame, min_slice_rows: int = MIN_SLICE_ROWS) -> DataFrame:
     """Every version of each revised key, valid from its own time until that of the next."""
     hot = find_hot_groups(revisions, FLOW_KEY, PRECEDENCE, min_slice_rows=min_slice_rows)
-    versions = revisions.select(*FLOW_KEY, *PRECEDENCE, "withdrawn", *standing_figures()).distinct()
+    versions = standing_revisions(revisions).distinct()
     return with_places(versions, FLOW_KEY, PRECEDENCE, hot).select(
         "revision_id",
         *FLOW_COLUMNS,

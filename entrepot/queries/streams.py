@@ -47,7 +47,7 @@ def stream_current_figures(
     """The latest corrected figures of every revised flow."""
     data, target = Dataset(spark, data_dir), _target(spark, output)
     revisions.current_figures(data.stream("flow_revisions"), target).awaitTermination()
-    return target.table(spark).read().drop("revised_at")
+    return revisions.figures_table(spark, target).read().drop("revised_at")
 
 
 DAILY_REVISIONS_SQL = """

@@ -20,6 +20,9 @@ from entrepot.schemas import STRATUM
 from entrepot.storage.workspace import checkpointed
 from entrepot.streaming.runner import StreamTarget
 
+# A year of the sample is stored in this many parts, since a batch rarely has all exporters.
+SAMPLE_PARTS_PER_YEAR = 4
+
 
 def yearly_metrics(flows: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Publish each year's rows, value and exact counts of countries and products.
@@ -47,8 +50,10 @@ def stratum_sample(
     """Keep a uniform sample of ``size`` rows per stratum, and the stratum's row count.
 
     Each row draws a random ticket and the lowest tickets stay, so early and late rows have the
-    same chance. The published table is the only state.
+    same chance. The published table is the only state, and a batch rewrites only the parts of it
+    that hold the batch's years and exporters.
     """
+    part = F.concat_ws("_", "t", F.pmod(F.xxhash64("i"), F.lit(SAMPLE_PARTS_PER_YEAR)))
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         table = target.table(batch.sparkSession)
@@ -58,11 +63,13 @@ def stratum_sample(
         ticket = F.xxhash64(F.lit(seed), F.lit(batch_id), F.monotonically_increasing_id())
         candidates = fill_measures(batch).withColumn("ticket", ticket)
         sizes = batch.select(*STRATUM, F.lit(1).alias("stratum_rows"))
+        touched = [name for (name,) in batch.select(part).distinct().collect()]
         if version:
-            kept = table.read()
+            kept = table.read(touched)
             candidates = candidates.unionByName(kept.drop("slot", "stratum_rows"))
             sizes = sizes.union(kept.where(F.col("slot") == 1).select(*STRATUM, "stratum_rows"))
-        table.replace(_lowest_tickets(candidates, sizes, size), batch_id)
+        sample = _lowest_tickets(candidates, sizes, size).withColumn("part", part)
+        table.replace_parts(sample.hint("rebalance", "part").drop("part"), part, touched, batch_id)
 
     return target.start(flows.writeStream.foreachBatch(absorb))
 

@@ -8,15 +8,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from entrepot.functions.measures import total
 from entrepot.operators.cleaning import fill_measures
 from entrepot.operators.enrichment import enrich
-from entrepot.plans.updates import record_winners
+from entrepot.operators.revisions import standing_revisions, winning_revisions
 from entrepot.schemas import FLOW_COLUMNS
+from entrepot.storage.layers import LayeredTable
 from entrepot.streaming.runner import StreamTarget
 
 LATE_AFTER = "INTERVAL 24 HOURS"
@@ -33,11 +34,16 @@ def enriched_revisions(
     return target.start(rows.writeStream.format("parquet").option("path", target.table_path))
 
 
+def figures_table(spark: SparkSession, target: StreamTarget) -> LayeredTable:
+    """The table that :func:`current_figures` keeps."""
+    return LayeredTable(target.table(spark), winning_revisions)
+
+
 def current_figures(revisions: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep the winning revision of every revised key. A replayed batch changes nothing."""
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        record_winners(target.table(batch.sparkSession), batch)
+        figures_table(batch.sparkSession, target).add(standing_revisions(batch))
 
     return target.start(revisions.writeStream.foreachBatch(upsert))
 

@@ -14,6 +14,7 @@ from entrepot.sinks.formats import WRITERS, output_base, write_table
 from entrepot.sources.metadata import metadata_table
 from entrepot.sources.outputs import read_csv
 from entrepot.sources.tables import read_table
+from entrepot.storage.files import SharedPath
 from tests.support import assert_same_rows
 
 # Made-up texts that CSV writers and readers tend to damage.
@@ -90,3 +91,15 @@ def test_feather_output_that_was_not_finished_is_not_read(spark, tmp_path):
     part.rename(part.with_suffix(".txt"))
     with pytest.raises(OSError, match="did not finish"):
         read_table(spark, str(path))
+
+
+def test_the_application_touches_no_feather_part(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(SharedPath, "rename")
+    write_feather(spark.range(100, numPartitions=20), str(tmp_path / "out.feather"))
+    suffixes = [path.suffix for path in (tmp_path / "out.feather").glob("[!.]*")]
+    assert sorted(suffixes) == ["", *[".feather"] * 20]
+
+
+def test_a_feather_schema_of_any_size_is_read(spark, tmp_path):
+    wide = spark.range(3).toDF("x" * (300 << 10))
+    assert read_table(spark, write_table(wide, f"{tmp_path}/out", "feather")).schema == wide.schema

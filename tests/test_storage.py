@@ -10,6 +10,7 @@ from entrepot.sources.folder import ReleaseFolder, Role
 from entrepot.sources.records import SHORT_FILE_BYTES
 from entrepot.sources.tables import read_table
 from entrepot.storage.files import SharedPath
+from entrepot.storage.layers import LayeredTable
 from entrepot.storage.versions import VersionedTable
 from entrepot.storage.workspace import scratch_path, shared_folder
 from tests.folders import RELEASE, write_files
@@ -24,9 +25,17 @@ def test_a_run_needs_no_local_path(spark, tmp_path, mounted):
     assert table.read([2020]).count() == 4
 
 
-def test_a_preview_falls_back_to_scanning_where_arrow_cannot_read(spark, tmp_path, mounted):
+def test_a_preview_reads_only_the_start_where_arrow_cannot_read(spark, tmp_path, mounted):
     write_files(tmp_path / "in", {"long.csv": "x\n" + f"{'y' * 999}\n" * (SHORT_FILE_BYTES // 500)})
-    assert preview(spark, ReleaseFolder(spark, f"{mounted}/in").csv_files(Role.OTHER)).count() == 5
+    rows = preview(spark, ReleaseFolder(spark, f"{mounted}/in").csv_files(Role.OTHER))
+    (tmp_path / "in" / "long.csv").unlink()
+    assert rows.count() == 5
+
+
+def test_a_file_that_cannot_be_read_is_named(spark, tmp_path, mounted):
+    write_files(tmp_path / "in", {**RELEASE, "_TRADE_HS.csv": "t,i,j,k,v,q\n"})
+    with pytest.raises(OSError, match="_TRADE_HS.csv"):
+        process_folder(spark, f"{mounted}/in", f"{mounted}/out")
 
 
 def test_a_published_file_is_never_replaced(spark, tmp_path):
@@ -53,3 +62,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_layers_stay_few_and_resolve_their_keys(spark, tmp_path):
+    versions = VersionedTable(spark, str(tmp_path))
+    table = LayeredTable(versions, lambda rows: rows.distinct())
+    for start, end in [(0, 100), *((n, n + 2) for n in range(98, 106))]:
+        table.add(spark.range(start, end, numPartitions=1))
+        assert len(versions.latest().folders) <= 3
+    assert sorted(row.id for row in table.read().collect()) == list(range(107))

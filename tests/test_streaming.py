@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from entrepot.operators.quality import match_coverage
@@ -132,3 +133,32 @@ def test_a_running_stream_picks_up_a_file_that_is_moved_in(spark, tmp_path):
     finally:
         stream.stop()
     assert load.rows().count() == 4
+
+
+def test_the_folder_stream_loads_files_of_any_name(spark, tmp_path):
+    names = ["_TRADE_HS.csv", "TRADE_HS_10:30.csv", "TRADE_HS.csv"]
+    files = {**LOOKUPS, **dict.fromkeys(names, RELEASE["TRADE_HS_2020.csv"])}
+    load = FolderLoad(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"))
+    ingest_folder(load).awaitTermination()
+    assert dict(load.rows().groupBy("file_path").count().collect()) == dict.fromkeys(names, 4)
+
+
+@pytest.mark.parametrize(
+    ("query", "name"),
+    [
+        (streams.stream_current_figures, "flow_revisions"),
+        (streams.stream_stratum_sample, "trade_flows"),
+    ],
+    ids=["current", "sample"],
+)
+def test_a_small_batch_rewrites_little(spark, medium_dir, tmp_path, query, name):
+    rows, feed = pq.read_table(f"{medium_dir}/{name}.parquet"), tmp_path / f"{name}.parquet"
+    feed.mkdir()
+
+    def rows_written_after(part: str, batch) -> int:
+        pq.write_table(batch, feed / f"{part}.parquet")
+        query(spark, str(tmp_path), str(tmp_path / "out"))
+        return sum(pq.read_metadata(f).num_rows for f in (tmp_path / "out").rglob("*.parquet"))
+
+    at_first = rows_written_after("large", rows[1:])
+    assert 0 < rows_written_after("small", rows[:1]) - at_first < at_first / 20
