@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entrepot.functions.columns import named, storable_names
+from entrepot.functions.measures import total
 from entrepot.operators.sampling import StratifiedSampler
 from entrepot.scaling.joins import MAX_BROADCAST_BYTES, estimated_bytes
 from entrepot.scaling.keyed import salted
@@ -30,6 +31,9 @@ ENRICHED_COLUMNS = tuple(chain(FLOW_COLUMNS, *LOOKUP_COLUMNS.values()))
 
 COUNTRY_ATTRIBUTES = ("name", "iso2", "iso3")
 
+# A stream cannot be probed for hot keys, so each of its keys is spread this many ways.
+STREAM_SALTS = 16
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -48,11 +52,20 @@ class Lookup:
         conditions = [F.col(self.flow_key) == F.col(self.key), *further_conditions]
         if estimated_bytes(table) <= self.max_broadcast_bytes:
             return flows.join(F.broadcast(table), conditions, "left")
-        if not flows.isStreaming:
+        if flows.isStreaming:
+            salt = F.pmod(F.xxhash64(*map(named, flows.columns)), F.lit(STREAM_SALTS))
+            flows = flows.withColumn("_salt", salt)
+            table = table.withColumn("_table_salt", F.explode(F.lit(list(range(STREAM_SALTS)))))
+        else:
             flows, table = salted(flows, [self.flow_key], table, [self.key])
-            conditions.append(F.col("_salt") == F.col("_table_salt"))
+        conditions.append(F.col("_salt") == F.col("_table_salt"))
         return flows.join(table, conditions, "left").drop("_salt", "_table_salt")
 
+    def multiply(self, flows: DataFrame) -> DataFrame:
+        """``flows`` with each row as often as :meth:`attach` gives it, but no further column."""
+        keys = replace(self, table=self.table.select(F.col(self.key).alias("_key")), key="_key")
+        return keys.attach(flows).drop("_key")
+
 
 def exporters(countries: DataFrame) -> Lookup:
     """The countries in the exporter's role, with ``exporter_name`` for ``country_name``."""
@@ -79,6 +92,29 @@ def enrich(flows: DataFrame, countries: DataFrame, products: DataFrame) -> DataF
     return flows
 
 
+def multiplied(flows: DataFrame, countries: DataFrame, products: DataFrame) -> DataFrame:
+    """The rows of :func:`enrich` without their attributes."""
+    for lookup in _star(countries, products):
+        flows = lookup.multiply(flows)
+    return flows
+
+
+def enriched_totals(
+    flows: DataFrame, countries: DataFrame, products: DataFrame, *keys: str
+) -> DataFrame:
+    """The value ``v`` of the enriched flows per ``keys``, with the attributes of those keys.
+
+    Flows are summed by code, so names and descriptions are joined to the totals alone.
+    """
+    lookups = _star(countries, products)
+    for lookup in lookups:
+        flows = flows if lookup.flow_key in keys else lookup.multiply(flows)
+    totals = flows.groupBy(*keys).agg(total("v").alias("v"))
+    for lookup in lookups:
+        totals = lookup.attach(totals) if lookup.flow_key in keys else totals
+    return totals
+
+
 def sample_enriched(
     flows: DataFrame,
     countries: DataFrame,

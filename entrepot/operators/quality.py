@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entrepot.functions.measures import as_ratio, is_positive, or_null, or_zero, total
+from entrepot.operators.enrichment import Lookup
 from entrepot.operators.selections import with_unit_values
 from entrepot.scaling.joins import broadcast_if_small
 from entrepot.scaling.keyed import KeyedTable
@@ -66,11 +67,11 @@ def lookup_fanout(flows: DataFrame, countries: DataFrame, products: DataFrame) -
     ):
         matches = f"{flow_key}_matches"
         repeated = (
-            lookup.groupBy(F.col(key).alias(flow_key))
+            lookup.groupBy(F.col(key).alias("_key"))
             .agg(F.count("*").alias(matches))
             .where(F.col(matches) > 1)
         )
-        flows = flows.join(broadcast_if_small(repeated), flow_key, "left")
+        flows = Lookup(repeated, "_key", flow_key).attach(flows).drop("_key")
         weight = weight * F.coalesce(matches, F.lit(1))
     return flows.groupBy("t").agg(
         F.count("*").alias("flow_rows"),

@@ -2,11 +2,12 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from entrepot.functions.measures import total
+from entrepot.operators.enrichment import Lookup, exporters, product_descriptions
 from entrepot.operators.ranking import numbered, top
 from entrepot.storage.workspace import checkpointed
 
@@ -86,15 +87,23 @@ class Summary:
     year and importer. Everything else is derived from those.
     """
 
-    def __init__(self, enriched: DataFrame):
-        sets = [["i", "exporter_name"], ["k", "description"], ["t", "j"]]
-        self._totals = checkpointed(
-            enriched.groupingSets(sets, *(name for keys in sets for name in keys)).agg(
-                total("v").alias("v"),
-                F.count("*").alias("rows"),
-                (F.grouping("t") == 0).alias("by_year"),
-            )
-        )
+    def __init__(self, totals: DataFrame, by_exporter: DataFrame, by_product: DataFrame):
+        self._totals = totals
+        self._by_exporter = by_exporter
+        self._by_product = by_product
+
+    @classmethod
+    def of_codes(cls, rows: DataFrame, countries: DataFrame, products: DataFrame) -> "Summary":
+        """For flows with a row for every match in the lookups. Only codes and values are read."""
+        totals = _totals(rows, ["i"], ["k"])
+        lookups = exporters(countries), product_descriptions(products)
+        return cls(totals, *(_shared_among_matches(totals, lookup) for lookup in lookups))
+
+    @classmethod
+    def of_named_rows(cls, enriched: DataFrame) -> "Summary":
+        """For any enriched rows, such as a sample, which may hold only some matches of a flow."""
+        totals = _totals(enriched, ["i", "exporter_name"], ["k", "description"])
+        return cls(totals, totals, totals)
 
     def row_count(self) -> int:
         """The number of rows summarised."""
@@ -113,8 +122,8 @@ class Summary:
             for pos, (name, label) in enumerate(METRIC_LABELS.items(), 1)
         ]
         sections = [
-            top_exporters(totals).toDF("pos", "country", "country_value"),
-            top_products(totals).toDF(
+            top_exporters(self._by_exporter).toDF("pos", "country", "country_value"),
+            top_products(self._by_product).toDF(
                 "pos", "product_code", "product_description", "product_value"
             ),
             numbered(years.toDF("year", "year_value"), "year"),
@@ -124,6 +133,23 @@ class Summary:
         return stacked.groupBy("pos").agg(*(F.max(n).alias(n) for n in REPORT_SCHEMA.names))
 
 
+def _totals(rows: DataFrame, exporter: list[str], product: list[str]) -> DataFrame:
+    return checkpointed(
+        rows.groupingSets([exporter, product, ["t", "j"]], *exporter, *product, "t", "j").agg(
+            total("v").alias("v"),
+            F.count("*").alias("rows"),
+            (F.grouping("t") == 0).alias("by_year"),
+        )
+    )
+
+
+def _shared_among_matches(totals: DataFrame, lookup: Lookup) -> DataFrame:
+    """Every match of a code repeated the code's flows, so each has an equal share of its total."""
+    matches = F.count("*").over(Window.partitionBy(lookup.flow_key))
+    per_code = totals.select(lookup.flow_key, "v").dropna(subset=lookup.flow_key)
+    return lookup.attach(per_code).withColumn("v", F.col("v") / matches)
+
+
 def _value_by(enriched: DataFrame, *keys: str) -> DataFrame:
     return enriched.dropna(subset=keys).groupBy(*keys).agg(total("v").alias("total_value"))
 

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from entrepot.operators.cleaning import fill_measures
-from entrepot.operators.enrichment import enrich, sample_enriched
+from entrepot.operators.enrichment import enrich, multiplied, sample_enriched
 from entrepot.operators.sampling import DEFAULT_SEED, StratifiedSampler
 from entrepot.operators.summary import Summary
 from entrepot.scaling.skew import Probe
@@ -19,7 +19,7 @@ from entrepot.sources.folder import FLOW_MARKER, ReleaseFolder, Role
 from entrepot.sources.lookup_files import read_countries, read_products
 from entrepot.sources.outputs import read_parquet
 from entrepot.storage.files import SharedPath
-from entrepot.storage.workspace import checkpointed
+from entrepot.storage.workspace import checkpointed, scratch_table
 
 logger = logging.getLogger(__name__)
 
@@ -111,23 +111,26 @@ def process_folder(
     on_progress(35, f"Found {len(sound)} of {len(checks)} flow files sound")
 
     flows = fill_measures(read_sound_files(spark, sound).drop("file_path"))
+    # The summary needs the rows a second time. Written Parquet is the cheapest place to get them;
+    # otherwise the sample or the narrow flows are kept, so that the text is not parsed again.
+    is_parquet = file_format == "parquet"
     if use_sample:
         record_count = sum(check.record_count for check in checks if check.sound)
         probe = Probe(record_count, partial(read_sound_files, spark, sound))
         data = sample_enriched(flows, countries, products, sampler, probe)
+        data = rows = data if is_parquet else checkpointed(data)
     else:
-        data = enrich(flows, countries, products)
-
-    # The summary needs the rows a second time. Written Parquet is the cheapest place to get them;
-    # otherwise a sample is kept, so that its shuffle is not repeated.
-    if use_sample and file_format != "parquet":
-        data = checkpointed(data)
+        flows = flows if is_parquet else scratch_table(flows)
+        data, rows = enrich(flows, countries, products), multiplied(flows, countries, products)
     data_path = write_table(data, output_path, file_format)
-    if file_format == "parquet":
-        data = read_parquet(spark, data_path, data.schema)
+    if is_parquet:
+        rows = read_parquet(spark, data_path, data.schema)
     on_progress(80, f"Wrote the data to {data_path}")
 
-    summary = Summary(data)
+    if use_sample:
+        summary = Summary.of_named_rows(rows)
+    else:
+        summary = Summary.of_codes(rows, countries, products)
     write_report(summary.report(), summary_path)
     on_progress(95, f"Wrote the summary to {summary_path}")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from entrepot.operators import summary
-from entrepot.operators.enrichment import enrich
+from entrepot.operators.enrichment import enriched_totals, multiplied
 from entrepot.queries.views import ENRICHED_FLOWS_SQL, FILLED_FLOWS_SQL
 from entrepot.sinks.formats import write_report
 from entrepot.sources.dataset import Dataset
@@ -18,7 +18,7 @@ FROM enriched WHERE exporter_name IS NOT NULL GROUP BY ALL
 
 def value_by_exporter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total value of every named exporter."""
-    return summary.value_by_exporter(_enriched(spark, data_dir))
+    return summary.value_by_exporter(_totals(spark, data_dir, "i"))
 
 
 VALUE_BY_PRODUCT_SQL = f"""
@@ -30,7 +30,7 @@ FROM enriched WHERE description IS NOT NULL GROUP BY ALL
 
 def value_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total value of every described product."""
-    return summary.value_by_product(_enriched(spark, data_dir))
+    return summary.value_by_product(_totals(spark, data_dir, "k"))
 
 
 TOP_EXPORTERS_SQL = f"""
@@ -41,7 +41,7 @@ FROM ({VALUE_BY_EXPORTER_SQL}) QUALIFY pos <= 10
 
 def top_exporters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest exporters by value."""
-    return summary.top_exporters(_enriched(spark, data_dir))
+    return summary.top_exporters(_totals(spark, data_dir, "i"))
 
 
 TOP_PRODUCTS_SQL = f"""
@@ -52,7 +52,7 @@ FROM ({VALUE_BY_PRODUCT_SQL}) QUALIFY pos <= 10
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most traded products by value."""
-    return summary.top_products(_enriched(spark, data_dir))
+    return summary.top_products(_totals(spark, data_dir, "k"))
 
 
 VALUE_BY_YEAR_SQL = f"""
@@ -115,11 +115,13 @@ SUMMARY_REPORT_SQL = f"WITH {ENRICHED_FLOWS_SQL}, {REPORT_OF_ENRICHED_SQL}"
 
 def summary_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the side-by-side report as CSV, and return it with its row positions."""
-    report = checkpointed(summary.Summary(_enriched(spark, data_dir)).report())
+    data = Dataset(spark, data_dir)
+    rows = multiplied(data.flows, data.countries, data.products)
+    report = checkpointed(summary.Summary.of_codes(rows, data.countries, data.products).report())
     write_report(report, output or f"{scratch_path(spark, 'summary')}.csv")
     return report
 
 
-def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+def _totals(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
     data = Dataset(spark, data_dir)
-    return enrich(data.flows, data.countries, data.products)
+    return enriched_totals(data.flows, data.countries, data.products, key)

@@ -5,13 +5,15 @@ from dataclasses import replace
 
 import pytest
 
-from entrepot.operators.enrichment import enrich, product_descriptions
+from entrepot.operators.enrichment import enrich, exporters, product_descriptions
+from entrepot.operators.quality import lookup_fanout
 from entrepot.queries import indicators, models, samples, summaries
+from entrepot.scaling.keyed import KeyedTable
 from entrepot.scaling.skew import find_hot_groups, with_places
 from entrepot.sources.dataset import Dataset
 from entrepot.sources.flow_files import read_sound_files
 from entrepot.sources.lookup_files import read_products
-from entrepot.sources.records import WHOLE_FILE_BYTES
+from entrepot.sources.pieces import PIECE_BYTES
 
 
 @pytest.fixture
@@ -35,11 +37,38 @@ def test_small_lookups_are_broadcast_whatever_the_threshold(spark, small_dir, pl
 
 
 def test_a_ranking_sorts_only_its_winners(spark, small_dir, plan):
-    text = plan(summaries.top_exporters(spark, small_dir))
+    text = plan(summaries.top_products(spark, small_dir))
     assert "TakeOrderedAndProject" in text
     assert shuffles(text) == 1
 
 
+@pytest.mark.parametrize(
+    "query", [summaries.top_products, summaries.top_exporters, indicators.exporter_league_table]
+)
+def test_flows_are_summed_before_any_text_is_attached(spark, small_dir, plan, query):
+    over_flows = re.findall(r"HashAggregate\(keys=\[(.*?)\]", plan(query(spark, small_dir)))[-1]
+    assert set(re.findall(r"(\w+)#", over_flows)) <= {"t", "i", "k"}
+
+
+def test_a_derived_table_is_broadcast_by_its_bytes_not_its_rows(spark, plan, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def is_broadcast(content: str) -> bool:
+        table = KeyedTable(spark.range(10).selectExpr("id", content), max_broadcast_bytes=5000)
+        return "Broadcast" in plan(table.join_to(spark.range(10), ["id"]))
+
+    assert is_broadcast("array(struct('short')) AS notes")
+    assert not is_broadcast("array(struct(repeat('long', 200))) AS notes")
+
+
+def test_joins_with_a_huge_lookup_are_salted(spark, small_dir):
+    data = Dataset(spark, small_dir)
+    huge = spark.range(10**10).selectExpr("id AS country_code", "string(id) AS country_name")
+    stream = exporters(huge).attach(data.stream("trade_flows"))
+    for joined in (stream, lookup_fanout(data.flows, huge, data.products)):
+        assert re.search(r"Join .*_salt", joined._jdf.queryExecution().analyzed().toString())
+
+
 def test_only_the_needed_columns_are_read(spark, small_dir, plan):
     text = plan(summaries.value_by_year(spark, small_dir))
     assert "ReadSchema: struct<t:bigint,v:double>" in text
@@ -83,8 +112,8 @@ def test_pairings_need_no_cross_join(spark, small_dir, plan, query):
 
 def test_a_lookup_too_large_to_read_in_one_piece_is_still_broadcast(spark, release_folder, plan):
     text = "two\nlines".ljust(1000)
-    records = "".join(f'{code},"{text}"\n' for code in range(WHOLE_FILE_BYTES // 1000))
+    records = "".join(f'{code},"{text}"\n' for code in range(PIECE_BYTES // 1000))
     products = read_products(release_folder({"product_codes.csv": f"code,description\n{records}"}))
-    assert products.count() == WHOLE_FILE_BYTES // 1000
+    assert products.count() == PIECE_BYTES // 1000
     flows = spark.range(10**12).selectExpr("string(id) AS k")
     assert shuffles(plan(product_descriptions(products).attach(flows))) == 0
