@@ -2,8 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from entrepot.analytics import dynamics, leaders, similarity, specialisation, totals
-from entrepot.operators.enrichment import enrich
+from entrepot.analytics import (
+    dynamics,
+    leaders,
+    price_ranges,
+    rerouting,
+    similarity,
+    specialisation,
+    totals,
+)
+from entrepot.operators.enrichment import enriched_totals
 from entrepot.queries.stored import stored
 from entrepot.queries.views import (
     ENRICHED_FLOWS_SQL,
@@ -31,7 +39,8 @@ LEFT JOIN league p ON p.exporter_name = l.exporter_name AND p.t = l.t - 1
 def exporter_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All named exporters ranked per year, with world share and last year's place."""
     data = Dataset(spark, data_dir)
-    return leaders.exporter_league_table(enrich(data.flows, data.countries, data.products))
+    per_exporter = enriched_totals(data.flows, data.countries, data.products, "t", "i")
+    return leaders.exporter_league_table(per_exporter)
 
 
 TOP_PARTNERS_SQL = f"""
@@ -327,3 +336,59 @@ FROM pairs QUALIFY pos <= 5
 def product_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each heading's five nearest neighbours in the product space."""
     return similarity.product_proximity(Dataset(spark, data_dir).flows)
+
+
+EXPORT_PRICE_RANGES_SQL = f"""
+WITH {TRADED_FLOWS_SQL},
+sales AS (
+    SELECT t, i, j, k, sum(v) AS value, sum(v) / sum(q) AS price
+    FROM traded WHERE q > 0 GROUP BY t, i, j, k
+),
+compared AS (
+    SELECT *, exp(sum(value * ln(price)) OVER product / sum(value) OVER product) AS world,
+           value * pow(least(price, world) / greatest(price, world), 4) AS middle
+    FROM sales WINDOW product AS (PARTITION BY t, k)
+)
+SELECT t, i, sum(value) AS total_value,
+       round(sum(if(price < world, value - middle, 0)), 6) AS low_value,
+       round(sum(middle), 6) AS middle_value,
+       round(sum(if(price < world, 0, value - middle)), 6) AS high_value
+FROM compared GROUP BY t, i
+"""
+
+
+def export_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each exporter's yearly value in the low, middle and high price range of its products."""
+    return price_ranges.export_price_ranges(Dataset(spark, data_dir).flows)
+
+
+TRADE_REROUTING_SQL = f"""
+WITH {TRADED_FLOWS_SQL},
+sales AS (SELECT t, i, j, k, v FROM traded WHERE i <> j),
+changes AS (
+    SELECT t, i, j, k, round(sum(v), 3) AS change
+    FROM (FROM sales UNION ALL SELECT t + 1, i, j, k, -v FROM sales)
+    WHERE t IN (SELECT t FROM sales) AND t - 1 IN (SELECT t FROM sales) GROUP BY t, i, j, k
+),
+paths AS (
+    SELECT d.t, d.i, d.j, d.k, a.j AS via, least(-d.change, a.change, b.change) AS size
+    FROM changes d
+    JOIN changes a ON a.t = d.t AND a.k = d.k AND a.i = d.i
+    JOIN changes b ON b.t = d.t AND b.k = d.k AND b.i = a.j AND b.j = d.j
+    WHERE d.change < 0 AND a.change > 0 AND b.change > 0
+),
+per_link AS (SELECT t, i, j, k, count(*) AS n, sum(size) AS size FROM paths GROUP BY t, i, j, k),
+main AS (
+    SELECT t, i, j, via FROM paths GROUP BY t, i, j, via
+    QUALIFY row_number() OVER (PARTITION BY t, i, j ORDER BY round(sum(size), 3) DESC, via) = 1
+)
+SELECT t, i, j, sum(-change) AS lost_value, coalesce(sum(n), 0)::BIGINT AS detours,
+       sum(least(-change, coalesce(size, 0))) AS rerouted_value, min(via) AS main_via
+FROM changes LEFT JOIN per_link USING (t, i, j, k) LEFT JOIN main USING (t, i, j)
+WHERE change < 0 GROUP BY t, i, j
+"""
+
+
+def trade_rerouting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes whose falling sales may have gone through third countries instead."""
+    return rerouting.trade_rerouting(Dataset(spark, data_dir).flows)

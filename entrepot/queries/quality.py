@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from entrepot.operators import join_keys, quality
+from entrepot.plans.cleanup import clean_flows
 from entrepot.queries.views import FILLED_FLOWS_SQL, TRADED_FLOWS_SQL
 from entrepot.sources.dataset import Dataset
+from entrepot.storage.workspace import scratch_path
 
 UNMATCHED_CODES_SQL = f"""
 WITH {FILLED_FLOWS_SQL},
@@ -45,6 +47,26 @@ def product_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.product_code_repairs(data.flows, data.products)
 
 
+CLEAN_FLOWS_SQL = f"""
+WITH repairs AS ({PRODUCT_CODE_REPAIRS_SQL}),
+variants AS (
+    SELECT t, i, j, coalesce(suggested_code, k) AS code, v, if(isnan(q), NULL, q) AS tons,
+           count(*) AS copies, count(suggested_code) AS repaired
+    FROM trade_flows LEFT JOIN repairs USING (k) WHERE k IS NOT NULL AND NOT isnan(v) GROUP BY ALL
+)
+SELECT t, i, j, code AS k, sum(v) AS v, if(count(tons) = count(*), sum(tons), NULL) AS q,
+       sum(copies)::BIGINT AS source_rows, sum(repaired)::BIGINT AS repaired_rows,
+       source_rows - count(*) AS dropped_copies
+FROM variants GROUP BY t, i, j, code
+"""
+
+
+def clean_flow_dataset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """One row per flow key, with codes repaired and copies dropped. Unusable rows are set aside."""
+    data = Dataset(spark, data_dir)
+    return clean_flows(data.flows, data.products, output or scratch_path(spark, "cleanup")).clean
+
+
 LOOKUP_FANOUT_SQL = f"""
 WITH {FILLED_FLOWS_SQL},
 weighted AS (

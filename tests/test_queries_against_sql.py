@@ -33,6 +33,7 @@ STATEMENTS = {
     samples.approx_heavy_exports: samples.HEAVY_EXPORTS_SQL,
     quality.unmatched_codes: quality.UNMATCHED_CODES_SQL,
     quality.product_code_repairs: quality.PRODUCT_CODE_REPAIRS_SQL,
+    quality.clean_flow_dataset: quality.CLEAN_FLOWS_SQL,
     quality.lookup_fanout: quality.LOOKUP_FANOUT_SQL,
     quality.repeated_flow_keys: quality.REPEATED_FLOW_KEYS_SQL,
     quality.measure_completeness: quality.MEASURE_COMPLETENESS_SQL,
@@ -58,6 +59,8 @@ STATEMENTS = {
     indicators.export_growth_sources: indicators.EXPORT_GROWTH_SOURCES_SQL,
     indicators.export_similarity: indicators.EXPORT_SIMILARITY_SQL,
     indicators.product_proximity: indicators.PRODUCT_PROXIMITY_SQL,
+    indicators.export_price_ranges: indicators.EXPORT_PRICE_RANGES_SQL,
+    indicators.trade_rerouting: indicators.TRADE_REROUTING_SQL,
     streams.stream_enrich_revisions: streams.ENRICHED_REVISIONS_SQL,
     streams.stream_current_figures: streams.CURRENT_FIGURES_SQL,
     streams.stream_daily_revisions: streams.DAILY_REVISIONS_SQL,
