@@ -18,7 +18,7 @@ TARGET_FILE_BYTES = 64 << 20
 def write_feather(rows: DataFrame, path: str, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Write ``rows`` as ``part-*.feather`` files under ``path``, replacing earlier output."""
     encode = partial(_encode, schema=to_arrow_schema(rows.schema), target_bytes=target_file_bytes)
-    write_parts(rows, path, PartFormat(SUFFIX, encode))
+    write_parts(rows, path, PartFormat(SUFFIX, encode), replace=True)
 
 
 def _encode(batches: Iterable[pa.RecordBatch], schema: pa.Schema, target_bytes: int) -> bytes:

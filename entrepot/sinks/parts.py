@@ -43,14 +43,15 @@ class PartFormat:
             yield self.encode(chain([first], batches))
 
 
-def write_parts(rows: DataFrame, path: str, part_format: PartFormat) -> None:
-    """Write ``rows`` as files ``part-*<suffix>`` under ``path``, replacing earlier output.
+def write_parts(rows: DataFrame, path: str, part_format: PartFormat, replace: bool) -> None:
+    """Write ``rows`` as files ``part-*<suffix>`` under ``path``; without rows, one with none.
 
-    Without rows there is one file that holds none.
+    Unless earlier output is to be replaced, the path must be new.
     """
     spark = rows.sparkSession
-    # A partitioned write of no rows has Spark replace the folder and leaves no file in it.
-    _text_writer(spark.range(0).withColumn("line", F.lit(""))).partitionBy("id").text(path)
+    # A partitioned write of no rows has Spark prepare the folder and leaves no file in it.
+    nothing = _text_writer(spark.range(0).withColumn("line", F.lit(""))).partitionBy("id")
+    nothing.mode("overwrite" if replace else "errorifexists").text(path)
     uri = SharedPath(spark, path).uri()
     write = _write_in_tasks if is_reachable(uri) else _write_through_spark
     if not write(rows, uri, part_format):
@@ -114,12 +115,12 @@ def _write_through_spark(rows: DataFrame, uri: str, part_format: PartFormat) ->
         part.rename(f"{file.path.removesuffix(UNFINISHED_SUFFIX)}{part_format.suffix}")
 
     files = rows.mapInArrow(contents, "content binary").select(F.col("content").cast("string"))
-    writer = _text_writer(files).option("maxRecordsPerFile", 1)
+    writer = _text_writer(files).mode("append").option("maxRecordsPerFile", 1)
     writer.text(uri, compression="none", lineSep=empty[-1:].decode())
     written = [f for f in SharedPath(spark, uri).files() if f.name.endswith(UNFINISHED_SUFFIX)]
     return bool(concurrently(spark, finish, written))
 
 
 def _text_writer(rows: DataFrame) -> DataFrameWriter:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.option("partitionOverwriteMode", "static")
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
