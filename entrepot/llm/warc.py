@@ -56,7 +56,7 @@ def write_warc(
     min_revisit_bytes: int = 0,
     target_file_bytes: int = TARGET_FILE_BYTES,
 ) -> None:
-    """Write a record per row of ``pages`` (``page_id``, ``url``, ``html``), replacing ``path``.
+    """Write a record per row of ``pages`` (``page_id``, ``url``, ``html``) to a new ``path``.
 
     The payload is the html in UTF-8, empty for null. Of the rows with equal payloads of at least
     ``min_revisit_bytes``, the one with the smallest id (null last) and then URL is a response, and
@@ -92,7 +92,8 @@ def write_warc(
         # Part files must all end alike.
         return bytes(file + warc_format.skippable_frame(b"\n"))
 
-    write_parts(_deduplicated(captures, min_revisit_bytes), path, PartFormat(SUFFIX, encode))
+    records = _deduplicated(captures, min_revisit_bytes)
+    write_parts(records, path, PartFormat(SUFFIX, encode), replace=False)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:

@@ -37,7 +37,7 @@ def digest(html: str | None) -> str:
 
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory) -> Path:
-    folder = tmp_path_factory.mktemp("archive")
+    folder = tmp_path_factory.mktemp("archive") / "out"
     rows = [(n, f"http://example.org/{n}", TEMPLATE.format(prose(n, 30))) for n in range(300)]
     write_warc(metadata_table(spark, rows, PAGES), str(folder), datetime(2024, 5, 6, tzinfo=UTC))
     return folder
@@ -62,8 +62,8 @@ def test_odd_pages_come_back_and_equal_payloads_are_stored_once(spark, mounted):
 
 
 def test_small_payloads_can_be_exempt_from_revisits(spark, tmp_path):
-    write_warc(metadata_table(spark, ODD_PAGES[:7], PAGES), str(tmp_path), min_revisit_bytes=1)
-    revisits = read_warc(spark, str(tmp_path)).where("record_type = 'revisit'").collect()
+    write_warc(metadata_table(spark, ODD_PAGES[:7], PAGES), f"{tmp_path}/out", min_revisit_bytes=1)
+    revisits = read_warc(spark, f"{tmp_path}/out").where("record_type = 'revisit'").collect()
     assert Counter(row.page_id for row in revisits) == Counter([5, 3, None])
 
 
@@ -89,5 +89,10 @@ def test_a_damaged_archive_is_named(spark, archive, tmp_path, damage):
 
 
 def test_no_pages_make_an_archive_without_records(spark, tmp_path):
-    write_warc(metadata_table(spark, [], PAGES), str(tmp_path))
-    assert index_warc(spark, str(tmp_path)).collect() == []
+    write_warc(metadata_table(spark, [], PAGES), f"{tmp_path}/out")
+    assert index_warc(spark, f"{tmp_path}/out").collect() == []
+
+
+def test_an_archive_is_never_replaced(spark, archive):
+    with pytest.raises(PySparkException, match="already exists"):
+        write_warc(metadata_table(spark, [], PAGES), str(archive))
