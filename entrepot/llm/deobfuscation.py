@@ -16,6 +16,8 @@ LOOKALIKES = {
     **dict.fromkeys("。｡", "."),
 }
 
+LETTERS_FOR_DIGITS = str.maketrans("OoIl", "0011")
+
 # The digits from 0 to 9 in English, German, French and Spanish.
 DIGIT_NAMES = (
     "zero one two three four five six seven eight nine",
@@ -114,12 +116,19 @@ def _mark(match: re.Match) -> str:
     return "@" if match[1].lower() in ("at", "@") else "."
 
 
+def _is_spelled_number(words: str) -> bool:
+    """A lone number word is just a word, and so is the same one over and over."""
+    return len(NUMBER_WORD.findall(words)) > 1 and len(set(re.findall(r"\w+", words.lower()))) > 1
+
+
 def _is_spoken_address(words: str) -> bool:
-    _, *domain = re.split(r" at | ?@ ?", words.lower())
-    labels = re.split(r" dot |\.", domain[-1]) if domain else []
-    # "Look at example.com" is ordinary prose, unlike "jo AT example.com".
-    disguised = " dot " in words.lower() or " AT " in words or "@" in words
-    return disguised and len(labels) > 1 and labels[-1] in DOMAIN_ENDINGS
+    *mailboxes, domain = re.split(r" at | ?@ ?", words.lower())
+    labels = re.split(r" dot |\.", domain)
+    if not mailboxes or len(labels) < 2 or labels[-1] not in DOMAIN_ENDINGS:
+        return False
+    # "Look at example.com" is ordinary prose, unlike "jo AT example.com" or "jo77 at example.com".
+    is_no_word = re.search(r"[a-z][._0-9]", mailboxes[-1])
+    return bool(is_no_word) or " dot " in words.lower() or " AT " in words or "@" in words
 
 
 # In the order of their application; each may uncover a disguise for the later ones.
@@ -136,11 +145,17 @@ TRANSDUCERS = (
         pattern=re.compile(r" ?[\[({<] ?(at|dot|@|\.) ?[\])}>] ?", re.IGNORECASE),
         replace=_mark,
     ),
-    # "plus one five five five 0100". A lone number word is just a word.
+    # "555-O1OO"
+    Transducer(
+        cue=r"[0-9][OoIl]|[OoIl][0-9]",
+        pattern=re.compile(r"\b[OoIl]*+[0-9][0-9OoIl]*+\b"),
+        replace=lambda match: match[0].translate(LETTERS_FOR_DIGITS),
+    ),
+    # "plus one five five five 0100"
     Transducer(
         cue=rf"(?i)\b({'|'.join(DIGITS)})[ ().0-9-]+(dot [ ().0-9-]*)*({'|'.join(DIGITS)})\b",
         context=re.compile(rf"(?:\bplus )?{NUMBER}(?:(?: dot |[ ().-]+){NUMBER})*", re.IGNORECASE),
-        applies=lambda number: len(NUMBER_WORD.findall(number)) > 1,
+        applies=_is_spelled_number,
         pattern=re.compile(rf"plus |{NUMBER_WORD.pattern}", re.IGNORECASE),
         replace=_digit_or_sign,
     ),
@@ -154,7 +169,7 @@ TRANSDUCERS = (
     ),
     # "jo dot ann at example dot com". Only the last "at" of such a chain belongs to the address.
     Transducer(
-        cue=r"(?i: dot )| AT | @|@ ",
+        cue=r"(?i: dot | at [a-z0-9_%+-]+\.[a-z0-9-])| AT |@",
         context=re.compile(rf"{LABEL}(?:(?: dot | at | ?@ ?|[._%+]){LABEL})*", re.IGNORECASE),
         applies=lambda words: " " in words and _is_spoken_address(words),
         pattern=re.compile(r" (dot) | at (?!.*?(?: at |@))| ?@ ?", re.IGNORECASE),

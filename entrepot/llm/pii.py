@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entrepot.llm.corpus import with_text_columns
-from entrepot.llm.deobfuscation import TRANSDUCERS, normalise
+from entrepot.llm.deobfuscation import NUMBER_WORD, TRANSDUCERS, NormalisedText, normalise
 
 SPANS = "pii array<struct<kind: string, start: long, end: long, disguised: boolean>>"
 
@@ -25,6 +25,9 @@ MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP_ADDRESS = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 CARD_NUMBER = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE_NUMBER = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# Without a country code, digits are taken for a phone number only if this many were spelled out.
+LOCAL_NUMBER = re.compile(r"\+?[0-9](?:[ ().-]{0,2}[0-9])++")
+MIN_SPELLED_DIGITS = 5
 
 PLAIN_CUE = r"[0-9@]"
 DISGUISE_CUE = "|".join(f"(?:{transducer.cue})" for transducer in TRANSDUCERS)
@@ -104,17 +107,38 @@ def _spans_of(texts: pa.Array) -> list[list[Span]]:
 
 
 def _spans(text: str, may_be_disguised: bool) -> list[Span]:
-    normalised = normalise(text) if may_be_disguised else None
+    uncovered = _uncovered(text) if may_be_disguised else {}
     spans = []
     for kind, detect in DETECTORS.items():
-        disguised = dict.fromkeys(detect(text), False)
-        if normalised and normalised.alignments:
-            for span in detect(normalised.text):
-                disguised.setdefault(normalised.source_span(*span), True)
-        spans += [(kind, *span, disguised[span]) for span in sorted(disguised)]
+        plain = set(detect(text))
+        found = sorted(plain.union(uncovered.get(kind, ())))
+        spans += [(kind, *span, span not in plain) for span in found]
     return spans
 
 
+def _uncovered(text: str) -> dict[str, list[tuple[int, int]]]:
+    """By kind, the source spans of the identifiers in the normalised text, if that differs."""
+    normalised = normalise(text)
+    if not normalised.alignments:
+        return {}
+    found = {
+        kind: [normalised.source_span(*span) for span in detect(normalised.text)]
+        for kind, detect in DETECTORS.items()
+    }
+    found["phone"] += _spelled_local_numbers(text, normalised)
+    return found
+
+
+def _spelled_local_numbers(text: str, normalised: NormalisedText) -> Iterator[tuple[int, int]]:
+    for match in LOCAL_NUMBER.finditer(normalised.text):
+        digits = "".join(filter(str.isdigit, match[0]))
+        is_counting = digits in string.digits or digits[::-1] in string.digits
+        if 7 <= len(digits) <= 15 and not is_counting and not IP_ADDRESS.match(match[0]):
+            start, end = normalised.source_span(*match.span())
+            if len(NUMBER_WORD.findall(text, start, end)) >= MIN_SPELLED_DIGITS:
+                yield start, end
+
+
 def _masked(text: str, spans: list[Span]) -> str:
     parts, done = [], 0
     for kind, start, end, _ in sorted(spans, key=lambda span: (span[1], -span[2])):

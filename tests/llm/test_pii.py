@@ -27,6 +27,7 @@ DISGUISED = [
     ("email", "jo dot ann at example dot co dot uk"),
     ("email", "jo AT example.com"),
     ("email", "jo @ example.com"),
+    ("email", "jo.77 at mail.example.com"),
     ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
     ("email", "jо@еxample.сom"),
     ("email", "oﬃce​@exam­ple.com"),
@@ -36,6 +37,9 @@ DISGUISED = [
     ("ip", "١٩٢.٠.٢.١٧"),
     ("card", "four one one one 1111 1111 1111"),
     ("card", "𝟒𝟏𝟏𝟏–𝟏𝟏𝟏𝟏–𝟏𝟏𝟏𝟏–𝟏𝟏𝟏𝟏"),
+    ("card", "4lll 1111 111I 1111"),
+    ("phone", "+1 555 555-O1OO"),
+    ("phone", "five five five-zero one zero zero"),
     ("phone", "plus one (five five five) 555 zero one zero zero"),
     ("phone", "+49 drei null fünf fünf fünf null eins"),
     ("phone", "+1 fіve five five five five five 0100"),
@@ -81,9 +85,10 @@ def test_prose_is_left_alone(spark):
     texts = [
         "Look at example.com or meet at the dot product, at one or two.",
         "un 411111111111111 is one digit short, and so is deux 411111111111111",
-        "Version 1.2.3 of почта costs ½ less",
+        "Version 1.2.3 of почта costs ½ less, or 5550100",
+        "Count one two three four five six seven, and " + "dos " * 17,
     ]
-    assert column_by_id(find_pii(numbered(spark, texts)), "pii") == [[], [], []]
+    assert column_by_id(find_pii(numbered(spark, texts)), "pii") == [[]] * len(texts)
 
 
 def test_the_cue_misses_no_text_that_a_transducer_changes():
