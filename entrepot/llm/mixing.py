@@ -3,9 +3,13 @@
 Sizes are summed per source, and the sources share the budget by weight. A source that would be
 repeated too often stops at its limit, and the others share what it leaves. Each document is then
 emitted floor(rate) times, and once more if a hash of it falls below the rest of the rate.
+
+Such draws can leave a source of few or uneven documents far from its target. They are therefore
+made under several seeds, and each source uses the seed whose total comes closest.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +18,8 @@ from entrepot.functions.columns import named
 from entrepot.llm.corpus import WORD, other_columns, whole_text
 from entrepot.scaling.keyed import KeyedTable
 from entrepot.scaling.skew import find_hot_groups, with_places
-from entrepot.storage.workspace import checkpointed
+from entrepot.storage.workspace import checkpointed, scratch_table
 
-MAX_RATE = 3.0
 PLAN_COLUMNS = ["size", "source_size", "target", "copies"]
 
 # Adds a ``weight`` to a table with one row per ``source``, which also has its ``source_size``.
@@ -43,78 +46,70 @@ def weights_in_turn(weights: Sequence[float]) -> Weighting:
     return weigh
 
 
-def word_count() -> Column:
-    """The number of words of the text."""
-    return F.regexp_count(whole_text(), F.lit(WORD))
-
+@dataclass(frozen=True)
+class SourceMix:
+    """A mix in which the sources have the shares that ``weighting`` gives them.
 
-def plan_mix(
-    docs: DataFrame,
-    weighting: Weighting,
-    size: Column | None = None,
-    budget: float | None = None,
-    max_rate: float = MAX_RATE,
-    seed: int = 0,
-) -> DataFrame:
-    """Add each document's ``size`` and ``copies``, and its ``source_size`` and source's ``target``.
-
-    ``size`` is the number of words unless given, say as a column of token counts; null counts as 0.
-    ``budget`` is the size of the whole mix, by default that of ``docs``. No source is taken more
-    than ``max_rate`` times, even if that leaves the budget unspent. Null is a source like any
-    other, and one without size or weight gets no copies. Draws depend only on ``seed``, ``doc_id``
-    and the text, so reruns agree and repeated rows fare alike.
+    A document's size is its number of words, or else in ``size_column``, such as a token count;
+    null counts as 0. ``budget`` is the size of the whole mix, by default that of the input. No
+    source is taken more than ``max_rate`` times, even if that leaves the budget unspent. Null is a
+    source like any other, and one without size or weight gets no copies. A draw depends only on one
+    of the ``seeds``, the ``doc_id`` and the text, so reruns agree and repeated rows fare alike.
     """
-    kept = other_columns(docs, PLAN_COLUMNS)
-    planned = _planned(docs, kept, weighting, size, budget, max_rate, seed)
-    return planned.select("row.*", *PLAN_COLUMNS)
-
-
-def mix_sources(
-    docs: DataFrame,
-    weighting: Weighting,
-    size: Column | None = None,
-    budget: float | None = None,
-    max_rate: float = MAX_RATE,
-    seed: int = 0,
-) -> DataFrame:
-    """The rows of ``docs`` unchanged, each as often as :func:`plan_mix` says."""
-    planned = _planned(docs, docs.columns, weighting, size, budget, max_rate, seed)
-    return planned.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
-
-
-def _planned(
-    docs: DataFrame,
-    kept: Sequence[str],
-    weighting: Weighting,
-    size: Column | None,
-    budget: float | None,
-    max_rate: float,
-    seed: int,
-) -> DataFrame:
-    size = F.coalesce(word_count() if size is None else size, F.lit(0)).cast("long")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(1 << 53)
-    sized = docs.select(F.struct(*map(named, kept)), "source", size, draw)
-    sized = sized.toDF("row", "source", "size", "draw")
-    sources = checkpointed(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
-    targets = KeyedTable(_targets(checkpointed(weighting(sources)), budget, max_rate))
+
+    weighting: Weighting
+    size_column: str | None = None
+    budget: float | None = None
+    max_rate: float = 3.0
+    seeds: Sequence[int] = range(16)
+
+    def plan(self, docs: DataFrame) -> DataFrame:
+        """Add each document's ``size`` and ``copies``, and its source's size and ``target``."""
+        planned = self._planned(docs, other_columns(docs, PLAN_COLUMNS))
+        return planned.select("row.*", *PLAN_COLUMNS)
+
+    def apply(self, docs: DataFrame) -> DataFrame:
+        """The rows of ``docs`` unchanged, each as often as :meth:`plan` says."""
+        copies = F.explode(F.array_repeat(F.lit(0), "copies"))
+        return self._planned(docs, docs.columns).select("row", copies).select("row.*")
+
+    def _planned(self, docs: DataFrame, kept: Sequence[str]) -> DataFrame:
+        words = F.regexp_count(whole_text(), F.lit(WORD))
+        size = F.zeroifnull(named(self.size_column) if self.size_column else words).cast("long")
+        sized = docs.select(
+            F.struct(*map(named, kept)), "source", size, F.xxhash64("doc_id", "text")
+        ).toDF("row", "source", "size", "identity")
+        sizes = scratch_table(sized.drop("row"))
+        sources = checkpointed(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
+        rates = KeyedTable(self._rates(checkpointed(self.weighting(sources))))
+
+        def outcome(seed: int) -> Column:
+            taken = F.sum(F.col("size") * _copies(F.lit(seed)))
+            return F.struct(F.abs(taken - F.col("target")).alias("gap"), F.lit(seed).alias("seed"))
+
+        closest = F.array_min(F.array(*map(outcome, self.seeds)))["seed"].alias("seed")
+        seeded = rates.join_to(sizes, ["source"]).groupBy(rates.rows.columns).agg(closest)
+        planned = KeyedTable(seeded).join_to(sized, ["source"])
+        return planned.withColumn("copies", _copies(F.col("seed")))
+
+    def _rates(self, sources: DataFrame) -> DataFrame:
+        """Raise the share per unit of weight until no further source reaches its limit."""
+        weight, max_rate = F.greatest("weight", F.lit(0.0)), F.lit(float(self.max_rate))
+        limit, level = F.col("source_size") * max_rate, 0.0
+        while True:
+            stopped = weight * level > limit
+            sums = ["source_size", F.when(stopped, limit).otherwise(0), F.when(~stopped, weight)]
+            total, spent, open_weight = sources.agg(*map(F.sum, sums)).first()
+            budget = total if self.budget is None else self.budget
+            if not open_weight or (budget - spent) / open_weight <= level:
+                break
+            level = (budget - spent) / open_weight
+        target = F.least(weight * level, limit)
+        rate = F.least(F.zeroifnull(F.try_divide(target, "source_size")), max_rate)
+        return sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
+
+
+def _copies(seed: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(seed.cast("long"), "identity"), 11) / float(1 << 53)
     whole = F.floor("rate")
-    copies = whole + (F.col("draw") < F.col("rate") - whole).cast("int")
-    return targets.join_to(sized, ["source"]).withColumn("copies", copies.cast("int"))
-
-
-def _targets(sources: DataFrame, budget: float | None, max_rate: float) -> DataFrame:
-    """Raise the share per unit of weight until no further source reaches its limit."""
-    weight, limit = F.greatest("weight", F.lit(0.0)), F.col("source_size") * float(max_rate)
-    level = 0.0
-    while True:
-        stopped = weight * level > limit
-        spent, open_weight = F.when(stopped, limit).otherwise(0), F.when(~stopped, weight)
-        sums = sources.agg(F.sum("source_size"), F.sum(spent), F.sum(open_weight)).first()
-        total, spent, open_weight = sums
-        raised = ((total if budget is None else budget) - spent) / open_weight if open_weight else 0
-        if raised <= level:
-            break
-        level = raised
-    target = F.least(weight * level, limit)
-    rate = F.least(F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0)), F.lit(max_rate))
-    return sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
+    return (whole + (draw < F.col("rate") - whole).cast("int")).cast("int")

@@ -13,7 +13,7 @@ from entrepot.llm.jaccard_join import JaccardJoin
 from entrepot.llm.kneser_ney import LanguageModel
 from entrepot.llm.licence_rules import UNKNOWN
 from entrepot.llm.licences import scan_licences
-from entrepot.llm.mixing import plan_mix, weights_in_turn
+from entrepot.llm.mixing import SourceMix, weights_in_turn
 from entrepot.llm.packing import pack, token_pieces
 from entrepot.llm.pii import DETECTORS, find_pii
 from entrepot.llm.pretokens import vocabulary_file
@@ -24,7 +24,7 @@ from entrepot.scaling.partitions import spread
 from entrepot.storage.workspace import scratch_path
 
 FOLDS, HELD_OUT_FOLD = 7, 2
-SOURCE_WEIGHTS = (5, 2, 1)
+SOURCE_MIX = SourceMix(weights_in_turn([5, 2, 1]))
 
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
@@ -79,16 +79,16 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def sequence_layout(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with its ids' CRC-32."""
+def training_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The documents' ids in pieces that fit a training sequence, each with its ``ids_crc32``."""
     vocabulary = vocabulary_file(PACKING_VOCABULARY, tokenizer_folder)
     pieces = token_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_ID)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The :func:`sequence_layout` of all documents."""
-    return sequence_layout(documents(spark, folder))
+    """Where each piece of each document lies in the training sequences."""
+    return pack(training_pieces(documents(spark, folder)).drop("ids"), SEQUENCE_TOKENS)
 
 
 def archived_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -121,7 +121,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words ``taken`` of each document when the sources weigh 5, 2 and 1 in turn."""
-    plan = plan_mix(documents(spark, folder), weights_in_turn(SOURCE_WEIGHTS))
+    plan = SOURCE_MIX.plan(documents(spark, folder))
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken")
 
 
@@ -158,9 +158,13 @@ WITH split AS MATERIALIZED (
   SELECT row_number() OVER () AS n, doc_id, coalesce(text, '') AS whole, {_WORDS} AS words,
          [l FOR l IN split(whole, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
   FROM documents),
-starts AS (SELECT n, words, unnest(range(1, len(words) - 6)) AS start FROM split),
+windows AS (
+  SELECT n, start, list(word) OVER ahead AS words
+  FROM (SELECT n, generate_subscripts(words, 1) AS start, unnest(words) AS word FROM split)
+  WINDOW ahead AS (PARTITION BY n ORDER BY start ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)),
 repeated AS (
-  SELECT n, start FROM starts QUALIFY count(*) OVER (PARTITION BY n, words[start:start + 7]) > 1),
+  SELECT n, start FROM windows WHERE len(words) = 8
+  QUALIFY count(*) OVER (PARTITION BY n, words) > 1),
 covered AS (
   SELECT n, count(DISTINCT place) AS places
   FROM (SELECT n, unnest(range(start, start + 8)) AS place FROM repeated) GROUP BY n)

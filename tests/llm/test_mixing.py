@@ -2,14 +2,14 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 
 import pytest
-from pyspark.sql import functions as F
 
-from entrepot.llm.mixing import mix_sources, plan_mix, weights_by_name, weights_in_turn
+from entrepot.llm.mixing import SourceMix, weights_by_name, weights_in_turn
 from tests.llm.corpora import documents, words_of
 
-IN_TURN = weights_in_turn([5, 2, 1])
+MIX = SourceMix(weights_in_turn([5, 2, 1]))
 
 
 def corpus(spark, **sizes):
@@ -23,7 +23,7 @@ def targets(plan) -> dict:
 
 def test_what_a_source_cannot_take_is_shared_again_and_again(spark):
     # Of 80 words "a" would get 50 but stops at 6. "b" would then get 49.3 and stops at 30.
-    plan = plan_mix(corpus(spark, a=2, b=10, c=68), IN_TURN)
+    plan = MIX.plan(corpus(spark, a=2, b=10, c=68))
     assert targets(plan) == pytest.approx({"a": 6, "b": 30, "c": 44})
     assert {row.copies for row in plan.where("source != 'c'").collect()} == {3}
 
@@ -32,27 +32,37 @@ def test_sources_take_turns_by_code_point_with_null_last(spark):
     names = ["", "B", "a", "é", "￿", "😀", None]
     docs = documents(spark, [(n, "one two three", name) for n, name in enumerate(names)])
     expected = dict(zip(names, [5, 2, 1, 5, 2, 1, 5], strict=True))
-    assert targets(plan_mix(docs, IN_TURN)) == pytest.approx(expected)
+    assert targets(MIX.plan(docs)) == pytest.approx(expected)
 
 
 def test_the_mix_meets_its_targets_however_it_is_partitioned(spark):
     docs = corpus(spark, a=2000, b=3000, c=3000)
-    mixed = Counter(mix_sources(docs, IN_TURN).collect())
+    mixed = Counter(MIX.apply(docs).collect())
     taken = Counter(row.source for row in mixed.elements())
     assert taken == pytest.approx({"a": 5000, "b": 2000, "c": 1000}, abs=80)
     assert {copies for row, copies in mixed.items() if row.source == "a"} == {2, 3}
-    assert Counter(mix_sources(docs.repartition(7), IN_TURN).collect()) == mixed
-    assert Counter(mix_sources(docs, IN_TURN, seed=1).collect()) != mixed
+    assert Counter(MIX.apply(docs.repartition(7)).collect()) == mixed
+    assert Counter(replace(MIX, seeds=[99]).apply(docs).collect()) != mixed
+
+
+def test_small_uneven_sources_get_their_closest_seed(spark):
+    docs = documents(spark, [(n, "word " * (1 + n % 7) ** 3, "abc"[n % 3]) for n in range(90)])
+
+    def gaps(*seeds):
+        sources = replace(MIX, seeds=seeds).plan(docs).toPandas().groupby("source")
+        return [abs(rows["size"] @ rows.copies - rows.target.iloc[0]) for _, rows in sources]
+
+    assert gaps(0, 1, 2) == list(map(min, gaps(0), gaps(1), gaps(2)))
 
 
 def test_named_weights_sizes_and_a_budget_that_cannot_be_spent(spark):
     docs, weighting = corpus(spark, a=4, b=4, c=4), weights_by_name({"a": 3, "b": 1})
-    assert targets(plan_mix(docs, weighting, F.col("n_chars"), 20)) == {"a": 15, "b": 5, "c": 0}
-    assert targets(plan_mix(docs, weighting, budget=1000)) == {"a": 12, "b": 12, "c": 0}
+    assert targets(SourceMix(weighting, "n_chars", 20).plan(docs)) == {"a": 15, "b": 5, "c": 0}
+    assert targets(SourceMix(weighting, budget=1000).plan(docs)) == {"a": 12, "b": 12, "c": 0}
 
 
 def test_odd_rows_are_emitted_as_planned_without_python(odd_docs, no_docs):
-    plan, mixed = plan_mix(odd_docs, IN_TURN).collect(), mix_sources(odd_docs, IN_TURN)
+    plan, mixed = MIX.plan(odd_docs).collect(), MIX.apply(odd_docs)
     for row in plan:
         rate = row.target / row.source_size if row.source_size else 0
         assert row.size == len(words_of(row.text))
@@ -61,4 +71,4 @@ def test_odd_rows_are_emitted_as_planned_without_python(odd_docs, no_docs):
     emitted = Counter(row[:5] for row in mixed.collect())
     assert emitted == Counter(row[:5] for row in plan for _ in range(row.copies))
     assert "Python" not in mixed._jdf.queryExecution().executedPlan().toString()
-    assert mix_sources(no_docs, IN_TURN).collect() == []
+    assert MIX.apply(no_docs).collect() == []
