@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from entrepot.llm.corpus import read_table
 from entrepot.llm.jaccard_join import JaccardJoin
-from entrepot.llm.mixing import mix_sources, weights_in_turn
+from entrepot.llm.packing import pack
 from entrepot.llm.pii import mask_pii
 from entrepot.llm.quality import filter_quality
-from entrepot.llm.queries import SOURCE_WEIGHTS, sequence_layout
+from entrepot.llm.queries import SEQUENCE_TOKENS, SOURCE_MIX, training_pieces
 from entrepot.scaling.partitions import spread
 from entrepot.storage.workspace import scratch_table
 
@@ -34,12 +34,12 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document up to three times, under its own id, so that the sources meet their weights."""
-    return mix_sources(spread(docs), weights_in_turn(SOURCE_WEIGHTS))
+    return SOURCE_MIX.apply(spread(docs))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every row. A document that came twice is packed twice."""
-    return sequence_layout(spread(docs))
+    """Every piece of every row with its ids and place. A row that came twice is packed twice."""
+    return pack(training_pieces(spread(docs)), SEQUENCE_TOKENS)
 
 
 STAGES = [

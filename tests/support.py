@@ -25,7 +25,7 @@ def traded_frame(data_dir: str) -> pd.DataFrame:
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's type names, and the rows that DuckDB finds."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "4GB"}) as connection:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.read_parquet(str(files)).create_view(table.stem)
