@@ -72,8 +72,8 @@ def find_hot_groups(
     found = groups.toArrow()
     if found.num_rows == 0:
         return None
-    table = F.broadcast(spark.createDataFrame(found, groups.schema))
-    return HotGroups(table, pc.max(found["_slices"]).as_py())
+    table = spark.createDataFrame(found, groups.schema)
+    return HotGroups(F.broadcast(table) if keys else table, pc.max(found["_slices"]).as_py())
 
 
 def with_places(
@@ -126,8 +126,14 @@ def _places(
 
 
 def with_slices(rows: DataFrame, keys: Sequence[str], place: Column, hot: HotGroups) -> DataFrame:
-    """Add ``_slice``, by binary search in the group's cuts. It is null in ordinary groups."""
-    sliced = join_null_safe(rows, hot.table, keys, "left")
+    """Add ``_slice``, by binary search in the group's cuts. It is null in ordinary groups.
+
+    Without ``keys``, the whole table is one group.
+    """
+    if keys:
+        sliced = join_null_safe(rows, hot.table, keys, "left")
+    else:
+        sliced = rows.withColumns({c: hot.table.select(c).scalar() for c in hot.table.columns})
     sliced = sliced.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
     for power in reversed(range(hot.most_slices.bit_length())):
         further = F.col("_slice") + 2**power

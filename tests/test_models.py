@@ -218,6 +218,12 @@ def test_planted_unit_errors_stand_out(spark, small_dir):
     assert area_under_curve(scored.score, scored.planted) > 0.9
 
 
+def test_audited_misreports_score_higher_than_sound_flows(spark, medium_dir):
+    audits = pd.read_parquet(f"{medium_dir}/flow_audits.parquet").dropna(subset="misreported")
+    audited = audits.merge(frame(suspects.score_flows(Dataset(spark, medium_dir).flows)))
+    assert area_under_curve(audited.score, audited.misreported.astype(bool)) > 0.6
+
+
 def test_the_worklist_puts_corrected_flows_last(spark):
     steady = [(year, 1, j, "k", 10.0 + year % 3, 5.0) for year in range(2010, 2020) for j in (2, 3)]
     flows = flows_of(spark, [*steady, (2020, 1, 2, "k", 9e3, 4e3), (2020, 1, 3, "k", 9e3, 4e3)])

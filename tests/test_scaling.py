@@ -33,11 +33,12 @@ def test_the_probe_finds_only_the_hot_group(spark, skewed):
     assert find_hot_groups(skewed.dropna(), ["key"], min_slice_rows=1) is None
 
 
-def test_slicing_changes_no_place(skewed):
-    hot = find_hot_groups(skewed, ["key"], ["place"], min_slice_rows=1)
+@pytest.mark.parametrize("keys", [["key"], []], ids=["groups", "whole"])
+def test_slicing_changes_no_place(skewed, keys):
+    hot = find_hot_groups(skewed, keys, ["place"], min_slice_rows=1)
     assert_same_rows(
-        with_places(skewed, ["key"], ["place"], hot, F.col("weight")),
-        with_places(skewed, ["key"], ["place"], None, F.col("weight")),
+        with_places(skewed, keys, ["place"], hot, F.col("weight")),
+        with_places(skewed, keys, ["place"], None, F.col("weight")),
     )
 
 
