@@ -36,9 +36,8 @@ def weights_in_turn(weights: Sequence[float]) -> Weighting:
     """The weights over and over, for the sources in order of their names, null last."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        rows = sources.withColumns({"corpus": F.lit(0), "unnamed": F.isnull("source")})
-        keys, order = ["corpus"], ["unnamed", "source"]
-        placed = with_places(rows, keys, order, find_hot_groups(rows, keys, order))
+        rows, order = sources.withColumn("unnamed", F.isnull("source")), ["unnamed", "source"]
+        placed = with_places(rows, [], order, find_hot_groups(rows, [], order))
         turn = (F.col("rows_before") % len(weights)).cast("int")
         weight = F.get(F.lit([float(weight) for weight in weights]), turn)
         return placed.select(*sources.columns, weight.alias("weight"))
