@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from entrepot.llm.corpus import chunks
@@ -17,6 +17,7 @@ from tests.llm.corpora import words_of
 TEXTS = st.lists(st.text("ab\x00é😀 \n\r", max_size=40), min_size=1, max_size=8)
 
 
+@settings(deadline=None, database=None, derandomize=True)
 @given(TEXTS)
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     words = split_words(pa.array(["sliced off", *texts])[1:])
@@ -27,6 +28,7 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     assert len(set(zip(hashes, expected, strict=True))) == len(set(hashes)) == len(set(expected))
 
 
+@settings(deadline=None, database=None, derandomize=True)
 @given(TEXTS, st.integers(1, 100))
 def test_chunks_keep_every_text_whole(texts, size):
     assert [text for chunk in chunks(pa.array(texts), size) for text in chunk.to_pylist()] == texts

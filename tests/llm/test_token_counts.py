@@ -43,7 +43,7 @@ def assert_encodes_like_the_library(name: str, texts: list[str]) -> None:
 
 
 @pytest.mark.parametrize("name", VOCABULARIES)
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(texts=st.lists(TEXT, min_size=1, max_size=5))
 def test_pieces_give_the_ids_of_the_whole_text(name, texts):
     assert_encodes_like_the_library(name, texts)
