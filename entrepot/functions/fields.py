@@ -35,7 +35,6 @@ QUOTED_PATTERN = f'"{IN_QUOTES_PATTERN}"'
 # Quotes count only if they enclose a whole field. Any other quote is plain text, so a stray one
 # cannot swallow the records after it.
 FIELD_PATTERN = rf"(?>{QUOTED_PATTERN}(?![^,\r\n])|[^,\r\n]*+)"
-RECORD_PATTERN = f"{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -45,7 +44,8 @@ def matches(text: Column, pattern: str) -> Column:
 
 def split_records(text: Column) -> Column:
     """The records of a CSV text. A line break inside a quoted field does not end its record."""
-    records = F.regexp_extract_all(text, F.lit(rf"({RECORD_PATTERN})(?:\r\n|\n|\r|\z)"), 1)
+    record = f"{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+"
+    records = F.regexp_extract_all(text, F.lit(rf"({record})(?:\r\n|\n|\r|\z)"), 1)
     return F.when(text.contains('"') | text.contains("\r"), records).otherwise(F.split(text, "\n"))
 
 

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from entrepot.sinks.formats import write_table
-from entrepot.sources.flow_files import bad_records, good_records
+from entrepot.sources.flow_files import good_and_bad_records
 from entrepot.sources.folder import ReleaseFolder, Role
 from entrepot.sources.outputs import read_parquet
 
@@ -19,12 +19,10 @@ class Rescue(NamedTuple):
 
 def quarantine_folder(folder: ReleaseFolder, output_dir: str) -> Rescue:
     """Write typed good records to ``accepted.parquet`` and bad ones to ``quarantined.parquet``."""
-    spark, files = folder.spark, folder.csv_files(Role.FLOWS)
+    spark = folder.spark
+    good, bad = good_and_bad_records(spark, folder.csv_files(Role.FLOWS))
 
     def store(rows: DataFrame, name: str) -> DataFrame:
         return read_parquet(spark, write_table(rows, f"{output_dir}/{name}"), rows.schema)
 
-    return Rescue(
-        accepted=store(good_records(spark, files), "accepted"),
-        quarantined=store(bad_records(spark, files), "quarantined"),
-    )
+    return Rescue(store(good, "accepted"), store(bad, "quarantined"))

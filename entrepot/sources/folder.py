@@ -9,9 +9,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from entrepot.functions.fields import FIELD_PATTERN, QUOTED_PATTERN, RECORD_PATTERN
+from entrepot.functions.fields import FIELD_PATTERN, QUOTED_PATTERN
 from entrepot.sources.metadata import metadata_table
-from entrepot.sources.pieces import BYTE_ORDER_MARK, whole_records
 from entrepot.storage.files import FileInfo, SharedPath
 
 # The text in a file's name that gives it its role.
@@ -33,7 +32,7 @@ class Role(StrEnum):
 
 @dataclass(frozen=True)
 class CsvFile(FileInfo):
-    """A listed file with its header, which is None if the file is empty.
+    """A listed file with its first line, which is None if the file is empty.
 
     ``multiline`` is set once it is known that a quoted field may span several of its lines.
     """
@@ -53,28 +52,17 @@ class CsvFile(FileInfo):
 
 
 def with_headers(spark: SparkSession, files: Sequence[FileInfo]) -> list[CsvFile]:
-    """Read the header of each file, and nothing more."""
+    """Read the first line of each file, and nothing more."""
 
     def open_file(file: FileInfo) -> CsvFile:
-        header = _header(SharedPath(spark, file.path)) if file.size_bytes else None
-        multiline = bool(header and re.search(r"[\r\n]", header))
-        return CsvFile(file.name, file.path, file.size_bytes, file.modified_ms, header, multiline)
+        header = SharedPath(spark, file.path).first_line() if file.size_bytes else None
+        return CsvFile(file.name, file.path, file.size_bytes, file.modified_ms, header)
 
     threads = min(MAX_HEADER_THREADS, len(files) // FILES_PER_HEADER_THREAD + 1)
     with ThreadPoolExecutor(threads) as pool:
         return list(pool.map(open_file, files))
 
 
-def _header(file: SharedPath) -> str:
-    """The first line or, if a quoted name goes on beyond that, the first record."""
-    line = file.first_line()
-    start, size = f"{line}\n".encode(), len(line)
-    while not whole_records(start) and len(start) > size:
-        size *= 16
-        start = file.read_bytes(size + 4).removeprefix(BYTE_ORDER_MARK)
-    return re.match(RECORD_PATTERN, start.decode(errors="replace"))[0]
-
-
 class ReleaseFolder:
     """The ``*.csv`` files directly in a folder, as listed when the object is made."""
 

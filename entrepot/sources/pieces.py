@@ -35,6 +35,8 @@ RANGES = "file_path string, path string, size long, start long, end long"
 REPORTS = f"{RANGES}, closes boolean, cut long, ends_open boolean, ends_open_if_continued boolean"
 
 LINE_END = re.compile(rb"[\r\n]")
+# The header is the first line, whatever quotes it leaves open.
+HEADER = re.compile(rb"[^\r\n]*")
 REST_OF_RECORD = re.compile(rf"(?:,{FIELD_PATTERN})*".encode())
 # The group is set if the quote that ends the field is a proper closing one.
 REST_OF_QUOTED_FIELD = re.compile(rf'{IN_QUOTES_PATTERN}"((?![^,\r\n]))?'.encode())
@@ -68,7 +70,7 @@ def read_pieces(
         whole, in_ranges = files, []
     scan = spark.read.text([literal_path(file.path) for file in whole], wholetext=True)
     text = F.ltrim("value", F.lit(BYTE_ORDER_MARK.decode()))
-    pieces = scan.select(scanned_file_name(), F.lit(0).alias("block"), text.alias("text"))
+    pieces = scan.select(scanned_file_name(), F.expr("0L AS block"), text.alias("text"))
     if not in_ranges:
         return pieces
     ranges, tasks = _ranges(spark, in_ranges, piece_bytes)
@@ -96,7 +98,7 @@ def read_openings(spark: SparkSession, files: Sequence[FileInfo], size: int) ->
 def whole_records(start: bytes) -> bytes:
     """The start of a file without the last record, of which the rest may hold more."""
     outside, after = [], 0
-    for field in QUOTED_FIELD.finditer(start):
+    for field in QUOTED_FIELD.finditer(start, HEADER.match(start).end()):
         outside.append((after, field.start()))
         after = field.end()
     for stretch in reversed([*outside, (after, len(start))]):
@@ -155,7 +157,8 @@ def _report(file: pa.NativeFile, start: int, end: int) -> dict:
     """
     start, end = _next_line(file, start), _next_line(file, end)
     lines = _content(file, start, end)
-    report = {"start": start, "ends_open": _open_quote(lines, 0) < len(lines)}
+    header_end = 0 if start else HEADER.match(lines).end()
+    report = {"start": start, "ends_open": _open_quote(lines, header_end) < len(lines)}
     closing = REST_OF_QUOTED_FIELD.match(lines)
     if not closing:
         return report | {"ends_open_if_continued": True}

@@ -123,12 +123,18 @@ def _suits_line_scan(file: CsvFile) -> bool:
 
 
 def _split(texts: DataFrame) -> DataFrame:
-    numbered = F.posexplode(split_records(F.col("text"))).alias("place", "line")
-    return texts.select("file_path", F.col("block").cast("long"), numbered)
+    """Each piece's records from ``place`` 1 on, after its file's header or else a blank line."""
+    first_line = F.regexp_extract("text", r"\A[^\r\n]*+", 0)
+    lines = F.array_prepend(split_records(F.col("body")), F.col("header"))
+    return (
+        texts.withColumn("header", F.when(F.col("block") == 0, first_line).otherwise(""))
+        .withColumn("body", F.substr("text", F.length("header") + 1))
+        .select("file_path", "block", F.posexplode(lines).alias("place", "line"))
+    )
 
 
 def _without_header(texts: DataFrame) -> DataFrame:
-    return _split(texts).where("block > 0 OR place > 0").drop("place")
+    return _split(texts).where("place > 0").drop("place")
 
 
 def _with_fields(lines: DataFrame, files: Sequence[CsvFile]) -> DataFrame:

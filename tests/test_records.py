@@ -100,11 +100,16 @@ def test_a_file_with_line_breaks_in_every_record_is_cut_into_small_pieces(spark,
     assert max(len(piece.text) for piece in pieces) < 230
 
 
-def test_a_header_is_read_whole(release_folder):
+@BOTH_WAYS
+def test_the_header_ends_with_its_line(spark, release_folder, limit):
+    files = release_folder({"a.csv": 'a long first name,"b\n1,2"\n3,"x\ny"\n'}).csv_files()
+    assert by_file(read_records(spark, files, limit)) == {"a.csv": [["1", '2"'], ["3", "x\ny"]]}
+
+
+def test_a_header_of_any_length_is_read_whole(release_folder):
     long_name = "x" * (2 << 20)
-    texts = {"a.csv": f"{long_name},b\n1,2\n", "b.csv": '"two\r\nlines",b\n1,2\n'}
-    columns = [file.columns for file in release_folder(texts).csv_files()]
-    assert columns == [(long_name, "b"), ("two\r\nlines", "b")]
+    (file,) = release_folder({"a.csv": f"{long_name},b\n1,2\n"}).csv_files()
+    assert file.columns == (long_name, "b")
 
 
 def test_skipped_records_are_counted_and_reported(spark, release_folder, settings, caplog):
