@@ -28,8 +28,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def whole_text(column: str = "text") -> Column:
-    """The text, or an empty one for null."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """The text, or an empty one for null. Bytes that are no UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
 def other_columns(frame: DataFrame, replaced: Iterable[str]) -> list[str]:

@@ -91,3 +91,10 @@ def test_filtering_keeps_sound_odd_rows_unchanged(odd_docs, no_docs):
     rows = odd_docs.collect()
     assert filter_quality(odd_docs).collect() == [*rows[:6], rows[13]]
     assert filter_quality(no_docs).collect() == []
+
+
+def test_bytes_that_are_no_text_count_as_replacement_characters(spark):
+    # Deliberately corrupted: "a", a byte that UTF-8 never uses, and " b".
+    docs = spark.range(1).selectExpr("CAST(X'61FF2062' AS STRING) AS text")
+    row = judge_quality(docs, report=["n_words", "word_chars", "n_letters"]).drop("text").first()
+    assert row[:3] == (2, 3, 2)
