@@ -102,9 +102,9 @@ class _Search:
 
         The caller may change ``items`` between fillings, but restores them before it asks again.
         """
-        total_before = array("q", accumulate(items, initial=0))
         chosen, end = [], len(items) - 1
         room, grown = self._capacity - items[end], True
+        total_before = array("q", accumulate(items[: bisect_right(items, room)], initial=0))
         while self._steps_left > 0:
             self._steps_left -= 1
             fitting = bisect_right(items, room, 0, end)
@@ -119,7 +119,9 @@ class _Search:
             if not chosen:
                 return
             size = items[chosen.pop()]
-            room, end, grown = room + size, bisect_left(items, size), False
+            room, grown = room + size, False
+            # A smaller item in its place is dominated by it unless a further one then fits.
+            end = min(bisect_left(items, size), bisect_right(items, room - items[0]))
 
     def _is_dominated(self, items: list[int], chosen: list[int], room: int) -> bool:
         """Whether one item left out could take the place of some chosen ones that are no larger."""

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from entrepot.llm.bin_completion import best_fit_decreasing, bin_completion, lower_bound
-from entrepot.llm.packing import pack, sequences, token_pieces
+from entrepot.llm.packing import POOL_PIECES, SEARCH_STEPS_PER_POOL, pack, sequences, token_pieces
 from entrepot.llm.pretokens import vocabulary_file
 from entrepot.sources.metadata import metadata_table
 from tests.llm.corpora import ODD_ROWS, with_clashing_columns
@@ -63,6 +63,15 @@ def test_a_stopped_search_is_no_worse_than_best_fit(max_steps):
     assert len(bins) <= len(best_fit_decreasing(sizes, 4096))
 
 
+def test_the_search_closes_most_of_the_gap_of_a_whole_pool():
+    draw = random.Random(2)
+    sizes = [draw.randint(600, 2100) for _ in range(POOL_PIECES)]
+    fewest, best_fit = lower_bound(sizes, 4096), len(best_fit_decreasing(sizes, 4096))
+    bins = bin_completion(sizes, 4096, SEARCH_STEPS_PER_POOL)
+    assert_packs(bins, sizes, 4096)
+    assert len(bins) - fewest < (best_fit - fewest) / 3
+
+
 def test_sequences_hold_every_piece_of_every_odd_row(odd_docs):
     packed = pack(token_pieces(odd_docs, vocabulary_file(VOCABULARY), 512, 1), 512, pool_pieces=60)
     expected = Counter()
