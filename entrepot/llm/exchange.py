@@ -5,6 +5,7 @@ and pre-aggregates a chunk's hashes, and sends each range of the hash space one
 differences, at about seven bytes per hash.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from entrepot.llm.spans import run_offsets
 
-RUNS = "shard int, salt int, run binary"
+RUNS = "task int, run binary"
 
 # A task sorts the n-grams of this much text at a time, and a shard receives those of this much.
 RUN_TEXT_BYTES = 6 << 20
@@ -36,6 +37,9 @@ class Run:
     values: np.ndarray
 
 
+Step = Callable[[int, Run], pa.RecordBatch]
+
+
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """Which of ``shards`` equal ranges of the hash space each hash lies in."""
     half, factor = np.uint64(32), np.uint64(shards)
@@ -45,7 +49,7 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Exchange:
-    """Brings equal hashes together in one of ``shards`` groups.
+    """Brings equal hashes together in one of ``shards`` tasks.
 
     A hash has ``width`` values of an eight-byte ``dtype``. ``combine`` sorts a run by hash and
     merges the entries that belong together; it is applied before and after every hop.
@@ -60,31 +64,31 @@ class Exchange:
     def send(self, run: Run) -> pa.RecordBatch:
         """Inside a task: the rows, with the columns ``RUNS``, that carry ``run``."""
         # A task that is run again holds the same rows, so its partition is a repeatable salt.
-        return self._deal(self.combine(run), 1, TaskContext.get().partitionId())
+        return self._deal(1, TaskContext.get().partitionId(), self.combine(run))
 
-    def gather(
-        self, runs: DataFrame, finish: Callable[[int, Run], pa.RecordBatch], ddl: str
-    ) -> DataFrame:
+    def gather(self, runs: DataFrame, finish: Step, ddl: str) -> DataFrame:
         """The rows that ``finish`` makes of each shard's number and combined run."""
         hop = 1
         while self.fan_out**hop < self.shards:
+            runs = self._received(runs, hop, partial(self._deal, hop + 1), RUNS)
             hop += 1
-            runs = self._merged(runs, partial(self._forward, hop), RUNS)
-        return self._merged(runs, lambda shard, _, run: finish(shard, run), ddl)
+        return self._received(runs, hop, finish, ddl)
 
-    def _forward(self, hop: int, _: int, salt: int, run: Run) -> pa.RecordBatch:
-        return self._deal(run, hop, salt)
+    def _layout(self, hop: int) -> tuple[int, int]:
+        """The number of hash ranges after a hop, and of tasks that share each range."""
+        ranges = min(self.shards, self.fan_out**hop)
+        return ranges, -(-self.shards // ranges)
 
-    def _merged(self, runs: DataFrame, then: Callable, ddl: str) -> DataFrame:
-        def merge(key: tuple, group: pa.Table) -> pa.Table:
-            run = self.combine(self._unpack(group["run"]))
-            return pa.Table.from_batches([then(key[0].as_py(), key[1].as_py(), run)])
+    def _received(self, runs: DataFrame, hop: int, then: Step, ddl: str) -> DataFrame:
+        def merge(rows: pa.Table) -> pa.Table:
+            run = self.combine(self._unpack(rows["run"]))
+            return pa.Table.from_batches([then(rows["task"][0].as_py(), run)])
 
-        return runs.groupBy("shard", "salt").applyInArrow(lambda key, rows: merge(key, rows), ddl)
+        tasks = runs.repartitionById(math.prod(self._layout(hop)), "task")
+        return tasks.groupBy("task").applyInArrow(merge, ddl)
 
-    def _deal(self, run: Run, hop: int, salt: int) -> pa.RecordBatch:
-        ranges = min(self.shards, self.fan_out**hop)
-        salts = -(-self.shards // ranges)
+    def _deal(self, hop: int, salt: int, run: Run) -> pa.RecordBatch:
+        ranges, salts = self._layout(hop)
         target = shard_of(run.hashes, ranges)
         offsets = run_offsets(target)
         compressor = zstandard.ZstdCompressor(level=1)
@@ -94,13 +98,8 @@ class Exchange:
             # With bytes of equal weight side by side, the leading zeros of the steps vanish.
             planes = steps.view(np.uint8).reshape(-1, 8).T
             packed.append(compressor.compress(planes.tobytes() + run.values[start:end].tobytes()))
-        return pa.record_batch(
-            {
-                "shard": target[offsets[:-1]],
-                "salt": np.full(len(packed), salt % salts, np.int32),
-                "run": pa.array(packed, pa.binary()),
-            }
-        )
+        tasks = target[offsets[:-1]] * salts + salt % salts
+        return pa.record_batch({"task": tasks, "run": pa.array(packed, pa.binary())})
 
     def _unpack(self, column: pa.ChunkedArray) -> Run:
         frames = [packed.as_buffer() for packed in column]
