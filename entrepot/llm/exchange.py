@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from entrepot.llm.spans import run_offsets
 
-RUNS = "task int, run binary"
+RUNS = "address int, run binary"
 
 # A task sorts the n-grams of this much text at a time, and a shard receives those of this much.
 RUN_TEXT_BYTES = 6 << 20
@@ -49,7 +49,7 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Exchange:
-    """Brings equal hashes together in one of ``shards`` tasks.
+    """Brings equal hashes together in one of ``shards`` groups.
 
     A hash has ``width`` values of an eight-byte ``dtype``. ``combine`` sorts a run by hash and
     merges the entries that belong together; it is applied before and after every hop.
@@ -66,26 +66,35 @@ class Exchange:
         # A task that is run again holds the same rows, so its partition is a repeatable salt.
         return self._deal(1, TaskContext.get().partitionId(), self.combine(run))
 
-    def gather(self, runs: DataFrame, finish: Step, ddl: str) -> DataFrame:
-        """The rows that ``finish`` makes of each shard's number and combined run."""
+    def gather(self, runs: DataFrame, finish: Step, ddl: str, per_task: int = 1) -> DataFrame:
+        """The rows that ``finish`` makes of each shard's number and combined run.
+
+        A task finishes ``per_task`` consecutive shards, one after the other.
+        """
         hop = 1
         while self.fan_out**hop < self.shards:
-            runs = self._received(runs, hop, partial(self._deal, hop + 1), RUNS)
+            runs = self._received(runs, hop, partial(self._deal, hop + 1), RUNS, per_task=1)
             hop += 1
-        return self._received(runs, hop, finish, ddl)
+        return self._received(runs, hop, finish, ddl, per_task)
 
     def _layout(self, hop: int) -> tuple[int, int]:
-        """The number of hash ranges after a hop, and of tasks that share each range."""
+        """The number of hash ranges after a hop, and of groups that share each range."""
         ranges = min(self.shards, self.fan_out**hop)
         return ranges, -(-self.shards // ranges)
 
-    def _received(self, runs: DataFrame, hop: int, then: Step, ddl: str) -> DataFrame:
+    def _received(
+        self, runs: DataFrame, hop: int, then: Step, ddl: str, per_task: int
+    ) -> DataFrame:
         def merge(rows: pa.Table) -> pa.Table:
             run = self.combine(self._unpack(rows["run"]))
-            return pa.Table.from_batches([then(rows["task"][0].as_py(), run)])
+            return pa.Table.from_batches([then(rows["address"][0].as_py(), run)])
 
-        tasks = runs.repartitionById(math.prod(self._layout(hop)), "task")
-        return tasks.groupBy("task").applyInArrow(merge, ddl)
+        return (
+            runs.selectExpr("*", f"int(address DIV {per_task}) AS task")
+            .repartitionById(-(-math.prod(self._layout(hop)) // per_task), "task")
+            .groupBy("task", "address")
+            .applyInArrow(merge, ddl)
+        )
 
     def _deal(self, hop: int, salt: int, run: Run) -> pa.RecordBatch:
         ranges, salts = self._layout(hop)
@@ -98,8 +107,8 @@ class Exchange:
             # With bytes of equal weight side by side, the leading zeros of the steps vanish.
             planes = steps.view(np.uint8).reshape(-1, 8).T
             packed.append(compressor.compress(planes.tobytes() + run.values[start:end].tobytes()))
-        tasks = target[offsets[:-1]] * salts + salt % salts
-        return pa.record_batch({"task": tasks, "run": pa.array(packed, pa.binary())})
+        addresses = target[offsets[:-1]] * salts + salt % salts
+        return pa.record_batch({"address": addresses, "run": pa.array(packed, pa.binary())})
 
     def _unpack(self, column: pa.ChunkedArray) -> Run:
         frames = [packed.as_buffer() for packed in column]

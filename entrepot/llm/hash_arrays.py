@@ -1,9 +1,12 @@
 """A table from hashes to counts, stored as sorted arrays that workers map into memory.
 
-Each shard is one file and covers an equal range of the hash space. Within that range the next 16
-bits of a hash choose a bucket and the following 32 are stored. Since shards are of bounded size,
-about one lookup in 10^8 meets another key's entry, however large the table. Most keys have the same
-few rows of counts, so a key only holds the number of its row.
+Each shard covers an equal range of the hash space. Within that range the next 16 bits of a hash
+choose a bucket and the following 32 are stored. Since shards are of bounded size, about one lookup
+in 10^8 meets another key's entry, however large the table. Most keys have the same few rows of
+counts, so a key only holds the number of its row.
+
+A file holds consecutive shards and is searched as a whole. There are few files, so the cost of a
+lookup and the number of mappings do not grow with the table.
 """
 
 from dataclasses import dataclass, field
@@ -21,20 +24,23 @@ from entrepot.storage.files import SharedPath
 from entrepot.storage.workspace import releasing_shuffles
 
 BUCKETS = 1 << 16
+MAX_FILES = 256
+
+# A shard starts with its number, its size in bytes and the counts of its keys and rows.
+HEADER_FIELDS = 4
 
 
 def write_hash_arrays(exchange: Exchange, runs: DataFrame, path: str) -> None:
     """Store the combined runs under the new ``path``, their values rounded to whole numbers."""
 
-    def shard_file(shard: int, run: Run) -> pa.RecordBatch:
-        content = _encode(run, exchange.shards)
-        return pa.record_batch({"shard": pa.array([shard], pa.int32()), "content": [content]})
+    def encode(shard: int, run: Run) -> pa.RecordBatch:
+        # The line end that the writer adds takes the place of the last byte of padding.
+        return pa.record_batch({"content": [_encode(shard, exchange.shards, run)[:-1]]})
 
-    files = exchange.gather(runs, shard_file, "shard int, content binary")
+    shards = exchange.gather(runs, encode, "content binary", -(-exchange.shards // MAX_FILES))
     # The text writer stores bytes as they are, and brings Spark's commit protocol with it.
-    writer = files.withColumn("content", F.col("content").cast("string")).write
     with releasing_shuffles(runs.sparkSession):
-        writer.partitionBy("shard").text(path, compression="none")
+        shards.select(F.col("content").cast("string")).write.text(path, compression="none")
 
 
 @dataclass
@@ -44,7 +50,7 @@ class HashArrays:
     location: str
     shards: int
     width: int
-    _mapped: dict[int, "_Shard | None"] = field(default_factory=dict, repr=False)
+    _mapped: list["_File"] = field(default_factory=list, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, shards: int, width: int) -> "HashArrays":
@@ -59,56 +65,78 @@ class HashArrays:
         """The row of counts of each hash; zeros for one that is not in the table."""
         order = np.argsort(hashes)
         in_order = hashes[order]
-        shard = shard_of(in_order, self.shards)
+        shards = shard_of(in_order, self.shards)
         buckets, keys = _split(in_order, self.shards)
         rows = np.zeros((len(hashes), self.width), np.int64)
-        offsets = run_offsets(shard)
-        for start, end in zip(offsets, offsets[1:], strict=False):
-            if mapped := self._shard(int(shard[start])):
-                found, places = mapped.search(buckets[start:end], keys[start:end])
-                rows[order[start + found]] = mapped.rows.take(mapped.row_numbers[places], axis=0)
+        for file in self._files():
+            part = slice(*np.searchsorted(shards, np.int32([file.shards.start, file.shards.stop])))
+            found, their_rows = file.search(shards[part], buckets[part], keys[part])
+            rows[order[part][found]] = their_rows
         return rows
 
     def distinct_rows(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """The different rows of counts in a shard, and how many keys have each."""
-        if mapped := self._shard(shard):
-            return mapped.rows, np.bincount(mapped.row_numbers)
+        for file in self._files():
+            if shard in file.shards:
+                return file.distinct_rows(shard)
         return np.zeros((0, self.width), np.int64), np.zeros(0, np.int64)
 
-    def _shard(self, number: int) -> "_Shard | None":
-        if number not in self._mapped:
-            folder = Path(SparkFiles.getRootDirectory(), self.location)
-            if not folder.is_dir():
-                raise FileNotFoundError(f"This executor cannot see {folder}")
-            file = next(folder.glob(f"shard={number}/part-*"), None)
-            self._mapped[number] = file and _Shard(file, self.width)
-        return self._mapped[number]
-
-
-class _Shard:
-    def __init__(self, file: Path, width: int):
-        rest = np.asarray(np.memmap(file, np.uint8, "r"))
-
-        def take(dtype: np.dtype | type, count: int) -> np.ndarray:
-            nonlocal rest
-            part, rest = np.split(rest, [count * np.dtype(dtype).itemsize])
-            return part.view(dtype)
-
-        key_count, row_count = take(np.int64, 2).tolist()
-        self.rows = take(np.int64, row_count * width).reshape(row_count, width)
-        self.bucket_offsets = take(np.int32, BUCKETS + 1)
-        self.keys = take(np.uint32, key_count)
-        self.row_numbers = take(np.min_scalar_type(row_count), key_count)
-
-    def search(self, buckets: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the keys are present and where, by one binary search over all their buckets."""
-        place = self.bucket_offsets[buckets].astype(np.int64)
-        end = self.bucket_offsets[buckets + 1]
-        for power in reversed(range(int((end - place).max()).bit_length())):
+    def _files(self) -> list["_File"]:
+        if not self._mapped:
+            paths = Path(SparkFiles.getRootDirectory(), self.location).iterdir()
+            parts = [path for path in paths if path.match("part-*") and path.stat().st_size]
+            self._mapped = [_File(path, self.width) for path in parts]
+        return self._mapped
+
+
+class _File:
+    """Views of a whole mapped file, and for each shard the index at which its arrays start."""
+
+    def __init__(self, path: Path, width: int):
+        content = np.asarray(np.memmap(path, np.uint8, "r"))
+        longs, self._words = content.view(np.int64), content.view(np.uint32)
+        self._row_at = np.lib.stride_tricks.sliding_window_view(longs, width)
+        self._word_at_byte = np.ndarray(len(content) - 3, np.uint32, content, strides=(1,))
+        self._width = width
+
+        layouts, start = {}, 0
+        while start < len(longs):
+            shard, size, key_count, row_count = longs[start : start + HEADER_FIELDS].tolist()
+            rows = start + HEADER_FIELDS
+            buckets = 2 * (rows + row_count * width)
+            numbers = 4 * (buckets + BUCKETS + 1 + key_count)
+            number_bytes = np.min_scalar_type(row_count).itemsize
+            layouts[shard] = key_count, rows, buckets, numbers, number_bytes
+            start += size // 8
+        self.shards = range(min(layouts), max(layouts) + 1)
+        columns = np.array([layouts.get(shard, (0,) * 5) for shard in self.shards]).T
+        self._key_count, self._rows, self._buckets, self._numbers, self._number_bytes = columns
+
+    def search(
+        self, shards: np.ndarray, buckets: np.ndarray, keys: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are present and their rows, by one binary search over all their buckets."""
+        own = (shards - self.shards.start).astype(np.int64)
+        directory = self._buckets[own]
+        first_key = directory + BUCKETS + 1
+        place = first_key + self._words[directory + buckets]
+        end = first_key + np.minimum(self._words[directory + buckets + 1], self._key_count[own])
+        for power in reversed(range(int((end - place).max(initial=0)).bit_length())):
             last = place + ((1 << power) - 1)
-            place += ((last < end) & (self.keys.take(last, mode="clip") < keys)) * (1 << power)
-        found = np.flatnonzero((place < end) & (self.keys.take(place, mode="clip") == keys))
-        return found, place[found]
+            place += ((last < end) & (self._words.take(last, mode="clip") < keys)) * (1 << power)
+        found = np.flatnonzero((place < end) & (self._words.take(place, mode="clip") == keys))
+        return found, self._row_at[self._row_starts(own[found], (place - first_key)[found])]
+
+    def distinct_rows(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
+        own = shard - self.shards.start
+        all_keys = np.arange(self._key_count[own])
+        starts, counts = np.unique(self._row_starts(own, all_keys), return_counts=True)
+        return self._row_at[starts], counts
+
+    def _row_starts(self, own: np.ndarray | int, key_numbers: np.ndarray) -> np.ndarray:
+        size = self._number_bytes[own]
+        words = self._word_at_byte[self._numbers[own] + key_numbers * size]
+        return self._rows[own] + (words & ((1 << 8 * size) - 1)) * self._width
 
 
 def _split(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +145,8 @@ def _split(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     return buckets, (within_shard >> np.uint64(16)).astype(np.uint32)
 
 
-def _encode(run: Run, shards: int) -> bytes:
+def _encode(shard: int, shards: int, run: Run) -> bytes:
+    """The header, rows, bucket offsets, keys and row numbers, and then some padding."""
     buckets, keys = _split(run.hashes, shards)
     counts = np.rint(run.values, out=np.empty(run.values.shape, np.int64), casting="unsafe")
     row_type = pa.binary(counts[0].nbytes)
@@ -125,10 +154,11 @@ def _encode(run: Run, shards: int) -> bytes:
     coded = coded.dictionary_encode()
     row_count = len(coded.dictionary)
     arrays = [
-        np.array([len(keys), row_count], np.int64),
         np.frombuffer(coded.dictionary.buffers()[1], np.int64, row_count * counts.shape[1]),
-        offsets_of(np.bincount(buckets, minlength=BUCKETS)).astype(np.int32),
+        offsets_of(np.bincount(buckets, minlength=BUCKETS)).astype(np.uint32),
         keys,
         coded.indices.to_numpy().astype(np.min_scalar_type(row_count)),
     ]
-    return b"".join(array.tobytes() for array in arrays)
+    size = 8 * (HEADER_FIELDS + sum(array.nbytes for array in arrays) // 8 + 2)
+    header = np.array([shard, size, len(keys), row_count], np.int64)
+    return b"".join(array.tobytes() for array in [header, *arrays]).ljust(size, b"\0")

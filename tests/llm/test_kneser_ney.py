@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from entrepot.llm import hash_arrays
 from entrepot.llm.kneser_ney import DEFAULT_DISCOUNTS, LanguageModel
 from tests.llm.corpora import ODD_ROWS, column_by_id, lowered, numbered, words_of
 
@@ -72,7 +73,8 @@ def chain_texts(seed: int, count: int) -> list[str]:
 
 
 @pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_equal_the_formulas(spark, order):
+def test_scores_equal_the_formulas(spark, monkeypatch, order):
+    monkeypatch.setattr(hash_arrays, "MAX_FILES", 2)
     training, unseen = chain_texts(0, 400), chain_texts(1, 30)
     model = LanguageModel.train(numbered(spark, training), order, shard_text_bytes=7000)
     plain, texts = PlainModel(training, order), [*training[:30], *unseen, "never seen", ""]
@@ -104,6 +106,14 @@ def test_odd_rows_are_scored(odd_docs):
         assert row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens))
 
 
+def test_shards_and_files_may_be_empty(spark, monkeypatch):
+    monkeypatch.setattr(hash_arrays, "MAX_FILES", 5)
+    training, texts = ["a b c a b d " * 10], ["a b d", " ".join(chain_texts(0, 20))]
+    model = LanguageModel.train(numbered(spark, training), 2, shard_text_bytes=3)
+    scores = column_by_id(model.score(numbered(spark, texts)), "score")
+    assert scores == pytest.approx(list(map(PlainModel(training, 2).score, texts)))
+
+
 def test_a_model_of_nothing_knows_nothing(spark, no_docs):
     model = LanguageModel.train(no_docs)
     assert model.score(no_docs).count() == 0
