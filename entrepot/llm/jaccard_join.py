@@ -6,7 +6,9 @@ shingle has, all its words as one; without words, nothing, and then it is linked
 1. :mod:`~entrepot.llm.shingles` orders the sets globally and names the cells where each can meet a
    partner. Sets that differ only in shingles of their own have one *profile*, and go on as one.
 2. The profiles of a cell are joined in a :class:`~entrepot.llm.prefix_tree.PrefixTree`, a crowded
-   cell in several tiles. Only the cell of a pair's first common token counts the pair.
+   cell in several tiles. Only the cell of a pair's first common token counts the pair. Two kinds
+   of crowd need no comparisons among themselves: :mod:`~entrepot.llm.cliques`, and sets that could
+   only be the larger of a pair there, such as pages that share no more than their template.
 3. A tile returns no pairs, only link counts and a spanning forest, and the forests are merged.
 
 Shingles and sets are told apart by 64-bit hashes.
@@ -18,9 +20,10 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from entrepot.llm.cliques import find_cliques, links_within
 from entrepot.llm.components import components
 from entrepot.llm.exchange import SHARD_TEXT_BYTES
 from entrepot.llm.prefix_tree import PrefixTree, WeightedSets
@@ -33,6 +36,7 @@ from entrepot.storage.workspace import releasing_shuffles, scratch_table
 # What a profile costs a tile besides its tokens, in tokens.
 PROFILE_OVERHEAD = 250
 
+NO_CLIQUE = 0
 TILE_LINKS = "profile long, links long, links_itself boolean, root long"
 
 
@@ -121,17 +125,11 @@ class JaccardJoin:
                     "profile", F.xxhash64("size", "tokens")
                 )
             )
-        content = [F.first(name).alias(name) for name in ("size", "tokens", "weights", "cells")]
+        content = [F.first(name).alias(name) for name in ordered.drop("set_key").columns]
         profiles = scratch_table(
             candidates.groupBy("profile").agg(F.sum("copies").alias("documents"), *content)
         )
-        members = profiles.withColumn("cell", F.explode(F.array_distinct("cells")))
-        weight = F.size("tokens") + PROFILE_OVERHEAD
-        found = scratch_table(
-            tiled(members, ["cell"], "profile", weight, self.slice_tokens)
-            .groupBy("cell", "low", "high")
-            .applyInArrow(lambda tile: _join_tile(tile, threshold), TILE_LINKS)
-        )
+        found = scratch_table(self._join_cells(profiles, threshold))
         roots = components(found.where("profile != root").select("profile", "root").toDF("a", "b"))
         totals = (
             found.groupBy("profile")
@@ -147,6 +145,31 @@ class JaccardJoin:
             .toDF("set_key", "links", "root")
         )
 
+    def _join_cells(self, profiles: DataFrame, threshold: Fraction) -> DataFrame:
+        cell, load = F.explode(F.array_distinct("cells")), F.size("tokens") + PROFILE_OVERHEAD
+
+        def join(members: DataFrame, settled: Column | None = None) -> DataFrame:
+            tiles = tiled(members, ["cell"], "profile", load, self.slice_tokens, settled)
+            groups = tiles.groupBy("cell", "low", "high")
+            return groups.applyInArrow(lambda tile: _join_tile(tile, threshold), TILE_LINKS)
+
+        members = profiles.withColumn("cell", cell)
+        loads = members.groupBy("cell").agg(F.sum(load).alias("load"))
+        crowded = KeyedTable(loads.where(F.col("load") > self.slice_tokens))
+        if crowded.is_empty:
+            return join(members.withColumn("clique", F.lit(None).cast("long")))
+
+        cliques = find_cliques(profiles, crowded, threshold)
+        marked = scratch_table(profiles.join(cliques.drop("documents"), "profile", "left"))
+        only_larger = F.expr("array_position(cells, cell) > short_prefix")
+        crowd = F.coalesce("clique", F.when(only_larger, NO_CLIQUE))
+        members = marked.withColumn("cell", cell).withColumn("crowd", crowd)
+        sizes = members.dropna(subset="crowd").groupBy("cell", "crowd").count().where("count > 1")
+        largest = KeyedTable(sizes.groupBy("cell").agg(F.max_by("crowd", "count").alias("main")))
+        in_largest = F.coalesce(F.col("crowd") == F.col("main"), F.lit(False))
+        compared = join(largest.join_to(members, ["cell"], "left"), settled=in_largest)
+        return compared.union(links_within(cliques))
+
 
 def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """Join the profiles of a tile's low slice with those of its high one, or with each other."""
@@ -157,10 +180,11 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     tree = PrefixTree(sets, np.flatnonzero(slices == high).tolist())
 
     links, links_itself = np.zeros(len(tile), np.int64), np.zeros(len(tile), bool)
-    roots = profiles.copy()
+    roots, cliques = profiles.copy(), tile["clique"].fill_null(NO_CLIQUE).to_numpy()
     for member, partners in tree.links(np.flatnonzero(slices == low), threshold, owned):
         links_itself[member] |= partners[-1] == member
-        partners = partners[partners != member]
+        is_counted = (cliques[partners] == cliques[member]) & (cliques[member] != NO_CLIQUE)
+        partners = partners[(partners != member) & ~is_counted]
         links[member] += documents[partners].sum()
         links[partners] += documents[member]
         if (roots[partners] != roots[member]).any():

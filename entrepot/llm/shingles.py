@@ -21,7 +21,10 @@ from entrepot.llm.corpus import chunks, corpus_size, texts_of, with_text_columns
 from entrepot.llm.exchange import RUN_TEXT_BYTES, RUNS, Exchange, Run
 from entrepot.llm.spans import group_sums, mix, offsets_of, run_offsets, split_words, window_hashes
 
-ORDERED_SETS = "set_key long, size long, tokens array<long>, weights array<long>, cells array<long>"
+ORDERED_SETS = (
+    "set_key long, size long, tokens array<long>, weights array<long>, "
+    "cells array<long>, short_prefix long"
+)
 
 # A probe finds the shingles that too many sets hold to list them in one task. It expects to meet
 # each PROBE_HITS times, and the threshold rises with the corpus so that they fit a broadcast.
@@ -74,7 +77,8 @@ def ordered_sets(
     ``tokens`` ascend and ``weights`` go with them. The first common token of two similar sets lies
     in a prefix of either, and ``cells`` says for each token of that prefix where the sets that hold
     it meet. A token's cell is the smallest key among those sets, so tokens with similar holders
-    mostly have the same cell, and a set goes to few.
+    mostly have the same cell, and a set goes to few. In the smaller set of a pair, the first common
+    token is even among the first ``short_prefix``.
     """
     rows, text_bytes = corpus_size(docs)
     shards = text_bytes // shard_text_bytes + 1
@@ -192,7 +196,8 @@ def _set_rows(threshold: Fraction, _: int, run: Run) -> pa.RecordBatch:
     sizes, tokens, cells, weights = np.ascontiguousarray(run.values.view(np.int64).T)
     weight_before = offsets_of(weights)
     weight_left = np.repeat(weight_before[offsets[1:]], np.diff(offsets)) - weight_before[:-1]
-    in_prefix = weight_left * threshold.denominator >= sizes * threshold.numerator
+    part, whole = threshold.numerator, threshold.denominator
+    in_prefix = weight_left * whole >= sizes * part
     prefix_lengths = group_sums(in_prefix, offsets)
     return pa.record_batch(
         {
@@ -201,5 +206,6 @@ def _set_rows(threshold: Fraction, _: int, run: Run) -> pa.RecordBatch:
             "tokens": pa.ListArray.from_arrays(offsets, tokens),
             "weights": pa.ListArray.from_arrays(offsets, weights),
             "cells": pa.ListArray.from_arrays(offsets_of(prefix_lengths), cells[in_prefix]),
+            "short_prefix": group_sums(weight_left * (part + whole) >= 2 * sizes * part, offsets),
         }
     ).filter(prefix_lengths > 0)

@@ -9,21 +9,37 @@ from entrepot.scaling.keyed import KeyedTable
 
 
 def tiled(
-    rows: DataFrame, keys: Sequence[str], member: str, weight: Column, slice_weight: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    member: str,
+    weight: Column,
+    slice_weight: int,
+    settled: Column | None = None,
 ) -> DataFrame:
     """Deal each group into slices of about ``slice_weight``, and copy a row to its slice's tiles.
 
     The tile (``low``, ``high``) of a group holds those two slices, and ``slice`` says which one a
     row is in. Two members of different slices meet in one tile; two of the same slice belong to the
     tile where ``low`` equals ``high``. An ordinary group is one tile, and none of it is copied.
+
+    Members that are ``settled`` need not meet each other. They get slices of their own, numbered
+    below 0, which are paired only with the others.
     """
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.sum(weight) / slice_weight).alias("slices"))
-    slices = F.coalesce("slices", F.lit(1))
+    settled = F.lit(False) if settled is None else settled
+
+    def slices_of(members: Column) -> Column:
+        return F.ceil(F.sum(F.when(members, weight).otherwise(0)) / slice_weight)
+
+    sizes = rows.groupBy(*keys).agg(slices_of(~settled).alias("n"), slices_of(settled).alias("m"))
+    open_slices, settled_slices = F.coalesce("n", F.lit(1)), F.coalesce("m", F.lit(0))
+    own = F.when(settled, -1 - F.pmod(F.xxhash64(member), settled_slices))
+    first_partner = F.when(settled, 0).otherwise(-settled_slices)
     return (
-        KeyedTable(sizes.where("slices > 1"))
+        KeyedTable(sizes.where("n > 1 OR m > 0"))
         .join_to(rows, keys, "left")
-        .withColumn("slice", F.pmod(F.xxhash64(member), slices))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
+        .where(open_slices > 0)
+        .withColumn("slice", own.otherwise(F.pmod(F.xxhash64(member), open_slices)))
+        .withColumn("other", F.explode(F.sequence(first_partner, open_slices - 1)))
         .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
-        .drop("slices", "other")
+        .drop("n", "m", "other")
     )

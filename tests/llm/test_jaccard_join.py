@@ -7,7 +7,8 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from entrepot.llm import prefix_tree
+from entrepot.llm import jaccard_join, prefix_tree
+from entrepot.llm.cliques import links_within
 from entrepot.llm.components import components
 from entrepot.llm.jaccard_join import JaccardJoin
 from entrepot.llm.prefix_tree import PrefixTree, WeightedSets
@@ -67,6 +68,32 @@ def test_links_and_components_equal_those_of_all_pairs(spark, join):
     assert Counter(map(tuple, join.classes(documents(spark, rows)).collect())) == expected
 
 
+def test_a_crowd_of_near_copies_is_linked_exactly_but_mostly_not_compared(spark, monkeypatch):
+    draw, rows, found = random.Random(1), [], []
+    for doc_id in range(300):
+        words = prose(doc_id % 2, 200).split() + prose(9, 30).split()
+        for at in draw.sample(range(230), 2 if doc_id < 240 else draw.randrange(3, 8)):
+            words[at] = f"edit{doc_id}"
+        rows.append((doc_id, " ".join(words), "web"))
+    rows += rows[:20]
+
+    def noting(cliques):
+        found.append(cliques.count())
+        return links_within(cliques)
+
+    monkeypatch.setattr(jaccard_join, "links_within", noting)
+    classes = JaccardJoin(slice_tokens=10_000).classes(documents(spark, rows))
+    assert Counter(map(tuple, classes.collect())) == plain_classes(rows)
+    assert 235 <= found[0] < 280
+
+
+def test_pages_with_one_template_link_only_through_the_short_ones(spark):
+    own_words = [1 + n % 5 if n < 10 else 18 + n % 15 for n in range(150)]
+    texts = [f"{prose(0, 104)} {prose(1 + n // 2, words)} {n}" for n, words in enumerate(own_words)]
+    classes = JaccardJoin(slice_tokens=5000).classes(numbered(spark, texts))
+    assert Counter(map(tuple, classes.collect())) == plain_classes(list(enumerate(texts)))
+
+
 def test_the_threshold_itself_is_enough(spark):
     texts = ["a b c d e f g", "a b c d e f g h", "p q r s t u v", "p q r s t u v w x"]
     found = sorted(map(tuple, JaccardJoin().classes(numbered(spark, texts)).collect()))
