@@ -141,8 +141,8 @@ class _ByteLevelSplitter:
     """The cuts of byte-level BPE: between letters, numbers, symbols and white space.
 
     The last white space before a word begins a new piece, and joins the word if it is a blank.
-    Letters stay with an apostrophe before them, which leaves contractions to the library. The class
-    of each character is asked of the library too, so that Unicode versions cannot differ.
+    Letters stay with an apostrophe before them, which leaves contractions to the library. The
+    class of each character is asked of the library too, so that Unicode versions cannot differ.
     """
 
     def __init__(self, tokenizer: Tokenizer, specials: list[str]):
