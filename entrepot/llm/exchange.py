@@ -2,7 +2,7 @@
 
 As a Spark row of its own, an n-gram costs more than twice its share of the text. Here a task sorts
 and pre-aggregates a chunk's hashes, and sends each range of the hash space one row with their
-differences, at about seven bytes per hash.
+differences, at about six bytes per hash besides its values.
 """
 
 import math
