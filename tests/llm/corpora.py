@@ -47,9 +47,9 @@ ODD_ROWS = [
     (5, " \t\n\v\f\r", "web"),
     (6, "Two words", "éditions"),
     (7, "two WORDS", ""),
-    (8, "É é x y 😀😀 \x00 \x1c İ ß 日本語 é", "😀"),
+    (8, "É é\u00a0x\u2003y 😀😀 \x00 \x1c İ ß 日本語 e\u0301", "😀"),
     (-(2**63), prose(4, 30_000), "books"),
-    (2**63 - 1, "x" * 20_000 + " " + "7" * 6000, "￿"),
+    (2**63 - 1, "x" * 20_000 + " " + "7" * 6000, "\uffff"),
     (9, "again and " * 3000, "web"),
 ]
 

@@ -29,7 +29,7 @@ def test_what_a_source_cannot_take_is_shared_again_and_again(spark):
 
 
 def test_sources_take_turns_by_code_point_with_null_last(spark):
-    names = ["", "B", "a", "é", "￿", "😀", None]
+    names = ["", "B", "a", "é", "\uffff", "😀", None]
     docs = documents(spark, [(n, "one two three", name) for n, name in enumerate(names)])
     expected = dict(zip(names, [5, 2, 1, 5, 2, 1, 5], strict=True))
     assert targets(MIX.plan(docs)) == pytest.approx(expected)

@@ -19,7 +19,8 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 FRAGMENTS = [*"@@...+-_ () 0127aé😀", "256", "4111 1111 1111 1111", "b.c", "1.2.3", "+1 555 0100"]
-DISGUISES = [" at ", " AT ", " dot ", "[at]", "(dot)", "one", "Two ", " fünf", "plus ", "com", "​"]
+DISGUISES = [" at ", " AT ", " dot ", "[at]", "(dot)", "one", "Two ", " fünf", "plus ", "com"]
+DISGUISES += ["\N{ZERO WIDTH SPACE}"]
 
 DISGUISED = [
     ("email", "jo [at] example [dot] com"),
@@ -30,7 +31,7 @@ DISGUISED = [
     ("email", "jo.77 at mail.example.com"),
     ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
     ("email", "jо@еxample.сom"),
-    ("email", "oﬃce​@exam­ple.com"),
+    ("email", "oﬃce\u200b@exam\u00adple.com"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "192 dot 0 dot 2 dot 17"),
     ("ip", "one nine two dot zero dot two dot one seven"),
@@ -75,7 +76,7 @@ def test_plain_spans_are_the_leftmost_valid_matches(spark):
 
 
 def test_disguised_spans_cover_exactly_their_source(spark):
-    texts = [f"😀 ﬁne​, look at this: {hidden}; thanks" for _, hidden in DISGUISED]
+    texts = [f"😀 ﬁne\u200b, look at this: {hidden}; thanks" for _, hidden in DISGUISED]
     found = column_by_id(find_pii(numbered(spark, texts)), "pii")
     for text, spans, expected in zip(texts, found, DISGUISED, strict=True):
         assert [(s.kind, text[s.start : s.end]) for s in spans if s.disguised] == [expected]

@@ -17,7 +17,7 @@ from tests.llm.corpora import ODD_ROWS
 
 VOCABULARIES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
 FRAGMENTS = [
-    *" \n\t\r\v\f\x00\x1c\x85  　̸́'.<Σİ²日😀",
+    *" \n\t\r\v\f\x00\x1c\x85\u00a0\u2003\u3000\u0301\u0338'.<Σİ²日😀",
     *["  ", "'s", "'ll", "s", "the", "The", "é", "42", "<|endoftext|>", "<|endof", "text|>"],
 ]
 TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=14).map("".join)
