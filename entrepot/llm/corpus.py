@@ -1,6 +1,7 @@
 """The tables of a corpus, and adding columns to documents whatever columns they already have."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Array code takes this much text at a time, which bounds a Python worker's memory.
 CHUNK_BYTES = 2 << 20
 
+# By default Spark sends up to 64 MB at once, and an executor holds several copies outside its heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
+
 TextFunction = Callable[[pa.Array], Mapping[str, Iterable]]
 
 
@@ -32,6 +36,13 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def text_for_python(docs: DataFrame) -> Column:
+    """The whole ``text``. Unless the session has chosen a batch size, it gets one to suit texts."""
+    if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return whole_text().alias("text")
+
+
 def other_columns(frame: DataFrame, replaced: Iterable[str]) -> list[str]:
     """The names of the columns that remain when those in ``replaced`` go, in whatever case."""
     gone = {name.lower() for name in replaced}
@@ -58,20 +69,21 @@ def with_text_columns(docs: DataFrame, compute: TextFunction, ddl: str) -> DataF
         parts = [pa.record_batch(dict(compute(chunk)), arrow_schema) for chunk in chunks(texts)]
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
-    return with_fields(docs, text_columns(whole_text()))
+    return with_fields(docs, text_columns(text_for_python(docs)))
 
 
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about ``chunk_bytes``. No text is ever cut."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
-    cuts = [0, *np.flatnonzero(np.diff(ends // chunk_bytes)) + 1, len(texts)]
-    for start, end in zip(cuts, cuts[1:], strict=False):
+    total = ends.max(initial=1)
+    chunk_of_text = (ends - 1) * max(1, round(total / chunk_bytes)) // total
+    for start, end in pairwise([0, *np.flatnonzero(np.diff(chunk_of_text)) + 1, len(texts)]):
         yield texts[start:end]
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """The texts alone, without nulls."""
-    return docs.select(whole_text().alias("text"))
+    return docs.select(text_for_python(docs))
 
 
 def corpus_size(docs: DataFrame) -> tuple[int, int]:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from entrepot.functions.columns import named
 from entrepot.llm.bin_completion import bin_completion
-from entrepot.llm.corpus import chunks, other_columns, whole_text
+from entrepot.llm.corpus import chunks, other_columns, text_for_python
 from entrepot.llm.pretokens import Encoder, share_vocabulary, worker_encoder
 from entrepot.llm.spans import offsets_of, ramps
 from entrepot.storage.workspace import scratch_table
@@ -35,7 +35,7 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, capacity: int, end_id: i
     one piece with the end alone. Every row of ``docs`` gives pieces, whatever its id.
     """
     vocabulary = share_vocabulary(docs.sparkSession, vocabulary_path)
-    texts = docs.select("doc_id", whole_text())
+    texts = docs.select("doc_id", text_for_python(docs))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, batch_texts in (batch.columns for batch in batches):

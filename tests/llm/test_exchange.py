@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from entrepot.llm.corpus import chunks
+from entrepot.llm.corpus import BATCH_BYTES, chunks, texts_of
 from entrepot.llm.exchange import RUNS, Exchange, Run
 from entrepot.llm.hash_table import HashTable
 from entrepot.llm.spans import mix, split_words
@@ -62,3 +62,12 @@ def test_equal_hashes_meet_in_their_shard(spark, fan_out):
     rows = exchange.gather(runs, finish, "shard long, hash long, total double").collect()
     assert Counter(row.total for row in rows) == {3010: 1, 10: 599}
     assert all(row.shard == (row.hash % 2**64) * 11 >> 64 for row in rows)
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    docs = spark.range(200, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+    batches = texts_of(docs).mapInArrow(sizes, "size long").collect()
+    assert BATCH_BYTES / 2 < max(batches).size < BATCH_BYTES * 1.1
