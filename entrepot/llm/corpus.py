@@ -12,13 +12,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from entrepot.functions.columns import named
+from entrepot.llm.memory import release_memory
 from entrepot.storage.files import literal_path
 
 # Words are separated by ASCII white space only.
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Array code takes this much text at a time, which bounds a Python worker's memory.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 # By default Spark sends up to 64 MB at once, and an executor holds several copies outside its heap.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
@@ -73,9 +74,14 @@ def with_text_columns(docs: DataFrame, compute: TextFunction, ddl: str) -> DataF
 
 
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
-    """Consecutive slices of about ``chunk_bytes``. No text is ever cut."""
+    """Consecutive slices of about ``chunk_bytes``. No text is ever cut.
+
+    Before a large batch, the worker gives up the memory that earlier ones have left behind.
+    """
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
     total = ends.max(initial=1)
+    if total > CHUNK_BYTES:
+        release_memory()
     chunk_of_text = (ends - 1) * max(1, round(total / chunk_bytes)) // total
     for start, end in pairwise([0, *np.flatnonzero(np.diff(chunk_of_text)) + 1, len(texts)]):
         yield texts[start:end]

@@ -16,6 +16,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from entrepot.llm.memory import release_memory
 from entrepot.llm.spans import run_offsets
 
 RUNS = "address int, run binary"
@@ -86,6 +87,7 @@ class Exchange:
         self, runs: DataFrame, hop: int, then: Step, ddl: str, per_task: int
     ) -> DataFrame:
         def merge(rows: pa.Table) -> pa.Table:
+            release_memory()
             run = self.combine(self._unpack(rows["run"]))
             return pa.Table.from_batches([then(rows["address"][0].as_py(), run)])
 

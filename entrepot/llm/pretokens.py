@@ -23,9 +23,9 @@ from tokenizers import Tokenizer
 from entrepot.llm.hash_table import HashTable
 from entrepot.llm.spans import Spans, code_points, offsets_of, ramps, split_words, utf8
 
-# A worker's cache starts afresh when it holds this many pieces or ids, about 130 MB in all.
-CACHE_PIECES = 1 << 21
-CACHE_IDS = 1 << 24
+# A worker's cache starts afresh when it holds this many pieces or ids, at most 64 MB in all.
+CACHE_PIECES = 1 << 20
+CACHE_IDS = 1 << 23
 PIECES_PER_CALL = 2000
 
 UNSEEN, LETTER, NUMBER, SYMBOL, SPACE = range(5)
