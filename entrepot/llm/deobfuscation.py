@@ -1,10 +1,12 @@
 """Transducers that undo disguises in a text and remember where every character came from."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 # Cyrillic and Greek letters, dashes and stops, each with the ASCII character it passes for.
 LOOKALIKES = {
@@ -26,6 +28,13 @@ DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 DIGITS = {name: str(n) for names in DIGIT_NAMES for n, name in enumerate(names.split())}
+REPETITIONS = {"double": 2, "triple": 3}
+
+# What stands in brackets for the marks of an address, in the same languages.
+MARKS = {
+    **dict.fromkeys(["@", "at", "ät", "arobase", "arroba"], "@"),
+    **dict.fromkeys([".", "dot", "punkt", "point", "punto"], "."),
+}
 
 # Without brackets, "at" and "dot" count as a disguise only in a name with one of these endings.
 DOMAIN_ENDINGS = "com org net edu gov info biz io co eu uk us de fr es it nl ch ca au jp ru".split()
@@ -33,6 +42,9 @@ DOMAIN_ENDINGS = "com org net edu gov info biz io co eu uk us de fr es it nl ch
 NUMBER_WORD = re.compile(rf"\b(?:{'|'.join(DIGITS)})\b", re.IGNORECASE)
 NUMBER = rf"(?:{NUMBER_WORD.pattern}|\b[0-9]++\b)"
 LABEL = r"[A-Za-z0-9-]++"
+ESCAPE = r"(?i)&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period|plus|nbsp);|%(?:40|2b|2e)"
+BRACKETED_MARK = rf"[\[({{<] ?({'|'.join(map(re.escape, MARKS))}) ?[\])}}>]"
+REPEATED_DIGIT = rf"(?i)\b({'|'.join(REPETITIONS)})[ -]({DIGIT_NAMES[0].replace(' ', '|')})\b"
 
 
 @dataclass(frozen=True)
@@ -112,8 +124,13 @@ def _digit_or_sign(match: re.Match) -> str:
     return "+" if word == "plus" else DIGITS.get(word, match[0])
 
 
-def _mark(match: re.Match) -> str:
-    return "@" if match[1].lower() in ("at", "@") else "."
+def _repeated_digit(match: re.Match) -> str:
+    return " ".join([match[2]] * REPETITIONS[match[1].lower()])
+
+
+def _is_spaced_address(characters: str) -> bool:
+    name, _, ending = characters.replace(" ", "").rstrip("._-").rpartition(".")
+    return "@" in name and ending.lower() in DOMAIN_ENDINGS
 
 
 def _is_spelled_number(words: str) -> bool:
@@ -133,6 +150,12 @@ def _is_spoken_address(words: str) -> bool:
 
 # In the order of their application; each may uncover a disguise for the later ones.
 TRANSDUCERS = (
+    # "jo&#64;example&period;com" and "jo%40example.com"
+    Transducer(
+        cue=ESCAPE,
+        pattern=re.compile(ESCAPE),
+        replace=lambda match: unquote(html.unescape(match[0])),
+    ),
     # Full-width, styled and foreign look-alikes, and invisible characters. Accents are no disguise.
     Transducer(
         cue=r"[^\x00-\x7F\xC0-\xFF]",
@@ -141,9 +164,29 @@ TRANSDUCERS = (
     ),
     # "jo [at] example (dot) com"
     Transducer(
-        cue=r"(?i)[\[({<] ?(at|dot|@|\.) ?[\])}>]",
-        pattern=re.compile(r" ?[\[({<] ?(at|dot|@|\.) ?[\])}>] ?", re.IGNORECASE),
-        replace=_mark,
+        cue=f"(?i){BRACKETED_MARK}",
+        pattern=re.compile(f" ?{BRACKETED_MARK} ?", re.IGNORECASE),
+        replace=lambda match: MARKS.get(match[1].lower(), match[0]),
+    ),
+    # "jo_at_example_dot_com" becomes words, which the last transducer judges.
+    Transducer(
+        cue=r"(?i)[_*-]dot[_*-]",
+        pattern=re.compile(r"(?i) ?([_*-])(dot|at(?=\1 ?[a-z0-9-]{1,63} ?\1dot\1))\1 ?"),
+        replace=lambda match: f" {match[2]} ",
+    ),
+    # "j o @ e x a m p l e . c o m"
+    Transducer(
+        cue=" @ ",
+        context=re.compile(r"\b[A-Za-z0-9](?: [A-Za-z0-9._@-](?!\w))++"),
+        applies=_is_spaced_address,
+        pattern=re.compile(" "),
+        replace=lambda match: "",
+    ),
+    # "double five"
+    Transducer(
+        cue=REPEATED_DIGIT,
+        pattern=re.compile(REPEATED_DIGIT, re.ASCII),
+        replace=_repeated_digit,
     ),
     # "555-O1OO"
     Transducer(

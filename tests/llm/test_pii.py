@@ -20,7 +20,7 @@ PATTERNS = {
 }
 FRAGMENTS = [*"@@...+-_ () 0127aé😀", "256", "4111 1111 1111 1111", "b.c", "1.2.3", "+1 555 0100"]
 DISGUISES = [" at ", " AT ", " dot ", "[at]", "(dot)", "one", "Two ", " fünf", "plus ", "com"]
-DISGUISES += ["\N{ZERO WIDTH SPACE}"]
+DISGUISES += ["\N{ZERO WIDTH SPACE}", "&#64;", "%2E", "(ÄT)", "_at_", "-dot-", "Double "]
 
 DISGUISED = [
     ("email", "jo [at] example [dot] com"),
@@ -32,6 +32,13 @@ DISGUISED = [
     ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
     ("email", "jо@еxample.сom"),
     ("email", "oﬃce\u200b@exam\u00adple.com"),
+    ("email", "&#106;&#x6F;&commat;example&#46;co&#109;"),
+    ("email", "jo%40example.com"),
+    ("email", "jo (arroba) example (punto) es"),
+    ("email", "jo[ÄT]example[Punkt]de"),
+    ("email", "jo_at_example_dot_com"),
+    ("email", "jo -at- my-example -dot- org"),
+    ("email", "j o @ e x a m p l e . c o m"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "192 dot 0 dot 2 dot 17"),
     ("ip", "one nine two dot zero dot two dot one seven"),
@@ -40,6 +47,8 @@ DISGUISED = [
     ("card", "𝟒𝟏𝟏𝟏–𝟏𝟏𝟏𝟏–𝟏𝟏𝟏𝟏–𝟏𝟏𝟏𝟏"),
     ("card", "4lll 1111 111I 1111"),
     ("phone", "+1 555 555-O1OO"),
+    ("phone", "&plus;1&nbsp;555&nbsp;555&nbsp;0100"),
+    ("phone", "plus one triple five 555 zero one double zero"),
     ("phone", "five five five-zero one zero zero"),
     ("phone", "plus one (five five five) 555 zero one zero zero"),
     ("phone", "+49 drei null fünf fünf fünf null eins"),
@@ -87,6 +96,8 @@ def test_prose_is_left_alone(spark):
         "Look at example.com or meet at the dot product, at one or two.",
         "un 411111111111111 is one digit short, and so is deux 411111111111111",
         "Version 1.2.3 of почта costs ½ less, or 5550100",
+        "See look-at-example.com, created_at_2.log and the polka-dot-dress at 40%2B off",
+        "Let c = a @ b . t, or double one and triple two &#0; &#9999999; &#xD800; (poınt)",
         "Count one two three four five six seven, and " + "dos " * 17,
     ]
     assert column_by_id(find_pii(numbered(spark, texts)), "pii") == [[]] * len(texts)
@@ -98,7 +109,9 @@ def test_the_cue_misses_no_text_that_a_transducer_changes():
     assert all(cue or normalise(text).text == text for text, cue in zip(texts, cued, strict=True))
 
 
-@pytest.mark.parametrize("unit", "a|1|1 |a@|@a|1.|+1(|one |a at |a dot ".split("|"))
+@pytest.mark.parametrize(
+    "unit", "a|1|1 |a@|@a|1.|+1(|one |a at |a dot |a-at-|a_dot_|a @ |&#49;".split("|")
+)
 def test_time_grows_in_proportion_to_the_text(unit):
     text, began = unit * 100_000 + " at b dot com", time.process_time()
     for detect in DETECTORS.values():
