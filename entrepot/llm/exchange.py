@@ -5,6 +5,7 @@ and pre-aggregates a chunk's hashes, and sends each range of the hash space one
 differences, at about six bytes per hash besides its values.
 """
 
+import itertools
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -37,6 +38,11 @@ class Run:
     hashes: np.ndarray
     values: np.ndarray
 
+    def part(self, number: int, parts: int) -> "Run":
+        """One of ``parts`` parts. Equal hashes are in the same, and each reaches all shards."""
+        places = np.flatnonzero(self.hashes % np.uint64(parts) == number)
+        return Run(self.hashes[places], self.values.take(places, axis=0))
+
 
 Step = Callable[[int, Run], pa.RecordBatch]
 
@@ -62,6 +68,11 @@ class Exchange:
     combine: Callable[[Run], Run]
     fan_out: int = FAN_OUT
 
+    @property
+    def hops(self) -> int:
+        """How many shuffles a hash goes through to reach its shard."""
+        return next(hop for hop in itertools.count(1) if self.fan_out**hop >= self.shards)
+
     def send(self, run: Run) -> pa.RecordBatch:
         """Inside a task: the rows, with the columns ``RUNS``, that carry ``run``."""
         # A task that is run again holds the same rows, so its partition is a repeatable salt.
@@ -72,11 +83,9 @@ class Exchange:
 
         A task finishes ``per_task`` consecutive shards, one after the other.
         """
-        hop = 1
-        while self.fan_out**hop < self.shards:
+        for hop in range(1, self.hops):
             runs = self._received(runs, hop, partial(self._deal, hop + 1), RUNS, per_task=1)
-            hop += 1
-        return self._received(runs, hop, finish, ddl, per_task)
+        return self._received(runs, self.hops, finish, ddl, per_task)
 
     def _layout(self, hop: int) -> tuple[int, int]:
         """The number of hash ranges after a hop, and of groups that share each range."""

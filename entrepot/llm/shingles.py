@@ -4,12 +4,15 @@ A shingle that only one set holds can never add to an overlap, so it only counts
 size. Shingles that exactly the same sets hold are interchangeable, and become one *token* whose
 weight is their number: the passage that two near copies share is one token, however long it is.
 Tokens are ordered rarest first. Equal sets count as one throughout, under a hash of their content.
+
+Finding who holds each shingle is by far the largest shuffle. It is made in several passes over the
+texts, each for a part of the shingles, and a pass frees its shuffle files before the next begins.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from entrepot.llm.corpus import chunks, corpus_size, texts_of, with_text_columns
 from entrepot.llm.exchange import RUN_TEXT_BYTES, RUNS, Exchange, Run
 from entrepot.llm.spans import group_sums, mix, offsets_of, run_offsets, split_words, window_hashes
+from entrepot.storage.workspace import releasing_shuffles, scratch_table
 
 ORDERED_SETS = (
     "set_key long, size long, tokens array<long>, weights array<long>, "
@@ -81,16 +85,23 @@ def ordered_sets(
     token is even among the first ``short_prefix``.
     """
     rows, text_bytes = corpus_size(docs)
-    shards = text_bytes // shard_text_bytes + 1
-    by_shingle = Exchange(shards, 2, np.uint64, _distinct_postings)
-    by_set = Exchange(shards, 4, np.uint64, _summed_weights)
+    by_set = Exchange(text_bytes // shard_text_bytes + 1, 4, np.uint64, _summed_weights)
+    # Every hop keeps a copy of its pass, so the disks never hold as much as all postings once.
+    passes = by_set.hops + 1
+    by_shingle = Exchange(-(-by_set.shards // passes), 2, np.uint64, _distinct_postings)
     hot = _HotShingles.probe(docs, width, rows, max(hot_sets, text_bytes // MAX_HOT_SHINGLES))
 
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (by_shingle.send(hot.salted(run)) for run in _postings(batches, width))
+    def post(part: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in _postings(batches, width):
+            yield by_shingle.send(hot.salted(run).part(part, passes))
+
+    def stored_tokens(part: int) -> DataFrame:
+        postings = texts_of(docs).mapInArrow(partial(post, part), RUNS)
+        found = by_shingle.gather(postings, lambda _, run: by_set.send(_tokens(run, hot)), RUNS)
+        with releasing_shuffles(docs.sparkSession):
+            return scratch_table(found)
 
-    postings = texts_of(docs).mapInArrow(post, RUNS)
-    tokens = by_shingle.gather(postings, lambda _, run: by_set.send(_tokens(run, hot)), RUNS)
+    tokens = reduce(DataFrame.union, map(stored_tokens, range(passes)))
     return by_set.gather(tokens, partial(_set_rows, threshold), ORDERED_SETS)
 
 

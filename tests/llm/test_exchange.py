@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from entrepot.llm.corpus import BATCH_BYTES, chunks, texts_of
-from entrepot.llm.exchange import RUNS, Exchange, Run
+from entrepot.llm.exchange import RUNS, Exchange, Run, shard_of
 from entrepot.llm.hash_table import HashTable
 from entrepot.llm.spans import mix, split_words
 from tests.llm.corpora import words_of
@@ -42,6 +42,23 @@ def test_a_hash_table_finds_what_it_had_room_for():
     assert table.get(hashes).tolist() == [*range(1024), *[-1] * 1976]
 
 
+@pytest.mark.parametrize("shards, hops", [(1, 1), (3, 1), (4, 2), (9, 2), (10, 3)])
+def test_each_hop_multiplies_the_shards_within_reach(shards, hops):
+    assert Exchange(shards, 1, np.float64, lambda run: run, fan_out=3).hops == hops
+
+
+@pytest.mark.parametrize("count", [2, 3, 4])
+def test_the_parts_of_a_run_keep_equal_hashes_together_and_load_shards_evenly(count):
+    numbers = np.arange(24_000, dtype=np.uint64)
+    run = Run(mix(numbers // np.uint64(2)), numbers[:, None])
+    parts = [run.part(number, count) for number in range(count)]
+    assert sorted(value for part in parts for value in part.values[:, 0]) == numbers.tolist()
+    for part in parts:
+        assert set(Counter(part.hashes.tolist()).values()) == {2}
+        loads = np.bincount(shard_of(part.hashes, 4), minlength=4)
+        assert loads == pytest.approx(len(numbers) / count / 4, rel=0.2)
+
+
 @pytest.mark.parametrize("fan_out", [3, 100])
 def test_equal_hashes_meet_in_their_shard(spark, fan_out):
     def summed(run):
