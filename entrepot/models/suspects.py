@@ -1,14 +1,18 @@
 """Flows that are probably misreported."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from entrepot.functions.measures import as_figure, is_positive, or_zero
+from entrepot.scaling.joins import join_null_safe
 from entrepot.scaling.keyed import KeyedTable
 from entrepot.scaling.medians import binned_medians
-from entrepot.scaling.skew import MIN_SLICE_ROWS, find_hot_groups, with_places
+from entrepot.scaling.partitions import gathered
+from entrepot.scaling.skew import MIN_SLICE_ROWS, Probe, find_hot_groups, with_places
 from entrepot.schemas import FLOW_COLUMNS, FLOW_KEY, LINK
-from entrepot.storage.workspace import checkpointed
+from entrepot.storage.workspace import scratch_table
 
 # What is compared with the link's other flows, each on a log scale.
 SIGNALS = ("value", "quantity", "price")
@@ -22,40 +26,34 @@ MIN_VARIANCE = 0.01
 PRICE_BIN_WIDTH = 0.05
 
 
-def score_flows(flows: DataFrame) -> DataFrame:
+def score_flows(
+    flows: DataFrame, revisions: DataFrame | None = None, min_slice_rows: int = MIN_SLICE_ROWS
+) -> DataFrame:
     """Add how many standard deviations each flow is from normal, as ``score`` and its ``reason``.
 
     Value and quantity are compared with the other flows of the same link. The value per ton is
     compared with those and with the product's median, so it can be judged on a new link too. A
-    flow with nothing to compare scores 0.
+    flow with nothing to compare scores 0. Given ``revisions``, ``revised`` marks the flows that
+    they name.
     """
-    logs = flows.withColumns(
-        {
-            "value": F.when(is_positive("v"), F.log("v")),
-            "quantity": F.when(is_positive("q"), F.log("q")),
-        }
-    ).withColumn("price", F.col("value") - F.col("quantity"))
-    levels = binned_medians(logs.where(F.col("price").isNotNull()), ["k"], "price", PRICE_BIN_WIDTH)
-    signals = KeyedTable(levels.select("k", "median")).join_to(logs, ["k"], "left")
-    signals = signals.withColumn("price", F.col("price") - F.col("median"))
-
-    links = KeyedTable(
-        signals.where(F.col("k").isNotNull()).groupBy(*LINK).agg(*map(_moments, SIGNALS))
+    priced = _with_signals(flows, F.lit(0.0)).where(F.col("price").isNotNull())
+    levels = KeyedTable(binned_medians(priced, ["k"], "price", PRICE_BIN_WIDTH).drop("group_rows"))
+    rows, marks = flows.withColumn("_is_revision", F.lit(False)), []
+    if revisions is not None:
+        corrected = revisions.select(*FLOW_KEY).distinct().withColumn("_is_revision", F.lit(True))
+        rows, marks = rows.unionByName(corrected, allowMissingColumns=True), ["revised"]
+
+    # A link's flows lie side by side, so its repeated moments take little room.
+    histories = scratch_table(
+        _with_link_history(rows, levels, min_slice_rows)
+        .where(~F.col("_is_revision"))
+        .select(*flows.columns, *marks, "median", *(f"{name}_moments" for name in SIGNALS))
     )
-    pooled = links.rows.agg(*map(_pooled_variance, SIGNALS)).first()
+    signals = _with_signals(histories, F.col("median"))
+    pooled = signals.agg(*map(_pooled_variance, SIGNALS)).first()
     surprises = [or_zero(_surprise(name, pooled[name])).alias(f"{name}_z") for name in SIGNALS]
-    worst = F.greatest(
-        *(F.struct(F.abs(f"{name}_z").alias("size"), F.lit(name).alias("name")) for name in SIGNALS)
-    )
-    return (
-        links.join_to(signals, LINK, "left")
-        .select(*flows.columns, F.inline(F.array(F.struct(surprises))))
-        .select(
-            "*",
-            worst["size"].alias("score"),
-            F.when(worst["size"] > 0, worst["name"]).alias("reason"),
-        )
-    )
+    scored = signals.select(*flows.columns, *surprises, *marks)
+    return scored.select(*scored.drop(*marks).columns, *_verdict(), *marks)
 
 
 def suspect_flows(
@@ -65,27 +63,77 @@ def suspect_flows(
 
     Flows that have been ``revised`` already come after all others.
     """
-    corrected = revisions.select(*FLOW_KEY).distinct().withColumn("revised", F.lit(True))
-    scored = KeyedTable(corrected).join_to(score_flows(flows), FLOW_KEY, "left")
+    scored = score_flows(flows, revisions, min_slice_rows)
     ranking = {"_urgency": -as_figure("score"), "_copy": F.monotonically_increasing_id()}
-    cases = checkpointed(scored.fillna(False, "revised").withColumns(ranking))
+    cases = scored.withColumns(ranking)
+    probe = Probe.of(cases)
+
+    def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Whatever can be derived again within a slice is not shuffled."""
+        narrow = gathered(rows.drop("score", "reason", *ranking), keys, probe.row_count)
+        return narrow.select("*", *_verdict()).withColumns(ranking)
+
     order = ["revised", "_urgency", *FLOW_COLUMNS[1:], "_copy"]
-    hot = find_hot_groups(cases, ["t"], order, min_slice_rows=min_slice_rows)
+    hot = find_hot_groups(cases, ["t"], order, probe, min_slice_rows)
     pos = (F.col("rows_before") + 1).alias("pos")
-    return with_places(cases, ["t"], order, hot).select(pos, *scored.columns)
+    return with_places(cases, ["t"], order, hot, gather=gather).select(pos, *scored.columns)
+
+
+def _with_signals(flows: DataFrame, price_level: Column) -> DataFrame:
+    """A flow without a product belongs to no link, and so has no signals."""
+    value, quantity = (F.when(is_positive(x) & F.col("k").isNotNull(), F.log(x)) for x in "vq")
+    price = value - quantity - price_level
+    return flows.withColumns({"value": value, "quantity": quantity, "price": price})
+
 
+def _with_link_history(rows: DataFrame, levels: KeyedTable, min_slice_rows: int) -> DataFrame:
+    """Add the product's ``median``, the link's moments, and whether the key has been ``revised``.
 
-def _moments(signal: str) -> Column:
+    Links are nearly as many as flows, so one shuffle of the bare rows costs far less than a table
+    of links and a join with it. Only links too large for a task are summed and joined.
+    """
+
+    def signals(part: DataFrame) -> DataFrame:
+        return _with_signals(levels.join_to(part, ["k"], "left"), F.col("median"))
+
+    probe = Probe.of(rows)
+    hot = find_hot_groups(rows, LINK, probe=probe, min_slice_rows=min_slice_rows)
+    ordinary = rows if hot is None else join_null_safe(rows, hot.table, LINK, "left_anti")
+    link, key = Window.partitionBy("k", "i", "j"), Window.partitionBy("k", "i", "j", "t")
+    histories = (
+        signals(gathered(ordinary, LINK, probe.row_count))
+        .withColumn("revised", F.max("_is_revision").over(key))
+        .select("*", *(_moments(name, link) for name in SIGNALS))
+    )
+    if hot is None:
+        return histories
+    large = signals(join_null_safe(rows, hot.table, LINK, "left_semi"))
+    links = KeyedTable(large.groupBy(*LINK).agg(*map(_moments, SIGNALS)))
+    keys = KeyedTable(large.groupBy(*FLOW_KEY).agg(F.max("_is_revision").alias("revised")))
+    return histories.unionByName(links.join_to(keys.join_to(large, FLOW_KEY), LINK))
+
+
+def _moments(signal: str, window: WindowSpec | None = None) -> Column:
     x = F.col(signal)
-    parts = F.count(x).alias("n"), F.sum(x).alias("sum"), F.sum(x * x).alias("squares")
+    sums = {"n": F.count(x), "sum": F.sum(x), "squares": F.sum(x * x)}
+    parts = [(part.over(window) if window else part).alias(name) for name, part in sums.items()]
     return F.struct(*parts).alias(f"{signal}_moments")
 
 
 def _pooled_variance(signal: str) -> Column:
-    link = F.col(f"{signal}_moments")
-    scatter = F.sum(link["squares"] - F.try_divide(link["sum"] ** 2, link["n"]))
-    freedom = F.sum(F.greatest(link["n"] - 1, F.lit(0)))
-    return F.coalesce(F.try_divide(scatter, freedom), F.lit(1.0)).alias(signal)
+    """Each flow adds its share of its link's scatter and degrees of freedom."""
+    x, link = F.col(signal), F.col(f"{signal}_moments")
+    scatter = F.sum((x - F.try_divide(link["sum"], link["n"])) ** 2)
+    freedom = F.sum(F.when(x.isNotNull(), F.try_divide(link["n"] - 1, link["n"])))
+    return F.coalesce(F.try_divide(scatter, F.rint(freedom)), F.lit(1.0)).alias(signal)
+
+
+def _verdict() -> tuple[Column, Column]:
+    """The ``score`` and ``reason`` of a flow's largest z-score."""
+    worst = F.greatest(
+        *(F.struct(F.abs(f"{name}_z").alias("size"), F.lit(name).alias("name")) for name in SIGNALS)
+    )
+    return worst["size"].alias("score"), F.when(worst["size"] > 0, worst["name"]).alias("reason")
 
 
 def _surprise(signal: str, pooled_variance: float) -> Column:
