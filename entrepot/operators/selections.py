@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entrepot.functions.measures import is_positive
+from entrepot.scaling.joins import join_null_safe
+from entrepot.scaling.partitions import gathered
+from entrepot.scaling.skew import Probe, find_hot_groups
 
 
 def traded(flows: DataFrame) -> DataFrame:
@@ -46,11 +49,18 @@ def with_year_before(flows: DataFrame, *keys: str) -> DataFrame:
     """Per year and group, the summed ``value`` and the ``previous_value`` of the year before.
 
     Either is null if that year has no rows. Each flow is counted in its own year and the next,
-    which takes one shuffle where a join of two years would take more.
+    which takes one shuffle where a join of two years would take more. Flows are doubled and summed
+    only after it, in tasks of bounded size; just the groups too large for one are summed before.
     """
+    sales = flows.select("t", *keys, "v")
+    probe = Probe.of(sales)
+    if hot := find_hot_groups(sales, keys, probe=probe):
+        large = value_by(join_null_safe(sales, hot.table, keys, "left_semi"), "t", *keys)
+        sales = join_null_safe(sales, hot.table, keys, "left_anti").union(large)
     years = "stack(2, t, v, NULL, t + 1, NULL, v) AS (t, value, previous_value)"
     return (
-        flows.selectExpr(*keys, years)
+        gathered(sales, keys, probe.row_count)
+        .selectExpr(*keys, years)
         .groupBy("t", *keys)
         .agg(F.sum("value").alias("value"), F.sum("previous_value").alias("previous_value"))
     )
