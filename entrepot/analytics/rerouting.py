@@ -1,12 +1,24 @@
 """Trade that may have been rerouted: direct sales fall while both legs via a third country rise."""
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entrepot.functions.measures import as_figure, or_zero
 from entrepot.operators.selections import cross_border, traded_products, with_year_before
+from entrepot.scaling.partitions import ROWS_PER_TASK, gathered
 from entrepot.schemas import LINK, STRATUM
-from entrepot.storage.versions import years_of
+
+# A task follows about this many first legs at a time, which bounds its memory.
+LEGS_PER_STEP = 1 << 18
+
+SUBTOTALS = (
+    "t long, i long, j long, fall double, rerouted double, detours long, "
+    "via array<long>, size array<double>"
+)
 
 
 def trade_rerouting(flows: DataFrame) -> DataFrame:
@@ -16,16 +28,14 @@ def trade_rerouting(flows: DataFrame) -> DataFrame:
     whose own sales of it to the importer rose. Its size is the smallest of the fall and both rises.
     ``main_via`` is the country with the largest detours, ties going to the smaller code.
     """
-    sizes = F.aggregate("detours.size", F.lit(0.0), lambda total, size: total + size)
+    amounts = ("fall", "rerouted", "detours")
     is_first = F.coalesce("pos", F.lit(0)) == 0
     return (
-        _falling_links(cross_border(traded_products(flows)))
-        .withColumn("rerouted", F.least("fall", sizes))
-        .select(*STRATUM, "fall", "rerouted", F.posexplode_outer("detours"))
+        _route_subtotals(cross_border(traded_products(flows)))
+        .select(*STRATUM, *amounts, F.posexplode_outer(F.arrays_zip("via", "size")))
         .groupBy(*STRATUM, "col.via")
         .agg(
-            *(F.sum(F.when(is_first, F.col(name))).alias(name) for name in ("fall", "rerouted")),
-            F.count("pos").alias("detours"),
+            *(F.sum(F.when(is_first, F.col(name))).alias(name) for name in amounts),
             as_figure(F.sum("col.size")).alias("size"),
         )
         .groupBy(*STRATUM)
@@ -38,30 +48,79 @@ def trade_rerouting(flows: DataFrame) -> DataFrame:
     )
 
 
-def _falling_links(sales: DataFrame) -> DataFrame:
-    """Each falling link with its ``detours``.
+def _route_subtotals(sales: DataFrame) -> DataFrame:
+    """Each route's sums over a batch of products, with the ``size`` of its detours per ``via``.
 
-    A link meets the lists of rising links that leave its exporter and that reach its importer, each
-    with one entry per country at most. That takes one shuffle, and no two-step path is ever a row.
+    Detours multiply faster than flows as trade gets denser. Each stays within one year and product,
+    so a task finds and sums those of its batch, and no detour is ever sorted or shuffled.
     """
-    years = years_of(sales)
-    change = F.col("change")
-
-    def rises(end: str, other_end: str) -> Column:
-        rising = F.collect_list(F.when(change > 0, F.struct(other_end, "change")))
-        return F.map_from_entries(rising.over(Window.partitionBy("t", "k", end)))
-
-    def detour(via: Column) -> Column:
-        size = F.least(-change, F.col("leaving")[via], F.col("reaching")[via])
-        return F.struct(via.alias("via"), size.alias("size"))
-
-    shared = F.array_intersect(F.map_keys("leaving"), F.map_keys("reaching"))
-    return (
+    years = dict(sales.groupBy("t").count().collect())
+    row_count, batches = sum(years.values()), max(years.values(), default=0) // ROWS_PER_TASK + 1
+    changes = (
         with_year_before(sales, *LINK)
         .where(F.col("t").isin([year for year in years if year - 1 in years]))
-        .withColumn("change", as_figure(or_zero("value") - or_zero("previous_value")))
-        .repartition("t", "k")
-        .withColumns({"leaving": rises("i", "j"), "reaching": rises("j", "i")})
-        .where(change < 0)
-        .select(*STRATUM, (-change).alias("fall"), F.transform(shared, detour).alias("detours"))
+        .select(
+            *(F.col(name).cast("long") for name in STRATUM),
+            "k",
+            as_figure(or_zero("value") - or_zero("previous_value")).alias("change"),
+            F.pmod(F.xxhash64("k"), F.lit(batches)).alias("batch"),
+        )
     )
+    in_batches = gathered(changes, ["t", "batch"], row_count).groupBy("t", "batch")
+    subtotals = in_batches.applyInArrow(lambda batch: _sum_detours(batch), SUBTOTALS)
+    return gathered(subtotals, STRATUM, row_count)
+
+
+def _sum_detours(batch: pa.Table) -> pa.Table:
+    """The subtotals of one batch. A route whose links take several steps has a row for each."""
+    codes, ends = np.unique([batch["i"].to_numpy(), batch["j"].to_numpy()], return_inverse=True)
+    (i, j), n, change = ends.reshape(2, -1), len(codes), batch["change"].to_numpy()
+    k = batch["k"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
+    # Adding a country to these numbers the link to it from the exporter, or on to the importer.
+    leaving, reaching, route = (k * n + i) * n, (k * n + j) * n, i * n + j
+    first_legs, first_rises = _rising(leaving + j, change)
+    second_legs, second_rises = _rising(reaching + i, change)
+
+    def subtotals(links: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.Table:
+        owner, fall = np.repeat(np.arange(len(links)), counts), -change[links]
+        first = np.arange(len(owner)) + (starts + counts - np.cumsum(counts))[owner]
+        wanted = first_legs[first] + (reaching[links] - leaving[links])[owner]
+        second = np.searchsorted(second_legs[:-1], wanted)
+        found = np.flatnonzero(second_legs[second] == wanted)
+        owner, first, second = owner[found], first[found], second[found]
+        size = np.minimum(fall[owner], np.minimum(first_rises[first], second_rises[second]))
+
+        routes, row = np.unique(route[links], return_inverse=True)
+        ways, way = np.unique(row[owner] * n + first_legs[first] % n, return_inverse=True)
+        bounds = np.searchsorted(ways, np.arange(len(routes) + 1) * n)
+        return pa.table(
+            {
+                "t": pa.repeat(batch["t"][0], len(routes)),
+                "i": codes[routes // n],
+                "j": codes[routes % n],
+                "fall": _sums(fall, row, len(routes)),
+                "rerouted": _sums(fall.clip(max=_sums(size, owner, len(links))), row, len(routes)),
+                "detours": np.bincount(row[owner], minlength=len(routes)),
+                "via": pa.ListArray.from_arrays(bounds, codes[ways % n]),
+                "size": pa.ListArray.from_arrays(bounds, _sums(size, way, len(ways))),
+            }
+        )
+
+    falling = np.flatnonzero(change < 0)
+    falling = falling[np.argsort(route[falling], kind="stable")]
+    starts = np.searchsorted(first_legs, leaving[falling])
+    counts = np.searchsorted(first_legs, leaving[falling] + n) - starts
+    cuts = np.flatnonzero(np.diff(np.cumsum(counts) // LEGS_PER_STEP)) + 1
+    steps = [slice(*step) for step in pairwise([0, *cuts, len(falling)])]
+    return pa.concat_tables(subtotals(falling[step], starts[step], counts[step]) for step in steps)
+
+
+def _rising(links: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted numbers of the links that rise, and their rises."""
+    rising = np.flatnonzero(change > 0)
+    rising = rising[np.argsort(links[rising])]
+    return links[rising], change[rising]
+
+
+def _sums(amounts: np.ndarray, groups: np.ndarray, group_count: int) -> np.ndarray:
+    return np.bincount(groups, amounts, group_count).astype(np.float64)
