@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from entrepot.functions.columns import named
 from entrepot.functions.measures import or_zero, sample_quota, total
 from entrepot.scaling.joins import join_null_safe
+from entrepot.scaling.partitions import gathered
 from entrepot.scaling.skew import MIN_SLICE_ROWS, Probe, find_hot_groups
 from entrepot.schemas import STRATUM
 from entrepot.session import shuffle_partitions
@@ -48,21 +49,23 @@ class StratifiedSampler:
 
     def draw(self, rows: DataFrame, probe: Probe | None = None) -> DataFrame:
         """The drawn rows, with the size of their stratum in ``stratum_rows``."""
+        probe = probe or Probe.of(rows)
         hot = find_hot_groups(rows, self.strata, probe=probe, min_slice_rows=self.min_slice_rows)
         if hot is None:
-            return self._draw_ordinary(rows)
+            return self._draw_ordinary(rows, probe.row_count)
         ordinary = join_null_safe(rows, hot.table, self.strata, "left_anti")
         large = join_null_safe(rows, hot.table, self.strata)
-        return self._draw_ordinary(ordinary).unionByName(self._draw_hot(large, rows.columns))
+        drawn = self._draw_ordinary(ordinary, probe.row_count)
+        return drawn.unionByName(self._draw_hot(large, rows.columns, probe.row_count))
 
-    def _draw_ordinary(self, rows: DataFrame) -> DataFrame:
+    def _draw_ordinary(self, rows: DataFrame, row_count: int) -> DataFrame:
         """One shuffle brings each stratum together; all further steps stay in its task."""
         columns = [named(name) for name in rows.columns]
         # Spark sorts fastest on the first key, so a hash that tells strata apart goes in front.
         stratum = Window.partitionBy("_hash", *self.strata).orderBy(_by_ticket(rows.columns))
         whole = stratum.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return (
-            rows.repartition(*self.strata)
+            gathered(rows, self.strata, row_count)
             .groupBy(columns)
             .agg(F.count("*").alias("_copies"))
             .select(*columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy"))
@@ -76,7 +79,7 @@ class StratifiedSampler:
             .drop("_rank")
         )
 
-    def _draw_hot(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    def _draw_hot(self, rows: DataFrame, names: Sequence[str], row_count: int) -> DataFrame:
         """Cut each stratum's ticket range into slices, and sort only those inside the quota."""
         columns = [named(name) for name in names]
         run_starts = F.sequence(F.lit(1), "_copies", F.lit(COPIES_PER_RUN))
@@ -103,8 +106,9 @@ class StratifiedSampler:
             .drop("count")
         )
         in_slice = Window.partitionBy(slice_keys).orderBy(_by_ticket(names))
+        candidates = join_null_safe(tickets, F.broadcast(wanted), slice_keys)
         return (
-            join_null_safe(tickets, F.broadcast(wanted), slice_keys)
+            gathered(candidates, slice_keys, row_count)
             .withColumn("_rank", F.row_number().over(in_slice))
             .where(F.col("_rank") <= F.col("_wanted"))
             .select(*columns, "stratum_rows")

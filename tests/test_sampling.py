@@ -11,6 +11,7 @@ from entrepot.operators.enrichment import enrich, sample_enriched
 from entrepot.operators.sampling import COPIES_PER_RUN, StratifiedSampler, stratified_sample
 from entrepot.queries import samples
 from entrepot.sources.dataset import Dataset
+from entrepot.storage.workspace import scratch_table
 from tests.support import assert_same_rows, flows_of
 
 
@@ -107,3 +108,12 @@ def test_weighted_estimates_are_within_their_standard_error(spark, request, data
         assert row.flow_rows == sum(n for _, n, _ in strata)
         true_value = sum(sum(values) for values, _, _ in strata)
         assert abs(row.estimated_value - true_value) <= 6 * variance**0.5 + 1e-6
+
+
+def test_a_large_input_is_drawn_in_small_tasks_whatever_the_session_says(spark, settings):
+    settings("spark.sql.shuffle.partitions", "1")
+    flows = spark.range(500_000).selectExpr("0L AS t", "0L AS i", "id % 1000 AS j", "id AS v")
+    by_task = stratified_sample(scratch_table(flows), 0.25).groupBy(F.spark_partition_id()).count()
+    drawn = [size for _, size in by_task.collect()]
+    assert sum(drawn) == 125_000
+    assert max(drawn) <= 100_000
