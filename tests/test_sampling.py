@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from entrepot.operators.cleaning import fill_measures
 from entrepot.operators.enrichment import enrich, sample_enriched
-from entrepot.operators.sampling import COPIES_PER_RUN, StratifiedSampler, stratified_sample
+from entrepot.operators.sampling import (
+    COPIES_PER_RUN,
+    StratifiedSampler,
+    stratified_sample,
+    weighted_sample,
+)
 from entrepot.queries import samples
 from entrepot.sources.dataset import Dataset
 from entrepot.storage.workspace import scratch_table
@@ -117,3 +122,15 @@ def test_a_large_input_is_drawn_in_small_tasks_whatever_the_session_says(spark,
     drawn = [size for _, size in by_task.collect()]
     assert sum(drawn) == 125_000
     assert max(drawn) <= 100_000
+
+
+@pytest.mark.parametrize("strata", [1, 1000], ids=["hot", "ordinary"])
+def test_a_large_weighted_sample_is_drawn_in_small_tasks(spark, settings, strata):
+    settings("spark.sql.shuffle.partitions", "2")
+    settings("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    flows = spark.range(500_000).selectExpr("0L AS t", "0L AS i", f"id % {strata} AS j", "id AS v")
+    sample = weighted_sample(scratch_table(flows), 0.5)
+    by_task = sample.groupBy(F.spark_partition_id()).sum("weight")
+    stood_for = [weight for _, weight in by_task.collect()]
+    assert sum(stood_for) == 500_000
+    assert max(stood_for) <= 400_000
