@@ -2,6 +2,8 @@
 
 import csv
 import io
+import re
+from itertools import product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -66,3 +68,10 @@ def test_missing_tokens_are_case_sensitive(spark):
 def test_storable_names_are_unique_in_any_case():
     names = storable_names(["a", "A", "", "a", "k"], taken=["K"])
     assert names == ["a", "A_2", "unnamed", "a_3", "k_2"]
+
+
+def test_unquoting_takes_stray_quotes_in_any_place(spark):
+    # The broken fields are made up for this test.
+    texts = ['"' + "".join(rest) for size in range(7) for rest in product('"é\n', repeat=size)]
+    expected = {text: re.sub(r'\A"|"\Z|"(")', r"\1", text) for text in texts}
+    assert evaluate(spark, fields.unquote, texts) == expected

@@ -10,8 +10,9 @@ from entrepot.operators.cleaning import missing_token_counts
 from entrepot.plans.folder_run import process_folder
 from entrepot.plans.quarantine import quarantine_folder
 from entrepot.sources import flow_files, lookup_files
-from entrepot.sources.flow_lines import MAX_RECORD_PATTERNS
+from entrepot.sources.flow_lines import MAX_RECORD_PATTERNS, FlowLines
 from entrepot.sources.folder import ReleaseFolder, Role
+from entrepot.sources.pieces import PIECE_BYTES
 from tests.folders import LOOKUPS, RELEASE, write_files
 from tests.support import assert_same_rows
 
@@ -222,3 +223,21 @@ def test_quoted_line_breaks_stay_in_a_flow_files_fields(spark, release_folder, t
     rescue = quarantine_folder(folder, str(tmp_path / "out"))
     assert_same_rows(rescue.accepted.select("note"), [(note,)] * 2)
     assert_same_rows(rescue.quarantined, [("TRADE_HS_b.csv", '"cut\noff"', "field_count")])
+
+
+def test_a_large_file_that_opens_with_line_breaks_is_checked_in_one_pass(
+    spark, release_folder, monkeypatch
+):
+    note, count = 'two\r\n""lines""'.ljust(1000, "x"), PIECE_BYTES // 1000
+    text = "t,i,j,k,v,q,note\n" + f'2020,1,2,"01",1.5,,"{note}"\n' * count + '1,2,3,"a,1",2,"b"\n'
+    passes = []
+
+    def recorded(*arguments) -> FlowLines:
+        passes.append(FlowLines(*arguments))
+        return passes[-1]
+
+    monkeypatch.setattr(flow_files, "FlowLines", recorded)
+    (check,) = flow_files.check_files(spark, release_folder({"TRADE_HS.csv": text}).csv_files())
+    assert (check.record_count, check.bad_record_count, len(passes)) == (count + 1, 1, 1)
+    # Only the header and the bad record are split into fields.
+    assert passes[0].faults().where("line IS NOT NULL").count() == 2
