@@ -8,6 +8,7 @@ texts, which is as exact and only slower.
 import json
 import os
 import re
+import string
 from array import array
 from collections.abc import Callable
 from itertools import chain, pairwise
@@ -37,6 +38,17 @@ WORDWISE_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 
+# The pre-tokens of word-level BPE. None of them goes on from a letter or number to a symbol.
+WORD_LEVEL_SPLIT = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+
+# In UTF-8, no combining mark starts with a lower byte.
+FIRST_MARK_BYTE = 0xCC
+
 Splitter = Callable[[pa.Array], Spans]
 
 
@@ -128,6 +140,8 @@ def _splitter(tokenizer: Tokenizer, config: dict) -> Splitter:
     kept = [span for _, span in tokenizer.pre_tokenizer.pre_tokenize_str("a b\t\n\v\f\r c")]
     wordwise = all(step in WORDWISE_NORMALIZERS for step in normalizers)
     if wordwise and kept == [(0, 1), (2, 3), (9, 10)] and not re.search(r"\s", "".join(specials)):
+        if cutter.get("pretokenizers", [cutter])[0] == WORD_LEVEL_SPLIT:
+            return _WordLevelSplitter(specials, {"type": "Lowercase"} in normalizers)
         return split_words
     return _whole_texts
 
@@ -137,6 +151,43 @@ def _whole_texts(texts: pa.Array) -> Spans:
     return Spans(data, offsets[:-1], offsets[1:], np.arange(len(offsets)))
 
 
+class _WordLevelSplitter:
+    """Words without the punctuation after them, in lower case if the tokenizer ignores case.
+
+    "Word", "word," and "word." then need one call of the library between them. Only ASCII is cut
+    or lowered, and never a special token or a capital that might combine with a mark after it.
+    """
+
+    def __init__(self, specials: list[str], ignores_case: bool):
+        self._specials = [special.encode().lower() for special in specials]
+        self._ignores_case = ignores_case
+        classes = {
+            **dict.fromkeys(string.ascii_letters + string.digits, LETTER),
+            **dict.fromkeys(string.punctuation, SYMBOL),
+            **dict.fromkeys(string.whitespace, SPACE),
+        }
+        self._classes = bytes(classes.get(chr(byte), UNSEEN) for byte in range(256))
+
+    def __call__(self, texts: pa.Array) -> Spans:
+        data, offsets = utf8(texts)
+        lowered, plain = data.tobytes().lower(), np.ones(len(data), bool)
+        for special in self._specials:
+            at = -1
+            while (at := lowered.find(special, at + 1)) >= 0:
+                plain[at : at + len(special)] = False
+
+        classes = np.frombuffer(lowered.translate(self._classes), np.uint8)
+        in_word, cut = classes != SPACE, np.zeros(len(data) + 1, bool)
+        cut[1:-1] = (classes[:-1] == LETTER) & (classes[1:] == SYMBOL) & plain[1:]
+        cut[1:-1] |= in_word[:-1] != in_word[1:]
+        cut[offsets] = True
+        starts, ends = np.flatnonzero(cut[:-1] & in_word), np.flatnonzero(cut[1:] & in_word) + 1
+        if self._ignores_case:
+            plain[:-1] &= data[1:] < FIRST_MARK_BYTE
+            data = np.where(plain, np.frombuffer(lowered, np.uint8), data)
+        return Spans(data, starts, ends, np.searchsorted(starts, offsets))
+
+
 class _ByteLevelSplitter:
     """The cuts of byte-level BPE: between letters, numbers, symbols and white space.
 

@@ -61,6 +61,18 @@ def test_byte_level_pieces_are_the_pretokens():
     assert pieces.strings(np.arange(len(pieces.starts))) == expected
 
 
+def test_spellings_of_a_word_share_one_word_level_piece():
+    pieces = encoder(VOCABULARIES[1]).split(pa.array(["Word, word. WORD!! word's"]))
+    expected = ["word", ",", "word", ".", "word", "!!", "word", "'s"]
+    assert pieces.strings(np.arange(len(pieces.starts))) == expected
+
+
+def test_lowering_leaves_special_tokens_and_marked_capitals_alone():
+    parts = [*"JIsS1'!= \u030c\u0307\u0338", "RE", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = [a + b + c + d for a in parts for b in parts for c in parts for d in parts]
+    assert_encodes_like_the_library(VOCABULARIES[1], texts)
+
+
 @pytest.mark.parametrize("entries", [1, 4096])
 def test_counts_do_not_depend_on_the_broadcast_table(odd_docs, entries):
     counted = count_tokens(odd_docs, vocabulary_file(VOCABULARIES[0]), entries)
