@@ -6,7 +6,7 @@ as separate rows, and does not depend on the order or partitioning of the input
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,6 @@ from entrepot.scaling.joins import join_null_safe
 from entrepot.scaling.partitions import gathered
 from entrepot.scaling.skew import MIN_SLICE_ROWS, Probe, find_hot_groups
 from entrepot.schemas import STRATUM
-from entrepot.session import shuffle_partitions
 
 DEFAULT_SEED = 42
 
@@ -56,7 +55,7 @@ class StratifiedSampler:
         ordinary = join_null_safe(rows, hot.table, self.strata, "left_anti")
         large = join_null_safe(rows, hot.table, self.strata)
         drawn = self._draw_ordinary(ordinary, probe.row_count)
-        return drawn.unionByName(self._draw_hot(large, rows.columns, probe.row_count))
+        return drawn.unionByName(self._draw_hot(large, rows.columns, probe))
 
     def _draw_ordinary(self, rows: DataFrame, row_count: int) -> DataFrame:
         """One shuffle brings each stratum together; all further steps stay in its task."""
@@ -65,10 +64,7 @@ class StratifiedSampler:
         stratum = Window.partitionBy("_hash", *self.strata).orderBy(_by_ticket(rows.columns))
         whole = stratum.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return (
-            gathered(rows, self.strata, row_count)
-            .groupBy(columns)
-            .agg(F.count("*").alias("_copies"))
-            .select(*columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy"))
+            _number_copies(rows, self.strata, row_count)
             .select(*columns, self._ticket(rows.columns), F.xxhash64(*self.strata).alias("_hash"))
             .select(
                 *columns,
@@ -79,18 +75,11 @@ class StratifiedSampler:
             .drop("_rank")
         )
 
-    def _draw_hot(self, rows: DataFrame, names: Sequence[str], row_count: int) -> DataFrame:
+    def _draw_hot(self, rows: DataFrame, names: Sequence[str], probe: Probe) -> DataFrame:
         """Cut each stratum's ticket range into slices, and sort only those inside the quota."""
         columns = [named(name) for name in names]
-        run_starts = F.sequence(F.lit(1), "_copies", F.lit(COPIES_PER_RUN))
-        run_end = F.least(F.col("_run") + (COPIES_PER_RUN - 1), "_copies")
         tickets = (
-            rows.groupBy(*columns, "_slices")
-            .agg(F.count("*").alias("_copies"))
-            .withColumn("_run", F.explode(run_starts))
-            # Runs are tiny until exploded, so adaptive execution must not merge their partitions.
-            .repartition(shuffle_partitions(rows.sparkSession), *columns, "_run")
-            .withColumn("_copy", F.explode(F.sequence("_run", run_end)))
+            self._number_hot_copies(rows, names, probe)
             .select(*columns, "_slices", self._ticket(names))
             .withColumn("_slice", F.floor(F.col("_ticket") / 2.0**64 * F.col("_slices")))
         )
@@ -108,12 +97,29 @@ class StratifiedSampler:
         in_slice = Window.partitionBy(slice_keys).orderBy(_by_ticket(names))
         candidates = join_null_safe(tickets, F.broadcast(wanted), slice_keys)
         return (
-            gathered(candidates, slice_keys, row_count)
+            gathered(candidates, slice_keys, probe.row_count)
             .withColumn("_rank", F.row_number().over(in_slice))
             .where(F.col("_rank") <= F.col("_wanted"))
             .select(*columns, "stratum_rows")
         )
 
+    def _number_hot_copies(self, rows: DataFrame, names: Sequence[str], probe: Probe) -> DataFrame:
+        """A hot stratum fits no task, so its copies are brought together by a hash of their values.
+
+        Counting them before that shuffle would hold every distinct row of a file split in memory.
+        Only the few rows with too many copies for one task are counted there.
+        """
+        row_hash = F.hash(*map(named, names)).alias("_row")
+        hashed = rows.select("*", row_hash)
+        hashes = replace(probe, sample=lambda share: probe.sample(share).select(row_hash))
+        hot = find_hot_groups(hashed, ["_row"], probe=hashes, min_slice_rows=self.min_slice_rows)
+        if hot is None:
+            return _number_copies(hashed, ["_row"], probe.row_count)
+        rare = join_null_safe(hashed, hot.table, ["_row"], "left_anti")
+        frequent = join_null_safe(hashed, hot.table, ["_row"], "left_semi")
+        numbered = _number_copies(rare, ["_row"], probe.row_count)
+        return numbered.unionByName(_number_in_runs(frequent, ["_row"], probe.row_count))
+
     def _ticket(self, names: Sequence[str]) -> Column:
         # The hash skips nulls, so flags tell rows apart whose nulls are in different columns.
         columns = [named(name) for name in sorted(names)]
@@ -122,6 +128,28 @@ class StratifiedSampler:
         return F.xxhash64(seed, "_copy", *columns, *null_flags).alias("_ticket")
 
 
+def _number_copies(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Number identical rows from 1 in ``_copy``, after gathering them by some of their columns."""
+    columns = [named(name) for name in rows.columns]
+    return (
+        gathered(rows, keys, row_count)
+        .groupBy(columns)
+        .agg(F.count("*").alias("_copies"))
+        .select(*columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy"))
+    )
+
+
+def _number_in_runs(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Like :func:`_number_copies`, for a few distinct rows with very many copies each."""
+    columns = [named(name) for name in rows.columns]
+    run_starts = F.sequence(F.lit(1), "_copies", F.lit(COPIES_PER_RUN))
+    run_end = F.least(F.col("_run") + (COPIES_PER_RUN - 1), "_copies")
+    counted = rows.groupBy(columns).agg(F.count("*").alias("_copies"))
+    runs = counted.withColumn("_run", F.explode(run_starts))
+    copy = F.explode(F.sequence("_run", run_end)).alias("_copy")
+    return gathered(runs, [*keys, "_run"], row_count).select(*columns, copy)
+
+
 def _by_ticket(names: Sequence[str]) -> list[Column]:
     """Ticket order, with the rows' values settling hash collisions."""
     return [named(name) for name in ("_ticket", *sorted(names))]
@@ -147,18 +175,21 @@ def weighted_sample(flows: DataFrame, fraction: float, seed: int = DEFAULT_SEED)
 
 
 def estimate_yearly_totals(sample: DataFrame) -> DataFrame:
-    """Unbiased yearly totals from a :func:`weighted_sample` alone."""
+    """Unbiased yearly totals from a :func:`weighted_sample` alone.
+
+    Strata can be nearly as many as rows, but they share a few weights, so rows are summed by
+    weight. A stratum's weights add up to its size, a whole number that rounding restores exactly.
+    """
     return (
-        sample.groupBy(*STRATUM)
+        sample.groupBy("t", "weight")
         .agg(
             F.count("*").alias("drawn"),
-            F.max("stratum_rows").alias("stratum_rows"),
             F.sum(or_zero("v") * F.col("weight")).alias("estimate"),
         )
         .groupBy("t")
         .agg(
             F.sum("drawn").alias("sample_rows"),
-            F.sum("stratum_rows").alias("flow_rows"),
+            F.sum(F.round(F.col("drawn") * F.col("weight")).cast("long")).alias("flow_rows"),
             F.sum("estimate").alias("estimated_value"),
         )
     )

@@ -116,7 +116,8 @@ def process_folder(
     is_parquet = file_format == "parquet"
     if use_sample:
         record_count = sum(check.record_count for check in checks if check.sound)
-        probe = Probe(record_count, partial(read_sound_files, spark, sound))
+        read_share = partial(read_sound_files, spark, sound)
+        probe = Probe(record_count, lambda share: fill_measures(read_share(share)))
         data = sample_enriched(flows, countries, products, sampler, probe)
         data = rows = data if is_parquet else checkpointed(data)
     else:

@@ -11,12 +11,14 @@ from entrepot.operators.enrichment import enrich, sample_enriched
 from entrepot.operators.sampling import (
     COPIES_PER_RUN,
     StratifiedSampler,
+    estimate_yearly_totals,
     stratified_sample,
     weighted_sample,
 )
 from entrepot.queries import samples
 from entrepot.sources.dataset import Dataset
 from entrepot.storage.workspace import scratch_table
+from tests.costs import measured
 from tests.support import assert_same_rows, flows_of
 
 
@@ -134,3 +136,33 @@ def test_a_large_weighted_sample_is_drawn_in_small_tasks(spark, settings, strata
     stood_for = [weight for _, weight in by_task.collect()]
     assert sum(stood_for) == 500_000
     assert max(stood_for) <= 400_000
+
+
+def test_copies_in_a_hot_stratum_are_counted_in_small_tasks(spark, settings):
+    settings("spark.sql.shuffle.partitions", "1")
+    flows = spark.range(0, 500_000, 1, 1).selectExpr("0L AS t", "0L AS i", "0L AS j", "id / 2 AS v")
+    sample = weighted_sample(flows, 0.001)
+    tasks = measured(sample, "Exchange", "numPartitions")
+    records = measured(sample, "Exchange", "shuffleRecordsWritten")
+    assert max(rows / n for rows, n in zip(records, tasks, strict=True)) <= 400_000
+    assert [row.weight for row in sample.collect()] == [1000] * 500
+
+
+def test_very_frequent_rows_are_counted_before_they_are_shuffled(spark):
+    copy = "element_at(array(0D, -0D, double('NaN'), NULL), int(id % 4) + 1)"
+    flows = spark.range(100_000).selectExpr(
+        "0L AS t", "0L AS i", "0L AS j", f"if(id < 500, id % 200, {copy}) AS `v.usd`"
+    )
+    sliced = StratifiedSampler(0.01, min_slice_rows=1000).draw(flows)
+    assert sum(measured(sliced, "Exchange", "shuffleRecordsWritten")) < 10_000
+    assert_same_rows(sliced, StratifiedSampler(0.01, min_slice_rows=10**9).draw(flows))
+
+
+def test_estimates_keep_no_total_for_each_stratum(spark):
+    flows = spark.range(6000).selectExpr(
+        "0L AS t", "0L AS i", "id AS j", "explode(array_repeat(2D, int(id % 30) + 1)) AS v"
+    )
+    estimates = estimate_yearly_totals(scratch_table(weighted_sample(flows, 0.25)))
+    assert sum(measured(estimates, "Exchange", "shuffleRecordsWritten")) < 1000
+    drawn = 200 * sum(max(1, round(size / 4)) for size in range(1, 31))
+    assert_same_rows(estimates, [(0, drawn, 93_000, 186_000.0)])
