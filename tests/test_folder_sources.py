@@ -13,6 +13,7 @@ from entrepot.sources import flow_files, lookup_files
 from entrepot.sources.flow_lines import MAX_RECORD_PATTERNS, FlowLines
 from entrepot.sources.folder import ReleaseFolder, Role
 from entrepot.sources.pieces import PIECE_BYTES
+from tests.costs import measured
 from tests.folders import LOOKUPS, RELEASE, write_files
 from tests.support import assert_same_rows
 
@@ -241,3 +242,31 @@ def test_a_large_file_that_opens_with_line_breaks_is_checked_in_one_pass(
     assert (check.record_count, check.bad_record_count, len(passes)) == (count + 1, 1, 1)
     # Only the header and the bad record are split into fields.
     assert passes[0].faults().where("line IS NOT NULL").count() == 2
+
+
+def test_large_files_are_read_by_the_cuts_that_their_check_found(spark, release_folder):
+    note, count = 'two\r\n"lines" é'.ljust(1000, "x"), PIECE_BYTES // 1000
+    header, quoted = "t,i,j,k,v,q,note\n", note.replace('"', '""')
+    record, odd = f'2020,1,2,"01",1.5,,"{quoted}"\n', '\n  \n2021,1,2,,NA,,\n2021,1,2, 7 ,1,2,4" x'
+    texts = {
+        "TRADE_HS_early.csv": header + record * count + odd,
+        "TRADE_HS_late.csv": header + f"2020,1,2,01,1,1,{'x' * 1000}\n" * count + record,
+        "TRADE_HS_bad.csv": header + record * count + "short\n",
+        "TRADE_HS_small.csv": header + record,
+        "TRADE_HS_empty.csv": "",
+    }
+    flows = flow_files.read_flows(spark, release_folder(texts).csv_files())
+    copies = flows.groupBy(flows.columns).count()
+    # Each large sound file comes in two pieces, and no task searches it for cuts again.
+    assert measured(copies, "MapInArrow", "pythonNumRowsReceived") == [2, 2]
+    assert_same_rows(
+        copies,
+        [
+            ("TRADE_HS_early.csv", 2020, 1, 2, "01", 1.5, None, note, count),
+            ("TRADE_HS_early.csv", 2021, 1, 2, None, None, None, None, 1),
+            ("TRADE_HS_early.csv", 2021, 1, 2, "7", 1.0, 2.0, '4" x', 1),
+            ("TRADE_HS_late.csv", 2020, 1, 2, "01", 1.0, 1.0, "x" * 1000, count),
+            ("TRADE_HS_late.csv", 2020, 1, 2, "01", 1.5, None, note, 1),
+            ("TRADE_HS_small.csv", 2020, 1, 2, "01", 1.5, None, note, 1),
+        ],
+    )
