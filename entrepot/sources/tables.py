@@ -13,7 +13,7 @@ from entrepot.functions.fields import MISSING_TOKENS, field_text
 from entrepot.operators.profiling import field_rows, fitting_types, narrowest_type
 from entrepot.sources.folder import CsvFile, with_headers
 from entrepot.sources.outputs import read_feather
-from entrepot.sources.records import read_records
+from entrepot.sources.records import mark_plain, read_records, store_ranges
 from entrepot.storage.files import SharedPath, literal_path
 
 logger = logging.getLogger(__name__)
@@ -45,7 +45,12 @@ def read_table(spark: SparkSession, path: str, *more_paths: str) -> DataFrame:
 def infer_layouts(
     spark: SparkSession, files: Sequence[CsvFile]
 ) -> list[tuple[CsvFile, Layout, int]]:
-    """Each file with its layout and its number of records, from one pass over all of them."""
+    """Each file with its layout and its number of records, from one pass over all of them.
+
+    The returned files remember where their records end, which spares :func:`read_with_layout` the
+    passes that find out.
+    """
+    files = store_ranges(spark, mark_plain(spark, files))
     types, record_counts = defaultdict(dict), defaultdict(int)
     for column in _observed_columns(read_records(spark, files), table=F.col("file_path")):
         types[column.table][column.ordinal] = column.data_type

@@ -1,12 +1,14 @@
 """Profiles, previews, the catalog, conversion and key discovery."""
 
 import os
+from unittest.mock import Mock
 
 import pytest
 
 from entrepot.operators import join_keys, profiling
 from entrepot.plans.catalog import refresh_catalog
 from entrepot.plans.conversion import convert_folder, describe_tables
+from entrepot.sources import pieces, records
 from entrepot.sources.tables import read_table
 from tests.folders import write_files
 from tests.support import assert_same_rows
@@ -106,6 +108,35 @@ def test_converted_tables_equal_the_inferred_csv(spark, tmp_path):
     )
 
 
+def test_converting_searches_large_files_for_their_record_ends_once(spark, tmp_path, monkeypatch):
+    count = pieces.PIECE_BYTES // 1000
+    body = "id,note\n" + f"1,{'x' * 1000}\n" * count
+    # The damaged lines are made up for the test.
+    files = {
+        "plain.csv": f"{body}\n  \nNA,\nshort\n1,2,3\n",
+        "breaks.csv": f'{body}2,"two\n3,lines"\n,"stray\n',
+        "repeats.csv": f"{body}id,note\n",
+        "header.csv": "id\n",
+    }
+    quote_search = Mock(wraps=records.leaves_quote_open)
+    cut_search = Mock(wraps=pieces.record_ranges)
+    monkeypatch.setattr(records, "leaves_quote_open", quote_search)
+    monkeypatch.setattr(pieces, "record_ranges", cut_search)
+    tables = convert_folder(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"))
+    assert_same_rows(
+        describe_tables(spark, tables),
+        [
+            ("plain.csv", 1, "bigint", count + 1, 1, 1.0, 1.0),
+            ("plain.csv", 2, "string", count + 1, 1, None, None),
+            ("breaks.csv", 1, "bigint", count + 2, 1, 1.0, 2.0),
+            ("breaks.csv", 2, "string", count + 2, 0, None, None),
+            *(("repeats.csv", ordinal, "string", count + 1, 0, None, None) for ordinal in (1, 2)),
+            ("header.csv", 1, "string", 0, 0, None, None),
+        ],
+    )
+    assert (quote_search.call_count, cut_search.call_count) == (1, 1)
+
+
 def test_an_unknown_suffix_is_rejected(spark):
     with pytest.raises(ValueError, match="suffix"):
         read_table(spark, "flows.xlsx")
