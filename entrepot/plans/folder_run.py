process_folder_sampled: find hot strata without another scan

Symptom: A sampled run scanned every sound flow file three times, and five times when a stratum was hot.
Evidence: On a folder of 2 million lines, the probe for hot strata read 1,583,681 rows (63 MB) to look at about a thousand of them.
Fix: Validation keeps that small random share of the lines in the shared checkpoint folder as it passes, and the probes read it from there; the drawn sample stays the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 550 -> 525 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 1.89 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 420 -> 420 MB; at 6 GB of input CPU 3035 -> 2944 s, shuffle 5.56 -> 5.55 GB, spill 0.00 -> 0.00 GB, read 22.85 -> 15.21 GB, longest task 47 -> 46 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 681 -> 502 s, shuffle 0.92 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 1.89 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 420 -> 420 MB.

@@ -12,7 +12,7 @@ from entrepot.operators.cleaning import fill_measures
 from entrepot.operators.enrichment import enrich, multiplied, sample_enriched
 from entrepot.operators.sampling import DEFAULT_SEED, StratifiedSampler
 from entrepot.operators.summary import Summary
-from entrepot.scaling.skew import Probe
+from entrepot.scaling.skew import MAX_PROBED_SHARE, Probe
 from entrepot.sinks.formats import check_format, output_base, write_report, write_table
 from entrepot.sources.flow_files import FileCheck, check_files, keep_sound, read_sound_files
 from entrepot.sources.folder import FLOW_MARKER, ReleaseFolder, Role
@@ -104,7 +104,9 @@ def process_folder(
     products, countries = read_products(folder), read_countries(folder)
     on_progress(10, "Read the lookups")
 
-    checks = check_files(spark, folder.csv_files(Role.FLOWS))
+    # The sampler looks for hot strata in a few random lines, which the check keeps as it passes.
+    keep_share = MAX_PROBED_SHARE if use_sample else 0
+    checks = check_files(spark, folder.csv_files(Role.FLOWS), keep_share)
     sound = keep_sound(checks)
     if not sound:
         raise ValueError(f"{input_dir} has no sound flow file")

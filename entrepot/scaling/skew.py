@@ -22,6 +22,7 @@ from entrepot.session import shuffle_partitions
 MIN_SLICE_ROWS = 50_000
 SLICES_PER_PARTITION = 4
 PROBED_ROWS_PER_SLICE = 32
+MAX_PROBED_SHARE = PROBED_ROWS_PER_SLICE / MIN_SLICE_ROWS
 
 # A table of fewer slices is sorted faster than it is probed, even by a single task.
 MIN_SLICES_TO_PROBE = 4

@@ -30,19 +30,29 @@ class Role(StrEnum):
     OTHER = "other"
 
 
+@dataclass(frozen=True)
+class KeptLines:
+    """A stored random ``share`` of some files' lines, each with the ``draw`` below that share."""
+
+    table: DataFrame
+    share: float
+
+
 @dataclass(frozen=True)
 class CsvFile(FileInfo):
     """A listed file with its first line, which is None if the file is empty.
 
     ``multiline`` is set once it is known that a quoted field may span several of its lines.
     ``plain`` says, once known, that no line leaves a quote open and the header does not come again.
-    ``ranges`` is set once the cuts between its records are stored. Files may share that table.
+    ``ranges`` is set once the cuts between its records are stored, and ``kept`` once a sample of
+    its lines is. Files may share those tables.
     """
 
     header: str | None
     multiline: bool = False
     plain: bool | None = None
     ranges: DataFrame | None = field(default=None, compare=False, repr=False)
+    kept: KeptLines | None = field(default=None, compare=False, repr=False)
 
     @cached_property
     def columns(self) -> tuple[str, ...]:

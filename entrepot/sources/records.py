@@ -55,6 +55,17 @@ def read_lines(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
     return lines
 
 
+def sample_lines(spark: SparkSession, files: Sequence[CsvFile], share: float) -> DataFrame:
+    """A random ``share`` of the lines. The files are read only if too few lines were ``kept``."""
+    names = defaultdict(list)
+    for file in files:
+        names[file.kept].append(file.name)
+    if not names or any(kept is None or kept.share < share for kept in names):
+        return read_lines(spark, files).sample(share, seed=0).drop("block")
+    parts = (kept.table.where(F.col("file_path").isin(names[kept])) for kept in names)
+    return reduce(DataFrame.union, parts).where(F.col("draw") < share).drop("draw")
+
+
 def mark_multiline(spark: SparkSession, files: Sequence[CsvFile]) -> list[CsvFile]:
     """The files, with those marked in which some line leaves a quoted field open."""
     return _marked_by(read_lines(spark, files), files)

@@ -3,16 +3,20 @@
 import csv
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from entrepot.cli import main
+from entrepot.operators import sampling
 from entrepot.operators.enrichment import ENRICHED_COLUMNS
 from entrepot.operators.summary import REPORT_SCHEMA
 from entrepot.plans.folder_load import FolderLoad
 from entrepot.plans.folder_run import process_folder, read_run_records
 from entrepot.queries.summaries import top_exporters
+from entrepot.scaling.skew import MIN_SLICE_ROWS, MIN_SLICES_TO_PROBE, find_hot_groups
 from entrepot.sinks.formats import WRITERS
+from entrepot.sources import flow_lines, records
 from entrepot.sources.outputs import read_report
 from entrepot.sources.tables import read_table
 from entrepot.storage.files import SharedPath
@@ -75,6 +79,34 @@ def test_the_default_run_summarises_a_one_percent_sample(spark, tmp_path, rows,
     assert read_report(spark, result.summary_path, REPORT_SCHEMA).first().value == 3 * drawn
 
 
+def test_a_sampled_run_finds_hot_strata_without_a_scan_of_its_own(spark, tmp_path, monkeypatch):
+    copies, header = MIN_SLICES_TO_PROBE * MIN_SLICE_ROWS, "t,i,j,k,v,q\n"
+    # The damaged file is made up for the test.
+    files = {
+        **LOOKUPS,
+        "TRADE_HS_a.csv": header + "2020,1,2,100199,3,1\n" * copies + "2021,9,2,NA,,\n\n" * 100,
+        "TRADE_HS_damaged.csv": header + "2022,1,2,100199,3,1\n" * copies + "short\n",
+        "TRADE_HS_empty.csv": "",
+    }
+    scans, found = Mock(wraps=records.read_lines), []
+
+    def recorded(*arguments, **options):
+        found.append(find_hot_groups(*arguments, **options))
+        return found[-1]
+
+    monkeypatch.setattr(sampling, "find_hot_groups", recorded)
+    for module in (flow_lines, records):
+        monkeypatch.setattr(module, "read_lines", scans)
+    result = process_folder(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"))
+    assert_same_rows(
+        read_table(spark, result.data_path).groupBy("t", "exporter_name", "k", "v").count(),
+        [(2020, "Alpha", "100199", 3.0, copies // 100), (2021, None, None, 0.0, 1)],
+    )
+    hot_strata, hot_rows = found
+    assert_same_rows(hot_strata.table.select("t", "i", "j"), [(2020, 1, 2)])
+    assert (hot_rows.table.count(), scans.call_count) == (1, 2)
+
+
 def test_extra_columns_never_displace_standard_ones(spark, tmp_path):
     files = {
         "TRADE_HS.csv": "t,i,j,k,v,q,description,region\n2020,1,2,01,1,1,own,sea\n",

@@ -2,6 +2,7 @@
 
 import csv
 import random
+from functools import partial
 
 import pytest
 
@@ -270,3 +271,22 @@ def test_large_files_are_read_by_the_cuts_that_their_check_found(spark, release_
             ("TRADE_HS_small.csv", 2020, 1, 2, "01", 1.5, None, note, 1),
         ],
     )
+
+
+def test_keeping_lines_changes_no_check_and_keeps_whole_records(spark, release_folder):
+    texts = {
+        "TRADE_HS_copies.csv": HEADER + GOOD * 200 + "\n  \n2021,1,2,,NA,\n",
+        "TRADE_HS_breaks.csv": f't,i,j,k,v,q,note\n2022,1,2,01,1,1,"one\n{GOOD}end"\n',
+        "TRADE_HS_bad.csv": HEADER + GOOD + "\n".join(BAD_RECORDS),
+        "TRADE_HS_narrow.csv": "t,i\n1,2\n",
+        "TRADE_HS_empty.csv": "",
+    }
+    files, nearly_all = release_folder(texts).csv_files(), 1 - 1e-9
+    checks = flow_files.check_files(spark, files, keep_share=nearly_all)
+    assert checks == flow_files.check_files(spark, files)
+    read = partial(flow_files.read_sound_files, spark, flow_files.keep_sound(checks))
+    assert_same_rows(read(nearly_all), read())
+    assert 25 < read(0.25).count() < 75
+    assert read(0.25).inputFiles() == []
+    # A larger share than was kept comes from the files.
+    assert len(read(1 - 1e-12).inputFiles()) == 2
